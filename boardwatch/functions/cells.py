@@ -11,18 +11,27 @@ def last_header_row(table: Column) -> Column:
     return F.coalesce(F.try_element_at(table["header_rows"], F.lit(-1)), F.array())
 
 
-def normalize_headers(headers: Column) -> Column:
-    """Lower-case headers without outer spaces or sort icons (private-use characters)."""
+def without_icons(headers: Column) -> Column:
+    """Headers without sort icons (private-use characters) or outer spaces. Null becomes empty."""
+    return F.transform(
+        headers, lambda header: F.trim(F.regexp_replace(F.nvl(header, F.lit("")), r"\p{Co}", ""))
+    )
 
-    def normalize(header: Column) -> Column:
-        return F.lower(F.trim(F.regexp_replace(F.coalesce(header, F.lit("")), r"\p{Co}", "")))
 
-    return F.transform(headers, normalize)
+def normalize_headers(headers: Column) -> Column:
+    """Headers in the form in which layouts are compared: without icons, in lower case."""
+    return F.transform(without_icons(headers), F.lower)
 
 
 def column_position(headers: Column, name: str) -> Column:
-    """Where the leftmost column called ``name`` is, from 0. Null if there is none."""
-    return (F.nullif(F.array_position(headers, name), F.lit(0)) - 1).cast("int")
+    """Where the leftmost column called ``name`` in any case is, from 0. Null if there is none."""
+    matches = F.transform(headers, lambda header: header.rlike(rf"(?i)\A\Q{name}\E\z"))
+    return first_true(matches)
+
+
+def first_true(flags: Column) -> Column:
+    """The position of an array's first true value, from 0. Null if there is none."""
+    return F.array_min(F.transform(flags, lambda flag, at: F.when(flag, at)))
 
 
 def positions_without(headers: Column, unwanted: Sequence[str]) -> Column:

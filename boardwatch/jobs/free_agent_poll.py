@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.jobs.page_job import PageJob
-from boardwatch.operators import free_agents, intake, listing_pages
+from boardwatch.operators import free_agents, listing_pages
+from boardwatch.operators.free_agents import POLL
 from boardwatch.operators.messages import free_agent_messages
 from boardwatch.operators.page_audit import LISTING
 from boardwatch.rules import FreeAgentRule
-from boardwatch.session import cached
 from boardwatch.sources import schemas
-from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.ledger_csv import CsvLedgers
-from boardwatch.sources.tables import AppendTable
+from boardwatch.sources.tables import AppendTable, write_all
 
 
 class FreeAgentPollJob(PageJob):
@@ -22,6 +21,8 @@ class FreeAgentPollJob(PageJob):
     counts until the job writes that league a file.
     """
 
+    kind = LISTING
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,33 +31,31 @@ class FreeAgentPollJob(PageJob):
         rule: FreeAgentRule = FreeAgentRule(),
         earlier_ledger: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, folder, LISTING)
+        super().__init__(spark, folder)
         self.feeds, self.rule, self.earlier_ledger = feeds, rule, earlier_ledger
         self.alerts = AppendTable(spark, f"{folder}/alerts", f"page_id bigint, {schemas.COOLDOWN_ALERTS}")
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
         self.ledgers = CsvLedgers(spark, f"{folder}/ledgers")
         self.row_quarantine = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
 
-    def apply(self, pages: DataFrame, batch: int) -> None:
-        with cached(listing_pages.listings(with_tables(pages))) as listings:
-            self.page_log.write(intake.screen_pages(listings, self.last_polls.read(before=batch)), batch)
-
-            accepted = self._logged(listings, batch).filter(intake.is_poll())
-            rows = listing_pages.listing_rows(accepted)
-            self.row_quarantine.write(free_agents.malformed_rows(rows), batch)
-
-            # A page without rows is a poll too.
-            polls = (
-                accepted.select("page_id", *free_agents.POLL)
-                .join(free_agents.candidates_per_poll(rows, self.rule), list(free_agents.POLL), "left")
-                .withColumn("candidates", F.coalesce("candidates", F.array()))
-            )
-            self.alerts.write(free_agents.cooldown_alerts(polls, self.ledger(batch), self.rule), batch)
+    def _process(self, polls: DataFrame, batch: int) -> None:
+        rows = listing_pages.listing_rows(polls)
+        # A page without rows is a poll too.
+        candidates = (
+            polls.select("page_id", *POLL)
+            .join(free_agents.candidates_per_poll(rows, self.rule), list(POLL), "left")
+            .withColumn("candidates", F.coalesce("candidates", F.array()))
+        )
+        alerts = free_agents.cooldown_alerts(candidates, self.ledger(batch), self.rule)
+        self.alerts.write(alerts, batch)
 
-            alerts = self.alerts.read_batch(batch)
-            self.outbox.write(free_agent_messages(alerts, self.feeds), batch)
-            self.ledgers.write(free_agents.last_alert_ledger(alerts), batch)
-            self._finish(listings, batch)
+        sent = self.alerts.read_batch(batch)
+        outputs = {
+            self.outbox: free_agent_messages(sent, self.feeds),
+            self.ledgers: free_agents.last_alert_ledger(sent),
+            self.row_quarantine: free_agents.malformed_rows(rows),
+        }
+        write_all(batch, outputs)
 
     def ledger(self, before: int | None = None) -> DataFrame:
         """Every league's current ledger, or the one it had before a batch."""

@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 
 from boardwatch.operators import intake
 from boardwatch.operators.page_audit import PageKind, rejected_pages
+from boardwatch.session import cached, concurrently
 from boardwatch.sources import schemas
+from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.tables import AppendTable, ReplacedTable
 
 
 class PageJob(ABC):
     """A job over captured pages that keeps its tables in one folder.
 
-    ``page_log`` records every page's outcome and is the first table that a batch writes.
-    ``last_polls`` is the last, so a batch that is in one but not the other was interrupted.
+    ``page_log`` records every page's outcome, and ``quarantine`` holds the pages that are no polls.
+    A batch writes ``page_log`` first and ``last_polls`` last, so a batch that is only in the former
+    was interrupted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, kind: PageKind, remembers: str = "") -> None:
-        """``remembers`` declares further columns to keep from each feed's newest poll."""
-        extra = f", {remembers}" if remembers else ""
-        self.kind = kind
-        self.page_log = AppendTable(spark, f"{folder}/page_log", schemas.PAGE_LOG + extra)
+    kind: PageKind
+    page_log_schema = schemas.PAGE_LOG
+    last_polls_schema = schemas.LAST_POLLS
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.page_log = AppendTable(spark, f"{folder}/page_log", self.page_log_schema)
         self.quarantine = AppendTable(spark, f"{folder}/page_quarantine", schemas.PAGE_QUARANTINE)
-        self.last_polls = ReplacedTable(
-            spark, f"{folder}/last_polls", "feed string, poll_time timestamp_ntz" + extra
-        )
+        self.last_polls = ReplacedTable(spark, f"{folder}/last_polls", self.last_polls_schema)
 
     def run(self, pages: DataFrame) -> None:
         """Finish an interrupted batch, then take in those of ``pages`` not seen before."""
@@ -34,24 +37,37 @@ class PageJob(ABC):
         if batch in self.page_log.batches():
             started = self.page_log.read_batch(batch)
             if not started.join(pages, "page_id", "left_anti").isEmpty():
-                raise ValueError(f"batch {batch} was interrupted; pass its pages again to finish it")
+                raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")
             self.apply(pages.join(started, "page_id", "left_semi"), batch)
             batch += 1
         unseen = pages.join(self.page_log.read(), "page_id", "left_anti")
         if not unseen.isEmpty():
             self.apply(unseen, batch)
 
-    @abstractmethod
     def apply(self, pages: DataFrame, batch: int) -> None:
         """Process one batch of pages. Repeating a batch completes it and changes nothing else."""
+        with cached(self.kind.check(with_tables(pages))) as checked:
+            concurrently(self.spark, checked.count, self._take_over)
+            last_polls = self.last_polls.read(before=batch)
+            self.page_log.write(self._screen(checked, last_polls), batch)
+
+            log = self.page_log.read_batch(batch)
+            logged = checked.join(log.select("page_id", "outcome"), "page_id")
+            refused = logged.filter(~intake.is_poll()).withColumn("reason", F.col("outcome"))
+            concurrently(
+                self.spark,
+                lambda: self._process(logged.filter(intake.is_poll()), batch),
+                lambda: self.quarantine.write(rejected_pages(refused, self.kind), batch),
+            )
+        self.last_polls.write(intake.advance_last_polls(last_polls, log), batch)
 
-    def _logged(self, checked: DataFrame, batch: int) -> DataFrame:
-        """The checked pages with the ``outcome`` that the log holds for them."""
-        return checked.join(self.page_log.read_batch(batch).select("page_id", "outcome"), "page_id")
+    def _take_over(self) -> None:
+        """Fill the job's state from what was stored before it, unless that has been done."""
 
-    def _finish(self, checked: DataFrame, batch: int) -> None:
-        """Set aside the pages that are no polls, and mark the batch as done."""
-        refused = self._logged(checked, batch).filter(~intake.is_poll())
-        self.quarantine.write(rejected_pages(refused.withColumn("reason", F.col("outcome")), self.kind), batch)
-        before = self.last_polls.read(before=batch)
-        self.last_polls.write(intake.advance_last_polls(before, self.page_log.read_batch(batch)), batch)
+    def _screen(self, checked: DataFrame, last_polls: DataFrame) -> DataFrame:
+        """Give each checked page its ``outcome``."""
+        return intake.screen_pages(checked, last_polls)
+
+    @abstractmethod
+    def _process(self, polls: DataFrame, batch: int) -> None:
+        """Write what follows from the checked pages that count as polls."""

@@ -12,10 +12,8 @@ from boardwatch.operators.rates import OBSERVATION
 from boardwatch.operators.sequences import newest_poll
 from boardwatch.operators.snapshots import adds_per_snapshot
 from boardwatch.rules import BuzzRule
-from boardwatch.session import cached
 from boardwatch.sources import schemas
-from boardwatch.sources.html_tables import with_tables
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable, write_all
 
 
 class HistoryJob(PageJob):
@@ -25,29 +23,29 @@ class HistoryJob(PageJob):
     run, and never copied or changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, earlier_history: DataFrame | None = None) -> None:
-        super().__init__(spark, folder, TREND, remembers="adds array<bigint>")
+    kind = TREND
+    page_log_schema = f"{schemas.PAGE_LOG}, adds array<bigint>"
+    last_polls_schema = f"{schemas.LAST_POLLS}, adds array<bigint>"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, earlier_history: DataFrame | None = None
+    ) -> None:
+        super().__init__(spark, folder)
         self.earlier_history = earlier_history
         self.history = AppendTable(spark, f"{folder}/history", schemas.HISTORY, "fetch_date")
 
-    def apply(self, pages: DataFrame, batch: int) -> None:
+    def _take_over(self) -> None:
         if self.earlier_history is not None and not self.last_polls.batches():
             newest = adds_per_snapshot(newest_poll(self.earlier_history))
             self.last_polls.write(newest.withColumnRenamed("time_fetched", "poll_time"), SEED_BATCH)
 
-        with cached(trend_pages.boards(with_tables(pages))) as boards:
-            with_adds = boards.withColumn("adds", trend_pages.counts("adds"))
-            screened = intake.screen_pages(with_adds, self.last_polls.read(before=batch))
-            self.page_log.write(intake.mark_unchanged(screened), batch)
+    def _screen(self, checked: DataFrame, last_polls: DataFrame) -> DataFrame:
+        with_adds = checked.withColumn("adds", trend_pages.counts("adds"))
+        return intake.mark_unchanged(super()._screen(with_adds, last_polls))
 
-            changed = self._logged(boards, batch).filter(F.col("outcome") == intake.ACCEPTED)
-            rows = trend_pages.snapshot_rows(changed)
-            self.history.write(rows.withColumn("fetch_date", calendar_day()), batch)
-            self._after_storing(batch)
-            self._finish(boards, batch)
-
-    def _after_storing(self, batch: int) -> None:
-        """Further work that belongs to the batch, once its snapshots are in the history."""
+    def _process(self, polls: DataFrame, batch: int) -> None:
+        rows = trend_pages.snapshot_rows(polls.filter(F.col("outcome") == intake.ACCEPTED))
+        self.history.write(rows.withColumn("fetch_date", calendar_day()), batch)
 
 
 class TrendPollJob(HistoryJob):
@@ -72,22 +70,27 @@ class TrendPollJob(HistoryJob):
         self.ledger = AppendTable(spark, f"{folder}/ledger", schemas.BUZZ_LEDGER)
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
 
-    def _after_storing(self, batch: int) -> None:
+    def _take_over(self) -> None:
         if self.earlier_history is not None and not self.context.batches():
             self.context.write(buzz.alert_context(self.earlier_history), SEED_BATCH)
+        super()._take_over()
 
-        log = self.page_log.read_batch(batch)
-        polls = log.filter(intake.is_poll()).select("feed", F.col("poll_time").alias("time_fetched"))
-        first_day = polls.agg(F.min(calendar_day())).first()[0]
+    def _process(self, polls: DataFrame, batch: int) -> None:
+        super()._process(polls, batch)
+        log = self.page_log.read_batch(batch).filter(intake.is_poll())
+        times = log.select("feed", F.col("poll_time").alias("time_fetched"))
+        first_day = times.agg(F.min(calendar_day())).first()[0]
         if first_day is None:
             return
         stored = self.history.read_batch(batch).select(*OBSERVATION)
         known = self.context.read(before=batch).unionByName(stored)
         sent = self._sent_before(batch).filter(F.col("time_fetched") >= moment(first_day))
-
-        self.ledger.write(buzz.alerts_at_polls(polls, known, sent, self.rule), batch)
+        outputs = {
+            self.ledger: buzz.alerts_at_polls(times, known, sent, self.rule),
+            self.context: buzz.alert_context(known),
+        }
+        write_all(batch, outputs)
         self.outbox.write(buzz_messages(self.ledger.read_batch(batch), self.feeds), batch)
-        self.context.write(buzz.alert_context(known), batch)
 
     def _sent_before(self, batch: int) -> DataFrame:
         own = self.ledger.read(before=batch).select("feed", "player", "time_fetched")

@@ -5,7 +5,7 @@ figures on the right. Both are in the same page row, so rejoining them needs no
 functions take pages that already carry their ``tables``; see ``sources.html_tables``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,42 +26,31 @@ def selected_positions(tables: Column) -> Column:
 
 
 def _with_halves(pages: DataFrame) -> DataFrame:
-    """Add each half's lower-case headers, and ``body``: the halves' rows paired by position."""
+    """Add each half's headers, and ``body``: the halves' rows paired by position."""
     tables = {half: F.get("tables", at) for at, half in enumerate(HALVES)}
-    headers = {
-        f"{half}_headers": F.transform(cells.last_header_row(table), F.lower)
-        for half, table in tables.items()
-    }
+    headers = {f"{half}_headers": cells.last_header_row(table) for half, table in tables.items()}
     body = F.arrays_zip(*(table["body_rows"].alias(half) for half, table in tables.items()))
     return pages.withColumns({**headers, "body": body}).drop("tables")
 
 
 def zip_tables(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_HEADERS) -> DataFrame:
-    """Each listing row as untyped ``cells`` under ``headers``, with all but the unwanted columns."""
+    """Each listing row as untyped ``cells`` under lower-case ``headers``, less the unwanted."""
+    names = {half: F.transform(f"{half}_headers", F.lower) for half in HALVES}
+    positions = {f"{half}_kept": cells.positions_without(names[half], unwanted) for half in HALVES}
 
-    def kept(texts_of: dict[str, str]) -> Column:
-        return F.concat(*(cells.pick(F.col(texts_of[half]), F.col(f"{half}_kept")) for half in HALVES))
+    def kept(texts: Mapping[str, Column] | Column) -> Column:
+        return F.concat(*(cells.pick(texts[half], F.col(f"{half}_kept")) for half in HALVES))
+
+    def renamed(header: Column) -> Column:
+        return F.when(header == SHARE_HEADER, "pct_rost").otherwise(header)
 
-    positions = {
-        f"{half}_kept": cells.positions_without(F.col(f"{half}_headers"), unwanted) for half in HALVES
-    }
-    headers = F.transform(
-        kept({half: f"{half}_headers" for half in HALVES}),
-        lambda header: F.when(header == SHARE_HEADER, "pct_rost").otherwise(header),
-    )
     return (
         _with_halves(pages)
         .withColumns(positions)
-        .withColumn("headers", headers)
+        .withColumn("headers", F.transform(kept(names), renamed))
         .select("*", F.posexplode("body").alias("row_pos", "row"))
-        .select(
-            "page_id",
-            F.col("row_pos").cast("long"),
-            "feed",
-            "time_fetched",
-            "headers",
-            kept({half: f"row.{half}" for half in HALVES}).alias("cells"),
-        )
+        .withColumns({"row_pos": F.col("row_pos").cast("long"), "cells": kept(F.col("row"))})
+        .select("page_id", "row_pos", "feed", "time_fetched", "headers", "cells")
     )
 
 

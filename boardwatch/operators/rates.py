@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions import arithmetic
 from boardwatch.functions.times import calendar_day, moment, whole_seconds
-from boardwatch.operators.sequences import last_per_key
+from boardwatch.operators.sequences import (
+    MAX_SERIES_ROWS,
+    in_long_series,
+    last_per_key,
+    with_neighbours,
+)
 
 # Sorts compare the start of their first key fastest, and feed names tend to start alike.
 SERIES = ("player", "feed")
@@ -22,46 +27,38 @@ OBSERVATION = (*ROW_KEY, "player", "adds")
 
 
 def previous_observations(
-    history: DataFrame, earlier: DataFrame | None = None, carry: Sequence[str] = ()
+    history: DataFrame,
+    earlier: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    max_series_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Each distinct observation with ``prev_adds`` and ``prev_time_fetched`` from its series.
 
     ``earlier`` holds rows that precede those of ``history`` in their series. They only supply
     predecessors. ``carry`` names further columns to keep.
 
-    The history is shuffled once, packed by player and day: copies collapse before the shuffle, a
-    long series spreads over many tasks, and no pack outgrows one day of one feed's polls. Only
-    the two ends of each day meet again to bridge the nights.
+    An ordinary series takes one shuffle, whose sort also brings its copies together. A series too
+    long for one task, be it of copies or of polls, is made distinct first and then cut into days.
     """
-    observation = F.struct(*SERIES_ORDER, "adds", *carry)
-    days = history.groupBy(*SERIES, calendar_day()).agg(
-        F.sort_array(F.collect_set(observation)).alias("seen")
-    )
-    steps = F.size("seen") - 1
-    pairs = F.arrays_zip(F.slice("seen", 2, steps), F.slice("seen", 1, steps))
-    within_days = days.select(*SERIES, F.inline(pairs).alias("current", "previous"))
-
-    ends = days.select(
-        *SERIES, F.element_at("seen", 1).alias("current"), F.element_at("seen", -1).alias("last")
-    )
+    rows = history.select(*OBSERVATION, *carry, F.lit(True).alias("wanted"))
+    is_long = in_long_series(rows, SERIES, max_series_rows)
     if earlier is not None:
-        carried = earlier.groupBy(*SERIES).agg(F.max(observation).alias("last"))
-        ends = ends.unionByName(carried, allowMissingColumns=True)
-    by_day = Window.partitionBy(*SERIES).orderBy("last")
-    across_days = ends.select(
-        *SERIES, "current", F.lag("last").over(by_day).alias("previous")
-    ).filter(F.col("current").isNotNull())
-
-    return within_days.unionByName(across_days).select(
-        "feed",
-        "current.time_fetched",
-        "current.buzz_index",
-        "player",
-        "current.adds",
-        F.col("previous.adds").alias("prev_adds"),
-        F.col("previous.time_fetched").alias("prev_time_fetched"),
-        *(f"current.{column}" for column in carry),
+        rows = rows.unionByName(earlier.select(*OBSERVATION), allowMissingColumns=True)
+
+    previous = {"prev_adds": "adds", "prev_time_fetched": "time_fetched"}
+    series = Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
+    lags = {name: F.lag(source).over(series) for name, source in previous.items()}
+    same_time = F.col("prev_time_fetched").eqNullSafe(F.col("time_fetched"))
+    paired = (
+        (rows if is_long is None else rows.filter(~is_long))
+        .withColumns({**lags, "prev_place": F.lag("buzz_index").over(series)})
+        .filter(~same_time | (F.col("prev_place") != F.col("buzz_index")))
+        .drop("prev_place")
     )
+    if is_long is not None:
+        long_rows = rows.filter(is_long).distinct()
+        paired = paired.unionByName(with_neighbours(long_rows, SERIES, SERIES_ORDER, previous))
+    return paired.filter("wanted").select(*OBSERVATION, *previous, *carry)
 
 
 def counter_rates(
@@ -95,7 +92,8 @@ def counter_rates(
 def rates_since(history: DataFrame, first_day: date) -> DataFrame:
     """The rates from ``first_day`` on. Older days shrink to one row a player before any shuffle."""
     recent = F.col("time_fetched") >= moment(first_day)
-    return counter_rates(history.filter(recent), earlier=history.filter(~recent))
+    earlier = last_observations(history.filter(~recent).select(*OBSERVATION))
+    return counter_rates(history.filter(recent), earlier)
 
 
 def last_observations(history: DataFrame) -> DataFrame:

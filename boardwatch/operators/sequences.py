@@ -12,10 +12,27 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, epoch_micros, period_number
 
+MAX_SERIES_ROWS = 200_000
+_MAX_LONG_SERIES = 10_000
+
 # Given a way to name a column of the preceding piece, whether this piece extends its run.
 Continues = Callable[[Callable[[str], Column]], Column]
 
 
+def in_long_series(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_SERIES_ROWS
+) -> Column | None:
+    """A condition for the rows of series longer than ``max_rows``, or None if there are none.
+
+    This runs one count over the key columns. It only decides which of two exact methods a series
+    gets, and names a bounded number of them: any other holds under 0.01 percent of the rows.
+    """
+    series = F.xxhash64(*keys)
+    sizes = rows.groupBy(series.alias("series")).count().filter(F.col("count") > max_rows)
+    longest = sizes.orderBy(F.desc("count")).take(_MAX_LONG_SERIES)
+    return series.isin([row.series for row in longest]) if longest else None
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -172,14 +189,20 @@ def poll_sequence(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The largest ``time_fetched`` of each key."""
+    return rows.groupBy(*keys).agg(F.max("time_fetched").alias("time_fetched"))
+
+
 def newest_poll(rows: DataFrame) -> DataFrame:
     """All rows at each feed's largest ``time_fetched``."""
-    newest = rows.groupBy("feed").agg(F.max("time_fetched").alias("time_fetched"))
-    return rows.join(newest, ["feed", "time_fetched"], "left_semi")
+    return rows.join(newest_times(rows, ["feed"]), ["feed", "time_fetched"], "left_semi")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that comes last by ``order`` for each key, reduced before the shuffle."""
     values = [column for column in rows.columns if column not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
+    # This aggregate sorts by its keys, and a leading hash spares most comparisons of text.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys)
+    return grouped.agg(last).select(*keys, "_last.*").select(*rows.columns)

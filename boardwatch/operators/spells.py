@@ -1,11 +1,12 @@
 """Unbroken periods in a player's history: in the top places, on a team, free, or buzzing."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import moment
 from boardwatch.operators.buzz import is_buzzing
 from boardwatch.operators.rates import SERIES
 from boardwatch.operators.sequences import (
@@ -117,10 +118,10 @@ def buzz_episodes(
     ).select(*pieces.columns)
 
 
-def feed_silences(polls: DataFrame, clock: Column, patience: timedelta) -> DataFrame:
+def feed_silences(polls: DataFrame, clock: datetime, patience: timedelta) -> DataFrame:
     """The polls after which a feed was silent for more than ``patience``, as known at ``clock``."""
     return (
         poll_sequence(polls)
-        .filter(F.coalesce("next_poll", clock) > F.col("time_fetched") + patience)
+        .filter(F.coalesce("next_poll", moment(clock)) > F.col("time_fetched") + patience)
         .select("feed", F.col("time_fetched").alias("last_poll"), F.col("next_poll").alias("resumed_at"))
     )

@@ -22,8 +22,7 @@ UNWANTED_HEADERS = ("trades", "adds drops")
 def selected_positions(tables: Column) -> Column:
     """The position of the board among ``tables``, as an array that is empty without one."""
     is_board = F.transform(tables, lambda table: table["table_class"].contains(BOARD_CLASS))
-    first = F.array_position(is_board, True).cast("int") - 1
-    return F.array_remove(F.array(first), -1)
+    return F.array_compact(F.array(cells.first_true(is_board)))
 
 
 def boards(pages: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def boards(pages: DataFrame) -> DataFrame:
     )
     return (
         pages.withColumn("board", F.get(tables, F.get(selected_positions(tables), 0)))
-        .withColumn("headers", cells.normalize_headers(cells.last_header_row(board)))
+        .withColumn("headers", cells.without_icons(cells.last_header_row(board)))
         .withColumns({"body": board["body_rows"], **positions})
         .withColumns({"reason": reason, "poll_time": nearest_second("time_fetched")})
         .drop("tables", "board", "headers")

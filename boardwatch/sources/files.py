@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -19,9 +23,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
+    entries = file_system.listStatus(location)
     # Joined on the Java side, since fetching the entries one by one takes three calls each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
 
@@ -34,7 +39,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished folder appear at ``target`` in one step. ``target`` must not exist yet."""
     file_system, source = _locate(spark, staged)
-    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
+    _, destination = _locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(f"{target} was written by another process")
     if not file_system.rename(source, destination):

@@ -8,7 +8,8 @@ elements do not count.
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -67,6 +68,9 @@ class _Tag(NamedTuple):
     rowspan: int
 
 
+_Token = tuple[_Tag, str]
+
+
 class _Row(NamedTuple):
     in_head: bool
     cells: list[tuple[_Tag, list[str]]]
@@ -80,20 +84,22 @@ def with_tables(pages: DataFrame) -> DataFrame:
     """
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read_tag = lru_cache(maxsize=4096)(_tag)
         for batch in batches:
-            tables = [_read_tables(html.as_py() or "") for html in batch["html"]]
+            texts = (html.as_py() or "" for html in batch["html"])
+            tables = [_read_tables(_visible(_tokens(html, read_tag))) for html in texts]
             yield batch.append_column("tables", pa.array(tables, _TABLES))
 
     schema = StructType([*pages.schema, StructField("tables", from_arrow_type(_TABLES))])
     return pages.dropDuplicates(["page_id"]).select(*pages.columns).mapInArrow(parse, schema)
 
 
-def _read_tables(html: str) -> list[dict]:
+def _read_tables(tokens: Iterator[_Token]) -> list[dict]:
     """The page's closed, outermost tables. A table inside a cell is just that cell's text."""
     tables, rows = [], []
     depth, in_head = 0, False
     css_class = row = cell = None
-    for tag, text in _visible(_tokens(html)):
+    for tag, text in tokens:
         if tag.level == _TABLE and tag.opens:
             depth += 1
             if depth == 1:
@@ -120,12 +126,10 @@ def _read_tables(html: str) -> list[dict]:
     return tables
 
 
-def _tokens(html: str) -> Iterator[tuple[_Tag, str]]:
+def _tokens(html: str, read_tag: Callable[[str | None], _Tag]) -> Iterator[_Token]:
     """Each tag with the text after it. Comments, scripts and styles become nameless tags."""
     parts = _MARKUP.split(html)
-    sources = parts[1::2]
-    tags = {source: _tag(source) for source in set(sources)}
-    return zip(map(tags.get, sources), parts[2::2])
+    return zip(map(read_tag, parts[1::2]), parts[2::2])
 
 
 def _tag(source: str | None) -> _Tag:
@@ -159,7 +163,7 @@ def _decode(text: str) -> str:
         return text
 
 
-def _visible(tokens: Iterator[tuple[_Tag, str]]) -> Iterator[tuple[_Tag, str]]:
+def _visible(tokens: Iterator[_Token]) -> Iterator[_Token]:
     """The tokens outside hidden elements."""
     for token in tokens:
         while token and token[0].hidden:
@@ -168,7 +172,7 @@ def _visible(tokens: Iterator[tuple[_Tag, str]]) -> Iterator[tuple[_Tag, str]]:
             yield token
 
 
-def _skip_element(element: _Tag, tokens: Iterator[tuple[_Tag, str]]) -> tuple[_Tag, str] | None:
+def _skip_element(element: _Tag, tokens: Iterator[_Token]) -> _Token | None:
     """Consume ``element`` and return the first token after it, or None at the end of the page.
 
     An element ends at its end tag, or where the cell, row or table around it ends.

@@ -31,6 +31,7 @@ DAILY_LEADERS = f"{_PLAYER_DAY}, max_adds bigint, daily_rank bigint"
 DAILY_RATE_LEADERS = f"{_PLAYER_DAY}, daily_max_adds_per_minute decimal(20,2), daily_rank bigint"
 
 PAGE_LOG = f"page_id bigint, {_POLL}, poll_time timestamp_ntz, outcome string"
+LAST_POLLS = "feed string, poll_time timestamp_ntz"
 PAGE_QUARANTINE = f"kind string, page_id bigint, {_POLL}, reason string, html string"
 ROW_QUARANTINE = f"{_POLL}, row_pos bigint, player string, pct_rost double, reason string"
 

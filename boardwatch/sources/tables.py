@@ -9,13 +9,14 @@ Like Spark's own streaming checkpoints, this needs atomic renames and one writer
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardwatch.session import cached
+from boardwatch.session import cached, concurrently
 from boardwatch.sources import files
 
 # The batch that holds what a table inherits from before its first run.
@@ -83,6 +84,12 @@ class Table:
         rows.write.parquet(folder, partitionBy=self.partition_by)
 
 
+def write_all(batch: int, outputs: Mapping[Table, DataFrame]) -> None:
+    """Write one batch to several tables side by side. No output may read another's new rows."""
+    writes = (partial(table.write, rows, batch) for table, rows in outputs.items())
+    concurrently(next(iter(outputs)).spark, *writes)
+
+
 class AppendTable(Table):
     """Every batch adds rows."""
 

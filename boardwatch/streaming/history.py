@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import rates
 from boardwatch.operators.quality import with_lateness
+from boardwatch.operators.sequences import newest_times
 from boardwatch.operators.spells import feed_silences
 from boardwatch.session import cached
 from boardwatch.sources import inputs, schemas
-from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable
+from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable, write_all
 
 
 class Rates:
@@ -36,9 +37,12 @@ class Rates:
             & (F.col("row.time_fetched") <= F.col("last.time_fetched"))
         )
         fresh = rows.join(last.alias("last"), overtaken, "left_anti")
-        self.table.write(rates.counter_rates(fresh, earlier=last), batch)
-        self.out_of_order.write(rows.join(last.alias("last"), overtaken, "left_semi"), batch)
-        self.last_rows.write(rates.last_observations(last.unionByName(rows)), batch)
+        outputs = {
+            self.table: rates.counter_rates(fresh, earlier=last),
+            self.out_of_order: rows.join(last.alias("last"), overtaken, "left_semi"),
+            self.last_rows: rates.last_observations(last.unionByName(rows)),
+        }
+        write_all(batch, outputs)
 
 
 class LateRows:
@@ -55,11 +59,14 @@ class LateRows:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Send each distinct row of the batch to exactly one of the two tables."""
         newest = self.newest.read(before=batch)
-        with cached(with_lateness(arrivals, newest)) as rows:
-            self.late.write(rows.filter(F.col("late")), batch)
-            self.on_time.write(rows.filter(~F.col("late")), batch)
         seen = newest.unionByName(arrivals.select(*newest.columns))
-        self.newest.write(seen.groupBy(*rates.SERIES).agg(F.max("time_fetched").alias("time_fetched")), batch)
+        with cached(with_lateness(arrivals, newest)) as rows:
+            outputs = {
+                self.late: rows.filter(F.col("late")),
+                self.on_time: rows.filter(~F.col("late")),
+                self.newest: newest_times(seen, rates.SERIES),
+            }
+            write_all(batch, outputs)
 
 
 class Silences:
@@ -76,8 +83,10 @@ class Silences:
         """Open the silences that the stream's clock now reveals, and end those that are over."""
         heard = self.last_heard.read(before=batch)
         with cached(heard.unionByName(arrivals.select(*heard.columns)).distinct()) as polls:
-            newest = F.max("time_fetched")
-            clock = F.lit(polls.agg(newest.cast("string")).first()[0]).cast("timestamp_ntz")
+            clock = polls.agg(F.max("time_fetched")).first()[0]
+            if clock is None:
+                return
             silences = feed_silences(polls, clock, self.patience)
-            self.table.upsert(silences.withColumn("date", calendar_day("last_poll")), batch, ["feed", "last_poll"])
-            self.last_heard.write(polls.groupBy("feed").agg(newest.alias("time_fetched")), batch)
+            dated = silences.withColumn("date", calendar_day("last_poll"))
+            self.table.upsert(dated, batch, ["feed", "last_poll"])
+            self.last_heard.write(newest_times(polls, ["feed"]), batch)

@@ -12,7 +12,7 @@ from boardwatch.operators.messages import free_agent_messages
 from boardwatch.rules import FreeAgentRule
 from boardwatch.sources import schemas
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA
-from boardwatch.sources.tables import AppendTable, ReplacedTable
+from boardwatch.sources.tables import AppendTable, ReplacedTable, write_all
 
 
 class CooldownAlerts:
@@ -41,12 +41,15 @@ class CooldownAlerts:
             .drop("sent_at")
         )
         self.alerts.write(free_agents.cooldown_alerts(polls, ledger, self.rule), batch)
-        self.quarantine.write(free_agents.malformed_rows(listings), batch)
 
         sent = self.alerts.read_batch(batch)
-        self.outbox.write(free_agent_messages(sent, self.feeds), batch)
         kept = ledger.join(sent, "feed", "left_anti")
-        self.ledger.write(kept.unionByName(free_agents.last_alert_ledger(sent)), batch)
+        outputs = {
+            self.outbox: free_agent_messages(sent, self.feeds),
+            self.ledger: kept.unionByName(free_agents.last_alert_ledger(sent)),
+            self.quarantine: free_agents.malformed_rows(listings),
+        }
+        write_all(batch, outputs)
 
 
 def listings_after_alerts(

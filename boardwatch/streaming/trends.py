@@ -14,7 +14,7 @@ from boardwatch.operators.sequences import last_per_key
 from boardwatch.rules import BuzzRule
 from boardwatch.session import cached
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable
+from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable, write_all
 
 
 class BuzzAlerts:
@@ -33,9 +33,12 @@ class BuzzAlerts:
         self.ledger.write(due.join(alerted, list(PLAYER_DAY), "left_anti"), batch)
 
         sent = self.ledger.read_batch(batch)
-        self.outbox.write(buzz_messages(buzz.as_message_rows(sent), self.feeds), batch)
         days = alerted.unionByName(sent.select(*PLAYER_DAY))
-        self.last_alerted.write(days.groupBy(*SERIES).agg(F.max("date").alias("date")), batch)
+        outputs = {
+            self.outbox: buzz_messages(buzz.as_message_rows(sent), self.feeds),
+            self.last_alerted: days.groupBy(*SERIES).agg(F.max("date").alias("date")),
+        }
+        write_all(batch, outputs)
 
 
 class Episodes:
