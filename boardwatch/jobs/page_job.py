@@ -38,13 +38,17 @@ class PageJob(ABC):
             started = self.page_log.read_batch(batch)
             if not started.join(pages, "page_id", "left_anti").isEmpty():
                 raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")
-            self.apply(pages.join(started, "page_id", "left_semi"), batch)
+            self._run_batch(pages.join(started, "page_id", "left_semi"), batch)
             batch += 1
         unseen = pages.join(self.page_log.read(), "page_id", "left_anti")
         if not unseen.isEmpty():
-            self.apply(unseen, batch)
+            self._run_batch(unseen, batch)
 
-    def apply(self, pages: DataFrame, batch: int) -> None:
+    def apply(self, pages: DataFrame, _batch: int) -> None:
+        """Take one micro-batch. The job numbers its own, so runs and streams can take turns."""
+        self.run(pages)
+
+    def _run_batch(self, pages: DataFrame, batch: int) -> None:
         """Process one batch of pages. Repeating a batch completes it and changes nothing else."""
         with cached(self.kind.check(with_tables(pages))) as checked:
             concurrently(self.spark, checked.count, self._take_over)

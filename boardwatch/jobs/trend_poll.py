@@ -10,7 +10,7 @@ from boardwatch.operators.messages import buzz_messages
 from boardwatch.operators.page_audit import TREND
 from boardwatch.operators.rates import OBSERVATION
 from boardwatch.operators.sequences import newest_poll
-from boardwatch.operators.snapshots import adds_per_snapshot
+from boardwatch.operators.snapshots import adds_per_snapshot, with_storage_columns
 from boardwatch.rules import BuzzRule
 from boardwatch.sources import schemas
 from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable, write_all
@@ -45,7 +45,7 @@ class HistoryJob(PageJob):
 
     def _process(self, polls: DataFrame, batch: int) -> None:
         rows = trend_pages.snapshot_rows(polls.filter(F.col("outcome") == intake.ACCEPTED))
-        self.history.write(rows.withColumn("fetch_date", calendar_day()), batch)
+        self.history.write(with_storage_columns(rows), batch)
 
 
 class TrendPollJob(HistoryJob):

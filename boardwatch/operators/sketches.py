@@ -66,7 +66,7 @@ def frequent_leaders(
     )
     return (
         history.filter(F.col("player").isNotNull() & (F.col("buzz_index") <= places))
-        .groupBy(F.pmod(F.xxhash64("player"), _SKETCH_GROUPS))
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("player"), F.lit(tracked)).alias("sketch"),
             F.count("*").alias("rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.arithmetic import array_total, pct_share
+from boardwatch.functions.times import calendar_day
 from boardwatch.operators.rates import ROW_KEY
 from boardwatch.operators.sequences import merge_runs, newest_poll, poll_sequence, with_neighbours
 
@@ -31,6 +32,11 @@ def adds_per_snapshot(history: DataFrame) -> DataFrame:
     return history.groupBy(*SNAPSHOT).agg(packed_rows("adds")["adds"].alias("adds"))
 
 
+def with_storage_columns(rows: DataFrame) -> DataFrame:
+    """Add what a stored history keeps beside each row: when it was stored, and its day."""
+    return rows.withColumns({"time_stored": F.localtimestamp(), "fetch_date": calendar_day()})
+
+
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Each feed's current board. A player who has left it does not appear."""
     return newest_poll(history).select(*BOARD_COLUMNS).distinct()

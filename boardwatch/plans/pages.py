@@ -123,7 +123,7 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the stored history with the trend pages that changed; the rows as read back."""
     job = HistoryJob(spark, work_folder(spark, "history-append"), HISTORY.read(spark, data_dir))
     job.run(TREND_PAGES.read(spark, data_dir))
-    return job.history.read().drop("fetch_date")
+    return job.history.read().drop("time_stored", "fetch_date")
 
 
 def trend_poll_run(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:

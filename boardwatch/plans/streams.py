@@ -37,7 +37,7 @@ def stream_changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     job = HistoryJob(spark, replay.folder)
     replay.add(replay.source(TREND_PAGES.read(spark, data_dir)), job.apply)
     replay.run()
-    return job.history.read().drop("fetch_date")
+    return job.history.read().drop("time_stored", "fetch_date")
 
 
 def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,11 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("name").isNotNull())
 
 
+def _folder_name(feed: Column) -> Column:
+    """A feed's name in ASCII. Double underscores are escaped too, since Spark reserves such a name."""
+    return F.replace(F.url_encode(feed), F.lit("__"), F.lit("%5F%5F"))
+
+
 class CsvLedgers(PartitionedTable):
     """One CSV file per league. A write replaces the files of the leagues that it has rows for."""
 
@@ -80,7 +85,7 @@ class CsvLedgers(PartitionedTable):
         tasks = self.spark.sparkContext.defaultParallelism
         (
             headers.unionByName(entries)
-            .withColumn("feed", F.url_encode("feed"))
+            .withColumn("feed", _folder_name(F.col("feed")))
             .repartition(tasks, "feed")
             .sortWithinPartitions("feed", "order", *CSV_HEADER)
             .drop("order")

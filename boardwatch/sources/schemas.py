@@ -5,7 +5,7 @@ _PLAYER_DAY = "feed string, date date, player string"
 
 HISTORY = (
     f"{_POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"
-    " pct_of_total_adds float, total bigint, fetch_date date"
+    " pct_of_total_adds float, total bigint, time_stored timestamp_ntz, fetch_date date"
 )
 REBUILT_HISTORY = (
     f"{_POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"

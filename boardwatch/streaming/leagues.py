@@ -13,6 +13,7 @@ from boardwatch.rules import FreeAgentRule
 from boardwatch.sources import schemas
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA
 from boardwatch.sources.tables import AppendTable, ReplacedTable, write_all
+from boardwatch.streaming.runner import append_stateful
 
 
 class CooldownAlerts:
@@ -83,4 +84,4 @@ class StillAvailable:
 
     def apply(self, matches: DataFrame, batch: int) -> None:
         """Keep each match once. Copies of a listing row arrive, and so match, together."""
-        self.table.write(matches.distinct(), batch)
+        append_stateful(self.table, matches.distinct(), batch)

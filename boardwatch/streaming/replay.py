@@ -1,10 +1,14 @@
 """Send stored rows through the streaming jobs again, to rehearse or to rebuild their tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import moment
+from boardwatch.session import concurrently
 from boardwatch.sources import files
 from boardwatch.streaming.runner import Stream, read_stream
 
@@ -14,9 +18,8 @@ LOADS = 3
 def load_number(rows: DataFrame, time: str, loads: int = LOADS) -> Column:
     """Cut ``rows`` by ``time`` into loads of similar size, from 0. Equal times stay together."""
     fractions = [number / loads for number in range(loads)]
-    cuts = rows.agg(F.percentile_approx(time, fractions, 100).cast("array<string>")).first()[0] or []
-    passed = (F.col(time) >= F.lit(cut).cast("timestamp_ntz") for cut in cuts[1:])
-    return sum((beyond.cast("int") for beyond in passed), F.lit(0))
+    starts = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
+    return sum(((F.col(time) >= moment(start)).cast("int") for start in starts[1:]), F.lit(0))
 
 
 def in_loads(rows: DataFrame, time: str, loads: int = LOADS) -> list[DataFrame]:
@@ -25,32 +28,50 @@ def in_loads(rows: DataFrame, time: str, loads: int = LOADS) -> list[DataFrame]:
     return [rows.filter(number == load) for load in range(loads)]
 
 
+@dataclass(frozen=True)
+class _Stage:
+    """A stream, and the folders through which it gets stored rows."""
+
+    stream: Stream
+    inboxes: list[str]
+
+    def take(self, load: int) -> None:
+        spark, name = self.stream.rows.sparkSession, f"load={load}"
+        for inbox in self.inboxes:
+            if name in files.child_names(spark, f"{inbox}/_waiting"):
+                files.publish(spark, f"{inbox}/_waiting/{name}", f"{inbox}/{name}")
+        self.stream.catch_up()
+
+
 class Replay:
-    """Streams that are fed stored rows, one load at a time, and keep everything in ``folder``."""
+    """A chain of streams that is fed stored rows load by load, with all its files in ``folder``."""
 
     def __init__(self, folder: str, loads: int = LOADS) -> None:
         self.folder, self.loads = folder, loads
+        self._stages: list[_Stage] = []
         self._inboxes: list[str] = []
-        self._streams: list[Stream] = []
 
     def source(self, rows: DataFrame, time: str = "time_fetched") -> DataFrame:
-        """``rows``, unchanged, as a stream that arrives in order of ``time``."""
-        inbox = f"{self.folder}/inboxes/{len(self._inboxes)}"
+        """``rows``, unchanged, as a stream in order of ``time``, for the next call of ``add``."""
+        inbox = f"{self.folder}/inboxes/{len(self._stages)}-{len(self._inboxes)}"
         numbered = rows.withColumn("load", load_number(rows, time, self.loads))
         numbered.write.partitionBy("load").parquet(f"{inbox}/_waiting")
         self._inboxes.append(inbox)
         return read_stream(rows.sparkSession, inbox, rows.schema)
 
     def add(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Run ``apply`` on the stream ``rows``, after the streams that were added before."""
-        self._streams.append(Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._streams)}"))
+        """Run ``apply`` on the stream ``rows``, which may follow the tables of earlier streams."""
+        stream = Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._stages)}")
+        self._stages.append(_Stage(stream, self._inboxes))
+        self._inboxes = []
 
     def run(self) -> None:
-        """Deliver each load whole, then restart every stream from its checkpoint to catch up."""
-        spark = self._streams[0].rows.sparkSession
-        for load in (f"load={number}" for number in range(self.loads)):
-            for inbox in self._inboxes:
-                if load in files.child_names(spark, f"{inbox}/_waiting"):
-                    files.publish(spark, f"{inbox}/_waiting/{load}", f"{inbox}/{load}")
-            for stream in self._streams:
-                stream.catch_up()
+        """Restart each stream from its checkpoint once per load, one load behind the one before."""
+        spark = self._stages[0].stream.rows.sparkSession
+        for step in range(self.loads + len(self._stages) - 1):
+            due = [
+                partial(stage.take, step - lag)
+                for lag, stage in enumerate(self._stages)
+                if 0 <= step - lag < self.loads
+            ]
+            concurrently(spark, *due)

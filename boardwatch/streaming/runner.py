@@ -27,6 +27,18 @@ def follow(table: AppendTable) -> DataFrame:
     return read_stream(table.spark, table.path, table.schema)
 
 
+def append_stateful(table: AppendTable, rows: DataFrame, batch: int) -> None:
+    """Append a batch of a stream that aggregates or joins.
+
+    Spark saves such a stream's state while it computes the batch. So a repeated batch has to be
+    computed again, even though its rows are in the table already.
+    """
+    if batch in table.batches():
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.write(rows, batch)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A streaming DataFrame and the function that takes each of its numbered batches.

@@ -15,6 +15,7 @@ from boardwatch.rules import BuzzRule
 from boardwatch.session import cached
 from boardwatch.sources import schemas
 from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable, write_all
+from boardwatch.streaming.runner import append_stateful
 
 
 class BuzzAlerts:
@@ -85,4 +86,5 @@ class DailyRateLeaders:
 
     def apply(self, peaks: DataFrame, batch: int) -> None:
         """Rank the batch. A day's peaks all come in the batch that closes it."""
-        self.table.write(leaderboards.top_with_ties(peaks.dropna(subset=PEAK_RATE), PEAK_RATE, self.places), batch)
+        leaders = leaderboards.top_with_ties(peaks.dropna(subset=PEAK_RATE), PEAK_RATE, self.places)
+        append_stateful(self.table, leaders, batch)

@@ -1,15 +1,18 @@
 """Build small inputs, and compare results regardless of row order."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boardwatch.sources import inputs
+from boardwatch.sources import files, inputs
+from boardwatch.sources.tables import SEED_BATCH
 
 INPUT_TABLES = [table for table in vars(inputs).values() if isinstance(table, inputs.InputTable)]
 
@@ -40,10 +43,14 @@ def tuples(result, *columns):
 
 
 def in_order(rows):
-    def key(row):
-        return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    """Rows as tuples, sorted with nulls first."""
 
-    return sorted((tuple(row) for row in rows), key=key)
+    def rank(value):
+        if isinstance(value, float):
+            return True, f"{value:.6g}"
+        return value is not None, repr(value) if isinstance(value, list) else value
+
+    return sorted(map(tuple, rows), key=lambda row: list(map(rank, row)))
 
 
 def assert_rows(result, expected):
@@ -71,3 +78,22 @@ def run_sql(data_dir, sql):
 def records(data_dir, table):
     """An input table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+@contextmanager
+def stopping_before(table):
+    """Expect the block to be stopped after staging a batch of ``table``, before publishing it."""
+    publish = files.publish
+
+    def stop_at_table(spark, staged, target):
+        if target.startswith(f"{table.path}/") and not target.endswith(f"={SEED_BATCH}"):
+            raise Stopped("stopped on purpose")
+        publish(spark, staged, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(files, "publish", stop_at_table)
+        yield
