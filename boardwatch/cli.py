@@ -176,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
         parents = [shared[group] for group in options]
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        about = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
         added.set_defaults(run=run)
         return added
 

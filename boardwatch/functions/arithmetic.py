@@ -1,18 +1,44 @@
 """Rates and shares, each with its own rounding rule.
 
-Rates feed thresholds, ranks and joins, so they are decimals: 23 of 160 is 14.38 percent, where
-doubles would give 14.37. Shares are doubles with halves rounded to even.
+Rates feed thresholds, ranks and joins, so they are exact, with halves rounded away from zero: 23
+of 160 is 14.38 percent, where doubles would give 14.37. Shares are doubles with halves to even.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RATE_TYPE = "decimal(20,2)"
 
+_LARGEST_SMALL_DIVIDEND = 10**14
+
+
+def _rounded_division(dividend: Column, divisor: Column) -> Column:
+    """Whole numbers divided to a whole number, halves away from zero. Null for a zero divisor."""
+    doubled = F.call_function("div", dividend * 2, F.when(divisor != 0, divisor))
+    return doubled - F.call_function("div", doubled, F.lit(2))
+
+
+def _hundred_times_ratio(dividend: Column, divisor: Column) -> Column:
+    """``100 * dividend / divisor`` for whole numbers, to two places. Null if there is no such rate.
+
+    Decimal division is many times slower than that of integers, so it is kept for dividends that
+    would overflow those.
+    """
+    hundredths = _rounded_division(dividend * 10_000, divisor)
+    in_decimals = F.try_divide(dividend.cast("decimal(19,0)") * 100, divisor).try_cast(RATE_TYPE)
+    small = dividend.between(-_LARGEST_SMALL_DIVIDEND, _LARGEST_SMALL_DIVIDEND)
+    return F.when(small, _from_hundredths(hundredths)).otherwise(in_decimals)
+
+
+def _from_hundredths(hundredths: Column) -> Column:
+    return (hundredths * Decimal("0.01")).cast(RATE_TYPE)
+
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    """Two places, halves away from zero. Null for a zero divisor or a result out of range."""
-    return F.try_divide(dividend.cast("decimal(21,0)"), divisor).try_cast(RATE_TYPE)
+def _hundredths_of_minutes(seconds: Column) -> Column:
+    """Elapsed seconds are never negative, so halves go up."""
+    return F.call_function("div", seconds * 100 + 30, F.lit(60))
 
 
 def counter_delta(current: Column, previous: Column) -> Column:
@@ -22,17 +48,17 @@ def counter_delta(current: Column, previous: Column) -> Column:
 
 def pct_change(delta: Column, current: Column) -> Column:
     """``delta`` as a percentage of the current value, so 100 to 200 is 50 percent."""
-    return _quotient(delta.cast("decimal(19,0)") * 100, current)
+    return _hundred_times_ratio(delta, current)
 
 
 def elapsed_minutes(seconds: Column) -> Column:
-    """Whole seconds as minutes, to two places."""
-    return _quotient(seconds, F.lit(60))
+    """Whole elapsed seconds as minutes, to two places."""
+    return _from_hundredths(_hundredths_of_minutes(seconds))
 
 
-def rate_per_minute(delta: Column, minutes: Column) -> Column:
-    """``delta`` over the already rounded ``minutes``, to two places."""
-    return _quotient(delta, minutes)
+def rate_per_minute(delta: Column, seconds: Column) -> Column:
+    """``delta`` over ``elapsed_minutes``, which is to say over the already rounded minutes."""
+    return _hundred_times_ratio(delta, _hundredths_of_minutes(seconds))
 
 
 def pct_share(part: Column, whole: Column) -> Column:

@@ -9,7 +9,7 @@ from boardwatch.functions.times import calendar_day, moment
 from boardwatch.operators import buzz, free_agents
 from boardwatch.operators.leaderboards import PLAYER_DAY
 from boardwatch.operators.rates import counter_rates
-from boardwatch.operators.snapshots import without_repeats
+from boardwatch.operators.snapshots import SNAPSHOT, repeated_snapshots
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import materialize
 from boardwatch.sources import schemas
@@ -24,13 +24,17 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def rebuild_history(history: DataFrame, path: str) -> DataFrame:
+def rebuild_history(history: DataFrame, folder: str) -> DataFrame:
     """Rewrite a history by day, without copies or unchanged snapshots, and with fresh rates.
 
-    The rates are taken after the unchanged polls are gone, so those lengthen the next interval.
+    ``folder`` gets the new ``history`` and the list of ``dropped_snapshots``. The rates are taken
+    after those are gone, so a dropped poll lengthens the next interval.
     """
+    dropped = publish(repeated_snapshots(history), f"{folder}/dropped_snapshots")
+    kept = history.join(dropped, list(SNAPSHOT), "left_anti")
+    rates = counter_rates(kept, carry=["team_position", "drops", "total"])
+    path = f"{folder}/history"
     table = ReplacedTable(history.sparkSession, path, schemas.REBUILT_HISTORY, "fetch_date")
-    rates = counter_rates(without_repeats(history), carry=["team_position", "drops", "total"])
     table.write(rates.withColumn("fetch_date", calendar_day()))
     return table.read()
 
@@ -42,11 +46,14 @@ def record_buzz_alerts(history: DataFrame, path: str, rule: BuzzRule = BuzzRule(
     return ledger.read()
 
 
-def record_check(today: DataFrame, as_of: datetime, path: str, earlier_ledger: DataFrame) -> DataFrame:
-    """Add the unsent rows of ``buzz_today`` to the ledger at ``path``, stamped ``as_of``; return it."""
+def record_check(
+    today: DataFrame, as_of: datetime, path: str, earlier_ledger: DataFrame
+) -> DataFrame:
+    """Add the unsent rows of ``buzz_today`` to the ledger at ``path``, and return the ledger."""
     ledger = AppendTable(today.sparkSession, path, schemas.BUZZ_LEDGER)
     sent = ledger.read().unionByName(earlier_ledger, allowMissingColumns=True)
-    ledger.write(buzz.not_alerted_today(today, sent, as_of).withColumn("time_fetched", moment(as_of)))
+    unsent = buzz.not_alerted_today(today, sent, as_of)
+    ledger.write(unsent.withColumn("time_fetched", moment(as_of)))
     return ledger.read()
 
 
@@ -64,7 +71,8 @@ def replace_due_ledgers(
     listings: DataFrame, ledgers: CsvLedgers, rule: FreeAgentRule = FreeAgentRule()
 ) -> None:
     """Where a league's newest poll calls for an alert, make its candidates the league's ledger."""
-    ledgers.write(free_agents.cooldown_status(listings, ledgers.read(), rule).filter(F.col("alert_due")))
+    statuses = free_agents.cooldown_status(listings, ledgers.read(), rule)
+    ledgers.write(statuses.filter(F.col("alert_due")))
 
 
 def post_messages(messages: DataFrame, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ class FreeAgentPollJob(PageJob):
     ) -> None:
         super().__init__(spark, folder)
         self.feeds, self.rule, self.earlier_ledger = feeds, rule, earlier_ledger
-        self.alerts = AppendTable(spark, f"{folder}/alerts", f"page_id bigint, {schemas.COOLDOWN_ALERTS}")
+        self.alerts = AppendTable(spark, f"{folder}/alerts", schemas.PAGE_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
         self.ledgers = CsvLedgers(spark, f"{folder}/ledgers")
         self.row_quarantine = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)

@@ -22,7 +22,8 @@ class LastObservations:
     def apply(self, load: DataFrame, batch: int) -> None:
         """Insert the load's new players and update the known ones."""
         known = self.table.read(before=batch)
-        self.table.write(rates.last_observations(known.unionByName(load.select(*known.columns))), batch)
+        candidates = known.unionByName(load.select(*known.columns))
+        self.table.write(rates.last_observations(candidates), batch)
 
 
 class DailySummaries:
@@ -33,7 +34,8 @@ class DailySummaries:
 
     def apply(self, load: DataFrame, batch: int) -> None:
         """Merge the load into the days that it touches."""
-        self.table.merge(leaderboards.daily_summaries(load), batch, leaderboards.merge_daily_summaries)
+        summaries = leaderboards.daily_summaries(load)
+        self.table.merge(summaries, batch, leaderboards.merge_daily_summaries)
 
 
 class DailyLeaders:
@@ -64,13 +66,15 @@ class RepairedRates:
 
     def create(self, history: DataFrame) -> None:
         """Fill the table from the rows known so far, before the first load."""
-        self.table.write(rates.counter_rates(history).withColumn("date", calendar_day()), SEED_BATCH)
+        known = rates.counter_rates(history)
+        self.table.write(known.withColumn("date", calendar_day()), SEED_BATCH)
 
     def apply(self, load: DataFrame, batch: int) -> None:
         """Give the load's rows their rates, and correct those of the rows after them."""
         first_day = load.agg(F.min(calendar_day())).first()[0]
         if first_day is None:
             return
-        self.changes.write(rates.rate_changes(self.table.read(before=batch), load, first_day), batch)
+        stored = self.table.read(before=batch)
+        self.changes.write(rates.rate_changes(stored, load, first_day), batch)
         changed = self.changes.read_batch(batch).withColumn("date", calendar_day())
         self.table.upsert(changed, batch, rates.ROW_KEY)

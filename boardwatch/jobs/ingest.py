@@ -24,7 +24,8 @@ class Quarantine:
 
     def keep_malformed(self, listings: DataFrame) -> None:
         """Add those listing rows whose player has no short name."""
-        self.rows.append_new(free_agents.malformed_rows(listings), ["feed", "time_fetched", "row_pos"])
+        malformed = free_agents.malformed_rows(listings)
+        self.rows.append_new(malformed, ["feed", "time_fetched", "row_pos"])
 
 
 def _checked(pages: DataFrame, kind: PageKind, quarantine: Quarantine) -> DataFrame:

@@ -36,7 +36,10 @@ def buzz_forecast(history: DataFrame, cutoff: date, rule: BuzzRule = BuzzRule())
     )
     feed_days = (
         days.groupBy(*FEED_DAY)
-        .agg(F.avg("level").alias("feed_level"), F.avg(F.col("buzzed").cast("int")).alias("feed_buzz"))
+        .agg(
+            F.avg("level").alias("feed_level"),
+            F.avg(F.col("buzzed").cast("int")).alias("feed_buzz"),
+        )
         .withColumn("next_date", days_later("date", 1, ["feed"]))
         .filter(F.col("next_date").isNotNull())
     )
@@ -45,7 +48,8 @@ def buzz_forecast(history: DataFrame, cutoff: date, rule: BuzzRule = BuzzRule())
         "buzzed_day_before": days_later("buzzed", -1, SERIES).eqNullSafe(True),
         "growth": F.coalesce(F.col("level") - days_later("level", -1, SERIES), F.lit(0.0)),
     }
-    examples = days.filter(F.col("player").isNotNull()).withColumns(around).join(feed_days, list(FEED_DAY))
+    named = days.filter(F.col("player").isNotNull())
+    examples = named.withColumns(around).join(feed_days, list(FEED_DAY))
     features = (
         "buzzed",
         "buzzed_day_before",

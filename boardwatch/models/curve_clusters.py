@@ -30,7 +30,7 @@ def add_curves(history: DataFrame) -> DataFrame:
 
 
 def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Add each curve's k-means ``cluster``. They are numbered from the earliest shape to the latest."""
+    """Add each curve's k-means ``cluster``, numbered from the earliest shape to the latest."""
     curves = materialize(curves)
     if curves.isEmpty():
         return curves.withColumn("cluster", F.lit(0).cast("long"))

@@ -19,9 +19,8 @@ def day_end_adds_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     only if its feed was still polled in the evening, since its end is unknown otherwise.
     """
     hour, adds = F.col("hour"), F.col("adds")
-    rows = history.withColumns(
-        {"date": calendar_day(), "hour": whole_seconds(day_start("time_fetched"), "time_fetched") / 3600}
-    )
+    since_midnight = whole_seconds(day_start("time_fetched"), "time_fetched")
+    rows = history.withColumns({"date": calendar_day(), "hour": since_midnight / 3600})
 
     def before(limit: int, value: Column) -> Column:
         return F.when(hour < limit, value)

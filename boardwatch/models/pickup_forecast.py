@@ -16,7 +16,9 @@ from boardwatch.session import materialize
 _PRIOR_GONE, _PRIOR_STAYED = 1, 15
 
 
-def pickup_forecast(listings: DataFrame, cutoff: date, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def pickup_forecast(
+    listings: DataFrame, cutoff: date, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Score the candidates from ``cutoff`` on with a model trained on the polls before it.
 
     The strongest signal is how fast the league took its candidates on earlier days. A candidate is
@@ -51,16 +53,18 @@ def pickup_forecast(listings: DataFrame, cutoff: date, rule: FreeAgentRule = Fre
 
 def _league_pace(outcomes: DataFrame) -> DataFrame:
     """Per league and day, the log-odds of a pickup among the outcomes known before that day."""
+    by_day = Window.partitionBy("feed").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    listed_or_settled = F.array_distinct(F.array("date", calendar_day("next_poll")))
 
     def known(outcome: Column) -> Column:
         on_day = F.count_if(outcome & (F.col("day") == calendar_day("next_poll")))
-        earlier = Window.partitionBy("feed").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(on_day).over(earlier), F.lit(0))
 
     gone = F.col("gone")
     odds = (known(gone) + _PRIOR_GONE) / (known(~gone) + _PRIOR_STAYED)
     return (
-        outcomes.withColumn("day", F.explode(F.array_distinct(F.array("date", calendar_day("next_poll")))))
+        outcomes.withColumn("day", F.explode(listed_or_settled))
         .groupBy("feed", "day")
         .agg(F.log(odds).alias("league_pace"))
         .withColumnRenamed("day", "date")

@@ -21,7 +21,10 @@ def ledger_audit(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     sent = (
         ledger.withColumn("date", calendar_day())
         .groupBy(*PLAYER_DAY)
-        .agg(F.count_distinct("time_fetched").alias("sends"), F.min("time_fetched").alias("first_sent"))
+        .agg(
+            F.count_distinct("time_fetched").alias("sends"),
+            F.min("time_fetched").alias("first_sent"),
+        )
     )
     status = (
         F.when(F.col("due_time").isNull(), "unfounded")
@@ -29,29 +32,34 @@ def ledger_audit(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("sends") > 1, "repeated")
         .otherwise("ok")
     )
-    return due.join(sent, list(PLAYER_DAY), "full").fillna({"sends": 0}).withColumn("status", status)
+    both = due.join(sent, list(PLAYER_DAY), "full")
+    return both.fillna({"sends": 0}).withColumn("status", status)
 
 
-def threshold_sweep(rates: DataFrame, feeds: DataFrame, rules: Sequence[BuzzRule] = SWEEP) -> DataFrame:
+def threshold_sweep(
+    rates: DataFrame, feeds: DataFrame, rules: Sequence[BuzzRule] = SWEEP
+) -> DataFrame:
     """How many alerts and messages each of ``rules`` would have sent for each feed in ``feeds``.
 
     All rules are tried in one pass; rows multiply by the rules only once per player and day.
     """
     loosest = BuzzRule(max(rule.max_rank for rule in rules), min(rule.min_rate for rule in rules))
-    first_times = F.array(*(F.min(F.when(is_buzzing(rule), F.col("time_fetched"))) for rule in rules))
-    sent = (
+    first_times = [F.min(F.when(is_buzzing(rule), F.col("time_fetched"))) for rule in rules]
+    player_days = (
         rates.filter(F.col("player").isNotNull() & is_buzzing(loosest))
         .groupBy(*SERIES, calendar_day())
-        .agg(first_times.alias("first_times"))
-        .select("feed", F.posexplode("first_times").alias("rule", "time_fetched"))
+        .agg(F.array(*first_times).alias("first_times"))
+        .select("feed", "first_times")
     )
-    nothing = F.array_repeat(F.lit(None).cast("timestamp_ntz"), len(rules))
-    silent = feeds.select("feed").distinct().select("feed", F.posexplode(nothing).alias("rule", "time_fetched"))
+    never = F.array_repeat(F.lit(None).cast("timestamp_ntz"), len(rules))
+    every_feed = feeds.select("feed").distinct().withColumn("first_times", never)
+
     whole_rates = all(rule.min_rate == int(rule.min_rate) for rule in rules)
     min_rate = F.lit([rule.min_rate for rule in rules])[F.col("rule")]
     max_rank = F.lit([rule.max_rank for rule in rules])[F.col("rule")]
     return (
-        sent.unionByName(silent)
+        player_days.unionByName(every_feed)
+        .select("feed", F.posexplode("first_times").alias("rule", "time_fetched"))
         .groupBy("feed", "rule", "time_fetched")
         .agg(F.count("time_fetched").alias("alerts"))
         .groupBy(

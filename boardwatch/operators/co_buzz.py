@@ -5,8 +5,8 @@ The links are found exactly, without pairing up everybody who shares an occasion
 
 * Players with the very same few occasions are handled as one.
 * With occasions ordered from the least to the most crowded, linked players must meet in a short
-  prefix of each one's list (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Crowded
-  occasions come last and so fall outside the prefixes.
+  prefix of each one's list (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+  Crowded occasions come last and so fall outside the prefixes.
 * The pairs that meet there, and can still reach the threshold, are then counted in full.
 """
 
@@ -27,18 +27,21 @@ _MAX_TWIN_OCCASIONS = 1000
 def co_buzz_groups(
     alerts: DataFrame, min_shared: int = 2, min_overlap: Fraction = Fraction(1, 4)
 ) -> DataFrame:
-    """Each alerted player's group, named by its smallest member, and their number of direct links."""
+    """Each alerted player's group, named by its smallest member, and their number of links."""
     occasions = materialize(alerts.select("player", *_OCCASION))
     members = materialize(_with_stand_ins(occasions))
-    stand_ins = members.groupBy(F.col("stand_in").alias("player"), "size").agg(F.count("*").alias("twins"))
-    linkable = stand_ins.filter(F.col("size") >= min_shared)
+    linkable = (
+        members.filter(F.col("size") >= min_shared)
+        .groupBy(F.col("stand_in").alias("player"), "size")
+        .agg(F.count("*").alias("twins"))
+    )
     links = materialize(_links(occasions.join(linkable, "player"), min_shared, min_overlap))
 
-    ends = F.array(F.struct("a", "twins_b"), F.struct(F.col("b").alias("a"), F.col("twins_a").alias("twins_b")))
     degrees = (
-        links.select(F.inline(ends).alias("player", "links"))
-        .unionByName(linkable.select("player", (F.col("twins") - 1).alias("links")))
-        .groupBy(F.col("player").alias("stand_in"))
+        linkable.select(F.col("player").alias("stand_in"), (F.col("twins") - 1).alias("links"))
+        .union(links.select("a", "twins_b"))
+        .union(links.select("b", "twins_a"))
+        .groupBy("stand_in")
         .agg(F.sum("links").alias("links"))
     )
     components = connected_components(links).withColumnRenamed("node", "stand_in")
@@ -111,7 +114,8 @@ def _prefixes(occasions: DataFrame, min_shared: int, min_overlap: Fraction) -> D
     crowds = occasions.groupBy(*_OCCASION).agg(F.count("*").alias("crowd"))
     # A crowded occasion gets a step of its own, so that a tie never pulls it into a prefix.
     tie_break = F.when(F.col("crowd") > 100, F.col("feed")).otherwise("")
-    ranked = occasions.join(crowds, _OCCASION).withColumn("step", F.struct("crowd", "date", tie_break))
+    step = F.struct("crowd", "date", tie_break)
+    ranked = occasions.join(crowds, _OCCASION).withColumn("step", step)
     later = Window.partitionBy("player").orderBy(F.desc("step"))
     remaining = F.col("beyond") + F.col("count")
     steps = (

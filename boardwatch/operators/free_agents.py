@@ -105,7 +105,8 @@ def cooldown_alerts(
             .withColumn("reason", F.when(F.col("has_ledger"), F.col("reason")).otherwise(FIRST))
             .drop("has_ledger")
         )
-    return alerting_polls(opened.withColumn("names", F.col("candidates.name")), ["feed"], rule.cooldown)
+    named = opened.withColumn("names", F.col("candidates.name"))
+    return alerting_polls(named, ["feed"], rule.cooldown)
 
 
 def last_alert_ledger(alerts: DataFrame) -> DataFrame:
@@ -131,10 +132,14 @@ def player_cooldown_alerts(listings: DataFrame, rule: FreeAgentRule = FreeAgentR
     )
 
 
-def abbreviation_collisions(listings: DataFrame, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def abbreviation_collisions(
+    listings: DataFrame, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """The short names that stand for several players in a league and so share one cooldown."""
     collisions = (
-        with_short_names(listings.groupBy("feed", "player").agg(F.bool_or(has_share(rule)).alias("high")))
+        listings.groupBy("feed", "player")
+        .agg(F.bool_or(has_share(rule)).alias("high"))
+        .transform(with_short_names)
         .filter(F.col("name").isNotNull())
         .groupBy("name", "feed")
         .agg(

@@ -29,12 +29,15 @@ TEAM_CODE_LENGTHS = (2, 3)
 
 
 def resolve_players(
-    history: DataFrame, listings: DataFrame, ledger: DataFrame, rule: FreeAgentRule = FreeAgentRule()
+    history: DataFrame,
+    listings: DataFrame,
+    ledger: DataFrame,
+    rule: FreeAgentRule = FreeAgentRule(),
 ) -> DataFrame:
     """One row per distinct (source, feed, mention, team), with the player that it refers to.
 
     ``candidates`` counts the players that the mention could be. ``player_id`` and ``player_name``
-    are filled if there is exactly one; ``status`` is then "resolved", else "ambiguous" or "unknown".
+    are filled if there is exactly one. ``status`` is "resolved", "ambiguous" or "unknown".
     """
     mentions = materialize(_with_name_keys(materialize(_mentions(history, listings, rule))))
     players = materialize(_players(history, mentions))
@@ -69,9 +72,10 @@ def resolve_players(
 
 def _mentions(history: DataFrame, listings: DataFrame, rule: FreeAgentRule) -> DataFrame:
     """The distinct full-name mentions, with their number of rows and their folded ``spelling``."""
-    on_boards = history.groupBy(
-        F.lit("board").alias("source"), "feed", "player", team_of(F.col("team_position")).alias("team")
-    ).agg(F.count("*").alias("rows"))
+    team = team_of(F.col("team_position")).alias("team")
+    on_boards = history.groupBy(F.lit("board").alias("source"), "feed", "player", team).agg(
+        F.count("*").alias("rows")
+    )
     in_listings = listings.groupBy(F.lit("listing").alias("source"), "feed", "player").agg(
         F.count("*").alias("rows"), (F.count_if(has_share(rule)) > 0).alias("was_candidate")
     )
@@ -100,21 +104,26 @@ def _with_name_keys(mentions: DataFrame) -> DataFrame:
         F.when(positions_at > length + 1, F.rtrim(F.left(spelling, positions_at - 1 - length)))
         for length in TEAM_CODE_LENGTHS
     ]
+    cuts = F.array_compact(F.array(*before_note, *before_team))
     spellings = mentions.select("spelling").distinct()
     shortened = (
-        spellings.withColumn("name_key", F.explode(F.array_compact(F.array(*before_note, *before_team))))
+        spellings.withColumn("name_key", F.explode(cuts))
         .join(spellings.toDF("name_key"), "name_key", "left_semi")
         .groupBy("spelling")
         .agg(F.max("name_key").alias("name_key"))
     )
-    return mentions.join(shortened, "spelling", "left").withColumn("name_key", F.coalesce("name_key", spelling))
+    keyed = mentions.join(shortened, "spelling", "left")
+    return keyed.withColumn("name_key", F.coalesce("name_key", spelling))
 
 
 def _players(history: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per name or, for namesakes, per name and ``only_team``, with the player's id."""
     names = (
         mentions.groupBy("name_key", _single_spaced(F.col("mention")).alias("written"))
-        .agg(F.sum("rows").alias("rows"), F.bool_or(F.col("spelling") == F.col("name_key")).alias("bare"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.bool_or(F.col("spelling") == F.col("name_key")).alias("bare"),
+        )
         .groupBy("name_key")
         .agg(F.max(F.struct("bare", "rows", "written"))["written"].alias("player_name"))
     )
@@ -126,20 +135,21 @@ def _players(history: DataFrame, mentions: DataFrame) -> DataFrame:
         F.coalesce("component", "stint")["team"].alias("first_team"),
     )
     player_id = F.sha2(F.to_json(F.struct("name_key", "first_team")), 256).substr(1, 24)
-    return names.join(teams, "name_key", "left").withColumn("player_id", player_id).drop("first_team")
+    return names.join(teams, "name_key", "left").withColumn("player_id", player_id)
 
 
 def _namesake_stints(history: DataFrame, mentions: DataFrame) -> DataFrame:
     """When each name that a snapshot shows on two teams was first and last seen with each team."""
     keys = mentions.select(F.col("mention").alias("player"), "name_key").distinct()
-    several_teams = mentions.groupBy("name_key").agg((F.min("team") < F.max("team")).alias("several"))
+    spans = mentions.groupBy("name_key").agg((F.min("team") < F.max("team")).alias("several_teams"))
     sightings = (
-        history.join(keys.join(several_teams.filter("several"), "name_key", "left_semi"), "player")
+        history.join(keys.join(spans.filter("several_teams"), "name_key", "left_semi"), "player")
         .select("name_key", "feed", "time_fetched", team_of(F.col("team_position")).alias("team"))
         .dropna(subset="team")
         .distinct()
     )
-    namesakes = sightings.groupBy("name_key", "feed", "time_fetched").count().filter(F.col("count") > 1)
+    teams_at_once = sightings.groupBy("name_key", "feed", "time_fetched").count()
+    namesakes = teams_at_once.filter(F.col("count") > 1)
     return (
         sightings.groupBy("name_key", "team")
         .agg(F.min("time_fetched").alias("first_seen"), F.max("time_fetched").alias("last_seen"))
@@ -149,8 +159,9 @@ def _namesake_stints(history: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _trades(stints: DataFrame) -> DataFrame:
-    """Edges (a, b) where one stint of a name ends and the next thing to happen is that one begins."""
-    events = stints.select("stint", F.posexplode(F.array("stint.first_seen", "last_seen")).alias("ends", "time"))
+    """Edges (a, b) where a stint ends and the name's next event is that another one begins."""
+    times = F.array("stint.first_seen", "last_seen")
+    events = stints.select("stint", F.posexplode(times).alias("ends", "time"))
     in_order = Window.partitionBy("stint.name_key").orderBy("time", "ends", "stint")
     just_ended = F.lag(F.when(F.col("ends") == 1, F.col("stint"))).over(in_order)
     return (

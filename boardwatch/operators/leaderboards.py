@@ -13,6 +13,7 @@ from boardwatch.functions.names import fold_spelling, positions_of, team_of
 from boardwatch.functions.times import calendar_day, week_start
 from boardwatch.operators.rates import SERIES
 from boardwatch.operators.sequences import last_per_key
+from boardwatch.session import materialize
 
 PLACES = 10
 FEED_DAY = ("feed", "date")
@@ -89,13 +90,15 @@ def top_daily_rate(rates: DataFrame, places: int = PLACES) -> DataFrame:
 
 def top_daily_rate_same_day(rates: DataFrame, places: int = PLACES) -> DataFrame:
     """``top_daily_rate`` with only the times on the day of the peak."""
-    leaders = top_with_ties(daily_max_rate(rates), PEAK_RATE, places)
-    times = rates.select(
-        *SERIES, calendar_day().alias("date"), F.col("adds_per_minute").alias(PEAK_RATE), "time_fetched"
-    )
-    return leaders.join(times, [*SERIES, "date", PEAK_RATE]).select(
-        *PLAYER_DAY, "time_fetched", PEAK_RATE, "daily_rank"
+    rate = F.col("adds_per_minute")
+    at_peak = materialize(
+        rates.withColumn("date", calendar_day())
+        .withColumn(PEAK_RATE, F.max(rate).over(Window.partitionBy(*SERIES, "date")))
+        .filter(rate == F.col(PEAK_RATE))
+        .select(*PLAYER_DAY, "time_fetched", PEAK_RATE)
     )
+    leaders = top_with_ties(at_peak.drop("time_fetched").distinct(), PEAK_RATE, places)
+    return at_peak.join(leaders.drop(PEAK_RATE), list(PLAYER_DAY))
 
 
 def leaderboard_streaks(leaders: DataFrame, min_days: int = 2) -> DataFrame:
@@ -165,11 +168,10 @@ def team_position_adds(history: DataFrame) -> DataFrame:
     )
     positions = positions_of(F.col("team_position"))
     known = F.size(positions) > 0
+    team = F.when(known, team_of(F.col("team_position"))).otherwise("unknown")
+    played = F.when(known, positions).otherwise(F.lit(["unknown"]))
     per_position = peaks.select(
-        "date",
-        "adds",
-        F.when(known, team_of(F.col("team_position"))).otherwise("unknown").alias("team"),
-        F.posexplode(F.when(known, positions).otherwise(F.lit(["unknown"]))).alias("nth", "position"),
+        "date", "adds", team.alias("team"), F.posexplode(played).alias("nth", "position")
     )
     # A grouping id has a bit set for each column that is rolled up.
     level = F.lit(["team_position", "team", "position", "all"])[F.grouping_id().cast("int")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.arithmetic import RATE_TYPE
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators.free_agents import LISTING_ROW
-from boardwatch.operators.leaderboards import PLACES, PLAYER_DAY, days_later, top_with_ties
+from boardwatch.operators.leaderboards import PLACES, days_later, top_with_ties
 from boardwatch.operators.sequences import asof_join, last_per_key, poll_sequence
 
 
@@ -32,7 +32,10 @@ def as_board_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def buzzing_free_agents(
-    alerts: DataFrame, listings: DataFrame, feeds: DataFrame, max_age: timedelta = timedelta(hours=24)
+    alerts: DataFrame,
+    listings: DataFrame,
+    feeds: DataFrame,
+    max_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """For each trend alert, the following leagues whose latest listing shows the player as free."""
     alert_time, listed_at = F.col("alert_time"), F.col("time_fetched")
@@ -59,7 +62,10 @@ def buzzing_free_agents(
 
 
 def trend_lookup(
-    candidates: DataFrame, rates: DataFrame, feeds: DataFrame, max_age: timedelta = timedelta(hours=24)
+    candidates: DataFrame,
+    rates: DataFrame,
+    feeds: DataFrame,
+    max_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Give each listed candidate their latest standing on the board that the league follows."""
     # A namesake further down the same page follows its predecessor after no time at all.
@@ -73,7 +79,8 @@ def trend_lookup(
         "adds_per_minute",
     )
     listed = with_followed_board(candidates.select(*LISTING_ROW), feeds)
-    return asof_join(listed, standings, ["player", "trend_feed"], "time_fetched", "trend_time", max_age)
+    keys = ["player", "trend_feed"]
+    return asof_join(listed, standings, keys, "time_fetched", "trend_time", max_age)
 
 
 def roster_share_movers(listings: DataFrame, days: int = 7, places: int = PLACES) -> DataFrame:
@@ -83,7 +90,7 @@ def roster_share_movers(listings: DataFrame, days: int = 7, places: int = PLACES
     """
     rows = listings.filter(F.col("player").isNotNull() & F.col("pct_rost").between(0, 100))
     closing = last_per_key(
-        rows.withColumn("date", calendar_day()).select(*PLAYER_DAY, "time_fetched", "row_pos", "pct_rost"),
+        rows.select(*LISTING_ROW, "pct_rost", calendar_day().alias("date")),
         keys=["player", "feed", "date"],
         order=["time_fetched", -F.col("row_pos")],
     )

@@ -37,7 +37,7 @@ def free_agent_payloads(alerts: DataFrame) -> DataFrame:
 
 
 def _addressed(payloads: DataFrame, feeds: DataFrame, subject: str) -> DataFrame:
-    """A message of an unregistered feed stays, without addresses. Its id is the same in every run."""
+    """Add addresses, which are null for an unregistered feed, and an id that every run repeats."""
     identity = F.concat_ws("|", F.lit(subject), F.col("time_fetched").cast("string"), "feed")
     return payloads.join(feeds.select("feed", "recipient", "sender"), "feed", "left").select(
         "feed",
@@ -61,7 +61,9 @@ def free_agent_messages(alerts: DataFrame, feeds: DataFrame) -> DataFrame:
     return _addressed(free_agent_payloads(alerts), feeds, FREE_AGENT_SUBJECT)
 
 
-def daily_digests(buzz_alerts: DataFrame, free_agent_alerts: DataFrame, feeds: DataFrame) -> DataFrame:
+def daily_digests(
+    buzz_alerts: DataFrame, free_agent_alerts: DataFrame, feeds: DataFrame
+) -> DataFrame:
     """Per recipient and day, what the messages of all their feeds said."""
     message = F.struct("feed", "time_fetched")
     buzz = buzz_alerts.select("feed", "date", message.alias("buzz_message"), "player")

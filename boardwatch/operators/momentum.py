@@ -59,8 +59,8 @@ def rolling_rate(history: DataFrame, span: timedelta = timedelta(hours=3)) -> Da
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     bases = {
-        base: F.last(F.when(~probe, F.col(source)), ignorenulls=True).over(backwards)
-        for base, source in {"base_time": "time_fetched", "base_adds": "adds", "base_nth": "nth"}.items()
+        f"base_{name}": F.last(F.when(~probe, value), ignorenulls=True).over(backwards)
+        for name, value in {"time": time, "adds": F.col("adds"), "nth": F.col("nth")}.items()
     }
     minutes = exact_seconds("base_time", time).cast("double") / 60
     return (
@@ -110,7 +110,9 @@ def smoothed_rates(
     in_series = Window.partitionBy(*SERIES).orderBy(period)
     periods_apart = period - F.lag(period).over(in_series)
     previous_age = F.lag("last_age").over(in_series) - periods_apart * _HALF_LIVES_PER_PERIOD
-    opening = term(F.col("first_rate"), F.col("first_age"), F.coalesce(previous_age, F.lit(-math.inf)))
+    # A series' first row follows an endless pause, and so keeps its whole rate.
+    previous_age = F.coalesce(previous_age, F.lit(-math.inf))
+    opening = term(F.col("first_rate"), F.col("first_age"), previous_age)
     totals = F.collect_list(F.struct(period, (F.col("opening") + F.col("rest")).alias("total")))
     inherited = F.aggregate(
         "earlier",
@@ -146,7 +148,8 @@ def unusual_add_days(
     history: DataFrame, lookback_days: int = 14, min_days: int = 3, min_z_score: float = 3
 ) -> DataFrame:
     """The days on which a player's adds stand far above their own level in the days before."""
-    before = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-lookback_days, -1)
+    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
+    before = by_day.rangeBetween(-lookback_days, -1)
     baseline = {
         "baseline_days": F.count("max_adds").over(before),
         "baseline_mean": F.avg("max_adds").over(before),

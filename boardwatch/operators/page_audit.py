@@ -126,9 +126,9 @@ def header_drift(pages: DataFrame, kind: PageKind) -> DataFrame:
         return cells.normalize_headers(cells.last_header_row(F.get("tables", position)))
 
     chosen = kind.selected_positions(F.col("tables"))
-    layouts = pages.filter(F.size(chosen) == kind.tables_needed).select(
-        "page_id", "feed", "time_fetched", F.flatten(F.transform(chosen, headers_at)).alias("headers")
-    )
+    headers = F.flatten(F.transform(chosen, headers_at)).alias("headers")
+    complete = pages.filter(F.size(chosen) == kind.tables_needed)
+    layouts = complete.select("page_id", "feed", "time_fetched", headers)
     previous = {"prev_page_id": "page_id", "prev_headers": "headers"}
     return (
         with_neighbours(layouts, ["feed"], ["time_fetched", "page_id"], previous)

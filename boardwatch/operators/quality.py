@@ -46,7 +46,7 @@ def missed_polls(
 
     Due times are only generated inside the gaps between consecutive polls.
     """
-    times = reduce(DataFrame.unionByName, (rows.select("feed", "time_fetched") for rows in captures))
+    times = reduce(DataFrame.union, (rows.select("feed", "time_fetched") for rows in captures))
     last, following = F.col("time_fetched"), F.col("next_poll")
 
     def unmet(minute: Column) -> Column:
@@ -72,5 +72,6 @@ def with_lateness(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
     ``newest_seen`` is the largest that was stored strictly before the row.
     """
     rows = arrivals.distinct().unionByName(newest, allowMissingColumns=True)
-    seen = with_earlier_total(rows, SERIES, "time_stored", "newest_seen", F.max, F.col("time_fetched"))
-    return seen.withColumn("late", (F.col("newest_seen") > F.col("time_fetched")).eqNullSafe(True))
+    fetched = F.col("time_fetched")
+    seen = with_earlier_total(rows, SERIES, "time_stored", "newest_seen", F.max, fetched)
+    return seen.withColumn("late", (F.col("newest_seen") > fetched).eqNullSafe(True))

@@ -65,27 +65,18 @@ def counter_rates(
     history: DataFrame, earlier: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct observation with its change in adds, the time elapsed and adds per minute."""
-    delta, minutes = F.col("adds_since_last_fetch"), F.col("minutes_since_last_fetch")
+    delta = arithmetic.counter_delta(F.col("adds"), F.col("prev_adds"))
     seconds = whole_seconds("prev_time_fetched", "time_fetched")
-    changes = {
-        "adds_since_last_fetch": arithmetic.counter_delta(F.col("adds"), F.col("prev_adds")),
-        "seconds_since_last_fetch": seconds,
-        "minutes_since_last_fetch": arithmetic.elapsed_minutes(seconds),
-    }
-    return (
-        previous_observations(history, earlier, carry)
-        .withColumns(changes)
-        .select(
-            *OBSERVATION,
-            "prev_adds",
-            delta,
-            arithmetic.pct_change(delta, F.col("adds")).alias("pct_change_from_prev"),
-            arithmetic.rate_per_minute(delta, minutes).alias("adds_per_minute"),
-            "prev_time_fetched",
-            "seconds_since_last_fetch",
-            minutes,
-            *carry,
-        )
+    return previous_observations(history, earlier, carry).select(
+        *OBSERVATION,
+        "prev_adds",
+        delta.alias("adds_since_last_fetch"),
+        arithmetic.pct_change(delta, F.col("adds")).alias("pct_change_from_prev"),
+        arithmetic.rate_per_minute(delta, seconds).alias("adds_per_minute"),
+        "prev_time_fetched",
+        seconds.alias("seconds_since_last_fetch"),
+        arithmetic.elapsed_minutes(seconds).alias("minutes_since_last_fetch"),
+        *carry,
     )
 
 

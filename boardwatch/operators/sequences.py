@@ -153,7 +153,7 @@ def asof_join(
     """
     values = [column for column in right.columns if column not in keys]
     period = period_number(right_time, tolerance)
-    offers = right.dropna(subset=list(keys)).select(
+    offers = right.join(left.select(*keys).distinct(), list(keys), "left_semi").select(
         *keys,
         F.explode(F.array(period, period + 1)).alias("_period"),
         F.col(right_time).alias("_time"),

@@ -14,7 +14,10 @@ _SKETCH_GROUPS = 256
 
 
 def rate_quantiles(
-    rates: DataFrame, percentiles: Sequence[int] = (50, 90, 99), places: int = 10, accuracy: int = 2000
+    rates: DataFrame,
+    percentiles: Sequence[int] = (50, 90, 99),
+    places: int = 10,
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Percentiles of each feed's rates in its first ``places``, to a rank error of 1 / accuracy."""
     fractions = [percentile / 100 for percentile in percentiles]
@@ -64,13 +67,11 @@ def frequent_leaders(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)),
         F.lit(most),
     )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("player"), F.lit(tracked))
     return (
         history.filter(F.col("player").isNotNull() & (F.col("buzz_index") <= places))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("player"), F.lit(tracked)).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .agg(top.alias("top"), F.sum("rows").alias("total_places"))
         .select(F.inline("top").alias("player", "places"), "total_places")
         .filter(F.col("places") >= cutoff * F.col("total_places"))

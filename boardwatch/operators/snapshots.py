@@ -76,15 +76,15 @@ def compare_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) ->
     )
 
 
-def without_repeats(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
-    """The rows of the snapshots that open a feed or differ from the one before."""
-    repeats = compare_snapshots(history, compare).filter("unchanged")
-    return history.join(repeats, list(SNAPSHOT), "left_anti")
+def repeated_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
+    """The feed and time of every snapshot that is unchanged."""
+    return compare_snapshots(history, compare).filter("unchanged").select(*SNAPSHOT)
 
 
 def changed_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
     """The history as change detection would have stored it: no repeats and no copied rows."""
-    return without_repeats(history, compare).select(*BOARD_COLUMNS).distinct()
+    kept = history.join(repeated_snapshots(history, compare), list(SNAPSHOT), "left_anti")
+    return kept.select(*BOARD_COLUMNS).distinct()
 
 
 def stale_feed_spells(history: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ EPISODE_GAP = timedelta(minutes=150)
 
 
 def _as_pieces(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"first_time": F.col("time_fetched"), "last_time": F.col("time_fetched")})
+    return rows.withColumns(dict.fromkeys(["first_time", "last_time"], F.col("time_fetched")))
 
 
 def _presence_spells(
@@ -80,8 +80,9 @@ def team_versions(history: DataFrame) -> DataFrame:
         continues=lambda before: before("team_position") == F.col("team_position"),
         measures={"team_position": F.min("team_position"), "observations": F.sum("observations")},
     )
-    numbered = with_earlier_total(materialize(runs), SERIES, "first_time", "before", F.sum, F.lit(1))
-    return with_neighbours(numbered, SERIES, ["first_time"], following={"valid_to": "first_time"}).select(
+    runs = with_earlier_total(materialize(runs), SERIES, "first_time", "before", F.sum, F.lit(1))
+    runs = with_neighbours(runs, SERIES, ["first_time"], following={"valid_to": "first_time"})
+    return runs.select(
         "feed",
         "player",
         (F.coalesce("before", F.lit(0)) + 1).alias("version"),
@@ -123,5 +124,6 @@ def feed_silences(polls: DataFrame, clock: datetime, patience: timedelta) -> Dat
     return (
         poll_sequence(polls)
         .filter(F.coalesce("next_poll", moment(clock)) > F.col("time_fetched") + patience)
-        .select("feed", F.col("time_fetched").alias("last_poll"), F.col("next_poll").alias("resumed_at"))
+        .withColumnsRenamed({"time_fetched": "last_poll", "next_poll": "resumed_at"})
+        .drop("prev_poll")
     )

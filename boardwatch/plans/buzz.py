@@ -23,7 +23,8 @@ SELECT feed, time_fetched, buzz_index, player, adds, adds_per_minute
 FROM ({COUNTER_RATES_SQL}) WHERE buzz_index <= 10 AND adds_per_minute >= 10
 """
 _PEAKS_SQL = """
-max(buzz_index) AS max_buzz_index, max(adds) AS max_daily_adds, max(adds_per_minute) AS max_daily_apm
+max(buzz_index) AS max_buzz_index, max(adds) AS max_daily_adds,
+max(adds_per_minute) AS max_daily_apm
 """
 
 
@@ -123,7 +124,7 @@ QUALIFY row_number() OVER (PARTITION BY feed, date, player ORDER BY time_fetched
 
 
 def buzz_alerts(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
-    """Backfill a ledger of trend alerts: each fast riser once a day, at the first poll that shows it."""
+    """Backfill a ledger of trend alerts: each fast riser once a day, at its first buzzing poll."""
     path = work_folder(spark, "buzz-alerts")
     return backfill.record_buzz_alerts(HISTORY.read(spark, data_dir), path, rule)
 
@@ -140,9 +141,12 @@ FROM ({BUZZ_ALERTS_SQL}) due FULL JOIN (
 """
 
 
-def alert_ledger_audit(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
+def alert_ledger_audit(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """Compare the sent trend alerts with those that were due: missed, unfounded, repeated or ok."""
-    return alert_review.ledger_audit(due_alerts(spark, data_dir, rule), BUZZ_LEDGER.read(spark, data_dir))
+    ledger = BUZZ_LEDGER.read(spark, data_dir)
+    return alert_review.ledger_audit(due_alerts(spark, data_dir, rule), ledger)
 
 
 ALERT_THRESHOLD_SWEEP_SQL = f"""
@@ -163,7 +167,8 @@ FROM firsts GROUP BY ALL
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts and messages each feed would have sent under twelve pairs of thresholds."""
-    return alert_review.threshold_sweep(history_rates(spark, data_dir), HISTORY.read(spark, data_dir))
+    polled_feeds = HISTORY.read(spark, data_dir).select("feed")
+    return alert_review.threshold_sweep(history_rates(spark, data_dir), polled_feeds)
 
 
 ALERT_FOLLOW_THROUGH_SQL = f"""
@@ -179,9 +184,12 @@ LEFT JOIN days tomorrow
 """
 
 
-def alert_follow_through(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
+def alert_follow_through(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """Rate each trend alert by the adds after it, that day's final rank and the next day's adds."""
-    return alert_review.follow_through(due_alerts(spark, data_dir, rule), HISTORY.read(spark, data_dir))
+    history = HISTORY.read(spark, data_dir)
+    return alert_review.follow_through(due_alerts(spark, data_dir, rule), history)
 
 
 BUZZ_SPREAD_SQL = f"""
@@ -189,7 +197,9 @@ SELECT date, player, count(*) AS feed_count, first(feed ORDER BY time_fetched, f
        began AS first_time, quantile_disc(time_fetched, 0.5) AS half_time,
        max(time_fetched) AS last_time,
        count(*) FILTER (time_fetched <= began + INTERVAL 1 HOUR) AS feeds_first_hour
-FROM (SELECT *, min(time_fetched) OVER (PARTITION BY date, player) AS began FROM ({BUZZ_ALERTS_SQL}))
+FROM (
+    SELECT *, min(time_fetched) OVER (PARTITION BY date, player) AS began FROM ({BUZZ_ALERTS_SQL})
+)
 GROUP BY date, player, began
 """
 

@@ -20,8 +20,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         for name, function in functions:
             parameters = list(inspect.signature(function).parameters)
-            defined_here = function.__module__ == module.name != __name__
-            if defined_here and not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
+            public_here = function.__module__ == module.name != __name__ and name[0] != "_"
+            if public_here and parameters[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return found
 

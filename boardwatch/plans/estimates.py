@@ -26,8 +26,9 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """In about how many leagues each player was free each week, from stored daily sketches."""
-    daily = publish(sketches.daily_reach_sketches(LISTINGS.read(spark, data_dir)), work_folder(spark, "reach"))
-    return sketches.reach(daily, week_start("date").alias("week_start"))
+    daily = sketches.daily_reach_sketches(LISTINGS.read(spark, data_dir))
+    stored = publish(daily, work_folder(spark, "reach"))
+    return sketches.reach(stored, week_start("date").alias("week_start"))
 
 
 def approx_frequent_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def buzz_forecast(spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOF
     return buzz_model.buzz_forecast(HISTORY.read(spark, data_dir), cutoff)
 
 
-def day_end_adds_forecast(spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF) -> DataFrame:
+def day_end_adds_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF
+) -> DataFrame:
     """Each player's adds by the end of the day as predicted at noon, beside the real number."""
     return day_end_forecast.day_end_adds_forecast(HISTORY.read(spark, data_dir), cutoff)
 
@@ -52,6 +55,7 @@ def pickup_forecast(spark: SparkSession, data_dir: str, cutoff: date = PICKUP_CU
 
 def add_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every player's day to one of four typical add curves, and store those curves."""
-    clustered = curve_clusters.cluster_curves(curve_clusters.add_curves(HISTORY.read(spark, data_dir)))
+    curves = curve_clusters.add_curves(HISTORY.read(spark, data_dir))
+    clustered = curve_clusters.cluster_curves(curves)
     publish(curve_clusters.cluster_shapes(clustered), work_folder(spark, "curve-shapes"))
     return clustered

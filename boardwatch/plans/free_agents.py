@@ -39,10 +39,14 @@ def abbreviate_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(*free_agents.LISTING_ROW, "name", "pct_rost").distinct()
 
 
-HIGHLY_ROSTERED_SQL = f"{ABBREVIATE_NAME_SQL} WHERE name IS NOT NULL AND pct_rost >= 30 AND NOT isnan(pct_rost)"
+HIGHLY_ROSTERED_SQL = f"""
+{ABBREVIATE_NAME_SQL} WHERE name IS NOT NULL AND pct_rost >= 30 AND NOT isnan(pct_rost)
+"""
 
 
-def highly_rostered(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def highly_rostered(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """The widely rostered free agents in the listings. Malformed names are quarantined."""
     listings = LISTINGS.read(spark, data_dir)
     Quarantine(spark, work_folder(spark, "quarantine")).keep_malformed(listings)
@@ -82,7 +86,10 @@ FROM ({LEDGER_CSV_READ_SQL}) WHERE valid
 
 
 def cooldown_cutoff(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    rule: FreeAgentRule = FreeAgentRule(),
 ) -> DataFrame:
     """Every valid ledger entry, with whether its cooldown is over at ``as_of``."""
     expired = at_least_old("time_fetched", moment(as_of), rule.cooldown).alias("expired")
@@ -108,9 +115,12 @@ FROM (
 """
 
 
-def cooldown_status(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def cooldown_status(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Each league's newest candidates as new, expired or cooling, and whether an alert is due."""
-    statuses = free_agents.cooldown_status(LISTINGS.read(spark, data_dir), stored_ledger(spark, data_dir), rule)
+    listings = LISTINGS.read(spark, data_dir)
+    statuses = free_agents.cooldown_status(listings, stored_ledger(spark, data_dir), rule)
     return statuses.select(*_CANDIDATE, "sent_at", "status", "alert_due")
 
 
@@ -119,7 +129,9 @@ SELECT feed, row_pos, time_fetched, name FROM ({COOLDOWN_STATUS_SQL}) WHERE stat
 """
 
 
-def never_alerted(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def never_alerted(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Each league's newest candidates whose name is not in its ledger."""
     return cooldown_status(spark, data_dir, rule).filter(F.col("status") == NEW).select(*_CANDIDATE)
 
@@ -130,7 +142,9 @@ FROM ({COOLDOWN_STATUS_SQL}) WHERE status = 'expired'
 """
 
 
-def cooldown_expired(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def cooldown_expired(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Each league's newest candidates that were announced at least a cooldown earlier."""
     expired = cooldown_status(spark, data_dir, rule).filter(F.col("status") == EXPIRED)
     return expired.select(*_CANDIDATE, "sent_at")
@@ -142,7 +156,9 @@ FROM ({COOLDOWN_STATUS_SQL}) GROUP BY ALL
 """
 
 
-def alert_gate(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def alert_gate(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """For each league whose newest poll has candidates, whether and why that poll alerts."""
     gates = free_agents.alert_gate(cooldown_status(spark, data_dir, rule))
     return gates.withColumn("alert_due", F.col("reason").isNotNull())
@@ -151,7 +167,8 @@ def alert_gate(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAge
 LEDGER_CSV_OVERWRITE_SQL = f"""
 WITH sent AS (
     SELECT feed, name, pct_rost, time_fetched
-    FROM ({COOLDOWN_STATUS_SQL}) JOIN ({HIGHLY_ROSTERED_SQL}) USING (feed, time_fetched, row_pos, name)
+    FROM ({COOLDOWN_STATUS_SQL})
+    JOIN ({HIGHLY_ROSTERED_SQL}) USING (feed, time_fetched, row_pos, name)
     WHERE alert_due
 )
 SELECT * FROM sent UNION ALL
@@ -160,7 +177,9 @@ FROM ({LEDGER_CSV_READ_SQL}) WHERE valid AND feed NOT IN (SELECT feed FROM sent)
 """
 
 
-def ledger_csv_overwrite(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def ledger_csv_overwrite(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Replace the CSV files of the leagues that are due an alert; all entries as read back."""
     ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledgers"))
     ledgers.write(stored_ledger(spark, data_dir))
@@ -190,8 +209,10 @@ SELECT feed, time_fetched, reason, names FROM steps WHERE reason IS NOT NULL
 """
 
 
-def cooldown_alerts(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
-    """Backfill the free-agent alerts over all listings, leaving each league's last as its ledger."""
+def cooldown_alerts(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
+    """Backfill the free-agent alerts of all listings, leaving each league's last as its ledger."""
     ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledgers"))
     alerts = backfill.record_cooldown_alerts(LISTINGS.read(spark, data_dir), ledgers, rule)
     return alerts.select("feed", "time_fetched", "reason", "names")
@@ -213,7 +234,9 @@ SELECT * FROM sightings JOIN alerts USING (feed, name, time_fetched)
 """
 
 
-def player_cooldown_alerts(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def player_cooldown_alerts(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Free-agent alerts under a cooldown per name, so that nobody is announced twice in a week."""
     return free_agents.player_cooldown_alerts(LISTINGS.read(spark, data_dir), rule)
 
@@ -230,7 +253,9 @@ GROUP BY feed, name HAVING len(players) > 1
 """
 
 
-def abbreviation_collisions(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def abbreviation_collisions(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """The short names that stand for several players in a league, where one can mute another."""
     return free_agents.abbreviation_collisions(LISTINGS.read(spark, data_dir), rule)
 
@@ -250,6 +275,8 @@ GROUP BY feed, player, spell HAVING max_pct_rost >= 30
 """
 
 
-def availability_spells(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def availability_spells(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """How long highly rostered players stay free in each league before they leave the listing."""
     return spells.availability_spells(LISTINGS.read(spark, data_dir), rule)

@@ -62,7 +62,9 @@ _FOLDED_PEAKS_SQL = """
 SELECT feed, time_fetched::DATE AS date, min(player) AS player, max(adds) AS max_adds
 FROM trend_snapshots GROUP BY feed, date, lower(strip_accents(trend_snapshots.player))
 """
-TOP_DAILY_ADDS_COLLATED_SQL = f"{_ranked_sql(_FOLDED_PEAKS_SQL, 'max_adds')} QUALIFY daily_rank <= 10"
+TOP_DAILY_ADDS_COLLATED_SQL = f"""
+{_ranked_sql(_FOLDED_PEAKS_SQL, "max_adds")} QUALIFY daily_rank <= 10
+"""
 
 
 def top_daily_adds_collated(spark: SparkSession, data_dir: str, places: int = PLACES) -> DataFrame:

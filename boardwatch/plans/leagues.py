@@ -11,13 +11,14 @@ from boardwatch.sources.inputs import FEEDS, HISTORY, LISTINGS
 
 BUZZING_FREE_AGENTS_SQL = f"""
 WITH pairs AS (
-    SELECT f.feed AS league, a.time_fetched AS alert_time, a.player, f.trend_feed, a.adds_per_minute,
+    SELECT f.feed AS league, a.time_fetched AS alert_time, player, trend_feed, adds_per_minute,
            (SELECT max(l.time_fetched) FROM (SELECT DISTINCT feed, time_fetched FROM listings) l
             WHERE l.feed = f.feed AND l.time_fetched <= a.time_fetched) AS listed_at
     FROM ({BUZZ_ALERTS_SQL}) a JOIN feeds f ON f.trend_feed = a.feed
 )
 SELECT p.*, l.pct_rost, l.agent_type
-FROM pairs p JOIN listings l ON l.feed = league AND l.time_fetched = listed_at AND l.player = p.player
+FROM pairs p
+JOIN listings l ON l.feed = league AND l.time_fetched = listed_at AND l.player = p.player
 WHERE listed_at >= alert_time - INTERVAL 24 HOURS
 QUALIFY row_number() OVER (PARTITION BY league, alert_time, p.player ORDER BY l.row_pos) = 1
 """
@@ -43,7 +44,8 @@ QUALIFY row_number() OVER (PARTITION BY c.feed, c.time_fetched, c.row_pos
 def free_agent_trend_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every highly rostered free agent's latest standing on the board that the league follows."""
     candidates = highly_rostered(LISTINGS.read(spark, data_dir))
-    return leagues.trend_lookup(candidates, history_rates(spark, data_dir), FEEDS.read(spark, data_dir))
+    feeds = FEEDS.read(spark, data_dir)
+    return leagues.trend_lookup(candidates, history_rates(spark, data_dir), feeds)
 
 
 ROSTER_SHARE_MOVERS_SQL = """
@@ -70,6 +72,6 @@ def roster_share_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every spelling, namesake and short name on boards, listings and ledgers to one player."""
+    """Link each spelling, namesake and short name in boards, listings and ledgers to its player."""
     history, listings = HISTORY.read(spark, data_dir), LISTINGS.read(spark, data_dir)
     return identity.resolve_players(history, listings, stored_ledger(spark, data_dir))

@@ -72,7 +72,8 @@ WHERE later.time_fetched >= due_time + INTERVAL 5 MINUTES
 
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls in each feed's timetable that never happened. A broken page counts as a poll."""
-    captures = (table.read(spark, data_dir) for table in (HISTORY, TREND_PAGES, LISTINGS, LISTING_PAGES))
+    tables = (HISTORY, TREND_PAGES, LISTINGS, LISTING_PAGES)
+    captures = (table.read(spark, data_dir) for table in tables)
     return quality.missed_polls(FEEDS.read(spark, data_dir), *captures)
 
 
@@ -90,12 +91,13 @@ def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAST_OBSERVATION_UPSERT_SQL = """
 SELECT feed, player, time_fetched, buzz_index, team_position, adds FROM trend_snapshots
-QUALIFY row_number() OVER (PARTITION BY feed, player ORDER BY time_fetched DESC, buzz_index DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY feed, player
+                           ORDER BY time_fetched DESC, buzz_index DESC) = 1
 """
 
 
 def last_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each player's newest row load by load, in the order in which the history was stored."""
+    """Upsert each player's newest row load by load, in the order in which rows were stored."""
     job = incremental.LastObservations(spark, work_folder(spark, "last-observations"))
     for batch, load in enumerate(in_loads(HISTORY.read(spark, data_dir), "time_stored")):
         job.apply(load, batch)
@@ -130,7 +132,9 @@ WHERE was.feed IS NULL OR now.prev_adds IS DISTINCT FROM was.prev_adds
 """
 
 
-def late_rows_repair(spark: SparkSession, data_dir: str, as_of: datetime = RATES_BUILT_AT) -> DataFrame:
+def late_rows_repair(
+    spark: SparkSession, data_dir: str, as_of: datetime = RATES_BUILT_AT
+) -> DataFrame:
     """Build the rate table as it was at ``as_of``, then repair it; the inserts and corrections."""
     history = HISTORY.read(spark, data_dir)
     known = F.col("time_stored") < moment(as_of)

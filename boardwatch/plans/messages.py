@@ -12,15 +12,18 @@ from boardwatch.sources.inputs import FEEDS, LISTINGS
 
 
 def _free_agent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return free_agents.cooldown_alerts(free_agents.candidates_per_poll(LISTINGS.read(spark, data_dir)))
+    polls = free_agents.candidates_per_poll(LISTINGS.read(spark, data_dir))
+    return free_agents.cooldown_alerts(polls)
 
 
 def _buzz_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.buzz_messages(buzz.as_message_rows(due_alerts(spark, data_dir)), FEEDS.read(spark, data_dir))
+    message_rows = buzz.as_message_rows(due_alerts(spark, data_dir))
+    return messages.buzz_messages(message_rows, FEEDS.read(spark, data_dir))
 
 
 def _free_agent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.free_agent_messages(_free_agent_alerts(spark, data_dir), FEEDS.read(spark, data_dir))
+    alerts = _free_agent_alerts(spark, data_dir)
+    return messages.free_agent_messages(alerts, FEEDS.read(spark, data_dir))
 
 
 def _addressed_sql(payloads: str, subject: str) -> str:
@@ -38,7 +41,8 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY feed, time_fetched
                                  ORDER BY adds DESC, adds_per_minute DESC, player) - 1 AS row_index,
            printf('"%d":{{"player":%s,"max_buzz_index":%d,"max_daily_adds":%d,"max_daily_apm":%s}}',
-                  row_index, to_json(player)::TEXT, buzz_index, adds, adds_per_minute::TEXT) AS entry
+                  row_index, to_json(player)::TEXT, buzz_index, adds, adds_per_minute::TEXT
+           ) AS entry
     FROM ({BUZZ_ALERTS_SQL})
 )
 GROUP BY ALL
@@ -103,4 +107,5 @@ WHERE recipient IS NOT NULL GROUP BY ALL
 def recipient_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per recipient and day of the trend and free-agent alerts of all their feeds."""
     feeds = FEEDS.read(spark, data_dir)
-    return messages.daily_digests(due_alerts(spark, data_dir), _free_agent_alerts(spark, data_dir), feeds)
+    free_agent_alerts = _free_agent_alerts(spark, data_dir)
+    return messages.daily_digests(due_alerts(spark, data_dir), free_agent_alerts, feeds)

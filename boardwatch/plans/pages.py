@@ -33,7 +33,8 @@ def _on_all_pages(
 
 
 def _board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend_pages.ranked_rows(trend_pages.boards(with_tables(TREND_PAGES.read(spark, data_dir))))
+    pages = with_tables(TREND_PAGES.read(spark, data_dir))
+    return trend_pages.ranked_rows(trend_pages.boards(pages))
 
 
 def _quarantine(spark: SparkSession) -> ingest.Quarantine:
@@ -88,7 +89,7 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every board row with its page's capture time, and the whole second under which it is stored."""
+    """Every board row with its page's capture time, and the whole second it is stored under."""
     times = (F.col("time_fetched").alias("time_captured"), F.col("poll_time").alias("time_fetched"))
     return _board_rows(spark, data_dir).select("page_id", "buzz_index", "feed", *times)
 
@@ -101,7 +102,8 @@ def extract_team_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_player_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw player cell beside the name found in it."""
-    return page_rank(spark, data_dir).withColumn("player", names.clean_player_name(F.col("player_cell")))
+    player = names.clean_player_name(F.col("player_cell"))
+    return page_rank(spark, data_dir).withColumn("player", player)
 
 
 def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +116,12 @@ def trend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_trend_pages(TREND_PAGES.read(spark, data_dir), _quarantine(spark))
 
 
-def free_agent_ingest(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def free_agent_ingest(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """The highly rostered free agents on listing pages. Bad pages and rows are quarantined."""
-    return ingest.ingest_listing_pages(LISTING_PAGES.read(spark, data_dir), _quarantine(spark), rule)
+    pages = LISTING_PAGES.read(spark, data_dir)
+    return ingest.ingest_listing_pages(pages, _quarantine(spark), rule)
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +145,9 @@ def trend_poll_run(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule
     return job.ledger.read()
 
 
-def free_agent_poll_run(spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
+def free_agent_poll_run(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Run the whole free-agent job on from the stored ledger files; the alerts it sends."""
     job = FreeAgentPollJob(
         spark,

@@ -3,11 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import momentum, rates
-from boardwatch.operators.rates import OBSERVATION, ROW_KEY
+from boardwatch.operators.rates import OBSERVATION
 from boardwatch.sources.inputs import HISTORY
 
 # The default for "now". Reports never read the clock, so a rerun gives the same rows.
@@ -116,7 +115,7 @@ FROM trend_snapshots
 def poll_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The day for which each stored poll counts, and whether that is the day of ``as_of``."""
     polls = HISTORY.read(spark, data_dir).select("feed", "time_fetched").distinct()
-    return polls.withColumn("date", calendar_day()).withColumn("is_today", F.col("date") == as_of.date())
+    return polls.withColumns({"date": calendar_day(), "is_today": calendar_day() == as_of.date()})
 
 
 COUNTER_RESETS_SQL = f"""

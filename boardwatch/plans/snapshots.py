@@ -19,7 +19,9 @@ def numbered_polls_sql(table: str) -> str:
     """
 
 
-LATEST_SNAPSHOT_SQL = f"{_BOARD_ROWS_SQL} QUALIFY time_fetched = max(time_fetched) OVER (PARTITION BY feed)"
+LATEST_SNAPSHOT_SQL = f"""
+{_BOARD_ROWS_SQL} QUALIFY time_fetched = max(time_fetched) OVER (PARTITION BY feed)
+"""
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +31,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARE_OF_TOTAL_SQL = f"""
 SELECT feed, time_fetched, buzz_index, player, adds,
-       round_even(adds / nullif(sum(total) OVER (PARTITION BY feed, time_fetched), 0) * 1000, 0) / 10
-           AS pct_of_total_adds
+       round_even(adds / nullif(sum(total) OVER (PARTITION BY feed, time_fetched), 0) * 1000, 0)
+           / 10 AS pct_of_total_adds
 FROM ({_BOARD_ROWS_SQL})
 """
 

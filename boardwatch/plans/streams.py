@@ -69,7 +69,8 @@ def stream_daily_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each feed's top ten by peak rate once a day has closed."""
     replay = _replay(spark)
     job = trends.DailyRateLeaders(spark, replay.folder)
-    replay.add(trends.closed_day_peaks(follow(_add_rates(spark, data_dir, replay).table)), job.apply)
+    rates = follow(_add_rates(spark, data_dir, replay).table)
+    replay.add(trends.closed_day_peaks(rates), job.apply)
     replay.run()
     return job.table.read()
 
@@ -131,7 +132,8 @@ def stream_still_available(spark: SparkSession, data_dir: str) -> DataFrame:
     job = leagues.StillAvailable(spark, replay.folder)
     alerts = follow(_add_buzz_alerts(spark, data_dir, replay).ledger)
     listings = replay.source(LISTINGS.read(spark, data_dir))
-    replay.add(leagues.listings_after_alerts(listings, alerts, FEEDS.read(spark, data_dir)), job.apply)
+    matches = leagues.listings_after_alerts(listings, alerts, FEEDS.read(spark, data_dir))
+    replay.add(matches, job.apply)
     replay.run()
     return job.table.read()
 
@@ -165,6 +167,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the boards that stop delivering while the stream moves on, and when they return."""
     replay = _replay(spark)
     job = history.Silences(spark, replay.folder)
-    replay.add(replay.source(HISTORY.read(spark, data_dir).select("feed", "time_fetched")), job.apply)
+    polls = HISTORY.read(spark, data_dir).select("feed", "time_fetched")
+    replay.add(replay.source(polls), job.apply)
     replay.run()
     return job.table.read().drop("date")

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 @dataclass(frozen=True)
 class BuzzRule:
-    """A player buzzes within the first ``max_rank`` places at ``min_rate`` adds a minute or more."""
+    """A player buzzes in the first ``max_rank`` places at ``min_rate`` adds a minute or more."""
 
     max_rank: int = 10
     min_rate: float = 10

@@ -156,7 +156,7 @@ def _span(value: str) -> int:
 
 
 def _decode(text: str) -> str:
-    """Decode entities. Python refuses a character number of thousands of digits; that text stays."""
+    """Decode entities, unless one has so many digits that Python refuses it."""
     try:
         return unescape(text)
     except ValueError:

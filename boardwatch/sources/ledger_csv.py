@@ -65,7 +65,7 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
 
 
 def _folder_name(feed: Column) -> Column:
-    """A feed's name in ASCII. Double underscores are escaped too, since Spark reserves such a name."""
+    """A feed's name in ASCII, and never the name that Spark gives the folder for empty values."""
     return F.replace(F.url_encode(feed), F.lit("__"), F.lit("%5F%5F"))
 
 

@@ -1,17 +1,19 @@
 """The schemas of the tables that jobs and streams write."""
 
-_POLL = "feed string, time_fetched timestamp_ntz"
-_PLAYER_DAY = "feed string, date date, player string"
+from boardwatch.sources import inputs
+
+POLL = "feed string, time_fetched timestamp_ntz"
+PLAYER_DAY = "feed string, date date, player string"
 
 HISTORY = (
-    f"{_POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"
+    f"{POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"
     " pct_of_total_adds float, total bigint, time_stored timestamp_ntz, fetch_date date"
 )
 REBUILT_HISTORY = (
-    f"{_POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"
+    f"{POLL}, buzz_index bigint, player string, team_position string, drops bigint, adds bigint,"
     " total bigint, prev_time_fetched timestamp_ntz, adds_per_minute decimal(20,2), fetch_date date"
 )
-OBSERVATIONS = f"{_POLL}, buzz_index bigint, player string, adds bigint"
+OBSERVATIONS = f"{POLL}, buzz_index bigint, player string, adds bigint"
 LAST_OBSERVATIONS = (
     "feed string, player string, time_fetched timestamp_ntz, buzz_index bigint,"
     " team_position string, adds bigint"
@@ -24,31 +26,32 @@ RATES = (
 )
 RATE_CHANGES = f"{RATES}, action string, old_adds_per_minute decimal(20,2)"
 DAILY_SUMMARIES = (
-    f"{_PLAYER_DAY}, max_adds bigint, max_drops bigint, best_buzz_index bigint,"
+    f"{PLAYER_DAY}, max_adds bigint, max_drops bigint, best_buzz_index bigint,"
     " first_seen timestamp_ntz, last_seen timestamp_ntz"
 )
-DAILY_LEADERS = f"{_PLAYER_DAY}, max_adds bigint, daily_rank bigint"
-DAILY_RATE_LEADERS = f"{_PLAYER_DAY}, daily_max_adds_per_minute decimal(20,2), daily_rank bigint"
+DAILY_LEADERS = f"{PLAYER_DAY}, max_adds bigint, daily_rank bigint"
+DAILY_RATE_LEADERS = f"{PLAYER_DAY}, daily_max_adds_per_minute decimal(20,2), daily_rank bigint"
 
-PAGE_LOG = f"page_id bigint, {_POLL}, poll_time timestamp_ntz, outcome string"
+PAGE_LOG = f"page_id bigint, {POLL}, poll_time timestamp_ntz, outcome string"
 LAST_POLLS = "feed string, poll_time timestamp_ntz"
-PAGE_QUARANTINE = f"kind string, page_id bigint, {_POLL}, reason string, html string"
-ROW_QUARANTINE = f"{_POLL}, row_pos bigint, player string, pct_rost double, reason string"
+PAGE_QUARANTINE = f"kind string, page_id bigint, {POLL}, reason string, html string"
+ROW_QUARANTINE = f"{POLL}, row_pos bigint, player string, pct_rost double, reason string"
 
 BUZZ_ALERTS = (
-    f"{_PLAYER_DAY}, time_fetched timestamp_ntz, buzz_index bigint, adds bigint,"
+    f"{PLAYER_DAY}, time_fetched timestamp_ntz, buzz_index bigint, adds bigint,"
     " adds_per_minute decimal(20,2)"
 )
 BUZZ_LEDGER = (
-    f"{_POLL}, row_index bigint, player string, max_buzz_index bigint, max_daily_adds bigint,"
+    f"{POLL}, row_index bigint, player string, max_buzz_index bigint, max_daily_adds bigint,"
     " max_daily_apm decimal(20,2)"
 )
 COOLDOWN_ALERTS = (
-    f"{_POLL}, reason string, names array<string>,"
+    f"{POLL}, reason string, names array<string>,"
     " candidates array<struct<row_pos:bigint,name:string,pct_rost:double>>"
 )
+PAGE_ALERTS = f"page_id bigint, {COOLDOWN_ALERTS}"
 OUTBOX = (
-    f"{_POLL}, alert_id string, recipient string, sender string, subject string, players bigint,"
+    f"{POLL}, alert_id string, recipient string, sender string, subject string, players bigint,"
     " body string"
 )
 
@@ -56,8 +59,10 @@ EPISODES = (
     "feed string, player string, first_time timestamp_ntz, last_time timestamp_ntz,"
     " observations bigint, peak_apm decimal(20,2)"
 )
+LATE_ROWS = f"{inputs.HISTORY.schema}, newest_seen timestamp_ntz"
+NEWEST_SEEN = "feed string, player string, time_fetched timestamp_ntz"
 SILENCES = "feed string, last_poll timestamp_ntz, resumed_at timestamp_ntz"
 STILL_AVAILABLE = (
-    f"{_POLL}, row_pos bigint, alert_time timestamp_ntz, player string, pct_rost double,"
+    f"{POLL}, row_pos bigint, alert_time timestamp_ntz, player string, pct_rost double,"
     " adds_per_minute decimal(20,2)"
 )

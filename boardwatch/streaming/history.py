@@ -49,12 +49,9 @@ class LateRows:
     """Split arrivals into ``on_time`` and ``late``: stored after a newer row of the same player."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        history = inputs.HISTORY.schema
-        self.on_time = AppendTable(spark, f"{folder}/on_time_rows", history)
-        self.late = AppendTable(spark, f"{folder}/late_rows", f"{history}, newest_seen timestamp_ntz")
-        self.newest = ReplacedTable(
-            spark, f"{folder}/newest_seen", "feed string, player string, time_fetched timestamp_ntz"
-        )
+        self.on_time = AppendTable(spark, f"{folder}/on_time_rows", inputs.HISTORY.schema)
+        self.late = AppendTable(spark, f"{folder}/late_rows", schemas.LATE_ROWS)
+        self.newest = ReplacedTable(spark, f"{folder}/newest_seen", schemas.NEWEST_SEEN)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Send each distinct row of the batch to exactly one of the two tables."""
@@ -72,12 +69,12 @@ class LateRows:
 class Silences:
     """Record in ``table`` the boards that fall silent while others go on, and when they return."""
 
-    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=12)) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=12)
+    ) -> None:
         self.patience = patience
         self.table = DailyTable(spark, f"{folder}/silences", f"{schemas.SILENCES}, date date")
-        self.last_heard = ReplacedTable(
-            spark, f"{folder}/last_heard", "feed string, time_fetched timestamp_ntz"
-        )
+        self.last_heard = ReplacedTable(spark, f"{folder}/last_heard", schemas.POLL)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Open the silences that the stream's clock now reveals, and end those that are over."""

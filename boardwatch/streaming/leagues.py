@@ -23,7 +23,11 @@ class CooldownAlerts:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, feeds: DataFrame, rule: FreeAgentRule = FreeAgentRule()
+        self,
+        spark: SparkSession,
+        folder: str,
+        feeds: DataFrame,
+        rule: FreeAgentRule = FreeAgentRule(),
     ) -> None:
         self.feeds, self.rule = feeds, rule
         self.alerts = AppendTable(spark, f"{folder}/cooldown_alerts", schemas.COOLDOWN_ALERTS)
@@ -65,14 +69,13 @@ def listings_after_alerts(
     Both inputs are streams, each at most ``delay`` out of order. Rows are forgotten at the pace of
     the slower one, so either may run ahead.
     """
-    listed = with_followed_board(
-        listings.withColumn("listed", as_instant("time_fetched")).withWatermark("listed", delay), feeds
-    )
+    listed = listings.withColumn("listed", as_instant("time_fetched"))
     alerted = as_board_alerts(alerts).withColumn("alerted", as_instant("alert_time"))
     return (
-        listed.join(alerted.withWatermark("alerted", delay), ["trend_feed", "player"])
+        with_followed_board(listed.withWatermark("listed", delay), feeds)
+        .join(alerted.withWatermark("alerted", delay), ["trend_feed", "player"])
         .filter(F.col("listed").between(F.col("alerted"), F.col("alerted") + within))
-        .select("feed", "time_fetched", "row_pos", "alert_time", "player", "pct_rost", "adds_per_minute")
+        .select(*free_agents.LISTING_ROW, "pct_rost", "alert_time", "adds_per_minute")
     )
 
 

@@ -21,11 +21,13 @@ from boardwatch.streaming.runner import append_stateful
 class BuzzAlerts:
     """Alert each fast riser once per feed and day, into ``ledger`` and ``outbox``."""
 
-    def __init__(self, spark: SparkSession, folder: str, feeds: DataFrame, rule: BuzzRule = BuzzRule()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, feeds: DataFrame, rule: BuzzRule = BuzzRule()
+    ) -> None:
         self.feeds, self.rule = feeds, rule
         self.ledger = AppendTable(spark, f"{folder}/buzz_alerts", schemas.BUZZ_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/buzz_outbox", schemas.OUTBOX)
-        self.last_alerted = ReplacedTable(spark, f"{folder}/last_alerted", "feed string, date date, player string")
+        self.last_alerted = ReplacedTable(spark, f"{folder}/last_alerted", schemas.PLAYER_DAY)
 
     def apply(self, rates: DataFrame, batch: int) -> None:
         """Alert the batch's earliest buzzing rows, unless their player was alerted that day."""

@@ -130,7 +130,8 @@ def board(page):
         team = re.search(r"\w{2,3}\s-\s[A-Z,]+", cell or "")
         player = cell and re.sub(r"\s\w{2,3}\s-.+", "", re.sub(r".+Notes?\s+", "", cell))
         row = {**page, "time_fetched": poll_time(page), "buzz_index": place, "player_cell": cell}
-        row.update(player=player, team_position=team and team[0], time_captured=page["time_fetched"])
+        row.update(player=player, team_position=team and team[0])
+        row.update(time_captured=page["time_fetched"])
         for name in ("drops", "adds", "total"):
             digits = (name in headers and item(cells, headers.index(name)) or "").replace(",", "")
             row[name] = int(digits) if re.fullmatch("-?[0-9]{1,15}", digits) else None
@@ -154,7 +155,7 @@ def zipped(page):
 
 
 def candidates(page):
-    """A listing page's (row_pos, name, pct_rost) from 30 percent up, or the reason for rejecting it."""
+    """A listing page's (row_pos, name, pct_rost) from 30 percent up, or why it is rejected."""
     if not page["html"]:
         return "no_html"
     if len(tables(page["html"])) < 2:
@@ -182,7 +183,8 @@ def risers(rows, day):
         before, last[row["player"]] = last.get(row["player"]), row
         if not before or None in (row["adds"], before["adds"]) or row["time_fetched"].date() != day:
             continue
-        minutes = two_places(int((row["time_fetched"] - before["time_fetched"]).total_seconds()), 60)
+        elapsed = row["time_fetched"] - before["time_fetched"]
+        minutes = two_places(int(elapsed.total_seconds()), 60)
         rate = two_places(row["adds"] - before["adds"], minutes) if minutes else 0
         if row["buzz_index"] <= 10 and rate >= 10:
             figures = (row["buzz_index"], row["adds"], rate)
@@ -193,7 +195,8 @@ def risers(rows, day):
 def trend_job(pages, history=(), ledger=()):
     """The history rows and the ledger rows that polling ``pages`` one by one adds."""
     stored = defaultdict(list)
-    for _, row in sorted({(r["time_fetched"], r["buzz_index"], r["feed"]): r for r in history}.items()):
+    by_key = {(row["time_fetched"], row["buzz_index"], row["feed"]): row for row in history}
+    for _, row in sorted(by_key.items()):
         stored[row["feed"]].append(row)
     newest = {feed: rows[-1]["time_fetched"] for feed, rows in stored.items()}
     sends = [(row["feed"], row["time_fetched"], row["player"]) for row in ledger]
@@ -207,7 +210,8 @@ def trend_job(pages, history=(), ledger=()):
         if [row["adds"] for row in rows] != [row["adds"] for row in last]:
             stored[feed] += rows
             appended += rows
-        sent = {who for of, time, who in sends if of == feed and time.date() == now.date() and time <= now}
+        midnight = now.replace(hour=0, minute=0, second=0)
+        sent = {player for of, time, player in sends if of == feed and midnight <= time <= now}
         passing = [
             (player, *figures)
             for player, figures in risers(stored[feed], now.date()).items()

@@ -102,7 +102,8 @@ def _history(rng):
                     if player not in teams or rng.random() < 0.1:
                         teams[player] = rng.choice(TEAMS)
                     drops, total = rng.choice([0, 5, None]), rng.choice([0, adds + 5, None])
-                    board.append([player, teams[player], drops, rng.choice([adds] * 9 + [None]), total])
+                    shown = rng.choice([adds] * 9 + [None])
+                    board.append([player, teams[player], drops, shown, total])
             elif rng.random() < 0.5:
                 board[0][2] = rng.choice([1, 2, None])
             first = rng.choice([1] * 9 + [2])
@@ -185,7 +186,8 @@ def _pages(rng, feeds, render, stretch=1):
         for time in _times(rng, start, start + timedelta(days=4 * stretch), steps):
             if html is None or rng.random() < 0.7 / stretch**0.5:
                 html = render(rng, time)
-            broken = [None, "", "<h1>Sign in</h1>", html[: len(html) // 2], html.replace("Player<", "Who<")]
+            cut, renamed = html[: len(html) // 2], html.replace("Player<", "Who<")
+            broken = [None, "", "<h1>Sign in</h1>", cut, renamed]
             shown = rng.choice(broken) if rng.random() < 0.12 else html
             pages.append({"feed": feed, "time_fetched": time, "html": shown})
     rng.shuffle(pages)
@@ -225,8 +227,10 @@ def _board_html(rng, time):
 
 def _listing_html(rng, time):
     players = rng.choices(PLAYERS, k=rng.choice([0, 1, 3, 6]))
-    names = [[player or "", "FA", "<button>Add</button>", "NY", "7:30", "extra"] for player in players]
+    details = ["FA", "<button>Add</button>", "NY", "7:30", "extra"]
+    names = [[player or "", *details] for player in players]
     rows = len(players) + rng.choice([-1, 0, 0, 1])
     shares = [[rng.choice(["29.9", "30", "30.0", "64.2", "--", "+40"])] for _ in range(rows)]
     left = _table(rng, "", [["Players"], ["Player", "type", "action", "opp", "STATUS"]], names)
-    return left + _table(rng, "", [["Research"], rng.choice([["%ROST"], ["%Rost", "", "+/-"]])], shares)
+    headers = rng.choice([["%ROST"], ["%Rost", "", "+/-"]])
+    return left + _table(rng, "", [["Research"], headers], shares)

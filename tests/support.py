@@ -94,6 +94,13 @@ def stopping_before(table):
             raise Stopped("stopped on purpose")
         publish(spark, staged, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "publish", stop_at_table)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def board_html(adds):
+    """A trend page with one player."""
+    rows = f"<tr><th>Player<th>Adds<th>Total<tr><td>Ann Lee<td>{adds}"
+    return f"<table class='Tst-table Table'>{rows}</table>"

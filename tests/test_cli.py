@@ -9,15 +9,12 @@ from boardwatch import BuzzRule
 from boardwatch.cli import main
 from boardwatch.plans import buzz
 from boardwatch.sources import inputs
-from tests.support import at, frame, tuples
-
-
-def board(adds):
-    return f"<table class='Tst-table Table'><th>Player<th>Adds<th>Total<tr><td>Ann<td>{adds}</table>"
+from tests.support import at, board_html, frame, tuples
 
 
 def test_a_report_takes_time_and_thresholds(spark, sample_dir, tmp_path):
-    main(f"report buzz_today --data {sample_dir} --as-of 2024-01-14T20:00 --min-rate 2 --output {tmp_path}/out".split())
+    options = f"--data {sample_dir} --as-of 2024-01-14T20:00 --min-rate 2 --output {tmp_path}/out"
+    main(["report", "buzz_today", *options.split()])
     expected = buzz.buzz_today(spark, sample_dir, datetime(2024, 1, 14, 20), BuzzRule(min_rate=2))
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == tuples(expected) != []
 
@@ -35,14 +32,15 @@ def test_sql_sees_the_views(sample_dir, capsys):
 def test_pages_flow_from_a_stream_and_a_run_into_alerts_and_rates(spark, sample_dir, tmp_path):
     options = f"--feeds {sample_dir}/feeds.parquet --tables {tmp_path}/trend --min-rate 20"
     for number, source in enumerate(["page-stream", "pages"]):
-        page = (number, "main", at(f"01-01 10:0{5 * number}:00"), board(100 * number))
+        page = (number, "main", at(f"01-01 10:0{5 * number}:00"), board_html(100 * number))
         frame(spark, inputs.PAGE_SCHEMA, [page]).write.parquet(f"{tmp_path}/{source}")
         main(f"trend-poll --{source} {tmp_path}/{source} {options}".split())
     outbox = spark.read.parquet(f"{tmp_path}/trend/outbox")
     assert tuples(outbox, "subject", "time_fetched") == [("Buzz Alert", at("01-01 10:05:00"))]
 
     main(f"stream rates --history {tmp_path}/trend/history --tables {tmp_path}/live".split())
-    assert tuples(spark.read.parquet(f"{tmp_path}/live/rates"), "adds_per_minute") == [(None,), (20,)]
+    rates = spark.read.parquet(f"{tmp_path}/live/rates")
+    assert tuples(rates, "adds_per_minute") == [(None,), (20,)]
 
 
 def test_the_free_agent_job_carries_on_from_loose_files(spark, sample_dir, tmp_path):

@@ -98,7 +98,8 @@ def test_frequent_leaders_stand_out_from_more_players_than_the_sketch_holds(spar
 
 def test_frequent_leaders_count_named_rows_in_the_first_places(spark, messy_dir):
     history = records(messy_dir, inputs.HISTORY)
-    places = Counter(r["player"] for r in history if r["buzz_index"] <= 10 and r["player"] is not None)
+    places = Counter(row["player"] for row in history if row["buzz_index"] <= 10)
+    del places[None]
     expected = [(player, count, places.total()) for player, count in places.items()]
     assert_rows(estimates.approx_frequent_leaders(spark, messy_dir), expected)
 
@@ -148,7 +149,8 @@ def test_day_end_examples(spark, messy_dir, player_days):
     for key, rows in player_days.items():
         counted = [(hour, adds) for hour, adds in rows if adds is not None and adds >= 0]
         morning = [adds for hour, adds in counted if hour < 12]
-        if morning and key[2] is not None and key[:2] in finished and key[1] >= estimates.TREND_CUTOFF:
+        scored = key[1] >= estimates.TREND_CUTOFF and key[:2] in finished
+        if scored and morning and key[2] is not None:
             expected.append((*key, max(morning), max(adds for _, adds in counted)))
     assert_rows(estimates.day_end_adds_forecast(spark, messy_dir).drop("predicted_adds"), expected)
 

@@ -78,7 +78,8 @@ def test_percentages_round_the_exact_quotient_away_from_zero(spark):
         return Decimal(hundredths if delta * current >= 0 else -hundredths) / 100
 
     divisors = (-160, 3, 160, 800, 20_000, 10**15 - 1)
-    cases = [(delta, current) for delta in (*range(-99, 100), 10**14) for current in divisors]
+    deltas = (*range(-99, 100), 10**14, -(10**15) - 1)
+    cases = [(delta, current) for delta in deltas for current in divisors]
     expected = {case: exact(*case) for case in cases}
     assert expected[23, 160] == Decimal("14.38")
     unanswerable = {(5, 0): None, (None, 5): None, (2**63 - 1, 1): None}

@@ -57,7 +57,9 @@ def test_co_buzz_groups_equal_comparing_all_pairs(spark):
 def test_a_crowd_that_always_buzzes_together_is_never_paired_up(spark):
     size = 100_000
     alerts = spark.range(2 * size).selectExpr(
-        "concat('P', id div 2) AS player", "'main' AS feed", "date_from_unix_date(int(id % 2)) AS date"
+        "concat('P', id div 2) AS player",
+        "'main' AS feed",
+        "date_from_unix_date(int(id % 2)) AS date",
     )
     groups = co_buzz.co_buzz_groups(alerts).groupBy("group_id", "group_size", "links").count()
     assert tuples(groups) == [("P0", size, size - 1, size)]
@@ -83,10 +85,11 @@ def resolved(spark):
         ("league", at("01-01 07:00:00"), position, player, "FA", float(share))
         for position, (player, share) in enumerate(listed.items())
     ]
+    entries = [("league", name) for name in ("Jose R.", "Ann L.", "Zed Z.", None)]
     result = identity.resolve_players(
         frame(spark, inputs.HISTORY.schema, history),
         frame(spark, inputs.LISTINGS.schema, listings),
-        frame(spark, LEDGER_SCHEMA, [("league", name) for name in ("Jose R.", "Ann L.", "Zed Z.", None)]),
+        frame(spark, LEDGER_SCHEMA, entries),
     )
     rows = result.collect()
     assert len(rows) == 16

@@ -66,7 +66,8 @@ def pages(spark, texts):
 @pytest.fixture(scope="module")
 def parsed(spark):
     texts = [f"<table>{case[0]}</table>" for case in TABLES.values()]
-    return dict(tuples(pages(spark, texts + [case[0] for case in PAGES.values()]), "html", "tables"))
+    texts += [case[0] for case in PAGES.values()]
+    return dict(tuples(pages(spark, texts), "html", "tables"))
 
 
 @pytest.mark.parametrize("case", TABLES)

@@ -15,7 +15,16 @@ from boardwatch.sources import inputs
 from boardwatch.sources.ledger_csv import ledger_entries
 from boardwatch.streaming.replay import in_loads
 from tests import brute_force as slow
-from tests.support import assert_rows, at, frame, records, run_sql, stopping_before, tuples
+from tests.support import (
+    assert_rows,
+    at,
+    board_html,
+    frame,
+    records,
+    run_sql,
+    stopping_before,
+    tuples,
+)
 
 
 def fetched_before(rows, time):
@@ -50,8 +59,7 @@ def test_trend_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
 
 def test_every_page_gets_one_outcome_whatever_batch_it_is_in(spark, tmp_path):
     def page(page_id, time, adds):
-        html = f"<table class='Tst-table Table'><th>Player<th>Adds<th>Total<tr><td>A<td>{adds}</table>"
-        return page_id, "f", at(f"01-01 {time}"), adds and html
+        return page_id, "f", at(f"01-01 {time}"), adds and board_html(adds)
 
     job = HistoryJob(spark, str(tmp_path))
     for pages in (
@@ -77,7 +85,8 @@ def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
     job.run(pages)
 
     alerts = slow.free_agent_job(records(messy_dir, inputs.LISTING_PAGES), {})
-    assert_rows(job.alerts.read().select("feed", "time_fetched", "page_id", "reason", "names"), alerts)
+    columns = ("feed", "time_fetched", "page_id", "reason", "names")
+    assert_rows(job.alerts.read().select(*columns), alerts)
     sent = [(feed, time, len(names)) for feed, time, *_, names in alerts]
     assert_rows(job.outbox.read().select("feed", "time_fetched", "players"), sent)
     last = {feed: (time, names) for feed, time, *_, names in alerts}
@@ -87,22 +96,27 @@ def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
 
 
 def test_ingestion_quarantines_each_bad_page_once_and_keeps_all_others(spark, messy_dir, tmp_path):
-    pages, quarantine = inputs.TREND_PAGES.read(spark, messy_dir), ingest.Quarantine(spark, str(tmp_path))
+    pages = inputs.TREND_PAGES.read(spark, messy_dir)
+    quarantine = ingest.Quarantine(spark, str(tmp_path))
     ingest.ingest_trend_pages(pages, quarantine)
     good = ingest.ingest_trend_pages(pages, quarantine).select("page_id").distinct()
-    assert_rows(good.union(quarantine.pages.read().select("page_id")), set(tuples(pages, "page_id")))
+    bad = quarantine.pages.read().select("page_id")
+    assert_rows(good.union(bad), set(tuples(pages, "page_id")))
 
 
 @pytest.mark.parametrize(
     "kind, sql",
     [
-        pytest.param(incremental.LastObservations, maintenance.LAST_OBSERVATION_UPSERT_SQL, id="last"),
-        pytest.param(incremental.DailySummaries, maintenance.DAILY_PEAKS_MERGE_SQL, id="summaries"),
-        pytest.param(incremental.DailyLeaders, leaderboards.TOP_DAILY_ADDS_SQL, id="leaders"),
-        pytest.param(incremental.RepairedRates, rates.COUNTER_RATES_SQL, id="rates"),
+        (incremental.LastObservations, maintenance.LAST_OBSERVATION_UPSERT_SQL),
+        (incremental.DailySummaries, maintenance.DAILY_PEAKS_MERGE_SQL),
+        (incremental.DailyLeaders, leaderboards.TOP_DAILY_ADDS_SQL),
+        (incremental.RepairedRates, rates.COUNTER_RATES_SQL),
     ],
+    ids=["last", "summaries", "leaders", "rates"],
 )
-def test_loads_may_come_out_of_order_be_stopped_and_come_twice(spark, messy_dir, tmp_path, kind, sql):
+def test_loads_may_come_out_of_order_be_stopped_and_come_twice(
+    spark, messy_dir, tmp_path, kind, sql
+):
     older, newer = in_loads(inputs.HISTORY.read(spark, messy_dir), "time_stored", loads=2)
     job = kind(spark, str(tmp_path))
     job.apply(newer, 0)
@@ -120,7 +134,7 @@ def test_loads_may_come_out_of_order_be_stopped_and_come_twice(spark, messy_dir,
 def test_rebuilding_a_rebuilt_history_gives_the_same_rows(spark, messy_dir, tmp_path):
     once = backfill.rebuild_history(inputs.HISTORY.read(spark, messy_dir), str(tmp_path))
     assert tuples(backfill.rebuild_history(once, str(tmp_path))) == tuples(once)
-    assert list(tmp_path.glob("batch=1/fetch_date=2024-01-01/*.parquet"))
+    assert list(tmp_path.glob("history/batch=1/fetch_date=2024-01-01/*.parquet"))
 
 
 def test_a_second_backfill_adds_only_what_is_new(spark, messy_dir, tmp_path):

@@ -39,7 +39,10 @@ def as_stored(rows, columns):
 
 
 def test_table_catalogue(spark, data_dir, all_tables):
-    expected = [(*key, css, len(head), len(body), chosen) for key, (css, head, body), chosen in all_tables]
+    expected = [
+        (*key, css_class, len(head), len(body), chosen)
+        for key, (css_class, head, body), chosen in all_tables
+    ]
     assert_rows(pages.html_table_select(spark, data_dir), expected)
 
 
@@ -53,7 +56,9 @@ def test_table_rows(spark, data_dir, all_tables):
 
 
 def test_headers(spark, data_dir, all_tables):
-    expected = [(*key, slow.headers_of(table), slow.normal_headers(table)) for key, table, _ in all_tables]
+    expected = [
+        (*key, slow.headers_of(table), slow.normal_headers(table)) for key, table, _ in all_tables
+    ]
     assert_rows(pages.normalize_headers(spark, data_dir), expected)
     assert_rows(pages.flatten_headers(spark, data_dir), [row[:-1] for row in expected])
 
@@ -64,7 +69,8 @@ def test_unwanted_columns_are_dropped(spark, data_dir, all_tables):
         headers = slow.normal_headers(table)
         kept = [at for at, header in enumerate(headers) if header not in UNWANTED[key[0]]]
         for position, cells in enumerate(table[2] if chosen else []):
-            expected.append((*key, position, [headers[at] for at in kept], [slow.item(cells, at) for at in kept]))
+            texts = [slow.item(cells, at) for at in kept]
+            expected.append((*key, position, [headers[at] for at in kept], texts))
     assert_rows(pages.drop_columns(spark, data_dir), expected)
 
 
@@ -76,7 +82,8 @@ def test_zip_tables(spark, data_dir, captured):
         names = ["pct_rost" if headers[at] == "%rost" else headers[at] for at in kept]
         for position, cells in enumerate(rows):
             texts = [cells[at] for at in kept]
-            expected.append((page["page_id"], position, page["feed"], page["time_fetched"], names, texts))
+            poll = (page["feed"], page["time_fetched"])
+            expected.append((page["page_id"], position, *poll, names, texts))
     assert_rows(pages.zip_tables(spark, data_dir), expected)
 
 
@@ -101,7 +108,8 @@ def test_header_drift(spark, data_dir, captured):
                 before = last.get((kind, page["feed"]))
                 last[kind, page["feed"]] = (page["page_id"], headers)
                 if before and before[1] != headers:
-                    expected.append((kind, page["page_id"], page["feed"], page["time_fetched"], headers, *before))
+                    poll = (page["feed"], page["time_fetched"])
+                    expected.append((kind, page["page_id"], *poll, headers, *before))
     assert_rows(pages.header_drift(spark, data_dir), expected)
 
 
@@ -118,7 +126,8 @@ def test_header_drift(spark, data_dir, captured):
 def test_board_rows(spark, data_dir, captured, query):
     result = query(spark, data_dir)
     boards = [rows for rows in map(slow.board, captured["trend"]) if not isinstance(rows, str)]
-    assert_rows(result, [[row[column] for column in result.columns] for rows in boards for row in rows])
+    expected = [[row[column] for column in result.columns] for rows in boards for row in rows]
+    assert_rows(result, expected)
 
 
 def test_free_agent_ingest(spark, data_dir, captured):
@@ -152,7 +161,8 @@ def test_trend_poll_run(spark, data_dir, captured):
 
 def test_free_agent_poll_run(spark, data_dir, captured):
     ledgers = {file["feed"]: [] for file in records(data_dir, inputs.COOLDOWN_FILES)}
-    entries = run_sql(data_dir, LEDGER_CSV_READ_SQL).filter("valid").select("feed, name, time_fetched")
-    for feed, name, time in entries.fetchall():
+    entries = run_sql(data_dir, LEDGER_CSV_READ_SQL).filter("valid")
+    for feed, name, time in entries.select("feed, name, time_fetched").fetchall():
         ledgers[feed].append((name, time))
-    assert_rows(pages.free_agent_poll_run(spark, data_dir), slow.free_agent_job(captured["listing"], ledgers))
+    alerts = slow.free_agent_job(captured["listing"], ledgers)
+    assert_rows(pages.free_agent_poll_run(spark, data_dir), alerts)

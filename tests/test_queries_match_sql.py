@@ -1,60 +1,58 @@
 """Every query that has a SQL statement returns the same rows as that statement."""
 
+import inspect
+
 import pytest
 
-from boardwatch.plans import (
-    buzz,
-    free_agents,
-    leaderboards,
-    leagues,
-    maintenance,
-    messages,
-    rates,
-    snapshots,
-    streams,
-)
+from boardwatch.plans import buzz, catalogue, free_agents, leaderboards, rates, streams
 from tests.support import assert_rows, run_sql
 
-BATCH_QUERIES = [
-    (getattr(module, name.removesuffix("_SQL").lower()), sql)
-    for module in (rates, buzz, leaderboards, snapshots, maintenance, free_agents, messages, leagues)
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
-    and getattr(getattr(module, name.removesuffix("_SQL").lower(), None), "__module__", "") == module.__name__
-]
-STREAMS = [
-    (streams.stream_counter_rates, rates.COUNTER_RATES_SQL),
-    (streams.stream_daily_leaders, leaderboards.TOP_DAILY_ADDS_SQL),
-    (streams.stream_daily_rate_leaders, streams.CLOSED_DAY_RATE_LEADERS_SQL),
-    (streams.stream_buzz_alerts, buzz.BUZZ_ALERTS_SQL),
-    (streams.stream_buzz_episodes, streams.BUZZ_EPISODES_SQL),
-    (streams.stream_cooldown_alerts, free_agents.COOLDOWN_ALERTS_SQL),
-    (streams.stream_still_available, streams.STILL_AVAILABLE_SQL),
-    (streams.stream_late_rows, streams.LATE_ROWS_SQL),
-    (streams.stream_feed_silences, streams.FEED_SILENCES_SQL),
-]
-
-
-def named(cases):
-    return [pytest.param(query, sql, id=query.__name__) for query, sql in cases]
-
-
-def check(spark, data_dir, query, sql):
-    result, expected = query(spark, data_dir), run_sql(data_dir, sql)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
-
-
-@pytest.mark.parametrize("query, sql", named(BATCH_QUERIES))
-def test_batch_query(spark, data_dir, query, sql):
-    check(spark, data_dir, query, sql)
-
-
-@pytest.mark.parametrize("query, sql", named(STREAMS))
-def test_stream_across_restarts(spark, messy_dir, query, sql):
-    check(spark, messy_dir, query, sql)
-
-
-@pytest.mark.parametrize("query, sql", named(BATCH_QUERIES + STREAMS))
-def test_messy_tables_give_every_query_some_rows(messy_dir, query, sql):
-    assert run_sql(messy_dir, sql).fetchall()
+QUERIES = catalogue.all_queries()
+
+# A batch query's statement is named after it. A stream shares its statement with the batch query
+# that it must equal, where there is one.
+STATEMENTS = {
+    **{
+        name: sql
+        for name, query in QUERIES.items()
+        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    },
+    "stream_counter_rates": rates.COUNTER_RATES_SQL,
+    "stream_daily_leaders": leaderboards.TOP_DAILY_ADDS_SQL,
+    "stream_daily_rate_leaders": streams.CLOSED_DAY_RATE_LEADERS_SQL,
+    "stream_buzz_alerts": buzz.BUZZ_ALERTS_SQL,
+    "stream_buzz_episodes": streams.BUZZ_EPISODES_SQL,
+    "stream_cooldown_alerts": free_agents.COOLDOWN_ALERTS_SQL,
+    "stream_still_available": streams.STILL_AVAILABLE_SQL,
+    "stream_late_rows": streams.LATE_ROWS_SQL,
+    "stream_feed_silences": streams.FEED_SILENCES_SQL,
+}
+
+MOST_ADDED = "max_daily_adds DESC, max_daily_apm DESC, player NULLS FIRST"
+SORTED_REPORTS = {
+    "buzz_today": (buzz.BUZZ_TODAY_SQL, MOST_ADDED),
+    "buzz_report": (buzz.BUZZ_SUMMARY_SQL, f"date DESC, {MOST_ADDED}"),
+    "top_daily_adds": (
+        leaderboards.TOP_DAILY_ADDS_SQL,
+        "date DESC, max_adds DESC NULLS LAST, player NULLS FIRST",
+    ),
+    "top_daily_rate": (
+        leaderboards.TOP_DAILY_RATE_SQL,
+        "daily_max_adds_per_minute DESC, player, date, time_fetched",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_on_messy_tables(spark, messy_dir, name):
+    result, expected = QUERIES[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name])
+    rows = expected.fetchall()
+    assert rows and result.columns == expected.columns
+    assert_rows(result, rows)
+
+
+@pytest.mark.parametrize("name", SORTED_REPORTS)
+def test_report_comes_in_reading_order(spark, sample_dir, name):
+    sql, order = SORTED_REPORTS[name]
+    expected = run_sql(sample_dir, f"SELECT * FROM ({sql}) ORDER BY feed, {order}").fetchall()
+    assert [tuple(row) for row in QUERIES[name](spark, sample_dir).collect()] == expected

@@ -20,7 +20,11 @@ tables = st.dictionaries(
     st.sampled_from([None, "a", "b"]), st.dictionaries(times, values, min_size=1), min_size=1
 ).map(lambda table: {key: sorted(series.items()) for key, series in table.items()})
 a_few = settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=HealthCheck,
 )
 
 
@@ -78,7 +82,8 @@ def test_asof_join(spark, left, right):
     expected = []
     for key, series in left.items():
         for time, value in series:
-            offers = [row for row in right.get(key, []) if key and time - tolerance <= row[0] <= time]
+            earliest = time - tolerance
+            offers = [row for row in right.get(key, []) if key and earliest <= row[0] <= time]
             expected.append((key, time, value, *(offers[-1] if offers else (None, None))))
     offered = rows_of(spark, right, "key string, since timestamp_ntz, offer bigint")
     result = sequences.asof_join(rows_of(spark, left), offered, ["key"], "time", "since", tolerance)
@@ -89,7 +94,8 @@ def test_long_series_get_the_same_predecessors_as_short_ones(spark, messy_dir):
     history = inputs.HISTORY.read(spark, messy_dir)
     is_new = F.col("time_fetched").cast("date") >= "2024-01-01"
     recent, limit = history.filter(is_new), 60
-    assert 0 < recent.filter(sequences.in_long_series(recent, rates.SERIES, limit)).count() < recent.count()
+    is_long = sequences.in_long_series(recent, rates.SERIES, limit)
+    assert 0 < recent.filter(is_long).count() < recent.count()
     result = rates.previous_observations(recent, history.filter(~is_new), max_series_rows=limit)
     expected = run_sql(messy_dir, PREVIOUS_OBSERVATION_SQL).filter("time_fetched >= '2024-01-01'")
     assert_rows(result, expected.fetchall())

@@ -21,8 +21,8 @@ def wiring(spark, tmp_path):
 
 def arrive(wiring, *rows, feed="main"):
     """Deliver observations of one player, given as (time, adds)."""
-    arrivals = observations(wiring.spark, [(feed, at(when), 1, "Ann Lee", adds) for when, adds in rows])
-    arrivals.coalesce(1).write.parquet(wiring.history, mode="append")
+    arrivals = [(feed, at(when), 1, "Ann Lee", adds) for when, adds in rows]
+    observations(wiring.spark, arrivals).coalesce(1).write.parquet(wiring.history, mode="append")
 
 
 def list_player(wiring, *times, player="Ann Lee"):
@@ -35,12 +35,18 @@ def catch_up(wiring, *names):
         wiring.stream(name).catch_up()
 
 
+def wait_for_batch(query, number):
+    while not any(done.batchId == number and done.numInputRows for done in query.recentProgress):
+        query.processAllAvailable()
+
+
 def test_a_continuous_stream_rates_rows_and_sets_old_ones_aside(spark, wiring):
     query = wiring.stream("rates").start(every="100 milliseconds")
     try:
-        for rows in ([("01-01 10:00:00", 100)], [("01-01 09:00:00", 7), ("01-01 10:00:00", 100), ("03-01 10:00:00", 964)]):
-            arrive(wiring, *rows)
-            query.processAllAvailable()
+        arrive(wiring, ("01-01 10:00:00", 100))
+        wait_for_batch(query, 0)
+        arrive(wiring, ("01-01 09:00:00", 7), ("01-01 10:00:00", 100), ("03-01 10:00:00", 964))
+        wait_for_batch(query, 1)
     finally:
         query.stop()
     job = history.Rates(spark, wiring.folder)
@@ -55,8 +61,9 @@ def test_a_stop_between_ledger_and_outbox_repeats_no_message(spark, wiring):
         catch_up(wiring, "rates", "buzz-alerts")
     arrive(wiring, ("01-01 10:10:00", 999), ("01-02 10:00:00", 0), ("01-02 10:05:00", 500))
     catch_up(wiring, "rates", "buzz-alerts")
+    expected = [(at("01-01 10:05:00"),), (at("01-02 10:05:00"),)]
     for table in (job.ledger, job.outbox):
-        assert tuples(table.read(), "time_fetched") == [(at("01-01 10:05:00"),), (at("01-02 10:05:00"),)]
+        assert tuples(table.read(), "time_fetched") == expected
 
 
 def test_the_cooldown_outlasts_a_stop_and_a_file_delivered_twice(spark, wiring):

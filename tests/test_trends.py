@@ -98,7 +98,9 @@ def test_spellings_are_one_player_only_when_collated(spark):
     assert tuples(collated, "daily_rank", "player", "max_adds") == [(1, "José", 5), (2, "jose ", 4)]
 
 
-@pytest.mark.parametrize("compare, kept", [(["adds"], [1, 3, 4, 5]), (["adds", "player"], range(1, 6))])
+@pytest.mark.parametrize(
+    "compare, kept", [(["adds"], [1, 3, 4, 5]), (["adds", "player"], [1, 2, 3, 4, 5])]
+)
 def test_only_the_compared_columns_make_a_change(spark, compare, kept):
     history = boards(
         spark,
