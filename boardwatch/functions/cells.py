@@ -46,6 +46,15 @@ def pick(cells: Column, positions: Column) -> Column:
     return F.transform(positions, lambda at: F.get(cells, at))
 
 
+def typed_cell(headers: Column, cells: Column, header: str, data_type: str) -> Column:
+    """The cell under ``header`` as ``data_type``, or null if it is missing or does not fit.
+
+    Commas are thousands separators in everything but text.
+    """
+    text = F.get(cells, column_position(headers, header))
+    return text if data_type == "string" else F.replace(text, F.lit(",")).try_cast(data_type)
+
+
 def parse_count(text: Column) -> Column:
     """A whole number such as "1,234", or null for anything else."""
     digits = F.replace(text, F.lit(","))

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import moment
 from boardwatch.operators import intake
 from boardwatch.operators.page_audit import PageKind, rejected_pages
 from boardwatch.session import cached, concurrently
@@ -40,7 +41,11 @@ class PageJob(ABC):
                 raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")
             self._run_batch(pages.join(started, "page_id", "left_semi"), batch)
             batch += 1
-        unseen = pages.join(self.page_log.read(), "page_id", "left_anti")
+        oldest = pages.agg(F.min("time_fetched")).first()[0]
+        if oldest is None:
+            return
+        recent = self.page_log.read().filter(F.col("time_fetched") >= moment(oldest))
+        unseen = pages.join(recent, "page_id", "left_anti")
         if not unseen.isEmpty():
             self._run_batch(unseen, batch)
 

@@ -28,7 +28,9 @@ from boardwatch.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST, NEW, EXPIRED = "first", "new", "expired"
-MAX_POLLS_PER_TASK = 500_000
+
+# One task scans this many polls in about the time that cutting them into periods takes.
+MAX_POLLS_PER_TASK = 2_000_000
 
 
 def alerting_polls(

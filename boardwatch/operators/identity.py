@@ -28,6 +28,23 @@ GLUED_POSITIONS = r"(?:PG|SG|SF|PF|C)(?:, ?(?:PG|SG|SF|PF|C))*$"
 TEAM_CODE_LENGTHS = (2, 3)
 
 
+def with_one_spelling(rows: DataFrame) -> DataFrame:
+    """Write a feed's players that differ only in case or accents in their smallest spelling.
+
+    Put before any operator, this makes it compare players as a case-insensitive database does.
+    """
+    same_player = Window.partitionBy("folded", "feed")
+    respelled = (
+        rows.select("feed", "player")
+        .distinct()
+        .withColumn("folded", fold_spelling(F.col("player")))
+        .select("feed", "player", F.min("player").over(same_player).alias("smallest"))
+        .filter(F.col("player") != F.col("smallest"))
+    )
+    joined = rows.join(materialize(respelled), ["feed", "player"], "left")
+    return joined.withColumn("player", F.coalesce("smallest", "player")).select(*rows.columns)
+
+
 def resolve_players(
     history: DataFrame,
     listings: DataFrame,

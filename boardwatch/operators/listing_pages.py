@@ -17,6 +17,15 @@ PLAYER_HEADER = "player"
 SHARE_HEADER = "%rost"
 UNWANTED_HEADERS = ("action", "opp", "status")
 
+# The columns worth storing, each with its header and type.
+STORED_COLUMNS = {
+    "player": ("player", "string"),
+    "agent_type": ("type", "string"),
+    "pct_rost": ("pct_rost", "double"),
+    "rost_change": ("+/-", "double"),
+    "points": ("pts", "double"),
+}
+
 HALVES = ("left", "right")
 
 
@@ -54,6 +63,20 @@ def zip_tables(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_HEADERS) ->
     )
 
 
+def typed_listings(
+    pages: DataFrame, columns: Mapping[str, tuple[str, str]] = STORED_COLUMNS
+) -> DataFrame:
+    """Each listing row under a fixed schema, whatever its page's layout.
+
+    ``columns`` gives each output column's header, as in ``zip_tables``, and its type.
+    """
+    typed = (
+        cells.typed_cell(F.col("headers"), F.col("cells"), *source).alias(name)
+        for name, source in columns.items()
+    )
+    return zip_tables(pages, unwanted=()).select("*", *typed).drop("headers", "cells")
+
+
 def listings(pages: DataFrame) -> DataFrame:
     """Each page with its rejoined ``body``, the positions of the needed columns, and a verdict.
 

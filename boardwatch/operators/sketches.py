@@ -72,6 +72,8 @@ def frequent_leaders(
         history.filter(F.col("player").isNotNull() & (F.col("buzz_index") <= places))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A constant key, since combining fails on the one empty group of an ungrouped aggregate.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("rows").alias("total_places"))
         .select(F.inline("top").alias("player", "places"), "total_places")
         .filter(F.col("places") >= cutoff * F.col("total_places"))

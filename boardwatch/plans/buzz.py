@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.jobs import backfill
-from boardwatch.operators import alert_review, buzz, co_buzz
+from boardwatch.operators import alert_review, buzz, co_buzz, identity
 from boardwatch.operators.leaderboards import PLAYER_DAY
 from boardwatch.plans.leaderboards import DAILY_RANK_SQL
 from boardwatch.plans.rates import AS_OF, COUNTER_RATES_SQL, history_rates
@@ -63,6 +63,23 @@ def buzz_today(
     return today.orderBy("feed", *buzz.report_order())
 
 
+BUZZ_TODAY_COLLATED_SQL = f"""
+WITH respelled AS (
+    SELECT * REPLACE (min(player) OVER (PARTITION BY feed, lower(strip_accents(player))) AS player)
+    FROM trend_snapshots
+)
+{BUZZ_TODAY_SQL.replace("trend_snapshots", "respelled")}
+"""
+
+
+def buzz_today_collated(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
+    """The day's fast risers, with players matched regardless of case and accents."""
+    history = identity.with_one_spelling(HISTORY.read(spark, data_dir))
+    return buzz.buzz_today(history, as_of, rule).orderBy("feed", *buzz.report_order())
+
+
 BUZZ_SUMMARY_SQL = f"""
 SELECT feed, time_fetched::DATE AS date, player, {_PEAKS_SQL} FROM ({BUZZING_ROWS_SQL}) GROUP BY ALL
 """

@@ -111,6 +111,11 @@ def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_pages.zip_tables(with_tables(LISTING_PAGES.read(spark, data_dir)))
 
 
+def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every listing page with typed columns, ready to be stored as listings."""
+    return listing_pages.typed_listings(with_tables(LISTING_PAGES.read(spark, data_dir)))
+
+
 def trend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend pages as clean, typed, ranked snapshot rows. Rejected pages are quarantined."""
     return ingest.ingest_trend_pages(TREND_PAGES.read(spark, data_dir), _quarantine(spark))

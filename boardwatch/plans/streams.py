@@ -70,7 +70,7 @@ def stream_daily_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(spark)
     job = trends.DailyRateLeaders(spark, replay.folder)
     rates = follow(_add_rates(spark, data_dir, replay).table)
-    replay.add(trends.closed_day_peaks(rates), job.apply)
+    replay.add(trends.closed_day_peaks(rates), job.apply, stateful=True)
     replay.run()
     return job.table.read()
 
@@ -133,7 +133,7 @@ def stream_still_available(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = follow(_add_buzz_alerts(spark, data_dir, replay).ledger)
     listings = replay.source(LISTINGS.read(spark, data_dir))
     matches = leagues.listings_after_alerts(listings, alerts, FEEDS.read(spark, data_dir))
-    replay.add(matches, job.apply)
+    replay.add(matches, job.apply, stateful=True)
     replay.run()
     return job.table.read()
 

@@ -1,6 +1,7 @@
 """Session settings, and the shared folder that holds checkpoints and working tables."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,18 +11,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,10 +76,24 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
         step.result()
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a moment, around a call that reads it once and keeps the value."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions of one block. Lost parts are recomputed."""
-    rows.persist()
+    # Otherwise a small result keeps every shuffle partition, and is written as that many files.
+    with overriding(rows.sparkSession, _RESIZE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

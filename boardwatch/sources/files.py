@@ -12,22 +12,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path or glob."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path or glob. Empty if there are none."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names inside ``folder``. Empty if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.globStatus(location)
+    if not entries:
         return []
-    entries = file_system.listStatus(location)
     # Joined on the Java side, since fetching the entries one by one takes three calls each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -24,7 +24,7 @@ class InputTable:
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from any file, folder or glob."""
-        paths = [] if self.optional and not files.exists(spark, path) else [path]
+        paths = [] if self.optional and not files.matching(spark, path) else [path]
         return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
     @property

@@ -9,6 +9,7 @@ Like Spark's own streaming checkpoints, this needs atomic renames and one writer
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -23,7 +24,11 @@ from boardwatch.sources import files
 SEED_BATCH = -1
 
 
-class Table:
+def _batch_number(folder: str) -> int:
+    return int(folder.rpartition("batch=")[2])
+
+
+class Table(ABC):
     """What all kinds of table share. They differ in which folders make up the current rows."""
 
     def __init__(
@@ -36,8 +41,7 @@ class Table:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the written batches, in order."""
-        names = files.child_names(self.spark, self.path)
-        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        numbers = map(_batch_number, files.matching(self.spark, f"{self.path}/batch=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_batch(self) -> int:
@@ -63,8 +67,27 @@ class Table:
         self._save(rows.select(*typed), staged)
         files.publish(self.spark, staged, self._folder(batch))
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the newest batch needs any more.
+
+        Tables never remove anything themselves; this is the list for a clean-up job.
+        """
+        settled = self.batches()[:-1]
+        needed = set(self._current_folders(settled))
+        in_use = {folder.rpartition("/")[0] for folder in needed}
+        found = []
+        for folder in map(self._folder, settled):
+            found += self._partitions(folder) if folder in in_use else [folder]
+        return [folder for folder in found if folder not in needed]
+
+    @abstractmethod
     def _current_folders(self, batches: list[int]) -> list[str]:
-        raise NotImplementedError
+        """The folders that hold the table's rows once exactly ``batches`` are written."""
+
+    def _partitions(self, batch_folders: str) -> list[str]:
+        """The partition folders inside one batch folder, or inside a glob of them."""
+        paths = files.matching(self.spark, f"{batch_folders}/{self.partition_by}=*")
+        return ["/".join([self.path, *path.split("/")[-2:]]) for path in paths]
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -104,10 +127,6 @@ class AppendTable(Table):
 class ReplacedTable(Table):
     """Every batch replaces the whole table."""
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the newest batch needs any more."""
-        return [self._folder(batch) for batch in self.batches()[:-2]]
-
     def _current_folders(self, batches: list[int]) -> list[str]:
         return [self._folder(batch) for batch in batches[-1:]]
 
@@ -115,21 +134,14 @@ class ReplacedTable(Table):
 class PartitionedTable(Table):
     """Every batch replaces the partitions for which it has rows, and leaves the others alone."""
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the newest batch needs any more."""
-        versions = self._versions(self.batches()[:-1])
-        return sorted(folder for folders in versions.values() for folder in folders[:-1])
-
     def _current_folders(self, batches: list[int]) -> list[str]:
-        return [folders[-1] for folders in self._versions(batches).values()]
-
-    def _versions(self, batches: list[int]) -> dict[str, list[str]]:
-        versions: dict[str, list[str]] = {}
-        for folder in map(self._folder, batches):
-            for name in files.child_names(self.spark, folder):
-                if name.startswith(f"{self.partition_by}="):
-                    versions.setdefault(name, []).append(f"{folder}/{name}")
-        return versions
+        written, newest = set(batches), {}
+        for path in self._partitions(f"{self.path}/batch=*"):
+            folder, _, partition = path.rpartition("/")
+            batch = _batch_number(folder)
+            if batch in written:
+                newest[partition] = max(batch, newest.get(partition, batch))
+        return [f"{self._folder(batch)}/{partition}" for partition, batch in newest.items()]
 
 
 class DailyTable(PartitionedTable):

@@ -30,21 +30,32 @@ class Rates:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Rate the batch against each player's last row."""
         last = self.last_rows.read(before=batch)
-        rows = arrivals.select(*rates.OBSERVATION).alias("row")
-        overtaken = (
-            (F.col("row.feed") == F.col("last.feed"))
-            & F.col("row.player").eqNullSafe(F.col("last.player"))
-            & (F.col("row.time_fetched") <= F.col("last.time_fetched"))
-        )
-        fresh = rows.join(last.alias("last"), overtaken, "left_anti")
-        outputs = {
-            self.table: rates.counter_rates(fresh, earlier=last),
-            self.out_of_order: rows.join(last.alias("last"), overtaken, "left_semi"),
-            self.last_rows: rates.last_observations(last.unionByName(rows)),
-        }
+        rows = arrivals.select(*rates.OBSERVATION)
+        outputs = {self.last_rows: rates.last_observations(last.unionByName(rows))}
+        if _any_feed_goes_back(rows, last):
+            rows, outputs[self.out_of_order] = _split_by_order(rows, last)
+        outputs[self.table] = rates.counter_rates(rows, earlier=last)
         write_all(batch, outputs)
 
 
+def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
+    """A check on one row per feed, which spares an orderly batch the joins on all of its rows."""
+    starts = rows.groupBy("feed").agg(F.min("time_fetched").alias("start"))
+    both = starts.join(newest_times(last, ["feed"]), "feed")
+    return not both.filter(F.col("start") <= F.col("time_fetched")).isEmpty()
+
+
+def _split_by_order(rows: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are newer than the last of their series, and the rest."""
+    rows, last = rows.alias("row"), last.alias("last")
+    overtaken = (
+        (F.col("row.feed") == F.col("last.feed"))
+        & F.col("row.player").eqNullSafe(F.col("last.player"))
+        & (F.col("row.time_fetched") <= F.col("last.time_fetched"))
+    )
+    return rows.join(last, overtaken, "left_anti"), rows.join(last, overtaken, "left_semi")
+
+
 class LateRows:
     """Split arrivals into ``on_time`` and ``late``: stored after a newer row of the same player."""
 

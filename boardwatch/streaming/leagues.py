@@ -63,17 +63,24 @@ def listings_after_alerts(
     feeds: DataFrame,
     within: timedelta = timedelta(hours=12),
     delay: str = "1 hour",
+    salts: int = 8,
 ) -> DataFrame:
     """The listing rows that show a player as free ``within`` a time after an alert on their board.
 
     Both inputs are streams, each at most ``delay`` out of order. Rows are forgotten at the pace of
-    the slower one, so either may run ahead.
+    the slower one, so either may run ahead. Many leagues can list one player of one board, so the
+    listings are spread over ``salts`` keys, and each of the few alerts is sent to all of them.
     """
-    listed = listings.withColumn("listed", as_instant("time_fetched"))
-    alerted = as_board_alerts(alerts).withColumn("alerted", as_instant("alert_time"))
+    salt = F.pmod(F.hash("feed", "time_fetched"), salts)
+    listed = listings.withColumns({"listed": as_instant("time_fetched"), "salt": salt})
+    alerted = (
+        as_board_alerts(alerts)
+        .withColumn("alerted", as_instant("alert_time"))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    )
     return (
         with_followed_board(listed.withWatermark("listed", delay), feeds)
-        .join(alerted.withWatermark("alerted", delay), ["trend_feed", "player"])
+        .join(alerted.withWatermark("alerted", delay), ["trend_feed", "player", "salt"])
         .filter(F.col("listed").between(F.col("alerted"), F.col("alerted") + within))
         .select(*free_agents.LISTING_ROW, "pct_rost", "alert_time", "adds_per_minute")
     )

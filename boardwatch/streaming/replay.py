@@ -38,7 +38,7 @@ class _Stage:
     def take(self, load: int) -> None:
         spark, name = self.stream.rows.sparkSession, f"load={load}"
         for inbox in self.inboxes:
-            if name in files.child_names(spark, f"{inbox}/_waiting"):
+            if files.matching(spark, f"{inbox}/_waiting/{name}"):
                 files.publish(spark, f"{inbox}/_waiting/{name}", f"{inbox}/{name}")
         self.stream.catch_up()
 
@@ -59,9 +59,15 @@ class Replay:
         self._inboxes.append(inbox)
         return read_stream(rows.sparkSession, inbox, rows.schema)
 
-    def add(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Run ``apply`` on the stream ``rows``, which may follow the tables of earlier streams."""
-        stream = Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._stages)}")
+    def add(
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], stateful: bool = False
+    ) -> None:
+        """Run ``apply`` on the stream ``rows``, which may follow the tables of earlier streams.
+
+        A ``stateful`` stream gets one state partition per core.
+        """
+        partitions = rows.sparkSession.sparkContext.defaultParallelism if stateful else None
+        stream = Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._stages)}", partitions)
         self._stages.append(_Stage(stream, self._inboxes))
         self._inboxes = []
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from boardwatch.session import overriding
 from boardwatch.sources import files
 from boardwatch.sources.tables import AppendTable
 
@@ -44,17 +45,26 @@ class Stream:
     """A streaming DataFrame and the function that takes each of its numbered batches.
 
     Spark repeats the last batch after a stop, so ``apply`` must be safe to repeat.
+
+    A stream that aggregates or joins should name its ``state_partitions``. Each writes files in
+    every batch, and the number is fixed from the first start on.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, int], None]
     checkpoint: str
+    state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes" or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        if self.state_partitions is None:
+            return writer.start()
+        spark = self.rows.sparkSession
+        with overriding(spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and return when that is done."""

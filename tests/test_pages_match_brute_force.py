@@ -87,6 +87,19 @@ def test_zip_tables(spark, data_dir, captured):
     assert_rows(pages.zip_tables(spark, data_dir), expected)
 
 
+def test_typed_listings(spark, data_dir, captured):
+    expected = []
+    for page in captured["listing"]:
+        headers, rows = slow.zipped(page)
+        for position, cells in enumerate(rows):
+            text = dict(zip(headers, cells)).get
+            numbers = [text(header) for header in ("%rost", "+/-", "pts")]
+            typed = [None if number in (None, "--") else float(number) for number in numbers]
+            row = (page["page_id"], position, page["feed"], page["time_fetched"])
+            expected.append((*row, text("player"), text("type"), *typed))
+    assert_rows(pages.typed_listings(spark, data_dir), expected)
+
+
 def test_page_rejects(spark, data_dir, captured):
     expected = [
         (kind, page["page_id"], page["feed"], page["time_fetched"], read(page))

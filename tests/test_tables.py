@@ -47,7 +47,21 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, tmp_path):
         table.upsert(frame(spark, SCHEMA, rows), batch, ["key"])
     assert tuples(table.read()) == [("a", MONDAY, 9), KEPT, NEW]
     assert [path.name for path in tmp_path.glob("batch=1/date=*")] == ["date=2024-01-01"]
-    assert table.superseded() == [f"{tmp_path}/batch=0/date=2024-01-01"]
+
+
+@pytest.mark.parametrize(
+    "kind, folders",
+    [
+        (AppendTable, []),
+        (ReplacedTable, ["batch=0", "batch=1"]),
+        (DailyTable, ["batch=0/date=2024-01-01", "batch=1"]),
+    ],
+)
+def test_superseded_folders_spare_what_the_newest_batch_read(spark, tmp_path, kind, folders):
+    table = kind(spark, str(tmp_path), SCHEMA)
+    for rows in ([OLD, KEPT], [NEW], [NEW], [NEW, KEPT]):
+        table.write(frame(spark, SCHEMA, rows))
+    assert table.superseded() == [f"{tmp_path}/{folder}" for folder in folders]
 
 
 def test_csv_ledgers_round_trip_awkward_names_and_feeds(spark, tmp_path):
