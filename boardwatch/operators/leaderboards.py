@@ -76,20 +76,24 @@ def top_daily_adds_collated(history: DataFrame, places: int = PLACES) -> DataFra
     return top_with_ties(peaks, "max_adds", places)
 
 
-def with_peak_times(peaks: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per daily peak and time at which that player had exactly that rate, on any day."""
-    times = rates.select(*SERIES, F.col("adds_per_minute").alias(PEAK_RATE), "time_fetched")
+def peak_times(rates: DataFrame, places: int | None = None) -> DataFrame:
+    """One row per daily peak rate and time, on any day, at which that player had that rate.
+
+    With ``places``, only the peaks of each feed's daily leaders count, and they get their rank.
+    """
+    rated = materialize(
+        rates.select(*SERIES, "time_fetched", "adds_per_minute").dropna(subset="adds_per_minute")
+    )
+    peaks = daily_max_rate(rated)
+    if places is not None:
+        peaks = top_with_ties(peaks, PEAK_RATE, places)
+    times = rated.withColumnRenamed("adds_per_minute", PEAK_RATE)
     measures = [column for column in peaks.columns if column not in PLAYER_DAY]
     return peaks.join(times, [*SERIES, PEAK_RATE]).select(*PLAYER_DAY, "time_fetched", *measures)
 
 
-def top_daily_rate(rates: DataFrame, places: int = PLACES) -> DataFrame:
-    """Each feed's daily leaders by peak rate, with every time at which they had that rate."""
-    return with_peak_times(top_with_ties(daily_max_rate(rates), PEAK_RATE, places), rates)
-
-
 def top_daily_rate_same_day(rates: DataFrame, places: int = PLACES) -> DataFrame:
-    """``top_daily_rate`` with only the times on the day of the peak."""
+    """The leaders' ``peak_times`` that fall on the day of the peak, found in one pass."""
     rate = F.col("adds_per_minute")
     at_peak = materialize(
         rates.withColumn("date", calendar_day())

@@ -93,8 +93,7 @@ PEAK_TIMES_SQL = _with_times_sql(DAILY_MAX_RATE_SQL)
 
 def peak_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's daily peak rate, with each time at which the player had that rate."""
-    rates = history_rates(spark, data_dir)
-    return leaderboards.with_peak_times(leaderboards.daily_max_rate(rates), rates)
+    return leaderboards.peak_times(history_rates(spark, data_dir))
 
 
 TOP_DAILY_RATE_SQL = _with_times_sql(DAILY_RATE_LEADERS_SQL)
@@ -102,7 +101,7 @@ TOP_DAILY_RATE_SQL = _with_times_sql(DAILY_RATE_LEADERS_SQL)
 
 def top_daily_rate(spark: SparkSession, data_dir: str, places: int = PLACES) -> DataFrame:
     """Each feed's daily leaders by peak rate, with every time, on any day, they had that rate."""
-    leaders = leaderboards.top_daily_rate(history_rates(spark, data_dir), places)
+    leaders = leaderboards.peak_times(history_rates(spark, data_dir), places)
     return leaders.orderBy("feed", F.desc(PEAK_RATE), "player", "date", "time_fetched")
 
 
