@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from boardwatch.jobs.database_sync import sync_database
 from boardwatch.jobs.free_agent_poll import FreeAgentPollJob
 from boardwatch.jobs.page_job import PageJob
 from boardwatch.jobs.trend_poll import TrendPollJob
+from boardwatch.operators.leaderboards import PLACES
 from boardwatch.plans import catalogue
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import build_session
@@ -96,6 +97,8 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
     query = catalogue.all_queries()[arguments.name]
     by_type = {
         datetime: arguments.as_of,
+        date: arguments.cutoff or arguments.as_of.date() - timedelta(days=7),
+        int: arguments.places,
         BuzzRule: _buzz_rule(arguments),
         FreeAgentRule: _free_agent_rule(arguments),
     }
@@ -163,6 +166,8 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
+    query.add_argument("--cutoff", type=date.fromisoformat, help="first day a forecast scores")
+    query.add_argument("--places", type=int, default=PLACES, help="length of a leaderboard")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     query.add_argument("--show", type=int, default=50, help="rows to print without --output")
     return dict(zip(names, (buzz, free_agent, job, pages, query)))

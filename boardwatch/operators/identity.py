@@ -109,11 +109,14 @@ def _single_spaced(text: Column) -> Column:
 
 
 def _with_name_keys(mentions: DataFrame) -> DataFrame:
-    """Add ``name_key``: the longest known spelling left after cutting glued text, else the own."""
+    """Add ``name_key``: the longest known spelling that is left after cutting glued text.
+
+    If there is none, a name before a note is taken to have two words, and any other stays whole.
+    """
     spelling = F.col("spelling")
-    words = F.split(spelling, " ", MAX_NAME_WORDS + 1)
+    has_note = F.regexp_count(spelling, F.lit(" ")) >= MAX_NAME_WORDS
     before_note = [
-        F.when(F.size(words) > MAX_NAME_WORDS, F.substring_index(spelling, " ", count))
+        F.when(has_note, F.substring_index(spelling, " ", count))
         for count in range(1, MAX_NAME_WORDS + 1)
     ]
     positions_at = F.regexp_instr(spelling, F.lit(f"(?i){GLUED_POSITIONS}"))
@@ -130,13 +133,16 @@ def _with_name_keys(mentions: DataFrame) -> DataFrame:
         .agg(F.max("name_key").alias("name_key"))
     )
     keyed = mentions.join(shortened, "spelling", "left")
-    return keyed.withColumn("name_key", F.coalesce("name_key", spelling))
+    fallback = F.when(has_note, F.substring_index(spelling, " ", 2)).otherwise(spelling)
+    return keyed.withColumn("name_key", F.coalesce("name_key", fallback))
 
 
 def _players(history: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per name or, for namesakes, per name and ``only_team``, with the player's id."""
+    words = F.split(_single_spaced(F.col("mention")), " ")
+    written = F.concat_ws(" ", F.slice(words, 1, F.size(F.split("name_key", " "))))
     names = (
-        mentions.groupBy("name_key", _single_spaced(F.col("mention")).alias("written"))
+        mentions.groupBy("name_key", written.alias("written"))
         .agg(
             F.sum("rows").alias("rows"),
             F.bool_or(F.col("spelling") == F.col("name_key")).alias("bare"),

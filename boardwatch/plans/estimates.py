@@ -11,6 +11,7 @@ from boardwatch.models import curve_clusters, day_end_forecast
 from boardwatch.models import pickup_forecast as pickup_model
 from boardwatch.operators import sketches
 from boardwatch.plans.rates import history_rates
+from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources.inputs import HISTORY, LISTINGS
 
@@ -36,9 +37,11 @@ def approx_frequent_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_leaders(HISTORY.read(spark, data_dir))
 
 
-def buzz_forecast(spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF) -> DataFrame:
+def buzz_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """How likely each player is to buzz on the next day, beside whether they did."""
-    return buzz_model.buzz_forecast(HISTORY.read(spark, data_dir), cutoff)
+    return buzz_model.buzz_forecast(HISTORY.read(spark, data_dir), cutoff, rule)
 
 
 def day_end_adds_forecast(
@@ -48,9 +51,14 @@ def day_end_adds_forecast(
     return day_end_forecast.day_end_adds_forecast(HISTORY.read(spark, data_dir), cutoff)
 
 
-def pickup_forecast(spark: SparkSession, data_dir: str, cutoff: date = PICKUP_CUTOFF) -> DataFrame:
+def pickup_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = PICKUP_CUTOFF,
+    rule: FreeAgentRule = FreeAgentRule(),
+) -> DataFrame:
     """How likely each highly rostered free agent is to be gone by the league's next poll."""
-    return pickup_model.pickup_forecast(LISTINGS.read(spark, data_dir), cutoff)
+    return pickup_model.pickup_forecast(LISTINGS.read(spark, data_dir), cutoff, rule)
 
 
 def add_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

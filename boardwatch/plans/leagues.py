@@ -7,6 +7,7 @@ from boardwatch.operators.free_agents import highly_rostered
 from boardwatch.plans.buzz import BUZZ_ALERTS_SQL, due_alerts
 from boardwatch.plans.free_agents import HIGHLY_ROSTERED_SQL, stored_ledger
 from boardwatch.plans.rates import COUNTER_RATES_SQL, history_rates
+from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.sources.inputs import FEEDS, HISTORY, LISTINGS
 
 BUZZING_FREE_AGENTS_SQL = f"""
@@ -24,10 +25,12 @@ QUALIFY row_number() OVER (PARTITION BY league, alert_time, p.player ORDER BY l.
 """
 
 
-def buzzing_free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def buzzing_free_agents(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """When a player starts buzzing on a board, the leagues following it in which they are free."""
     listings, feeds = LISTINGS.read(spark, data_dir), FEEDS.read(spark, data_dir)
-    return leagues.buzzing_free_agents(due_alerts(spark, data_dir), listings, feeds)
+    return leagues.buzzing_free_agents(due_alerts(spark, data_dir, rule), listings, feeds)
 
 
 FREE_AGENT_TREND_LOOKUP_SQL = f"""
@@ -41,9 +44,11 @@ QUALIFY row_number() OVER (PARTITION BY c.feed, c.time_fetched, c.row_pos
 """
 
 
-def free_agent_trend_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_agent_trend_lookup(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Every highly rostered free agent's latest standing on the board that the league follows."""
-    candidates = highly_rostered(LISTINGS.read(spark, data_dir))
+    candidates = highly_rostered(LISTINGS.read(spark, data_dir), rule)
     feeds = FEEDS.read(spark, data_dir)
     return leagues.trend_lookup(candidates, history_rates(spark, data_dir), feeds)
 

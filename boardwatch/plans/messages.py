@@ -7,22 +7,23 @@ from boardwatch.operators import buzz, free_agents, messages
 from boardwatch.operators.messages import BUZZ_SUBJECT, FREE_AGENT_SUBJECT
 from boardwatch.plans.buzz import BUZZ_ALERTS_SQL, due_alerts
 from boardwatch.plans.free_agents import COOLDOWN_ALERTS_SQL, HIGHLY_ROSTERED_SQL
+from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources.inputs import FEEDS, LISTINGS
 
 
-def _free_agent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = free_agents.candidates_per_poll(LISTINGS.read(spark, data_dir))
-    return free_agents.cooldown_alerts(polls)
+def _free_agent_alerts(spark: SparkSession, data_dir: str, rule: FreeAgentRule) -> DataFrame:
+    polls = free_agents.candidates_per_poll(LISTINGS.read(spark, data_dir), rule)
+    return free_agents.cooldown_alerts(polls, rule=rule)
 
 
-def _buzz_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    message_rows = buzz.as_message_rows(due_alerts(spark, data_dir))
+def _buzz_messages(spark: SparkSession, data_dir: str, rule: BuzzRule) -> DataFrame:
+    message_rows = buzz.as_message_rows(due_alerts(spark, data_dir, rule))
     return messages.buzz_messages(message_rows, FEEDS.read(spark, data_dir))
 
 
-def _free_agent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    alerts = _free_agent_alerts(spark, data_dir)
+def _free_agent_messages(spark: SparkSession, data_dir: str, rule: FreeAgentRule) -> DataFrame:
+    alerts = _free_agent_alerts(spark, data_dir, rule)
     return messages.free_agent_messages(alerts, FEEDS.read(spark, data_dir))
 
 
@@ -49,17 +50,17 @@ GROUP BY ALL
 """
 
 
-def alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_payload(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """The JSON body of every trend alert: its players, keyed by their place in the message."""
-    return messages.buzz_payloads(buzz.as_message_rows(due_alerts(spark, data_dir)))
+    return messages.buzz_payloads(buzz.as_message_rows(due_alerts(spark, data_dir, rule)))
 
 
 BUZZ_OUTBOX_SQL = _addressed_sql(ALERT_PAYLOAD_SQL, BUZZ_SUBJECT)
 
 
-def buzz_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def buzz_outbox(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """Fill an outbox with one addressed message per poll that raises trend alerts."""
-    return post_messages(_buzz_messages(spark, data_dir), work_folder(spark, "outbox"))
+    return post_messages(_buzz_messages(spark, data_dir, rule), work_folder(spark, "outbox"))
 
 
 _FREE_AGENT_PAYLOAD_SQL = f"""
@@ -75,17 +76,25 @@ FROM ({COOLDOWN_ALERTS_SQL}) LEFT JOIN (
 FREE_AGENT_OUTBOX_SQL = _addressed_sql(_FREE_AGENT_PAYLOAD_SQL, FREE_AGENT_SUBJECT)
 
 
-def free_agent_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_agent_outbox(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Fill an outbox with one addressed message per free-agent alert."""
-    return post_messages(_free_agent_messages(spark, data_dir), work_folder(spark, "outbox"))
+    return post_messages(_free_agent_messages(spark, data_dir, rule), work_folder(spark, "outbox"))
 
 
 ALERT_OUTBOX_SQL = f"{BUZZ_OUTBOX_SQL} UNION ALL {FREE_AGENT_OUTBOX_SQL}"
 
 
-def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    buzz_rule: BuzzRule = BuzzRule(),
+    free_agent_rule: FreeAgentRule = FreeAgentRule(),
+) -> DataFrame:
     """Fill one outbox with the messages of both kinds."""
-    both = _buzz_messages(spark, data_dir).unionByName(_free_agent_messages(spark, data_dir))
+    trend = _buzz_messages(spark, data_dir, buzz_rule)
+    both = trend.unionByName(_free_agent_messages(spark, data_dir, free_agent_rule))
     return post_messages(both, work_folder(spark, "outbox"))
 
 
@@ -104,8 +113,15 @@ WHERE recipient IS NOT NULL GROUP BY ALL
 """
 
 
-def recipient_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipient_daily_digest(
+    spark: SparkSession,
+    data_dir: str,
+    buzz_rule: BuzzRule = BuzzRule(),
+    free_agent_rule: FreeAgentRule = FreeAgentRule(),
+) -> DataFrame:
     """One digest per recipient and day of the trend and free-agent alerts of all their feeds."""
-    feeds = FEEDS.read(spark, data_dir)
-    free_agent_alerts = _free_agent_alerts(spark, data_dir)
-    return messages.daily_digests(due_alerts(spark, data_dir), free_agent_alerts, feeds)
+    return messages.daily_digests(
+        due_alerts(spark, data_dir, buzz_rule),
+        _free_agent_alerts(spark, data_dir, free_agent_rule),
+        FEEDS.read(spark, data_dir),
+    )

@@ -8,6 +8,7 @@ from boardwatch.operators.rates import OBSERVATION
 from boardwatch.plans.buzz import BUZZ_ALERTS_SQL, BUZZING_ROWS_SQL
 from boardwatch.plans.leaderboards import DAILY_RATE_LEADERS_SQL
 from boardwatch.plans.snapshots import numbered_polls_sql
+from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources.inputs import FEEDS, HISTORY, LISTINGS, TREND_PAGES
 from boardwatch.streaming import history, leagues, trends
@@ -25,8 +26,10 @@ def _add_rates(spark: SparkSession, data_dir: str, replay: Replay) -> history.Ra
     return job
 
 
-def _add_buzz_alerts(spark: SparkSession, data_dir: str, replay: Replay) -> trends.BuzzAlerts:
-    job = trends.BuzzAlerts(spark, replay.folder, FEEDS.read(spark, data_dir))
+def _add_buzz_alerts(
+    spark: SparkSession, data_dir: str, replay: Replay, rule: BuzzRule
+) -> trends.BuzzAlerts:
+    job = trends.BuzzAlerts(spark, replay.folder, FEEDS.read(spark, data_dir), rule)
     replay.add(follow(_add_rates(spark, data_dir, replay).table), job.apply)
     return job
 
@@ -75,10 +78,12 @@ def stream_daily_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
-def stream_buzz_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buzz_alerts(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """Alert each fast riser once per feed and day as the snapshots arrive."""
     replay = _replay(spark)
-    job = _add_buzz_alerts(spark, data_dir, replay)
+    job = _add_buzz_alerts(spark, data_dir, replay, rule)
     replay.run()
     return job.ledger.read()
 
@@ -99,19 +104,23 @@ GROUP BY feed, player, episode
 """
 
 
-def stream_buzz_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buzz_episodes(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """Group each player's buzzing rows into episodes as they arrive, open episodes included."""
     replay = _replay(spark)
-    job = trends.Episodes(spark, replay.folder)
+    job = trends.Episodes(spark, replay.folder, rule)
     replay.add(follow(_add_rates(spark, data_dir, replay).table), job.apply)
     replay.run()
     return job.table.read().drop("date")
 
 
-def stream_cooldown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cooldown_alerts(
+    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
     """Send free-agent alerts under the cooldown as the listings arrive."""
     replay = _replay(spark)
-    job = leagues.CooldownAlerts(spark, replay.folder, FEEDS.read(spark, data_dir))
+    job = leagues.CooldownAlerts(spark, replay.folder, FEEDS.read(spark, data_dir), rule)
     replay.add(replay.source(LISTINGS.read(spark, data_dir)), job.apply)
     replay.run()
     return job.alerts.read().drop("candidates")
@@ -126,11 +135,13 @@ WHERE l.time_fetched BETWEEN a.time_fetched AND a.time_fetched + INTERVAL 12 HOU
 """
 
 
-def stream_still_available(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_still_available(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """Join live trend alerts with live listings: where a player who just buzzed is still free."""
     replay = _replay(spark)
     job = leagues.StillAvailable(spark, replay.folder)
-    alerts = follow(_add_buzz_alerts(spark, data_dir, replay).ledger)
+    alerts = follow(_add_buzz_alerts(spark, data_dir, replay, rule).ledger)
     listings = replay.source(LISTINGS.read(spark, data_dir))
     matches = leagues.listings_after_alerts(listings, alerts, FEEDS.read(spark, data_dir))
     replay.add(matches, job.apply, stateful=True)

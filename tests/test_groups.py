@@ -73,7 +73,7 @@ def resolved(spark):
         "01-02": [("José Ré", "Bos - C"), ("Bo Roy", "NY - C"), ("Bo Roy", "Den - SG")],
         "01-03": [("JOSE  RE ", "Uta - C"), ("Bo Roy", "NY - C"), ("Bo Roy", "Uta - SG")],
         "01-04": [(note, "Uta - C"), ("Bo Roy", "NY - C"), ("Bo Roy", None), (None, "NY - C")],
-        "01-05": [("José Ré Jr.", "Bos - C")],
+        "01-05": [("José Ré Jr.", "Bos - C"), ("Cy Fox is only ever seen with a note", "NY - C")],
     }
     history = [
         ("main", at(f"{day} 10:00:00"), place, *row)
@@ -92,7 +92,7 @@ def resolved(spark):
         frame(spark, LEDGER_SCHEMA, entries),
     )
     rows = result.collect()
-    assert len(rows) == 16
+    assert len(rows) == 17
     return {("note" if row.mention == note else row.mention, row.team): row for row in rows}
 
 
@@ -109,6 +109,10 @@ def test_spellings_trades_and_short_names_lead_to_one_player(resolved):
     assert resolved["José Ré Jr.", "Bos"].player_id not in (player_id, None)
 
 
+def test_a_name_that_only_comes_with_a_note_is_cut_from_it(resolved):
+    assert resolved["Cy Fox is only ever seen with a note", "NY"].player_name == "Cy Fox"
+
+
 def test_namesakes_are_told_apart_by_team_and_followed_through_a_trade(resolved):
     stayed, before, after = (resolved["Bo Roy", team].player_id for team in ("NY", "Den", "Uta"))
     assert None not in (stayed, before) and stayed != before == after

@@ -78,7 +78,7 @@ def test_a_peak_matches_the_same_rate_on_other_days_unless_told_not_to(history):
     all_rates = rates.counter_rates(history)
     same_day = {(FIRST_DAY, at("01-01 10:10:02")), (SECOND_DAY, at("01-02 05:05:02"))}
     for leaders, expected in (
-        (leaderboards.top_daily_rate, {*same_day, (SECOND_DAY, at("01-01 10:15:02"))}),
+        (leaderboards.peak_times, {*same_day, (SECOND_DAY, at("01-01 10:15:02"))}),
         (leaderboards.top_daily_rate_same_day, same_day),
     ):
         assert set(tuples(leaders(all_rates), "date", "time_fetched")) == expected
