@@ -30,12 +30,12 @@ _TABLES = pa.list_(
 # Every branch also ends at the end of the page, so cut-off markup costs no backtracking.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-           | (/?[a-z](?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*>?)
+           | [sS](?i: cript(?=[\s/>]).*?(?:</script\s*>|\Z)
+                    | tyle(?=[\s/>]).*?(?:</style\s*>|\Z) )
+           | (/?[a-zA-Z][^>=]* (?: > | (?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)* >? ))
            | [!?][^>]*>?
          )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+    re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
@@ -64,8 +64,7 @@ class _Tag(NamedTuple):
     opens: bool
     hidden: bool
     css_class: str | None
-    colspan: int
-    rowspan: int
+    spans: tuple[int, int] | None
 
 
 _Token = tuple[_Tag, str]
@@ -73,7 +72,8 @@ _Token = tuple[_Tag, str]
 
 class _Row(NamedTuple):
     in_head: bool
-    cells: list[tuple[_Tag, list[str]]]
+    tags: list[_Tag]
+    cells: list[list[str]]
 
 
 def with_tables(pages: DataFrame) -> DataFrame:
@@ -100,27 +100,31 @@ def _read_tables(tokens: Iterator[_Token]) -> list[dict]:
     depth, in_head = 0, False
     css_class = row = cell = None
     for tag, text in tokens:
-        if tag.level == _TABLE and tag.opens:
+        level = tag.level
+        if level == _CONTENT:
+            pass
+        elif level == _TABLE and tag.opens:
             depth += 1
             if depth == 1:
                 css_class, rows, row, in_head = tag.css_class, [], None, False
-        elif tag.level == _TABLE and depth:
+        elif level == _TABLE and depth:
             depth -= 1
             if depth == 0:
                 tables.append(_table(css_class, rows))
                 cell = None
-        elif depth == 1 and tag.level != _CONTENT:
+        elif depth == 1:
             cell = None
-            if tag.level == _SECTION:
+            if level == _SECTION:
                 in_head, row = tag.opens and tag.name == "thead", None
-            elif tag.level == _ROW:
+            elif level == _ROW:
                 row = None
             elif tag.opens:
                 if row is None:
-                    row = _Row(in_head, [])
+                    row = _Row(in_head, [], [])
                     rows.append(row)
                 cell = []
-                row.cells.append((tag, cell))
+                row.tags.append(tag)
+                row.cells.append(cell)
         if text and cell is not None:
             cell.append(_decode(text) if "&" in text else text)
     return tables
@@ -134,19 +138,19 @@ def _tokens(html: str, read_tag: Callable[[str | None], _Tag]) -> Iterator[_Toke
 
 def _tag(source: str | None) -> _Tag:
     if source is None or not source.endswith(">"):
-        return _Tag("", _CONTENT, False, False, None, 1, 1)
+        return _Tag("", _CONTENT, False, False, None, None)
     head = _TAG_NAME.match(source)
     name, opens = head[1].lower(), source[0] != "/"
     found = _ATTRIBUTE.findall(source, head.end()) if opens else []
     values = {key.lower(): _decode("".join(value)) for key, *value in reversed(found)}
+    colspan, rowspan = (_span(values.get(key, "")) for key in ("colspan", "rowspan"))
     return _Tag(
         name=name,
         level=_LEVELS.get(name, _CONTENT),
         opens=opens,
         hidden=name not in _VOID_TAGS and bool(_HIDDEN_STYLE.search(values.get("style", ""))),
         css_class=values.get("class"),
-        colspan=min(_span(values.get("colspan", "")), _MAX_COLSPAN),
-        rowspan=_span(values.get("rowspan", "")),
+        spans=(min(colspan, _MAX_COLSPAN), rowspan) if colspan > 1 or rowspan > 1 else None,
     )
 
 
@@ -196,7 +200,7 @@ def _table(css_class: str | None, rows: list[_Row]) -> dict:
     is_header = [row.in_head for row in rows]
     if not any(is_header):
         for at, row in enumerate(rows):
-            if any(tag.name != "th" for tag, _ in row.cells):
+            if any(tag.name != "th" for tag in row.tags):
                 break
             is_header[at] = True
     table = {"table_class": css_class, "header_rows": [], "body_rows": []}
@@ -209,17 +213,19 @@ def _expand_spans(rows: list[_Row]) -> Iterator[list[str | None]]:
     """Each row's texts, with a spanning cell repeated in every position that it covers."""
     hanging: dict[int, tuple[str | None, int]] = {}
     for row in rows:
+        own = [" ".join("".join(pieces).split()) or None for pieces in row.cells]
+        if not hanging and not any([tag.spans for tag in row.tags]):
+            yield own
+            continue
         above = {at: text for at, (text, _) in hanging.items()}
         hanging = {at: (text, left - 1) for at, (text, left) in hanging.items() if left > 1}
         texts = []
-        for tag, pieces in row.cells:
-            text = " ".join("".join(pieces).split()) or None
-            for _ in range(tag.colspan):
+        for tag, text in zip(row.tags, own):
+            colspan, rowspan = tag.spans or (1, 1)
+            for _ in range(colspan):
                 while len(texts) in above:
                     texts.append(above[len(texts)])
-                if tag.rowspan > 1:
-                    hanging[len(texts)] = (text, tag.rowspan - 1)
+                if rowspan > 1:
+                    hanging[len(texts)] = (text, rowspan - 1)
                 texts.append(text)
-        if above:
-            texts.extend(above.get(at) for at in range(len(texts), max(above) + 1))
-        yield texts
+        yield texts + [above.get(at) for at in range(len(texts), max(above, default=-1) + 1)]

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardwatch.session import cached, concurrently
+from boardwatch.session import cached, concurrently, overriding
 from boardwatch.sources import files
 
 # The batch that holds what a table inherits from before its first run.
 SEED_BATCH = -1
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _batch_number(folder: str) -> int:
     return int(folder.rpartition("batch=")[2])
@@ -95,7 +97,9 @@ class Table(ABC):
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.read.schema(self.schema).parquet().limit(0)
-        return self._load(folders).select(*self.schema.names)
+        # Spark would otherwise start one task for each folder, only to list its few files.
+        with overriding(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return self._load(folders).select(*self.schema.names)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
