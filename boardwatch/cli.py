@@ -75,6 +75,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     wiring = Wiring(
         spark,
         arguments.tables,
+        pages=arguments.pages,
         history=arguments.history,
         listings=arguments.listings,
         feeds=arguments.feeds,
@@ -95,18 +96,20 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a data folder."""
     query = catalogue.all_queries()[arguments.name]
-    by_type = {
-        datetime: arguments.as_of,
-        date: arguments.cutoff or arguments.as_of.date() - timedelta(days=7),
-        int: arguments.places,
-        BuzzRule: _buzz_rule(arguments),
-        FreeAgentRule: _free_agent_rule(arguments),
-    }
-    options = {
-        name: by_type[parameter.annotation]
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.annotation in by_type
+    parameters = inspect.signature(query).parameters
+    given = {
+        "as_of": arguments.as_of,
+        "cutoff": arguments.cutoff or arguments.as_of.date() - timedelta(days=7),
+        "places": arguments.places,
+        "tables": arguments.tables,
     }
+    if arguments.tables and "tables" not in parameters:
+        raise SystemExit(f"{arguments.name} keeps no tables; use --output to save its result")
+    options = {name: value for name, value in given.items() if name in parameters}
+    rules = {BuzzRule: _buzz_rule(arguments), FreeAgentRule: _free_agent_rule(arguments)}
+    for name, parameter in parameters.items():
+        if parameter.annotation in rules:
+            options[name] = rules[parameter.annotation]
     _emit(query(spark, arguments.data, **options), arguments)
 
 
@@ -195,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("stream", _stream, "job", "buzz", "free_agent")
     command.add_argument("names", nargs="+", choices=STREAMS, metavar="name", help="%(choices)s")
+    command.add_argument("--pages", help="folder in which trend pages arrive")
     command.add_argument("--history", help="folder in which history rows arrive")
     command.add_argument("--listings", help="folder in which listing rows arrive")
     command.add_argument("--feeds", help="Parquet table of feeds")
@@ -202,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("report", _report, "query", "buzz", "free_agent")
     reports = sorted(catalogue.all_queries())
     command.add_argument("name", choices=reports, metavar="name", help="%(choices)s")
+    command.add_argument("--tables", help="folder where a backfill keeps its tables between runs")
 
     add("sql", _sql, "query", "buzz").add_argument("statement")
 

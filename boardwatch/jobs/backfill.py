@@ -10,6 +10,7 @@ from boardwatch.operators import buzz, free_agents
 from boardwatch.operators.leaderboards import PLAYER_DAY
 from boardwatch.operators.rates import counter_rates
 from boardwatch.operators.snapshots import SNAPSHOT, repeated_snapshots
+from boardwatch.operators.skew import lookup
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import materialize
 from boardwatch.sources import schemas
@@ -31,7 +32,7 @@ def rebuild_history(history: DataFrame, folder: str) -> DataFrame:
     after those are gone, so a dropped poll lengthens the next interval.
     """
     dropped = publish(repeated_snapshots(history), f"{folder}/dropped_snapshots")
-    kept = history.join(dropped, list(SNAPSHOT), "left_anti")
+    kept = lookup(history, dropped, SNAPSHOT, "left_anti")
     rates = counter_rates(kept, carry=["team_position", "drops", "total"])
     path = f"{folder}/history"
     table = ReplacedTable(history.sparkSession, path, schemas.REBUILT_HISTORY, "fetch_date")

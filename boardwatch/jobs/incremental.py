@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import leaderboards, rates
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, DailyTable, ReplacedTable
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, DailyTable, ReplacedTable, write_all
 
 
 class LastObservations:
@@ -57,24 +57,34 @@ class DailyLeaders:
 class RepairedRates:
     """A rate table that equals a full recomputation in whatever order rows arrive.
 
-    ``changes`` lists what each load inserted, and which stored rates it corrected.
+    ``changes`` lists what each load inserted, and which stored rates it corrected. A load reads the
+    days from its oldest row on and each player's last row, never the whole table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = DailyTable(spark, f"{folder}/repaired_rates", f"{schemas.RATES}, date date")
         self.changes = AppendTable(spark, f"{folder}/rate_changes", schemas.RATE_CHANGES)
+        self.last_rows = ReplacedTable(spark, f"{folder}/last_rated_rows", schemas.OBSERVATIONS)
 
     def create(self, history: DataFrame) -> None:
         """Fill the table from the rows known so far, before the first load."""
-        known = rates.counter_rates(history)
-        self.table.write(known.withColumn("date", calendar_day()), SEED_BATCH)
+        outputs = {
+            self.table: rates.counter_rates(history).withColumn("date", calendar_day()),
+            self.last_rows: rates.last_observations(history.select(*rates.OBSERVATION)),
+        }
+        write_all(SEED_BATCH, outputs)
 
     def apply(self, load: DataFrame, batch: int) -> None:
         """Give the load's rows their rates, and correct those of the rows after them."""
         first_day = load.agg(F.min(calendar_day())).first()[0]
         if first_day is None:
             return
-        stored = self.table.read(before=batch)
-        self.changes.write(rates.rate_changes(stored, load, first_day), batch)
+        recent = self.table.read(before=batch).filter(F.col("date") >= first_day)
+        last = self.last_rows.read(before=batch)
+        outputs = {
+            self.changes: rates.rate_changes(recent, last, load, first_day),
+            self.last_rows: rates.last_observations(last.unionByName(load.select(*last.columns))),
+        }
+        write_all(batch, outputs)
         changed = self.changes.read_batch(batch).withColumn("date", calendar_day())
         self.table.upsert(changed, batch, rates.ROW_KEY)

@@ -1,6 +1,7 @@
 """Clean pages or listings in one go, putting aside what cannot be used."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardwatch.operators import free_agents, listing_pages, trend_pages
 from boardwatch.operators.page_audit import LISTING, TREND, PageKind, rejected_pages
@@ -29,7 +30,8 @@ class Quarantine:
 
 
 def _checked(pages: DataFrame, kind: PageKind, quarantine: Quarantine) -> DataFrame:
-    checked = materialize(kind.check(with_tables(pages)))
+    if_rejected = F.when(F.col("reason").isNotNull(), F.col("html"))
+    checked = materialize(kind.check(with_tables(pages)).withColumn("html", if_rejected))
     quarantine.keep_pages(rejected_pages(checked, kind))
     return checked
 

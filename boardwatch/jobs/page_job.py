@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import moment
 from boardwatch.operators import intake
 from boardwatch.operators.page_audit import PageKind, rejected_pages
+from boardwatch.operators.skew import lookup
 from boardwatch.session import cached, concurrently
 from boardwatch.sources import schemas
 from boardwatch.sources.html_tables import with_tables
@@ -41,11 +42,7 @@ class PageJob(ABC):
                 raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")
             self._run_batch(pages.join(started, "page_id", "left_semi"), batch)
             batch += 1
-        oldest = pages.agg(F.min("time_fetched")).first()[0]
-        if oldest is None:
-            return
-        recent = self.page_log.read().filter(F.col("time_fetched") >= moment(oldest))
-        unseen = pages.join(recent, "page_id", "left_anti")
+        unseen = self._unseen(pages)
         if not unseen.isEmpty():
             self._run_batch(unseen, batch)
 
@@ -53,23 +50,38 @@ class PageJob(ABC):
         """Take one micro-batch. The job numbers its own, so runs and streams can take turns."""
         self.run(pages)
 
+    def _unseen(self, pages: DataFrame) -> DataFrame:
+        """The pages that ``page_log`` lacks. Only its rows from the oldest page on are compared."""
+        if not self.page_log.batches():
+            return pages
+        oldest = pages.agg(F.min("time_fetched")).first()[0]
+        if oldest is None:
+            return pages
+        recent = self.page_log.read().filter(F.col("time_fetched") >= moment(oldest))
+        return pages.join(recent, "page_id", "left_anti")
+
     def _run_batch(self, pages: DataFrame, batch: int) -> None:
         """Process one batch of pages. Repeating a batch completes it and changes nothing else."""
-        with cached(self.kind.check(with_tables(pages))) as checked:
+        with cached(self.kind.check(with_tables(pages)).drop("html")) as checked:
             concurrently(self.spark, checked.count, self._take_over)
             last_polls = self.last_polls.read(before=batch)
             self.page_log.write(self._screen(checked, last_polls), batch)
 
             log = self.page_log.read_batch(batch)
-            logged = checked.join(log.select("page_id", "outcome"), "page_id")
-            refused = logged.filter(~intake.is_poll()).withColumn("reason", F.col("outcome"))
+            polls = checked.join(log.select("page_id", "outcome"), "page_id")
             concurrently(
                 self.spark,
-                lambda: self._process(logged.filter(intake.is_poll()), batch),
-                lambda: self.quarantine.write(rejected_pages(refused, self.kind), batch),
+                lambda: self._process(polls.filter(intake.is_poll()), batch),
+                lambda: self._set_aside(pages, log.filter(~intake.is_poll()), batch),
             )
         self.last_polls.write(intake.advance_last_polls(last_polls, log), batch)
 
+    def _set_aside(self, pages: DataFrame, refused: DataFrame, batch: int) -> None:
+        """Quarantine the few refused pages. Reading their html again beats caching everyone's."""
+        reasons = refused.select("page_id", F.col("outcome").alias("reason"))
+        with_html = lookup(pages, reasons, ["page_id"]).dropDuplicates(["page_id"])
+        self.quarantine.write(rejected_pages(with_html, self.kind), batch)
+
     def _take_over(self) -> None:
         """Fill the job's state from what was stored before it, unless that has been done."""
 

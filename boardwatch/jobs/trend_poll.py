@@ -12,8 +12,9 @@ from boardwatch.operators.rates import OBSERVATION
 from boardwatch.operators.sequences import newest_poll
 from boardwatch.operators.snapshots import adds_per_snapshot, with_storage_columns
 from boardwatch.rules import BuzzRule
+from boardwatch.session import concurrently
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable, write_all
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable
 
 
 class HistoryJob(PageJob):
@@ -71,25 +72,30 @@ class TrendPollJob(HistoryJob):
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
 
     def _take_over(self) -> None:
+        concurrently(self.spark, super()._take_over, self._take_over_context)
+
+    def _take_over_context(self) -> None:
         if self.earlier_history is not None and not self.context.batches():
             self.context.write(buzz.alert_context(self.earlier_history), SEED_BATCH)
-        super()._take_over()
 
     def _process(self, polls: DataFrame, batch: int) -> None:
         super()._process(polls, batch)
+        stored = self.history.read_batch(batch).select(*OBSERVATION)
+        known = self.context.read(before=batch).unionByName(stored)
+        concurrently(
+            self.spark,
+            lambda: self._alert(known, batch),
+            lambda: self.context.write(buzz.alert_context(known), batch),
+        )
+
+    def _alert(self, known: DataFrame, batch: int) -> None:
         log = self.page_log.read_batch(batch).filter(intake.is_poll())
         times = log.select("feed", F.col("poll_time").alias("time_fetched"))
         first_day = times.agg(F.min(calendar_day())).first()[0]
         if first_day is None:
             return
-        stored = self.history.read_batch(batch).select(*OBSERVATION)
-        known = self.context.read(before=batch).unionByName(stored)
         sent = self._sent_before(batch).filter(F.col("time_fetched") >= moment(first_day))
-        outputs = {
-            self.ledger: buzz.alerts_at_polls(times, known, sent, self.rule),
-            self.context: buzz.alert_context(known),
-        }
-        write_all(batch, outputs)
+        self.ledger.write(buzz.alerts_at_polls(times, known, sent, self.rule), batch)
         self.outbox.write(buzz_messages(self.ledger.read_batch(batch), self.feeds), batch)
 
     def _sent_before(self, batch: int) -> DataFrame:

@@ -75,15 +75,18 @@ def threshold_sweep(
     )
 
 
-def follow_through(alerts: DataFrame, history: DataFrame) -> DataFrame:
-    """What came after each alert: more adds that day, the day's final rank, the next day's adds."""
-    alerted = alerts.select(
-        *PLAYER_DAY, F.col("time_fetched").alias("alert_time"), F.col("adds").alias("alert_adds")
-    )
+def follow_through(rates: DataFrame, rule: BuzzRule = BuzzRule()) -> DataFrame:
+    """What came after each alert: more adds that day, the day's final rank, the next day's adds.
+
+    The alerts are found where the rates already lie, so the rows are not shuffled a second time.
+    """
+    alerts = F.col("player").isNotNull() & is_buzzing(rule)
+    alert = F.struct(F.col("time_fetched").alias("alert_time"), F.col("adds").alias("alert_adds"))
     since_alert = F.when(F.col("time_fetched") >= F.col("alert_time"), F.col("adds"))
     days = (
-        history.withColumn("date", calendar_day())
-        .join(alerted, list(PLAYER_DAY), "left")
+        rates.withColumn("date", calendar_day())
+        .withColumn("alert", F.min(F.when(alerts, alert)).over(Window.partitionBy(*SERIES, "date")))
+        .select("*", "alert.*")
         .groupBy(*PLAYER_DAY, "alert_time", "alert_adds")
         .agg(
             (F.max(since_alert) - F.col("alert_adds")).alias("adds_after"),

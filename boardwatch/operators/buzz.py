@@ -7,13 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, day_start, moment
-from boardwatch.operators.rates import (
-    OBSERVATION,
-    SERIES,
-    counter_rates,
-    last_observations,
-    rates_since,
-)
+from boardwatch.operators.rates import OBSERVATION, SERIES, SERIES_ORDER, counter_rates, rates_since
+from boardwatch.operators.sequences import last_per_key
+from boardwatch.operators.skew import lookup
 from boardwatch.rules import BuzzRule
 
 # What an alert reports about a player, and the column of which each figure is the maximum.
@@ -153,7 +149,7 @@ def alert_context(history: DataFrame) -> DataFrame:
     """
     observations = history.select(*OBSERVATION)
     newest_days = observations.groupBy("feed").agg(day_start(F.max("time_fetched")).alias("since"))
-    dated = observations.join(newest_days, "feed")
-    current = F.col("time_fetched") >= F.col("since")
-    earlier = last_observations(dated.filter(~current).drop("since"))
-    return dated.filter(current).drop("since").unionByName(earlier)
+    # Each row of the newest day is a group of its own; a player's older rows share one.
+    own_group = F.when(F.col("time_fetched") >= F.col("since"), F.struct(*SERIES_ORDER))
+    rows = lookup(observations, newest_days, ["feed"]).select(*OBSERVATION, own_group.alias("own"))
+    return last_per_key(rows, [*SERIES, "own"], SERIES_ORDER).drop("own")

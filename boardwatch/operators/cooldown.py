@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import micros, period_number
 from boardwatch.operators.graphs import follow_chains
+from boardwatch.operators.skew import has_hot_key
 from boardwatch.session import materialize
 
 # Ship the functions below inside each task, so that executors need no copy of the package.
@@ -45,11 +46,11 @@ def alerting_polls(
     Its ``reason`` says why the poll alerts if no earlier one has, and is null if it would not.
     """
     polls = materialize(polls)
-    long_series = polls.groupBy(*keys).count().filter(F.col("count") > max_polls_per_task)
-    if long_series.isEmpty():
+    is_long = has_hot_key(polls, keys, max_polls_per_task)
+    if is_long is None:
         return _scan(polls, keys, cooldown)
-    short = _scan(polls.join(long_series, list(keys), "left_anti"), keys, cooldown)
-    periods = _cut_into_periods(polls.join(long_series, list(keys), "left_semi"), keys, cooldown)
+    short = _scan(polls.filter(~is_long), keys, cooldown)
+    periods = _cut_into_periods(polls.filter(is_long), keys, cooldown)
     return short.unionByName(_scan(periods, [*keys, "period"], cooldown).drop("period"))
 
 

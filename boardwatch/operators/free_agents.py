@@ -11,7 +11,9 @@ from boardwatch.functions.names import abbreviate_name
 from boardwatch.functions.times import at_least_old
 from boardwatch.operators.cooldown import EXPIRED, FIRST, NEW, alerting_polls
 from boardwatch.operators.sequences import last_per_key, newest_poll
+from boardwatch.operators.skew import lookup
 from boardwatch.rules import FreeAgentRule
+from boardwatch.session import materialize
 
 COOLING = "cooling"
 POLL = ("time_fetched", "feed")
@@ -93,20 +95,23 @@ def cooldown_alerts(
     The cooldown gates a whole poll: one new or expired candidate sends them all, and they replace
     the ledger. A league without a ledger alerts at its first poll, even with no candidates.
     """
+    named = polls.withColumn("names", F.col("candidates.name"))
     if ledger is None:
-        opened = polls.withColumn("reason", F.lit(FIRST))
-    else:
-        candidates = polls.select(*POLL, F.inline("candidates"))
-        gates = alert_gate(with_ledger_status(candidates, ledger, rule))
-        holders = ledger.select("feed", F.lit(True).alias("has_ledger")).distinct()
-        opened = (
-            polls.join(gates, list(POLL), "left")
-            .join(holders, "feed", "left")
-            .withColumn("reason", F.when(F.col("has_ledger"), F.col("reason")).otherwise(FIRST))
-            .drop("has_ledger")
-        )
-    named = opened.withColumn("names", F.col("candidates.name"))
-    return alerting_polls(named, ["feed"], rule.cooldown)
+        return alerting_polls(named.withColumn("reason", F.lit(FIRST)), ["feed"], rule.cooldown)
+    return alerting_polls(_checked_against(ledger, named, rule), ["feed"], rule.cooldown)
+
+
+def _checked_against(ledger: DataFrame, polls: DataFrame, rule: FreeAgentRule) -> DataFrame:
+    """Add the ``reason`` for which each poll would alert. A ledger is one alert, so fits a row."""
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", F.col("time_fetched").alias("at")))
+    ledgers = ledger.groupBy("feed").agg(F.collect_set(entry).alias("sent"))
+    expired = F.filter("sent", lambda sent: at_least_old(sent["at"], "time_fetched", rule.cooldown))
+    reason = (
+        F.when(F.col("sent").isNull(), FIRST)
+        .when(F.size(F.array_except("names", "sent.name")) > 0, NEW)
+        .when(F.arrays_overlap("names", expired["name"]), EXPIRED)
+    )
+    return lookup(polls, ledgers, ["feed"], "left").withColumn("reason", reason).drop("sent")
 
 
 def last_alert_ledger(alerts: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ def abbreviation_collisions(
     listings: DataFrame, rule: FreeAgentRule = FreeAgentRule()
 ) -> DataFrame:
     """The short names that stand for several players in a league and so share one cooldown."""
-    collisions = (
+    collisions = materialize(
         listings.groupBy("feed", "player")
         .agg(F.bool_or(has_share(rule)).alias("high"))
         .transform(with_short_names)
@@ -150,7 +155,7 @@ def abbreviation_collisions(
     )
     members = collisions.select("feed", "name", F.posexplode("players").alias("member", "player"))
     shared = (
-        listings.join(members, ["feed", "player"])
+        lookup(listings, members, ["feed", "player"])
         .groupBy("feed", "name", "time_fetched")
         .agg((F.min("member") < F.max("member")).alias("shared"))
         .groupBy("name", "feed")

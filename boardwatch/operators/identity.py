@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.names import abbreviate_name, fold_spelling, team_of
 from boardwatch.operators.free_agents import has_share
 from boardwatch.operators.graphs import connected_components
+from boardwatch.operators.skew import lookup
 from boardwatch.rules import FreeAgentRule
 from boardwatch.session import materialize
 
@@ -41,7 +42,7 @@ def with_one_spelling(rows: DataFrame) -> DataFrame:
         .select("feed", "player", F.min("player").over(same_player).alias("smallest"))
         .filter(F.col("player") != F.col("smallest"))
     )
-    joined = rows.join(materialize(respelled), ["feed", "player"], "left")
+    joined = lookup(rows, respelled, ["feed", "player"], "left")
     return joined.withColumn("player", F.coalesce("smallest", "player")).select(*rows.columns)
 
 
@@ -132,7 +133,7 @@ def _with_name_keys(mentions: DataFrame) -> DataFrame:
         .groupBy("spelling")
         .agg(F.max("name_key").alias("name_key"))
     )
-    keyed = mentions.join(shortened, "spelling", "left")
+    keyed = lookup(mentions, shortened, ["spelling"], "left")
     fallback = F.when(has_note, F.substring_index(spelling, " ", 2)).otherwise(spelling)
     return keyed.withColumn("name_key", F.coalesce("name_key", fallback))
 
@@ -165,8 +166,9 @@ def _namesake_stints(history: DataFrame, mentions: DataFrame) -> DataFrame:
     """When each name that a snapshot shows on two teams was first and last seen with each team."""
     keys = mentions.select(F.col("mention").alias("player"), "name_key").distinct()
     spans = mentions.groupBy("name_key").agg((F.min("team") < F.max("team")).alias("several_teams"))
+    suspects = keys.join(spans.filter("several_teams"), "name_key", "left_semi")
     sightings = (
-        history.join(keys.join(spans.filter("several_teams"), "name_key", "left_semi"), "player")
+        lookup(history, suspects, ["player"])
         .select("name_key", "feed", "time_fetched", team_of(F.col("team_position")).alias("team"))
         .dropna(subset="team")
         .distinct()

@@ -13,6 +13,7 @@ from boardwatch.functions.names import fold_spelling, positions_of, team_of
 from boardwatch.functions.times import calendar_day, week_start
 from boardwatch.operators.rates import SERIES
 from boardwatch.operators.sequences import last_per_key
+from boardwatch.operators.skew import lookup
 from boardwatch.session import materialize
 
 PLACES = 10
@@ -89,7 +90,7 @@ def peak_times(rates: DataFrame, places: int | None = None) -> DataFrame:
         peaks = top_with_ties(peaks, PEAK_RATE, places)
     times = rated.withColumnRenamed("adds_per_minute", PEAK_RATE)
     measures = [column for column in peaks.columns if column not in PLAYER_DAY]
-    return peaks.join(times, [*SERIES, PEAK_RATE]).select(*PLAYER_DAY, "time_fetched", *measures)
+    return lookup(times, peaks, [*SERIES, PEAK_RATE]).select(*PLAYER_DAY, "time_fetched", *measures)
 
 
 def top_daily_rate_same_day(rates: DataFrame, places: int = PLACES) -> DataFrame:

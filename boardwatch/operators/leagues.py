@@ -14,11 +14,12 @@ from boardwatch.functions.times import calendar_day
 from boardwatch.operators.free_agents import LISTING_ROW
 from boardwatch.operators.leaderboards import PLACES, days_later, top_with_ties
 from boardwatch.operators.sequences import asof_join, last_per_key, poll_sequence
+from boardwatch.operators.skew import lookup
 
 
 def with_followed_board(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add ``trend_feed``, the board that the row's league follows, or null."""
-    return listings.join(feeds.select("feed", "trend_feed"), "feed", "left")
+    return lookup(listings, feeds.select("feed", "trend_feed"), ["feed"], "left")
 
 
 def as_board_alerts(alerts: DataFrame) -> DataFrame:
@@ -42,22 +43,17 @@ def buzzing_free_agents(
     listing_days = F.sequence(calendar_day(alert_time - max_age), calendar_day(alert_time))
     wanted = as_board_alerts(alerts).withColumn("date", F.explode(listing_days))
     first_row = F.min_by(F.struct("pct_rost", "agent_type"), "row_pos")
+    alert = ("alert_time", "player", "trend_feed", "adds_per_minute")
     return (
         with_followed_board(listings, feeds)
         .withColumn("date", calendar_day())
         .join(wanted, ["trend_feed", "player", "date"])
         .filter(listed_at.between(alert_time - max_age, alert_time))
+        .groupBy("feed", listed_at, *alert)
+        .agg(first_row.alias("row"))
         .join(poll_sequence(listings), ["feed", "time_fetched"])
         .filter(F.col("next_poll").isNull() | (F.col("next_poll") > alert_time))
-        .groupBy(
-            F.col("feed").alias("league"),
-            "alert_time",
-            "player",
-            "trend_feed",
-            "adds_per_minute",
-            listed_at.alias("listed_at"),
-        )
-        .agg(first_row["pct_rost"].alias("pct_rost"), first_row["agent_type"].alias("agent_type"))
+        .select(F.col("feed").alias("league"), *alert, listed_at.alias("listed_at"), "row.*")
     )
 
 

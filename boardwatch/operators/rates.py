@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions import arithmetic
 from boardwatch.functions.times import calendar_day, moment, whole_seconds
-from boardwatch.operators.sequences import (
-    MAX_SERIES_ROWS,
-    in_long_series,
-    last_per_key,
-    with_neighbours,
-)
+from boardwatch.operators.sequences import last_per_key, with_neighbours
+from boardwatch.operators.skew import has_hot_key
 
 # Sorts compare the start of their first key fastest, and feed names tend to start alike.
 SERIES = ("player", "feed")
@@ -30,7 +26,7 @@ def previous_observations(
     history: DataFrame,
     earlier: DataFrame | None = None,
     carry: Sequence[str] = (),
-    max_series_rows: int = MAX_SERIES_ROWS,
+    max_series_rows: int | None = None,
 ) -> DataFrame:
     """Each distinct observation with ``prev_adds`` and ``prev_time_fetched`` from its series.
 
@@ -41,7 +37,7 @@ def previous_observations(
     long for one task, be it of copies or of polls, is made distinct first and then cut into days.
     """
     rows = history.select(*OBSERVATION, *carry, F.lit(True).alias("wanted"))
-    is_long = in_long_series(rows, SERIES, max_series_rows)
+    is_long = has_hot_key(rows, SERIES, max_series_rows)
     if earlier is not None:
         rows = rows.unionByName(earlier.select(*OBSERVATION), allowMissingColumns=True)
 
@@ -92,22 +88,31 @@ def last_observations(history: DataFrame) -> DataFrame:
     return last_per_key(history, SERIES, SERIES_ORDER)
 
 
-def rate_changes(stored: DataFrame, arrivals: DataFrame, first_day: date) -> DataFrame:
-    """The rate rows to insert or update in ``stored`` now that ``arrivals`` have come.
+def rate_changes(
+    recent: DataFrame, last_rows: DataFrame, arrivals: DataFrame, first_day: date
+) -> DataFrame:
+    """The rows to insert or update in a rate table now that ``arrivals`` have come.
 
-    No arrival may be older than ``first_day``; earlier days are not recomputed. A late row gets a
-    rate of its own, and corrects that of the row after it.
+    A late row gets a rate of its own, and corrects that of the row after it. No arrival is older
+    than ``first_day``, and ``recent`` holds the table's rows from then on. Older rows are not
+    needed: a series' last one before that day is named by its successor, or is in ``last_rows``.
     """
-    observations = stored.select(*OBSERVATION).unionByName(arrivals.select(*OBSERVATION))
+    start = moment(first_day)
+    named_by_successor = recent.filter(F.col("prev_time_fetched") < start).withColumns(
+        {"time_fetched": F.col("prev_time_fetched"), "adds": F.col("prev_adds")}
+    )
+    without_successor = last_rows.filter(F.col("time_fetched") < start)
+    earlier = without_successor.unionByName(named_by_successor.select(*OBSERVATION))
+    observations = recent.select(*OBSERVATION).unionByName(arrivals.select(*OBSERVATION))
     predecessor = F.struct("prev_adds", "prev_time_fetched")
-    old = stored.filter(F.col("time_fetched") >= moment(first_day)).select(
+    old = recent.select(
         *ROW_KEY,
         predecessor.alias("old_predecessor"),
         F.col("adds_per_minute").alias("old_adds_per_minute"),
     )
     action = F.when(F.col("old_predecessor").isNull(), "insert").otherwise("update")
     return (
-        rates_since(observations, first_day)
+        counter_rates(observations, earlier)
         .join(old, list(ROW_KEY), "left")
         .filter(~predecessor.eqNullSafe(F.col("old_predecessor")))
         .withColumn("action", action)

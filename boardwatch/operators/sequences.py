@@ -11,28 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, epoch_micros, period_number
-
-MAX_SERIES_ROWS = 200_000
-_MAX_LONG_SERIES = 10_000
+from boardwatch.operators.skew import lookup, slice_count
+from boardwatch.session import materialize
 
 # Given a way to name a column of the preceding piece, whether this piece extends its run.
 Continues = Callable[[Callable[[str], Column]], Column]
 
 
-def in_long_series(
-    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_SERIES_ROWS
-) -> Column | None:
-    """A condition for the rows of series longer than ``max_rows``, or None if there are none.
-
-    This runs one count over the key columns. It only decides which of two exact methods a series
-    gets, and names a bounded number of them: any other holds under 0.01 percent of the rows.
-    """
-    series = F.xxhash64(*keys)
-    sizes = rows.groupBy(series.alias("series")).count().filter(F.col("count") > max_rows)
-    longest = sizes.orderBy(F.desc("count")).take(_MAX_LONG_SERIES)
-    return series.isin([row.series for row in longest]) if longest else None
-
-
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -149,22 +134,29 @@ def asof_join(
     """Give each left row the newest right row at or before its time, at most ``tolerance`` old.
 
     ``right`` has one row per keys and time, and shares no other column with ``left``. Both sides
-    are sorted together in periods as long as the tolerance, so no pairs are formed.
+    are sorted together in periods as long as the tolerance, so no pairs are formed. A period with
+    very many left rows is salted, and each salt gets that period's right rows.
     """
-    values = [column for column in right.columns if column not in keys]
+    values, group = [name for name in right.columns if name not in keys], [*keys, "_period"]
+    requests = materialize(left.withColumn("_period", period_number(left_time, tolerance)))
+    salts = slice_count(requests, group)
     period = period_number(right_time, tolerance)
-    offers = right.join(left.select(*keys).distinct(), list(keys), "left_semi").select(
-        *keys,
-        F.explode(F.array(period, period + 1)).alias("_period"),
-        F.col(right_time).alias("_time"),
-        F.struct(*values).alias("_offer"),
+    offers = (
+        right.join(materialize(requests.select(*keys).distinct()), list(keys), "left_semi")
+        .select(
+            *keys,
+            F.explode(F.array(period, period + 1)).alias("_period"),
+            F.col(right_time).alias("_time"),
+            F.struct(*values).alias("_offer"),
+        )
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
-    requests = left.withColumns(
-        {"_period": period_number(left_time, tolerance), "_time": F.col(left_time)}
+    requests = requests.withColumns(
+        {"_time": F.col(left_time), "_salt": F.pmod(F.hash(*left.columns), salts)}
     )
     is_request = F.col("_offer").isNull()
     so_far = (
-        Window.partitionBy(*keys, "_period")
+        Window.partitionBy(*group, "_salt")
         .orderBy("_time", is_request)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -196,7 +188,7 @@ def newest_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def newest_poll(rows: DataFrame) -> DataFrame:
     """All rows at each feed's largest ``time_fetched``."""
-    return rows.join(newest_times(rows, ["feed"]), ["feed", "time_fetched"], "left_semi")
+    return lookup(rows, newest_times(rows, ["feed"]), ["feed", "time_fetched"], "left_semi")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,8 @@ from boardwatch.operators.rates import ROW_KEY
 from boardwatch.operators.sequences import merge_runs, newest_poll, poll_sequence, with_neighbours
 
 SNAPSHOT = ("time_fetched", "feed")
-BOARD_COLUMNS = (*ROW_KEY, "player", "team_position", "drops", "adds", "total")
+BOARD_VALUES = ("player", "team_position", "drops", "adds", "total")
+BOARD_COLUMNS = (*ROW_KEY, *BOARD_VALUES)
 
 
 def packed_rows(*columns: Column | str) -> Column:
@@ -83,8 +84,9 @@ def repeated_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -
 
 def changed_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
     """The history as change detection would have stored it: no repeats and no copied rows."""
-    kept = history.join(repeated_snapshots(history, compare), list(SNAPSHOT), "left_anti")
-    return kept.select(*BOARD_COLUMNS).distinct()
+    boards = history.groupBy(*SNAPSHOT).agg(packed_rows(*BOARD_VALUES).alias("rows"))
+    kept = boards.join(repeated_snapshots(history, compare), list(SNAPSHOT), "left_anti")
+    return kept.select("feed", "time_fetched", F.inline("rows"))
 
 
 def stale_feed_spells(history: DataFrame) -> DataFrame:
@@ -139,7 +141,10 @@ def snapshot_diff(history: DataFrame) -> DataFrame:
     change = F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("moved")
     return (
         history.filter(F.col("player").isNotNull())
+        .groupBy(*SNAPSHOT)
+        .agg(packed_rows("player").alias("rows"))
         .join(poll_sequence(history), list(SNAPSHOT))
+        .select(*SNAPSHOT, "prev_poll", "next_poll", F.inline("rows"))
         .select("feed", "player", "buzz_index", F.inline(places))
         .filter(F.col("time_fetched").isNotNull())
         .groupBy("feed", "time_fetched", "player")

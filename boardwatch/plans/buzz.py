@@ -12,7 +12,7 @@ from boardwatch.operators.leaderboards import PLAYER_DAY
 from boardwatch.plans.leaderboards import DAILY_RANK_SQL
 from boardwatch.plans.rates import AS_OF, COUNTER_RATES_SQL, history_rates
 from boardwatch.rules import BuzzRule
-from boardwatch.session import work_folder
+from boardwatch.session import materialize, work_folder
 from boardwatch.sources.inputs import BUZZ_LEDGER, HISTORY
 
 # The default time of an alert check: the evening of the reports' day.
@@ -93,7 +93,9 @@ def buzz_summary(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
 
 def buzz_report(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """``buzz_summary`` sorted for reading: per feed, the newest day and the most added first."""
-    return buzz_summary(spark, data_dir, rule).orderBy("feed", F.desc("date"), *buzz.report_order())
+    # A sort runs its input twice, first to sample it. The whole history's rates should run once.
+    summary = materialize(buzz_summary(spark, data_dir, rule))
+    return summary.orderBy("feed", F.desc("date"), *buzz.report_order())
 
 
 NOT_ALERTED_TODAY_SQL = f"""
@@ -125,11 +127,15 @@ FROM ({NOT_ALERTED_TODAY_SQL})
 
 
 def ledger_append(
-    spark: SparkSession, data_dir: str, as_of: datetime = CHECKED_AT, rule: BuzzRule = BuzzRule()
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = CHECKED_AT,
+    rule: BuzzRule = BuzzRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Record the players of ``not_alerted_today`` as sent at ``as_of``; the rows as read back."""
     today = buzz.buzz_today(HISTORY.read(spark, data_dir), as_of, rule)
-    path = work_folder(spark, "buzz-ledger")
+    path = tables or work_folder(spark, "buzz-ledger")
     return backfill.record_check(today, as_of, path, BUZZ_LEDGER.read(spark, data_dir))
 
 
@@ -140,9 +146,11 @@ QUALIFY row_number() OVER (PARTITION BY feed, date, player ORDER BY time_fetched
 """
 
 
-def buzz_alerts(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
+def buzz_alerts(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
+) -> DataFrame:
     """Backfill a ledger of trend alerts: each fast riser once a day, at its first buzzing poll."""
-    path = work_folder(spark, "buzz-alerts")
+    path = tables or work_folder(spark, "buzz-alerts")
     return backfill.record_buzz_alerts(HISTORY.read(spark, data_dir), path, rule)
 
 
@@ -205,8 +213,7 @@ def alert_follow_through(
     spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
 ) -> DataFrame:
     """Rate each trend alert by the adds after it, that day's final rank and the next day's adds."""
-    history = HISTORY.read(spark, data_dir)
-    return alert_review.follow_through(due_alerts(spark, data_dir, rule), history)
+    return alert_review.follow_through(history_rates(spark, data_dir), rule)
 
 
 BUZZ_SPREAD_SQL = f"""

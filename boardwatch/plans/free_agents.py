@@ -16,6 +16,7 @@ from boardwatch.rules import FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources import ledger_csv
 from boardwatch.sources.inputs import COOLDOWN_FILES, LISTINGS
+from boardwatch.sources.tables import SEED_BATCH
 
 _CANDIDATE = ("feed", "row_pos", "time_fetched", "name")
 
@@ -45,11 +46,14 @@ HIGHLY_ROSTERED_SQL = f"""
 
 
 def highly_rostered(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """The widely rostered free agents in the listings. Malformed names are quarantined."""
     listings = LISTINGS.read(spark, data_dir)
-    Quarantine(spark, work_folder(spark, "quarantine")).keep_malformed(listings)
+    Quarantine(spark, tables or work_folder(spark, "quarantine")).keep_malformed(listings)
     return free_agents.highly_rostered(listings, rule)
 
 
@@ -178,11 +182,14 @@ FROM ({LEDGER_CSV_READ_SQL}) WHERE valid AND feed NOT IN (SELECT feed FROM sent)
 
 
 def ledger_csv_overwrite(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Replace the CSV files of the leagues that are due an alert; all entries as read back."""
-    ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledgers"))
-    ledgers.write(stored_ledger(spark, data_dir))
+    ledgers = ledger_csv.CsvLedgers(spark, tables or work_folder(spark, "ledgers"))
+    ledgers.write(stored_ledger(spark, data_dir), SEED_BATCH)
     backfill.replace_due_ledgers(LISTINGS.read(spark, data_dir), ledgers, rule)
     return ledger_csv.ledger_entries(ledgers.read())
 
@@ -210,10 +217,13 @@ SELECT feed, time_fetched, reason, names FROM steps WHERE reason IS NOT NULL
 
 
 def cooldown_alerts(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Backfill the free-agent alerts of all listings, leaving each league's last as its ledger."""
-    ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledgers"))
+    ledgers = ledger_csv.CsvLedgers(spark, tables or work_folder(spark, "ledgers"))
     alerts = backfill.record_cooldown_alerts(LISTINGS.read(spark, data_dir), ledgers, rule)
     return alerts.select("feed", "time_fetched", "reason", "names")
 

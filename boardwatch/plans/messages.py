@@ -58,9 +58,12 @@ def alert_payload(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(
 BUZZ_OUTBOX_SQL = _addressed_sql(ALERT_PAYLOAD_SQL, BUZZ_SUBJECT)
 
 
-def buzz_outbox(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
+def buzz_outbox(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
+) -> DataFrame:
     """Fill an outbox with one addressed message per poll that raises trend alerts."""
-    return post_messages(_buzz_messages(spark, data_dir, rule), work_folder(spark, "outbox"))
+    outbox = tables or work_folder(spark, "outbox")
+    return post_messages(_buzz_messages(spark, data_dir, rule), outbox)
 
 
 _FREE_AGENT_PAYLOAD_SQL = f"""
@@ -77,10 +80,14 @@ FREE_AGENT_OUTBOX_SQL = _addressed_sql(_FREE_AGENT_PAYLOAD_SQL, FREE_AGENT_SUBJE
 
 
 def free_agent_outbox(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Fill an outbox with one addressed message per free-agent alert."""
-    return post_messages(_free_agent_messages(spark, data_dir, rule), work_folder(spark, "outbox"))
+    outbox = tables or work_folder(spark, "outbox")
+    return post_messages(_free_agent_messages(spark, data_dir, rule), outbox)
 
 
 ALERT_OUTBOX_SQL = f"{BUZZ_OUTBOX_SQL} UNION ALL {FREE_AGENT_OUTBOX_SQL}"
@@ -91,11 +98,12 @@ def alert_outbox(
     data_dir: str,
     buzz_rule: BuzzRule = BuzzRule(),
     free_agent_rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Fill one outbox with the messages of both kinds."""
     trend = _buzz_messages(spark, data_dir, buzz_rule)
     both = trend.unionByName(_free_agent_messages(spark, data_dir, free_agent_rule))
-    return post_messages(both, work_folder(spark, "outbox"))
+    return post_messages(both, tables or work_folder(spark, "outbox"))
 
 
 RECIPIENT_DAILY_DIGEST_SQL = f"""

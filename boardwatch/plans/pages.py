@@ -37,8 +37,8 @@ def _board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_pages.ranked_rows(trend_pages.boards(pages))
 
 
-def _quarantine(spark: SparkSession) -> ingest.Quarantine:
-    return ingest.Quarantine(spark, work_folder(spark, "quarantine"))
+def _quarantine(spark: SparkSession, tables: str | None) -> ingest.Quarantine:
+    return ingest.Quarantine(spark, tables or work_folder(spark, "quarantine"))
 
 
 def html_table_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,13 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_all_pages(spark, data_dir, page_audit.header_drift)
 
 
-def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rejects(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Quarantine the pages that ingestion rejects, with their html; list each with its reason."""
 
     def rejected(pages: DataFrame, kind: PageKind) -> DataFrame:
         return page_audit.rejected_pages(kind.check(pages), kind)
 
-    quarantine = _quarantine(spark)
+    quarantine = _quarantine(spark, tables)
     quarantine.keep_pages(_on_all_pages(spark, data_dir, rejected))
     return quarantine.pages.read().drop("html")
 
@@ -116,31 +116,37 @@ def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_pages.typed_listings(with_tables(LISTING_PAGES.read(spark, data_dir)))
 
 
-def trend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_ingest(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Trend pages as clean, typed, ranked snapshot rows. Rejected pages are quarantined."""
-    return ingest.ingest_trend_pages(TREND_PAGES.read(spark, data_dir), _quarantine(spark))
+    return ingest.ingest_trend_pages(TREND_PAGES.read(spark, data_dir), _quarantine(spark, tables))
 
 
 def free_agent_ingest(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """The highly rostered free agents on listing pages. Bad pages and rows are quarantined."""
     pages = LISTING_PAGES.read(spark, data_dir)
-    return ingest.ingest_listing_pages(pages, _quarantine(spark), rule)
+    return ingest.ingest_listing_pages(pages, _quarantine(spark, tables), rule)
 
 
-def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_append(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Continue the stored history with the trend pages that changed; the rows as read back."""
-    job = HistoryJob(spark, work_folder(spark, "history-append"), HISTORY.read(spark, data_dir))
+    folder = tables or work_folder(spark, "history-append")
+    job = HistoryJob(spark, folder, HISTORY.read(spark, data_dir))
     job.run(TREND_PAGES.read(spark, data_dir))
     return job.history.read().drop("time_stored", "fetch_date")
 
 
-def trend_poll_run(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
+def trend_poll_run(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
+) -> DataFrame:
     """Run the whole trend job on from the stored history and ledger; the ledger rows it adds."""
     job = TrendPollJob(
         spark,
-        work_folder(spark, "trend-poll"),
+        tables or work_folder(spark, "trend-poll"),
         FEEDS.read(spark, data_dir),
         rule,
         earlier_history=HISTORY.read(spark, data_dir),
@@ -151,12 +157,15 @@ def trend_poll_run(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule
 
 
 def free_agent_poll_run(
-    spark: SparkSession, data_dir: str, rule: FreeAgentRule = FreeAgentRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
 ) -> DataFrame:
     """Run the whole free-agent job on from the stored ledger files; the alerts it sends."""
     job = FreeAgentPollJob(
         spark,
-        work_folder(spark, "free-agent-poll"),
+        tables or work_folder(spark, "free-agent-poll"),
         FEEDS.read(spark, data_dir),
         rule,
         earlier_ledger=ledger_from_files(COOLDOWN_FILES.read(spark, data_dir)),

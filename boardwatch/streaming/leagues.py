@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import as_instant
 from boardwatch.operators import free_agents
-from boardwatch.operators.leagues import as_board_alerts, with_followed_board
+from boardwatch.operators.leagues import as_board_alerts
 from boardwatch.operators.messages import free_agent_messages
+from boardwatch.operators.skew import lookup
 from boardwatch.rules import FreeAgentRule
 from boardwatch.sources import schemas
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA
@@ -39,9 +40,9 @@ class CooldownAlerts:
         """Carry each league's cooldown on through the batch's polls."""
         ledger = self.ledger.read(before=batch)
         last_sent = ledger.groupBy("feed").agg(F.max("time_fetched").alias("sent_at"))
+        arrived = free_agents.candidates_per_poll(listings, self.rule)
         polls = (
-            free_agents.candidates_per_poll(listings, self.rule)
-            .join(last_sent, "feed", "left")
+            lookup(arrived, last_sent, ["feed"], "left")
             .filter(F.col("sent_at").isNull() | (F.col("time_fetched") > F.col("sent_at")))
             .drop("sent_at")
         )
@@ -68,18 +69,18 @@ def listings_after_alerts(
     """The listing rows that show a player as free ``within`` a time after an alert on their board.
 
     Both inputs are streams, each at most ``delay`` out of order. Rows are forgotten at the pace of
-    the slower one, so either may run ahead. Many leagues can list one player of one board, so the
-    listings are spread over ``salts`` keys, and each of the few alerts is sent to all of them.
+    the slower one, so either may run ahead. One league, or one player of one board, can make up
+    many of the listings. So they are spread over ``salts`` keys, and each league's board and each
+    of the few alerts is sent to all of them.
     """
     salt = F.pmod(F.hash("feed", "time_fetched"), salts)
+    every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
     listed = listings.withColumns({"listed": as_instant("time_fetched"), "salt": salt})
-    alerted = (
-        as_board_alerts(alerts)
-        .withColumn("alerted", as_instant("alert_time"))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
+    instant = as_instant("alert_time").alias("alerted")
+    alerted = as_board_alerts(alerts).select("*", instant, every_salt)
     return (
-        with_followed_board(listed.withWatermark("listed", delay), feeds)
+        listed.withWatermark("listed", delay)
+        .join(feeds.select("feed", "trend_feed", every_salt), ["feed", "salt"])
         .join(alerted.withWatermark("alerted", delay), ["trend_feed", "player", "salt"])
         .filter(F.col("listed").between(F.col("alerted"), F.col("alerted") + within))
         .select(*free_agents.LISTING_ROW, "pct_rost", "alert_time", "adds_per_minute")

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.jobs import incremental
+from boardwatch.jobs.trend_poll import HistoryJob
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.sources import inputs
 from boardwatch.streaming import leagues, trends
@@ -25,8 +26,8 @@ class Job(Protocol):
 class Wiring:
     """Where streams read and write. Only the inputs of the streams in use need be given.
 
-    ``history`` and ``listings`` are folders in which Parquet files arrive, ``feeds`` is a table.
-    Every stream keeps its tables and checkpoint in ``folder``, where the others find them.
+    ``history``, ``listings`` and ``pages`` are folders in which Parquet files arrive, and ``feeds``
+    is a table. Every stream keeps its tables and checkpoint in ``folder``, where others find them.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class Wiring:
     history: str | None = None
     listings: str | None = None
     feeds: str | None = None
+    pages: str | None = None
     buzz_rule: BuzzRule = BuzzRule()
     free_agent_rule: FreeAgentRule = FreeAgentRule()
     max_files: int | None = None
@@ -55,6 +57,11 @@ def _feeds(wiring: Wiring) -> DataFrame:
     return inputs.FEEDS.read_path(wiring.spark, _location(wiring, "feeds"))
 
 
+def _pages(wiring: Wiring) -> DataFrame:
+    folder = _location(wiring, "pages")
+    return read_stream(wiring.spark, folder, inputs.PAGE_SCHEMA, wiring.max_files)
+
+
 def _history(wiring: Wiring) -> DataFrame:
     folder = _location(wiring, "history")
     return read_stream(wiring.spark, folder, inputs.HISTORY.schema, wiring.max_files)
@@ -96,8 +103,9 @@ def _plain(job: Callable[[SparkSession, str], Job]) -> Callable[[Wiring], Job]:
 
 
 # Each stream's input and job. Those that read rates need "rates" to run, and "still-available"
-# needs "buzz-alerts" too.
+# needs "buzz-alerts" too. "changed-snapshots" fills <folder>/history, which can be their history.
 STREAMS = {
+    "changed-snapshots": (_pages, _plain(HistoryJob)),
     "rates": (_history, _plain(Rates)),
     "late-rows": (_history, _plain(LateRows)),
     "silences": (_history, _plain(Silences)),

@@ -56,3 +56,32 @@ def test_the_free_agent_job_carries_on_from_loose_files(spark, sample_dir, tmp_p
     )
     alerts = spark.read.parquet(f"{tmp_path}/job/alerts")
     assert tuples(alerts, "time_fetched", "reason") == [(at("01-03 07:00:00"), "expired")]
+
+
+@pytest.mark.parametrize("name", ["buzz_outbox", "ledger_csv_overwrite", "page_rejects"])
+def test_a_backfill_that_keeps_its_tables_may_run_again(spark, messy_dir, tmp_path, name):
+    options = f"--data {messy_dir} --tables {tmp_path}/tables"
+    for run in ("first", "second"):
+        main(f"report {name} {options} --output {tmp_path}/{run}".split())
+    first, second = (tuples(spark.read.parquet(f"{tmp_path}/{run}")) for run in ("first", "second"))
+    assert first == second != []
+    assert len(list(tmp_path.glob("tables/**/batch=*"))) > 1
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_report_without_tables_refuses_a_folder_for_them(sample_dir, tmp_path):
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        main(f"report top_daily_adds --data {sample_dir} --tables {tmp_path}".split())
+
+
+def test_streams_chain_from_pages_to_rates(spark, tmp_path):
+    polls = {"10:00": 100, "10:05": 100, "10:10": 300}
+    pages = [
+        (page_id, "main", at(f"01-01 {time}"), board_html(adds))
+        for page_id, (time, adds) in enumerate(polls.items())
+    ]
+    frame(spark, inputs.PAGE_SCHEMA, pages).write.parquet(f"{tmp_path}/pages")
+    folders = f"--pages {tmp_path}/pages --history {tmp_path}/live/history --tables {tmp_path}/live"
+    main(f"stream changed-snapshots rates {folders}".split())
+    rates = spark.read.parquet(f"{tmp_path}/live/rates")
+    assert tuples(rates, "adds_per_minute") == [(None,), (20,)]

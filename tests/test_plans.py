@@ -5,7 +5,7 @@ import re
 import pytest
 
 from boardwatch.operators import rates
-from boardwatch.operators.sequences import MAX_SERIES_ROWS
+from boardwatch.operators.skew import MAX_KEY_ROWS
 from boardwatch.plans.catalogue import all_queries
 
 QUERIES = all_queries()
@@ -66,7 +66,7 @@ def test_todays_report_pushes_its_times_into_the_scans(spark, sample_dir, capsys
 
 
 def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, capsys):
-    history = spark.range(3 * MAX_SERIES_ROWS).selectExpr(
+    history = spark.range(3 * MAX_KEY_ROWS).selectExpr(
         "'main' AS feed",
         "timestamp_ntz'2024-01-01' AS time_fetched",
         "1L AS buzz_index",

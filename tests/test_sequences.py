@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from boardwatch.operators import rates, sequences
+from boardwatch.operators import rates, sequences, skew
 from boardwatch.plans.rates import PREVIOUS_OBSERVATION_SQL
 from boardwatch.sources import inputs
 from tests.support import assert_rows, at, frame, run_sql
@@ -94,7 +94,7 @@ def test_long_series_get_the_same_predecessors_as_short_ones(spark, messy_dir):
     history = inputs.HISTORY.read(spark, messy_dir)
     is_new = F.col("time_fetched").cast("date") >= "2024-01-01"
     recent, limit = history.filter(is_new), 60
-    is_long = sequences.in_long_series(recent, rates.SERIES, limit)
+    is_long = skew.has_hot_key(recent, rates.SERIES, limit)
     assert 0 < recent.filter(is_long).count() < recent.count()
     result = rates.previous_observations(recent, history.filter(~is_new), max_series_rows=limit)
     expected = run_sql(messy_dir, PREVIOUS_OBSERVATION_SQL).filter("time_fetched >= '2024-01-01'")
