@@ -20,6 +20,7 @@ from boardwatch.session import build_session
 from boardwatch.sources import captures, inputs
 from boardwatch.sources.database import DatabaseTable
 from boardwatch.sources.ledger_csv import ledger_from_files
+from boardwatch.sources.tables import superseded_folders
 from boardwatch.streaming.runner import Stream, read_stream
 from boardwatch.streaming.wiring import STREAMS, Wiring
 
@@ -60,7 +61,9 @@ def _free_agent_poll(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _poll(spark: SparkSession, job: PageJob, arguments: Arguments) -> None:
-    if arguments.page_stream:
+    if arguments.list_superseded:
+        _list_superseded(job)
+    elif arguments.page_stream:
         pages = read_stream(spark, arguments.page_stream, inputs.PAGE_SCHEMA, arguments.max_files)
         stream = Stream(pages, job.apply, f"{arguments.tables}/checkpoints/pages")
         stream.start(arguments.every).awaitTermination()
@@ -83,6 +86,9 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         free_agent_rule=_free_agent_rule(arguments),
         max_files=arguments.max_files,
     )
+    if arguments.list_superseded:
+        _list_superseded(*map(wiring.job, arguments.names))
+        return
     streams = [wiring.stream(name) for name in arguments.names]
     if arguments.every:
         for stream in streams:
@@ -131,6 +137,12 @@ def _sync_database(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+def _list_superseded(*jobs: object) -> None:
+    for job in jobs:
+        for folder in superseded_folders(job):
+            print(folder)
+
+
 def _emit(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -160,6 +172,11 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     job.add_argument("--tables", required=True, help="folder for the job's tables")
     job.add_argument("--every", help="keep a stream running at an interval such as '5 minutes'")
     job.add_argument("--max-files", type=int, help="most input files in one batch of a stream")
+    job.add_argument(
+        "--list-superseded",
+        action="store_true",
+        help="do not run the job, but print the folders of old state that it no longer needs",
+    )
 
     source = pages.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages", help="Parquet table of captured pages")

@@ -4,25 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.jobs.page_job import PageJob
-from boardwatch.operators import free_agents, listing_pages
+from boardwatch.operators import free_agents, intake, listing_pages
 from boardwatch.operators.free_agents import POLL
 from boardwatch.operators.messages import free_agent_messages
 from boardwatch.operators.page_audit import LISTING
 from boardwatch.rules import FreeAgentRule
-from boardwatch.sources import schemas
-from boardwatch.sources.ledger_csv import CsvLedgers
-from boardwatch.sources.tables import AppendTable, write_all
+from boardwatch.sources import inputs, schemas
+from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable, write_all
 
 
-class FreeAgentPollJob(PageJob):
+class ListingsJob(PageJob):
+    """Append to ``listings`` every row of the listing pages that count as polls."""
+
+    kind = LISTING
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.listings = AppendTable(spark, f"{folder}/listings", inputs.LISTINGS.schema)
+
+    def _process(self, polls: DataFrame, batch: int) -> None:
+        self.listings.write(listing_pages.listing_rows(polls), batch)
+
+
+class FreeAgentPollJob(ListingsJob):
     """Record each alert in ``alerts`` and ``outbox``, and replace the league's file in ``ledgers``.
 
-    ``earlier_ledger`` holds the ledgers from before this job took over. A league's entry there
-    counts until the job writes that league a file.
+    ``last_alerts`` holds all leagues' ledgers as one table, so that a run need not open a file per
+    league. It starts from ``earlier_ledger``, the ledgers from before this job took over.
     """
 
-    kind = LISTING
-
     def __init__(
         self,
         spark: SparkSession,
@@ -36,30 +47,31 @@ class FreeAgentPollJob(PageJob):
         self.alerts = AppendTable(spark, f"{folder}/alerts", schemas.PAGE_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
         self.ledgers = CsvLedgers(spark, f"{folder}/ledgers")
+        self.last_alerts = ReplacedTable(spark, f"{folder}/last_page_alerts", LEDGER_SCHEMA)
         self.row_quarantine = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
 
+    def _take_over(self) -> None:
+        if self.earlier_ledger is not None and not self.last_alerts.batches():
+            self.last_alerts.write(self.earlier_ledger, SEED_BATCH)
+
     def _process(self, polls: DataFrame, batch: int) -> None:
-        rows = listing_pages.listing_rows(polls)
+        super()._process(polls, batch)
+        rows, ledger = self.listings.read_batch(batch), self.last_alerts.read(before=batch)
         # A page without rows is a poll too.
         candidates = (
-            polls.select("page_id", *POLL)
+            self.page_log.read_batch(batch)
+            .filter(intake.is_poll())
+            .select("page_id", *POLL)
             .join(free_agents.candidates_per_poll(rows, self.rule), list(POLL), "left")
             .withColumn("candidates", F.coalesce("candidates", F.array()))
         )
-        alerts = free_agents.cooldown_alerts(candidates, self.ledger(batch), self.rule)
-        self.alerts.write(alerts, batch)
+        self.alerts.write(free_agents.cooldown_alerts(candidates, ledger, self.rule), batch)
 
         sent = self.alerts.read_batch(batch)
         outputs = {
-            self.outbox: free_agent_messages(sent, self.feeds),
             self.ledgers: free_agents.last_alert_ledger(sent),
+            self.outbox: free_agent_messages(sent, self.feeds),
+            self.last_alerts: free_agents.ledger_after(ledger, sent),
             self.row_quarantine: free_agents.malformed_rows(rows),
         }
         write_all(batch, outputs)
-
-    def ledger(self, before: int | None = None) -> DataFrame:
-        """Every league's current ledger, or the one it had before a batch."""
-        own = self.ledgers.read(before)
-        if self.earlier_ledger is None:
-            return own
-        return own.unionByName(self.earlier_ledger.join(own, "feed", "left_anti"))

@@ -1,6 +1,7 @@
 """What the two poll jobs share: taking in each page exactly once, across stops and reruns."""
 
 from abc import ABC, abstractmethod
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from boardwatch.operators import intake
 from boardwatch.operators.page_audit import PageKind, rejected_pages
 from boardwatch.operators.skew import lookup
 from boardwatch.session import cached, concurrently
-from boardwatch.sources import schemas
+from boardwatch.sources import files, schemas
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.tables import AppendTable, ReplacedTable
 
@@ -20,7 +21,7 @@ class PageJob(ABC):
 
     ``page_log`` records every page's outcome, and ``quarantine`` holds the pages that are no polls.
     A batch writes ``page_log`` first and ``last_polls`` last, so a batch that is only in the former
-    was interrupted.
+    was interrupted. ``batch_ends`` lets a run skip old batches without opening them.
     """
 
     kind: PageKind
@@ -28,13 +29,15 @@ class PageJob(ABC):
     last_polls_schema = schemas.LAST_POLLS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.page_log = AppendTable(spark, f"{folder}/page_log", self.page_log_schema)
         self.quarantine = AppendTable(spark, f"{folder}/page_quarantine", schemas.PAGE_QUARANTINE)
         self.last_polls = ReplacedTable(spark, f"{folder}/last_polls", self.last_polls_schema)
+        self.batch_ends = ReplacedTable(spark, f"{folder}/batch_ends", schemas.BATCH_ENDS)
 
     def run(self, pages: DataFrame) -> None:
         """Finish an interrupted batch, then take in those of ``pages`` not seen before."""
+        self._claim_folder()
         batch = self.last_polls.next_batch()
         if batch in self.page_log.batches():
             started = self.page_log.read_batch(batch)
@@ -50,14 +53,27 @@ class PageJob(ABC):
         """Take one micro-batch. The job numbers its own, so runs and streams can take turns."""
         self.run(pages)
 
+    def _claim_folder(self) -> None:
+        """Refuse the folder of another kind of job, whose batches would pass for this one's."""
+        marker = f"{self.folder}/_job={type(self).__name__}"
+        if not files.matching(self.spark, marker):
+            if files.matching(self.spark, f"{self.folder}/_job=*"):
+                raise ValueError(f"{self.folder} holds the tables of another kind of job")
+            files.make_folder(self.spark, marker)
+
+    def _batches_since(self, time: date | datetime, before: int | None = None) -> list[int]:
+        """The numbers of the batches that have a page from ``time`` or later."""
+        ends = self.batch_ends.read(before).filter(F.col("newest") >= moment(time))
+        return [end.batch_no for end in ends.collect()]
+
     def _unseen(self, pages: DataFrame) -> DataFrame:
-        """The pages that ``page_log`` lacks. Only its rows from the oldest page on are compared."""
+        """The pages that ``page_log`` lacks."""
         if not self.page_log.batches():
             return pages
         oldest = pages.agg(F.min("time_fetched")).first()[0]
         if oldest is None:
             return pages
-        recent = self.page_log.read().filter(F.col("time_fetched") >= moment(oldest))
+        recent = self.page_log.read_batches(self._batches_since(oldest))
         return pages.join(recent, "page_id", "left_anti")
 
     def _run_batch(self, pages: DataFrame, batch: int) -> None:
@@ -73,9 +89,14 @@ class PageJob(ABC):
                 self.spark,
                 lambda: self._process(polls.filter(intake.is_poll()), batch),
                 lambda: self._set_aside(pages, log.filter(~intake.is_poll()), batch),
+                lambda: self._note_end(log, batch),
             )
         self.last_polls.write(intake.advance_last_polls(last_polls, log), batch)
 
+    def _note_end(self, log: DataFrame, batch: int) -> None:
+        end = log.agg(F.lit(batch), F.max(F.greatest("time_fetched", "poll_time")))
+        self.batch_ends.write(self.batch_ends.read(before=batch).union(end).coalesce(1), batch)
+
     def _set_aside(self, pages: DataFrame, refused: DataFrame, batch: int) -> None:
         """Quarantine the few refused pages. Reading their html again beats caching everyone's."""
         reasons = refused.select("page_id", F.col("outcome").alias("reason"))

@@ -1,5 +1,7 @@
 """The trend job: store each board that changed, and alert the day's new fast risers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +96,13 @@ class TrendPollJob(HistoryJob):
         first_day = times.agg(F.min(calendar_day())).first()[0]
         if first_day is None:
             return
-        sent = self._sent_before(batch).filter(F.col("time_fetched") >= moment(first_day))
+        sent = self._sent_since(first_day, batch)
         self.ledger.write(buzz.alerts_at_polls(times, known, sent, self.rule), batch)
         self.outbox.write(buzz_messages(self.ledger.read_batch(batch), self.feeds), batch)
 
-    def _sent_before(self, batch: int) -> DataFrame:
-        own = self.ledger.read(before=batch).select("feed", "player", "time_fetched")
-        if self.earlier_ledger is None:
-            return own
-        return own.unionByName(self.earlier_ledger.select(*own.columns))
+    def _sent_since(self, first_day: date, batch: int) -> DataFrame:
+        own = self.ledger.read_batches(self._batches_since(first_day, before=batch))
+        sent = own.select("feed", "player", "time_fetched")
+        if self.earlier_ledger is not None:
+            sent = sent.unionByName(self.earlier_ledger.select(*sent.columns))
+        return sent.filter(F.col("time_fetched") >= moment(first_day))

@@ -6,7 +6,7 @@ The links are found exactly, without pairing up everybody who shares an occasion
 * Players with the very same few occasions are handled as one.
 * With occasions ordered from the least to the most crowded, linked players must meet in a short
   prefix of each one's list (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
-  Crowded occasions come last and so fall outside the prefixes.
+  Crowded occasions come last and so mostly fall outside the prefixes. The others are salted.
 * The pairs that meet there, and can still reach the threshold, are then counted in full.
 """
 
@@ -23,6 +23,9 @@ _OCCASION = ["feed", "date"]
 # Only lists this short are collected to find twins; longer ones are compared like any other.
 _MAX_TWIN_OCCASIONS = 1000
 
+# An occasion with more players than this is crowded, and is split into parts of about that many.
+_CROWDED = 100
+
 
 def co_buzz_groups(
     alerts: DataFrame, min_shared: int = 2, min_overlap: Fraction = Fraction(1, 4)
@@ -79,16 +82,20 @@ def _links(occasions: DataFrame, min_shared: int, min_overlap: Fraction) -> Data
         union = F.col("size_a") + F.col("size_b") - shared
         return (shared >= min_shared) & (shared * whole >= union * part)
 
-    def side(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
-        details = (F.col(column).alias(f"{column}_{name}") for column in columns)
-        return rows.select(*_OCCASION, F.col("player").alias(name), *details)
+    def side(rows: DataFrame, name: str, columns: list[str], *more: Column) -> DataFrame:
+        renamed = (F.col(column).alias(f"{column}_{name}") for column in columns)
+        return rows.select(*_OCCASION, F.col("player").alias(name), *renamed, *more)
 
     prefixes = materialize(_prefixes(occasions, min_shared, min_overlap))
-    a, b = (side(prefixes, name, ["size", "twins", "beyond"]) for name in "ab")
+    # Side a has the shorter list, and must share more of it than with just any partner.
+    shorter = prefixes.filter(F.col("remaining") * (whole + part) >= F.col("size") * 2 * part)
+    details, salts = ["size", "twins", "beyond"], F.ceil(F.col("crowd") / _CROWDED)
+    a = side(shorter, "a", details, F.pmod(F.hash("player"), salts).alias("salt"))
+    b = side(prefixes, "b", details, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     pair = ["a", "b", "size_a", "size_b", "twins_a", "twins_b"]
     possible = F.count("*") + F.min(F.least("beyond_a", "beyond_b"))
     candidates = (
-        a.join(b, _OCCASION)
+        a.join(b, [*_OCCASION, "salt"])
         .filter((F.struct("size_a", "a") < F.struct("size_b", "b")) & suffices(F.col("size_a")))
         .groupBy(*pair)
         .agg(possible.alias("possible"))
@@ -113,15 +120,16 @@ def _prefixes(occasions: DataFrame, min_shared: int, min_overlap: Fraction) -> D
     part, whole = min_overlap.as_integer_ratio()
     crowds = occasions.groupBy(*_OCCASION).agg(F.count("*").alias("crowd"))
     # A crowded occasion gets a step of its own, so that a tie never pulls it into a prefix.
-    tie_break = F.when(F.col("crowd") > 100, F.col("feed")).otherwise("")
+    tie_break = F.when(F.col("crowd") > _CROWDED, F.col("feed")).otherwise("")
     step = F.struct("crowd", "date", tie_break)
     ranked = occasions.join(crowds, _OCCASION).withColumn("step", step)
     later = Window.partitionBy("player").orderBy(F.desc("step"))
-    remaining = F.col("beyond") + F.col("count")
+    remaining = F.col("remaining")
     steps = (
         ranked.groupBy("player", "size", "step")
         .count()
-        .withColumn("beyond", F.sum("count").over(later) - F.col("count"))
+        .withColumn("remaining", F.sum("count").over(later))
         .filter((remaining >= min_shared) & (remaining * whole >= F.col("size") * part))
+        .select("player", "step", remaining, (remaining - F.col("count")).alias("beyond"))
     )
-    return ranked.join(steps.select("player", "step", "beyond"), ["player", "step"]).drop("step")
+    return ranked.join(steps, ["player", "step"]).drop("step")

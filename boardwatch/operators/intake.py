@@ -20,6 +20,12 @@ def is_poll() -> Column:
     return F.col("outcome").isin(ACCEPTED, UNCHANGED)
 
 
+def first_of_its_time() -> Column:
+    """Whether a good page was captured before its feed's other good ones of that ``poll_time``."""
+    rivals = Window.partitionBy("poll_time", "feed", "reason").orderBy("time_fetched", "page_id")
+    return F.row_number().over(rivals) == 1
+
+
 def screen_pages(checked: DataFrame, last_polls: DataFrame) -> DataFrame:
     """Give each checked page its ``outcome``, and the feed's ``last_poll`` before these pages.
 
@@ -27,11 +33,10 @@ def screen_pages(checked: DataFrame, last_polls: DataFrame) -> DataFrame:
     the one captured first is accepted.
     """
     last = last_polls.select("feed", F.struct(*last_polls.columns).alias("last_poll"))
-    rivals = Window.partitionBy("poll_time", "feed", "reason").orderBy("time_fetched", "page_id")
     outcome = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("poll_time") <= F.col("last_poll.poll_time"), LATE)
-        .when(F.row_number().over(rivals) > 1, SAME_TIME)
+        .when(~first_of_its_time(), SAME_TIME)
         .otherwise(ACCEPTED)
     )
     return checked.join(last, "feed", "left").withColumn("outcome", outcome)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions import cells
 
-# Listing headers in lower case: the two that alerts need, and those that nobody keeps.
+# Listing headers in lower case: the two that alerts need, one that is stored if present, and those
+# that nobody keeps.
 PLAYER_HEADER = "player"
 SHARE_HEADER = "%rost"
+TYPE_HEADER = "type"
 UNWANTED_HEADERS = ("action", "opp", "status")
 
-# The columns worth storing, each with its header and type.
-STORED_COLUMNS = {
+# The columns worth reporting, each with its header and type.
+TYPED_COLUMNS = {
     "player": ("player", "string"),
     "agent_type": ("type", "string"),
     "pct_rost": ("pct_rost", "double"),
@@ -64,7 +66,7 @@ def zip_tables(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_HEADERS) ->
 
 
 def typed_listings(
-    pages: DataFrame, columns: Mapping[str, tuple[str, str]] = STORED_COLUMNS
+    pages: DataFrame, columns: Mapping[str, tuple[str, str]] = TYPED_COLUMNS
 ) -> DataFrame:
     """Each listing row under a fixed schema, whatever its page's layout.
 
@@ -82,9 +84,10 @@ def listings(pages: DataFrame) -> DataFrame:
 
     ``reason`` says why a page is rejected, and is null for a good one, even one without rows.
     """
+    headers = {"player": PLAYER_HEADER, "share": SHARE_HEADER, "type": TYPE_HEADER}
     positions = {
         f"{column}_{half}_at": cells.column_position(F.col(f"{half}_headers"), header)
-        for column, header in (("player", PLAYER_HEADER), ("share", SHARE_HEADER))
+        for column, header in headers.items()
         for half in HALVES
     }
 
@@ -110,7 +113,7 @@ def _cell(column: str) -> Column:
 
 
 def listing_rows(page_listings: DataFrame) -> DataFrame:
-    """The player and roster share in every row of the accepted listings."""
+    """Every row of the accepted listings, with the columns of the stored ones."""
     accepted = F.when(F.col("reason").isNull(), F.col("body"))
     return page_listings.select("*", F.posexplode(accepted).alias("row_pos", "row")).select(
         "page_id",
@@ -118,5 +121,6 @@ def listing_rows(page_listings: DataFrame) -> DataFrame:
         "feed",
         "time_fetched",
         _cell("player").alias("player"),
+        _cell("type").alias("agent_type"),
         cells.parse_share(_cell("share")).alias("pct_rost"),
     )

@@ -1,8 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the tables of ``sources.inputs``. A query that writes does so in a fresh
-location inside the shared folder. Given a folder as ``tables``, it carries on from what earlier
-runs left there. Replays always start afresh; ``streaming.wiring`` runs their jobs for good.
+location inside the shared folder. Given a folder as ``tables``, it writes under its own name in
+there and carries on from earlier runs. Replays always start afresh; see ``streaming.wiring``.
 
 The ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL over the input
 tables. The tests hold each query to it.

@@ -135,7 +135,7 @@ def ledger_append(
 ) -> DataFrame:
     """Record the players of ``not_alerted_today`` as sent at ``as_of``; the rows as read back."""
     today = buzz.buzz_today(HISTORY.read(spark, data_dir), as_of, rule)
-    path = tables or work_folder(spark, "buzz-ledger")
+    path = work_folder(spark, "buzz-ledger", tables)
     return backfill.record_check(today, as_of, path, BUZZ_LEDGER.read(spark, data_dir))
 
 
@@ -150,7 +150,7 @@ def buzz_alerts(
     spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
 ) -> DataFrame:
     """Backfill a ledger of trend alerts: each fast riser once a day, at its first buzzing poll."""
-    path = tables or work_folder(spark, "buzz-alerts")
+    path = work_folder(spark, "buzz-alerts", tables)
     return backfill.record_buzz_alerts(HISTORY.read(spark, data_dir), path, rule)
 
 

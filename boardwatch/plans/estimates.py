@@ -28,7 +28,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_reach(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """In about how many leagues each player was free each week, from stored daily sketches."""
     daily = sketches.daily_reach_sketches(LISTINGS.read(spark, data_dir))
-    stored = publish(daily, tables or work_folder(spark, "reach"))
+    stored = publish(daily, work_folder(spark, "reach", tables))
     return sketches.reach(stored, week_start("date").alias("week_start"))
 
 
@@ -65,5 +65,5 @@ def add_curve_clusters(spark: SparkSession, data_dir: str, tables: str | None =
     """Assign every player's day to one of four typical add curves, and store those curves."""
     curves = curve_clusters.add_curves(HISTORY.read(spark, data_dir))
     clustered = curve_clusters.cluster_curves(curves)
-    publish(curve_clusters.cluster_shapes(clustered), tables or work_folder(spark, "curve-shapes"))
+    publish(curve_clusters.cluster_shapes(clustered), work_folder(spark, "curve-shapes", tables))
     return clustered

@@ -53,7 +53,7 @@ def highly_rostered(
 ) -> DataFrame:
     """The widely rostered free agents in the listings. Malformed names are quarantined."""
     listings = LISTINGS.read(spark, data_dir)
-    Quarantine(spark, tables or work_folder(spark, "quarantine")).keep_malformed(listings)
+    Quarantine(spark, work_folder(spark, "quarantine", tables)).keep_malformed(listings)
     return free_agents.highly_rostered(listings, rule)
 
 
@@ -188,7 +188,7 @@ def ledger_csv_overwrite(
     tables: str | None = None,
 ) -> DataFrame:
     """Replace the CSV files of the leagues that are due an alert; all entries as read back."""
-    ledgers = ledger_csv.CsvLedgers(spark, tables or work_folder(spark, "ledgers"))
+    ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledger-files", tables))
     ledgers.write(stored_ledger(spark, data_dir), SEED_BATCH)
     backfill.replace_due_ledgers(LISTINGS.read(spark, data_dir), ledgers, rule)
     return ledger_csv.ledger_entries(ledgers.read())
@@ -223,7 +223,7 @@ def cooldown_alerts(
     tables: str | None = None,
 ) -> DataFrame:
     """Backfill the free-agent alerts of all listings, leaving each league's last as its ledger."""
-    ledgers = ledger_csv.CsvLedgers(spark, tables or work_folder(spark, "ledgers"))
+    ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "backfill-ledgers", tables))
     alerts = backfill.record_cooldown_alerts(LISTINGS.read(spark, data_dir), ledgers, rule)
     return alerts.select("feed", "time_fetched", "reason", "names")
 

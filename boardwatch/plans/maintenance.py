@@ -86,7 +86,7 @@ JOIN ({_rates_over_sql(CHANGED_SNAPSHOTS_SQL)}) USING (feed, time_fetched, buzz_
 
 def history_rebuild(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Rewrite the history by day without copies or unchanged snapshots; the table as read back."""
-    folder = tables or work_folder(spark, "history")
+    folder = work_folder(spark, "history-rebuild", tables)
     return backfill.rebuild_history(HISTORY.read(spark, data_dir), folder)
 
 

@@ -62,7 +62,7 @@ def buzz_outbox(
     spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
 ) -> DataFrame:
     """Fill an outbox with one addressed message per poll that raises trend alerts."""
-    outbox = tables or work_folder(spark, "outbox")
+    outbox = work_folder(spark, "backfill-outbox", tables)
     return post_messages(_buzz_messages(spark, data_dir, rule), outbox)
 
 
@@ -86,7 +86,7 @@ def free_agent_outbox(
     tables: str | None = None,
 ) -> DataFrame:
     """Fill an outbox with one addressed message per free-agent alert."""
-    outbox = tables or work_folder(spark, "outbox")
+    outbox = work_folder(spark, "backfill-outbox", tables)
     return post_messages(_free_agent_messages(spark, data_dir, rule), outbox)
 
 
@@ -103,7 +103,7 @@ def alert_outbox(
     """Fill one outbox with the messages of both kinds."""
     trend = _buzz_messages(spark, data_dir, buzz_rule)
     both = trend.unionByName(_free_agent_messages(spark, data_dir, free_agent_rule))
-    return post_messages(both, tables or work_folder(spark, "outbox"))
+    return post_messages(both, work_folder(spark, "backfill-outbox", tables))
 
 
 RECIPIENT_DAILY_DIGEST_SQL = f"""

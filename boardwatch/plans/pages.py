@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions import names
 from boardwatch.jobs import ingest
-from boardwatch.jobs.free_agent_poll import FreeAgentPollJob
+from boardwatch.jobs.free_agent_poll import FreeAgentPollJob, ListingsJob
+from boardwatch.jobs.late_pages import recover_late_pages
 from boardwatch.jobs.trend_poll import HistoryJob, TrendPollJob
 from boardwatch.operators import listing_pages, page_audit, trend_pages
 from boardwatch.operators.page_audit import LISTING, TREND, PageKind
@@ -38,7 +39,7 @@ def _board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, tables: str | None) -> ingest.Quarantine:
-    return ingest.Quarantine(spark, tables or work_folder(spark, "quarantine"))
+    return ingest.Quarantine(spark, work_folder(spark, "quarantine", tables))
 
 
 def html_table_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every listing page with typed columns, ready to be stored as listings."""
+    """Every row of every listing page with typed columns, points and share changes included."""
     return listing_pages.typed_listings(with_tables(LISTING_PAGES.read(spark, data_dir)))
 
 
@@ -134,19 +135,33 @@ def free_agent_ingest(
 
 def history_append(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Continue the stored history with the trend pages that changed; the rows as read back."""
-    folder = tables or work_folder(spark, "history-append")
+    folder = work_folder(spark, "history-append", tables)
     job = HistoryJob(spark, folder, HISTORY.read(spark, data_dir))
     job.run(TREND_PAGES.read(spark, data_dir))
     return job.history.read().drop("time_stored", "fetch_date")
 
 
+def late_pages_backfill(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Fill gaps in the history from pages that came too late to be polls; the rows as read back."""
+    pages, history = TREND_PAGES.read(spark, data_dir), HISTORY.read(spark, data_dir)
+    stored = recover_late_pages(pages, history, work_folder(spark, "late-history", tables))
+    return stored.drop("time_stored", "fetch_date")
+
+
+def listing_append(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Store the listing pages as listing rows, each poll once; the rows as read back."""
+    job = ListingsJob(spark, work_folder(spark, "listing-append", tables))
+    job.run(LISTING_PAGES.read(spark, data_dir))
+    return job.listings.read()
+
+
 def trend_poll_run(
     spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
 ) -> DataFrame:
     """Run the whole trend job on from the stored history and ledger; the ledger rows it adds."""
     job = TrendPollJob(
         spark,
-        tables or work_folder(spark, "trend-poll"),
+        work_folder(spark, "trends", tables),
         FEEDS.read(spark, data_dir),
         rule,
         earlier_history=HISTORY.read(spark, data_dir),
@@ -165,7 +180,7 @@ def free_agent_poll_run(
     """Run the whole free-agent job on from the stored ledger files; the alerts it sends."""
     job = FreeAgentPollJob(
         spark,
-        tables or work_folder(spark, "free-agent-poll"),
+        work_folder(spark, "leagues", tables),
         FEEDS.read(spark, data_dir),
         rule,
         earlier_ledger=ledger_from_files(COOLDOWN_FILES.read(spark, data_dir)),

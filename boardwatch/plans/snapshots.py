@@ -152,4 +152,4 @@ FROM versions GROUP BY feed, player, nth, team_position
 def player_team_history(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Write a versioned table of each player's team and positions; the table as read back."""
     versions = spells.team_versions(HISTORY.read(spark, data_dir))
-    return backfill.publish(versions, tables or work_folder(spark, "team-history"))
+    return backfill.publish(versions, work_folder(spark, "team-history", tables))

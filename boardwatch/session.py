@@ -67,8 +67,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh location inside the shared folder."""
+def work_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A lasting location inside ``parent`` or, without one, a fresh one in the shared folder."""
+    if parent:
+        return f"{parent}/{purpose}"
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Nothing is inferred from the files."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,20 @@ from boardwatch.sources import files
 class InputTable:
     """A Parquet table that a data folder holds as ``<name>.parquet``.
 
-    An ``optional`` table is empty until something creates it.
+    Jobs that keep their tables in the data folder add to it: it is ``continued_in`` those folders,
+    and may consist of them alone. An ``optional`` table is empty until something creates it.
     """
 
     name: str
     schema: str
     optional: bool = False
+    continued_in: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""
-        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+        paths = [f"{data_dir}/{part}" for part in (f"{self.name}.parquet", *self.continued_in)]
+        present = [path for path in paths if files.matching(spark, path)] or paths[:1]
+        return reduce(DataFrame.union, (self.read_path(spark, path) for path in present))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from any file, folder or glob."""
@@ -44,15 +49,20 @@ HISTORY = InputTable(
     "trend_snapshots",
     "feed string, time_fetched timestamp_ntz, buzz_index bigint, player string,"
     " team_position string, drops bigint, adds bigint, total bigint, time_stored timestamp_ntz",
+    continued_in=("trends/history", "late-history"),
 )
 LISTINGS = InputTable(
     "listings",
     "feed string, time_fetched timestamp_ntz, row_pos bigint, player string, agent_type string,"
     " pct_rost double",
+    continued_in=("leagues/listings",),
 )
 TREND_PAGES = InputTable("trend_pages", PAGE_SCHEMA)
 LISTING_PAGES = InputTable("listing_pages", PAGE_SCHEMA)
 BUZZ_LEDGER = InputTable(
-    "buzz_ledger", "feed string, player string, time_fetched timestamp_ntz", optional=True
+    "buzz_ledger",
+    "feed string, player string, time_fetched timestamp_ntz",
+    optional=True,
+    continued_in=("trends/ledger",),
 )
 COOLDOWN_FILES = InputTable("cooldown_files", "feed string, csv_text string", optional=True)

@@ -34,6 +34,7 @@ DAILY_RATE_LEADERS = f"{PLAYER_DAY}, daily_max_adds_per_minute decimal(20,2), da
 
 PAGE_LOG = f"page_id bigint, {POLL}, poll_time timestamp_ntz, outcome string"
 LAST_POLLS = "feed string, poll_time timestamp_ntz"
+BATCH_ENDS = "batch_no bigint, newest timestamp_ntz"
 PAGE_QUARANTINE = f"kind string, page_id bigint, {POLL}, reason string, html string"
 ROW_QUARANTINE = f"{POLL}, row_pos bigint, player string, pct_rost double, reason string"
 

@@ -10,7 +10,7 @@ Like Spark's own streaming checkpoints, this needs atomic renames and one writer
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,9 +117,19 @@ def write_all(batch: int, outputs: Mapping[Table, DataFrame]) -> None:
     concurrently(next(iter(outputs)).spark, *writes)
 
 
+def superseded_folders(job: object) -> list[str]:
+    """What a clean-up may remove from all the tables that are attributes of ``job``."""
+    tables = (table for table in vars(job).values() if isinstance(table, Table))
+    return [folder for table in tables for folder in table.superseded()]
+
+
 class AppendTable(Table):
     """Every batch adds rows."""
 
+    def read_batches(self, wanted: Collection[int]) -> DataFrame:
+        """The rows of those ``wanted`` batches that exist."""
+        return self._read_folders(self._current_folders(sorted({*wanted} & {*self.batches()})))
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose non-null ``key`` the table does not hold yet."""
         self.write(rows.join(self.read(), list(key), "left_anti"))

@@ -33,7 +33,7 @@ class CooldownAlerts:
         self.feeds, self.rule = feeds, rule
         self.alerts = AppendTable(spark, f"{folder}/cooldown_alerts", schemas.COOLDOWN_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/free_agent_outbox", schemas.OUTBOX)
-        self.quarantine = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
+        self.quarantine = AppendTable(spark, f"{folder}/malformed_rows", schemas.ROW_QUARANTINE)
         self.ledger = ReplacedTable(spark, f"{folder}/last_alerts", LEDGER_SCHEMA)
 
     def apply(self, listings: DataFrame, batch: int) -> None:
@@ -49,10 +49,9 @@ class CooldownAlerts:
         self.alerts.write(free_agents.cooldown_alerts(polls, ledger, self.rule), batch)
 
         sent = self.alerts.read_batch(batch)
-        kept = ledger.join(sent, "feed", "left_anti")
         outputs = {
             self.outbox: free_agent_messages(sent, self.feeds),
-            self.ledger: kept.unionByName(free_agents.last_alert_ledger(sent)),
+            self.ledger: free_agents.ledger_after(ledger, sent),
             self.quarantine: free_agents.malformed_rows(listings),
         }
         write_all(batch, outputs)
@@ -73,7 +72,8 @@ def listings_after_alerts(
     many of the listings. So they are spread over ``salts`` keys, and each league's board and each
     of the few alerts is sent to all of them.
     """
-    salt = F.pmod(F.hash("feed", "time_fetched"), salts)
+    # The input partition tells even copies of one row apart, and is the same in a retried task.
+    salt = F.pmod(F.hash("feed", "time_fetched", F.spark_partition_id()), salts)
     every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
     listed = listings.withColumns({"listed": as_instant("time_fetched"), "salt": salt})
     instant = as_instant("alert_time").alias("alerted")

@@ -45,6 +45,11 @@ class Wiring:
         source, job = STREAMS[name]
         return Stream(source(self), job(self).apply, f"{self.folder}/checkpoints/{name}")
 
+    def job(self, name: str) -> Job:
+        """The job of that stream, through which its tables can be read."""
+        _, job = STREAMS[name]
+        return job(self)
+
 
 def _location(wiring: Wiring, name: str) -> str:
     location = getattr(wiring, name)

@@ -154,6 +154,10 @@ def zipped(page):
     ]
 
 
+def share(text):
+    return float(text) if re.fullmatch(r"[0-9]+(\.[0-9]+)?", text or "") else None
+
+
 def candidates(page):
     """A listing page's (row_pos, name, pct_rost) from 30 percent up, or why it is rejected."""
     if not page["html"]:
@@ -166,9 +170,9 @@ def candidates(page):
     found = []
     for position, cells in enumerate(rows):
         words = (cells[headers.index("player")] or "").split(" ")
-        share = cells[headers.index("%rost")] or ""
-        if len(words) > 1 and re.fullmatch(r"[0-9]+(\.[0-9]+)?", share) and float(share) >= 30:
-            found.append((position, f"{words[0]} {words[1][0]}.", float(share)))
+        pct_rost = share(cells[headers.index("%rost")])
+        if len(words) > 1 and pct_rost is not None and pct_rost >= 30:
+            found.append((position, f"{words[0]} {words[1][0]}.", pct_rost))
     return found
 
 
@@ -223,6 +227,23 @@ def trend_job(pages, history=(), ledger=()):
     return appended, alerts
 
 
+def late_snapshots(pages, history):
+    """The history rows that slotting each late page in among the stored snapshots adds."""
+    stored = defaultdict(lambda: defaultdict(dict))
+    for row in history:
+        stored[row["feed"]][row["time_fetched"]][row["buzz_index"]] = row["adds"]
+    added = []
+    for page in distinct(pages):
+        snapshots, now, rows = stored[page["feed"]], poll_time(page), board(page)
+        if isinstance(rows, str) or now in snapshots or now >= max(snapshots, default=now):
+            continue
+        before = snapshots.get(max((time for time in snapshots if time < now), default=None), {})
+        if [row["adds"] for row in rows] != [before[place] for place in sorted(before)]:
+            snapshots[now] = {row["buzz_index"]: row["adds"] for row in rows}
+            added += rows
+    return added
+
+
 def free_agent_job(pages, ledgers):
     """The alerts of polling ``pages`` one by one, from ledgers of (name, time) per feed."""
     ledgers, polled, alerts = dict(ledgers), set(), []

@@ -7,9 +7,10 @@ import pytest
 
 from boardwatch import BuzzRule
 from boardwatch.cli import main
+from boardwatch.jobs.incremental import LastObservations
 from boardwatch.plans import buzz
 from boardwatch.sources import inputs
-from tests.support import at, board_html, frame, tuples
+from tests.support import at, board_html, frame, observations, tuples
 
 
 def test_a_report_takes_time_and_thresholds(spark, sample_dir, tmp_path):
@@ -29,19 +30,32 @@ def test_sql_sees_the_views(sample_dir, capsys):
     assert "true" in capsys.readouterr().out
 
 
-def test_pages_flow_from_a_stream_and_a_run_into_alerts_and_rates(spark, sample_dir, tmp_path):
-    options = f"--feeds {sample_dir}/feeds.parquet --tables {tmp_path}/trend --min-rate 20"
+def test_pages_flow_from_a_stream_and_a_run_into_alerts_and_reports(spark, sample_dir, tmp_path):
+    options = f"--feeds {sample_dir}/feeds.parquet --tables {tmp_path}/trends --min-rate 20"
     for number, source in enumerate(["page-stream", "pages"]):
         page = (number, "main", at(f"01-01 10:0{5 * number}:00"), board_html(100 * number))
         frame(spark, inputs.PAGE_SCHEMA, [page]).write.parquet(f"{tmp_path}/{source}")
         main(f"trend-poll --{source} {tmp_path}/{source} {options}".split())
-    outbox = spark.read.parquet(f"{tmp_path}/trend/outbox")
+    outbox = spark.read.parquet(f"{tmp_path}/trends/outbox")
     assert tuples(outbox, "subject", "time_fetched") == [("Buzz Alert", at("01-01 10:05:00"))]
 
-    main(f"stream rates --history {tmp_path}/trend/history --tables {tmp_path}/live".split())
+    main(f"stream rates --history {tmp_path}/trends/history --tables {tmp_path}/live".split())
     rates = spark.read.parquet(f"{tmp_path}/live/rates")
     assert tuples(rates, "adds_per_minute") == [(None,), (20,)]
 
+    main(f"report alert_ledger_audit --data {tmp_path} --output {tmp_path}/audit".split())
+    audit = spark.read.parquet(f"{tmp_path}/audit")
+    assert tuples(audit, "player", "status") == [("Ann Lee", "ok")]
+
+
+def test_old_state_is_listed_but_left_in_place(spark, tmp_path, capsys):
+    job = LastObservations(spark, str(tmp_path))
+    for batch in range(3):
+        job.apply(observations(spark, [("main", at("01-01 10:00"), 1, "Ann Lee", 5)]), batch)
+    main(f"stream last-observations --tables {tmp_path} --list-superseded".split())
+    assert capsys.readouterr().out.split() == [f"{job.table.path}/batch=0"]
+    assert job.table.batches() == [0, 1, 2]
+
 
 def test_the_free_agent_job_carries_on_from_loose_files(spark, sample_dir, tmp_path):
     folder = Path(tmp_path, "pages", "league")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import moment
 from boardwatch.jobs import backfill, incremental, ingest
-from boardwatch.jobs.free_agent_poll import FreeAgentPollJob
+from boardwatch.jobs.free_agent_poll import FreeAgentPollJob, ListingsJob
+from boardwatch.jobs.late_pages import recover_late_pages
 from boardwatch.jobs.trend_poll import HistoryJob, TrendPollJob
 from boardwatch.operators import buzz, messages
 from boardwatch.plans import leaderboards, maintenance, rates
@@ -20,6 +21,7 @@ from tests.support import (
     at,
     board_html,
     frame,
+    observations,
     records,
     run_sql,
     stopping_before,
@@ -74,6 +76,55 @@ def test_every_page_gets_one_outcome_whatever_batch_it_is_in(spark, tmp_path):
     assert kept == [(1, "same_time", True), (4, "late", True), (5, "no_html", False)]
 
 
+def test_a_run_does_not_open_the_batches_of_earlier_days(spark, messy_dir, tmp_path):
+    def pages(day):
+        rows = [(2 * day + n, "f", at(f"01-0{day} 10:0{n}"), board_html(99 * n)) for n in (0, 1)]
+        return frame(spark, inputs.PAGE_SCHEMA, rows)
+
+    job = TrendPollJob(spark, str(tmp_path), inputs.FEEDS.read(spark, messy_dir))
+    job.run(pages(1))
+    # The damage is made up for the test: any run that opened these files would fail.
+    for table in ("page_log", "history", "ledger", "outbox"):
+        [written] = {path.parent for path in tmp_path.glob(f"{table}/batch=0/**/*.parquet")}
+        (written / "damaged.parquet").write_text("not a Parquet file")
+    job.run(pages(2))
+    job.run(pages(2))
+    assert job.page_log.batches() == [0, 1]
+    assert tuples(job.ledger.read_batch(1), "time_fetched") == [(at("01-02 10:01"),)]
+
+
+def test_a_job_refuses_the_folder_of_another_kind(spark, tmp_path):
+    no_pages = frame(spark, inputs.PAGE_SCHEMA, [])
+    HistoryJob(spark, str(tmp_path)).run(no_pages)
+    with pytest.raises(ValueError, match="another kind of job"):
+        ListingsJob(spark, str(tmp_path)).run(no_pages)
+
+
+def test_late_pages_fill_only_real_gaps_and_only_once(spark, tmp_path):
+    stored = {"10:00": 5, "10:30": 8, "11:00": 9}
+    history = observations(spark, [("f", at(f"01-01 {t}"), 1, "A", n) for t, n in stored.items()])
+    captured = {
+        "09:00:00": 1,
+        "10:05:00": 5,
+        "10:10:00": 6,
+        "10:10:00.4": 7,
+        "10:15:00": 6,
+        "10:20:00": None,
+        "10:29:59.5": 2,
+        "10:40:00": 6,
+        "11:05:00": 3,
+    }
+    pages = [
+        (page_id, "f", at(f"01-01 {time}"), adds and board_html(adds))
+        for page_id, (time, adds) in enumerate(captured.items())
+    ]
+    pages = frame(spark, inputs.PAGE_SCHEMA, [*pages, *pages, (99, "new", *pages[0][2:])])
+    expected = [(at("01-01 09:00"), 1), (at("01-01 10:10"), 6), (at("01-01 10:40"), 6)]
+    for _ in range(2):
+        recovered = recover_late_pages(pages, history, str(tmp_path))
+        assert tuples(recovered, "time_fetched", "adds") == expected
+
+
 def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
     pages = inputs.LISTING_PAGES.read(spark, messy_dir)
     job = FreeAgentPollJob(spark, str(tmp_path), inputs.FEEDS.read(spark, messy_dir))
@@ -91,7 +142,8 @@ def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
     assert_rows(job.outbox.read().select("feed", "time_fetched", "players"), sent)
     last = {feed: (time, names) for feed, time, *_, names in alerts}
     entries = [(feed, name, time) for feed, (time, names) in last.items() for name in names]
-    assert_rows(ledger_entries(job.ledger()).drop("pct_rost"), entries)
+    for ledger in (job.ledgers, job.last_alerts):
+        assert_rows(ledger_entries(ledger.read()).drop("pct_rost"), entries)
     assert set(tuples(job.row_quarantine.read(), "reason")) == {("no_player",), ("no_second_word",)}
 
 

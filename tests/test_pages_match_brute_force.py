@@ -159,6 +159,26 @@ def test_history_append(spark, data_dir, captured):
     assert_rows(result, as_stored(appended, result.columns))
 
 
+def test_late_pages_backfill(spark, data_dir, captured):
+    added = slow.late_snapshots(captured["trend"], records(data_dir, inputs.HISTORY))
+    result = pages.late_pages_backfill(spark, data_dir)
+    assert added
+    assert_rows(result, as_stored(added, result.columns))
+
+
+def test_listing_append(spark, data_dir, captured):
+    good = [page for page in captured["listing"] if not isinstance(slow.candidates(page), str)]
+    polls = {(page["feed"], page["time_fetched"]): page for page in reversed(good)}
+    expected = []
+    for poll, page in polls.items():
+        headers, rows = slow.zipped(page)
+        for position, cells in enumerate(rows):
+            text = dict(zip(headers, cells)).get
+            share = slow.share(text("%rost"))
+            expected.append((*poll, position, text("player"), text("type"), share))
+    assert_rows(pages.listing_append(spark, data_dir), expected)
+
+
 def test_stream_changed_snapshots(spark, data_dir, captured):
     appended, _ = slow.trend_job(captured["trend"])
     result = streams.stream_changed_snapshots(spark, data_dir)

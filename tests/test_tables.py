@@ -102,6 +102,14 @@ def test_only_ledgers_may_be_absent(spark, tmp_path):
         inputs.HISTORY.read(spark, str(tmp_path))
 
 
+def test_an_input_table_continues_in_the_tables_of_jobs(spark, tmp_path):
+    given, added = (("main", player, at("01-01 10:00:00")) for player in ("Ann Lee", "Bo Roy"))
+    schema = inputs.BUZZ_LEDGER.schema
+    frame(spark, schema, [given]).write.parquet(f"{tmp_path}/buzz_ledger.parquet")
+    AppendTable(spark, f"{tmp_path}/trends/ledger", schema).write(frame(spark, schema, [added]))
+    assert tuples(inputs.BUZZ_LEDGER.read(spark, str(tmp_path))) == [given, added]
+
+
 def test_loose_files_become_tables(spark, tmp_path):
     (tmp_path / "a b+c").mkdir()
     (tmp_path / "a b+c" / "12_2024-01-15T073005.25.html").write_text("<p>\n</p>")
