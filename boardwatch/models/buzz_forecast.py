@@ -1,11 +1,11 @@
 """Which players will buzz tomorrow, a day before the alert rule fires."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import calendar_day
+from boardwatch.functions.times import calendar_day, moment
 from boardwatch.models.fitting import log_scale, with_probability
 from boardwatch.operators.buzz import is_buzzing
 from boardwatch.operators.leaderboards import FEED_DAY, PLAYER_DAY, days_later
@@ -17,9 +17,20 @@ from boardwatch.session import materialize
 def buzz_forecast(history: DataFrame, cutoff: date, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """Score each player's day from ``cutoff`` on with a model trained on the rows before it.
 
-    The features describe the player's day, the day before and how lively the feed was. A day is
-    scored if the feed was polled on the next, so that the outcome can stand beside the forecast.
+    A day counts if the feed was polled on the next, so that the outcome can stand beside it.
     """
+    settled = _scores(history, cutoff, rule).dropna(subset="next_date")
+    return settled.select(*PLAYER_DAY, "buzzed_next_day", "probability")
+
+
+def buzz_outlook(history: DataFrame, as_of: datetime, rule: BuzzRule = BuzzRule()) -> DataFrame:
+    """How likely each player seen on ``as_of``'s day is to buzz on the next. Run it at night."""
+    known = history.filter(F.col("time_fetched") <= moment(as_of))
+    return _scores(known, as_of.date(), rule).select(*PLAYER_DAY, "probability")
+
+
+def _scores(history: DataFrame, cutoff: date, rule: BuzzRule) -> DataFrame:
+    """The features describe the player's day, the day before and how lively the feed was."""
     # A namesake's second row in a snapshot has no rate, so rated rows have distinct times.
     rated_time = F.when(F.col("adds_per_minute").isNotNull(), F.col("time_fetched"))
     days = materialize(
@@ -41,7 +52,6 @@ def buzz_forecast(history: DataFrame, cutoff: date, rule: BuzzRule = BuzzRule())
             F.avg(F.col("buzzed").cast("int")).alias("feed_buzz"),
         )
         .withColumn("next_date", days_later("date", 1, ["feed"]))
-        .filter(F.col("next_date").isNotNull())
     )
     around = {
         "buzzed_next_day": days_later("buzzed", 1, SERIES).eqNullSafe(True),
@@ -61,11 +71,10 @@ def buzz_forecast(history: DataFrame, cutoff: date, rule: BuzzRule = BuzzRule())
         "feed_level",
         "feed_buzz",
     )
-    scored = with_probability(
+    return with_probability(
         examples,
         [F.col(name) for name in features],
         "buzzed_next_day",
         train=F.col("next_date") < cutoff,
         score=F.col("date") >= cutoff,
     )
-    return scored.select(*PLAYER_DAY, "buzzed_next_day", "probability")

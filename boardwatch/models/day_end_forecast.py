@@ -1,11 +1,11 @@
 """At noon, how many adds each player will have by the end of the day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import calendar_day, day_start, whole_seconds
+from boardwatch.functions.times import calendar_day, day_start, moment, whole_seconds
 from boardwatch.models.fitting import log_scale, with_estimate
 from boardwatch.operators.leaderboards import FEED_DAY, PLAYER_DAY
 
@@ -15,9 +15,20 @@ MID_MORNING, NOON, EVENING = 9, 12, 20
 def day_end_adds_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     """Predict the days from ``cutoff`` on with a model trained on the days before it.
 
-    The model learns the logarithm of the growth after noon from the morning's rows. A day counts
-    only if its feed was still polled in the evening, since its end is unknown otherwise.
+    A day counts only if its feed was still polled in the evening, as its end is unknown otherwise.
     """
+    finished = _predictions(history, cutoff).filter("finished")
+    return finished.select(*PLAYER_DAY, "noon_adds", "day_adds", "predicted_adds")
+
+
+def day_end_outlook(history: DataFrame, as_of: datetime) -> DataFrame:
+    """Predict the day of ``as_of`` while it is still under way. Run it at noon or later."""
+    known = history.filter(F.col("time_fetched") <= moment(as_of))
+    return _predictions(known, as_of.date()).select(*PLAYER_DAY, "noon_adds", "predicted_adds")
+
+
+def _predictions(history: DataFrame, cutoff: date) -> DataFrame:
+    """The model learns the logarithm of the growth after noon from the morning's rows."""
     hour, adds = F.col("hour"), F.col("adds")
     since_midnight = whole_seconds(day_start("time_fetched"), "time_fetched")
     rows = history.withColumns({"date": calendar_day(), "hour": since_midnight / 3600})
@@ -25,10 +36,9 @@ def day_end_adds_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     def before(limit: int, value: Column) -> Column:
         return F.when(hour < limit, value)
 
-    feed_days = (
-        rows.groupBy(*FEED_DAY)
-        .agg(F.max(hour).alias("last_poll"), F.max(before(NOON, hour)).alias("last_morning_poll"))
-        .filter(F.col("last_poll") >= EVENING)
+    feed_days = rows.groupBy(*FEED_DAY).agg(
+        (F.max(hour) >= EVENING).alias("finished"),
+        F.max(before(NOON, hour)).alias("last_morning_poll"),
     )
     examples = (
         rows.filter(F.col("player").isNotNull() & (adds >= 0))
@@ -58,6 +68,5 @@ def day_end_adds_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     growth = log_scale("day_adds") - log_scale("noon_adds")
     past = F.col("date") < cutoff
     predicted = F.greatest(noon * F.exp("estimate") - 1, F.col("noon_adds").cast("double"))
-    return with_estimate(examples, features, growth, train=past, score=~past).select(
-        *PLAYER_DAY, "noon_adds", "day_adds", predicted.alias("predicted_adds")
-    )
+    scored = with_estimate(examples, features, growth, train=past & F.col("finished"), score=~past)
+    return scored.withColumn("predicted_adds", predicted)

@@ -1,13 +1,14 @@
 """How likely each highly rostered free agent is to be gone by the league's next poll."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, moment, whole_seconds
 from boardwatch.models.fitting import log_scale, with_probability
-from boardwatch.operators.free_agents import LISTING_ROW, highly_rostered
+from boardwatch.operators.free_agents import LISTING_ROW, POLL, highly_rostered
+from boardwatch.operators.leaderboards import with_rank
 from boardwatch.operators.sequences import poll_sequence
 from boardwatch.rules import FreeAgentRule
 from boardwatch.session import materialize
@@ -21,15 +22,30 @@ def pickup_forecast(
 ) -> DataFrame:
     """Score the candidates from ``cutoff`` on with a model trained on the polls before it.
 
-    The strongest signal is how fast the league took its candidates on earlier days. A candidate is
-    scored if the league has a later poll, so that the outcome can stand beside the forecast.
+    A candidate counts if the league has a later poll, so that the outcome can stand beside it.
     """
+    settled = _scores(listings, cutoff, rule).dropna(subset="next_poll")
+    return settled.select(*LISTING_ROW, "gone", "probability")
+
+
+def pickup_urgency(
+    listings: DataFrame, as_of: datetime, rule: FreeAgentRule = FreeAgentRule()
+) -> DataFrame:
+    """Rank the candidates of each league's latest poll of ``as_of``'s day by their risk to go."""
+    known = listings.filter(F.col("time_fetched") <= moment(as_of))
+    newest = _scores(known, as_of.date(), rule).filter(F.col("next_poll").isNull())
+    candidates = newest.select(*LISTING_ROW, "pct_rost", "probability")
+    return with_rank(candidates, "probability", POLL, "urgency_rank")
+
+
+def _scores(listings: DataFrame, cutoff: date, rule: FreeAgentRule) -> DataFrame:
+    """The strongest signal is how fast the league took its candidates on earlier days."""
     still_there = listings.select(
         "feed", "player", F.col("time_fetched").alias("next_poll"), F.lit(True).alias("stayed")
     ).distinct()
     outcomes = materialize(
         highly_rostered(listings, rule)
-        .join(poll_sequence(listings).dropna(subset="next_poll"), ["feed", "time_fetched"])
+        .join(poll_sequence(listings), ["feed", "time_fetched"])
         .join(still_there, ["feed", "player", "next_poll"], "left")
         .withColumns({"gone": F.col("stayed").isNull(), "date": calendar_day()})
     )
@@ -41,14 +57,13 @@ def pickup_forecast(
         F.hour("time_fetched") >= 12,
         log_scale(whole_seconds("prev_poll", "time_fetched") / 3600),
     ]
-    scored = with_probability(
+    return with_probability(
         examples,
         features,
         "gone",
         train=F.col("next_poll") < moment(cutoff),
         score=F.col("time_fetched") >= moment(cutoff),
     )
-    return scored.select(*LISTING_ROW, "gone", "probability")
 
 
 def _league_pace(outcomes: DataFrame) -> DataFrame:
@@ -64,7 +79,7 @@ def _league_pace(outcomes: DataFrame) -> DataFrame:
     gone = F.col("gone")
     odds = (known(gone) + _PRIOR_GONE) / (known(~gone) + _PRIOR_STAYED)
     return (
-        outcomes.withColumn("day", F.explode(listed_or_settled))
+        outcomes.withColumn("day", F.explode(F.array_compact(listed_or_settled)))
         .groupBy("feed", "day")
         .agg(F.log(odds).alias("league_pace"))
         .withColumnRenamed("day", "date")

@@ -1,6 +1,6 @@
 """Queries answered by sketches or by learned models."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from boardwatch.models import buzz_forecast as buzz_model
 from boardwatch.models import curve_clusters, day_end_forecast
 from boardwatch.models import pickup_forecast as pickup_model
 from boardwatch.operators import sketches
-from boardwatch.plans.rates import history_rates
+from boardwatch.plans.rates import AS_OF, history_rates
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources.inputs import HISTORY, LISTINGS
@@ -19,6 +19,9 @@ from boardwatch.sources.inputs import HISTORY, LISTINGS
 TREND_CUTOFF = date(2024, 1, 12)
 PICKUP_CUTOFF = date(2024, 1, 10)
 
+# The default time at which the rest of the day is predicted.
+NOON = AS_OF.replace(hour=12, minute=0, second=0)
+
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the add rate in each board's first ten places, for choosing its threshold."""
@@ -44,6 +47,13 @@ def buzz_forecast(
     return buzz_model.buzz_forecast(HISTORY.read(spark, data_dir), cutoff, rule)
 
 
+def buzz_outlook(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
+    """How likely each of today's players is to buzz tomorrow, from what is known at ``as_of``."""
+    return buzz_model.buzz_outlook(HISTORY.read(spark, data_dir), as_of, rule)
+
+
 def day_end_adds_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF
 ) -> DataFrame:
@@ -51,6 +61,11 @@ def day_end_adds_forecast(
     return day_end_forecast.day_end_adds_forecast(HISTORY.read(spark, data_dir), cutoff)
 
 
+def day_end_outlook(spark: SparkSession, data_dir: str, as_of: datetime = NOON) -> DataFrame:
+    """How many adds each of today's players will have tonight, from the morning's rows."""
+    return day_end_forecast.day_end_outlook(HISTORY.read(spark, data_dir), as_of)
+
+
 def pickup_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +76,16 @@ def pickup_forecast(
     return pickup_model.pickup_forecast(LISTINGS.read(spark, data_dir), cutoff, rule)
 
 
+def pickup_urgency(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    rule: FreeAgentRule = FreeAgentRule(),
+) -> DataFrame:
+    """Each league's candidates at ``as_of``, ranked by how likely they are to be gone next time."""
+    return pickup_model.pickup_urgency(LISTINGS.read(spark, data_dir), as_of, rule)
+
+
 def add_curve_clusters(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Assign every player's day to one of four typical add curves, and store those curves."""
     curves = curve_clusters.add_curves(HISTORY.read(spark, data_dir))

@@ -13,10 +13,11 @@ from boardwatch.operators import sketches
 from boardwatch.plans import estimates
 from boardwatch.plans.buzz import BUZZ_ALERTS_SQL
 from boardwatch.plans.free_agents import HIGHLY_ROSTERED_SQL
-from boardwatch.plans.rates import COUNTER_RATES_SQL
+from boardwatch.plans.rates import AS_OF, COUNTER_RATES_SQL
 from boardwatch.sources import inputs
 from tests.support import assert_rows, at, records, run_sql, tuples
 
+TODAY = AS_OF.date()
 FORECASTS = [
     (buzz_forecast.buzz_forecast, inputs.HISTORY),
     (day_end_forecast.day_end_adds_forecast, inputs.HISTORY),
@@ -194,3 +195,44 @@ def test_later_rows_and_partitioning_do_not_move_a_forecast(spark, sample_dir, f
 def test_a_forecast_without_a_past_still_gives_numbers(spark, messy_dir, forecast, table):
     scores = [row[-1] for row in tuples(forecast(table.read(spark, messy_dir), date(2000, 1, 1)))]
     assert scores and all(map(math.isfinite, scores))
+
+
+def assert_same_scores(outlook, backtest, score):
+    """What is said in advance is what the backtest, whose accuracy is known, says afterwards."""
+    key = outlook.columns[:3]
+    before, after = ({r[:3]: r[3] for r in tuples(of, *key, score)} for of in (outlook, backtest))
+    settled = {row: value for row, value in before.items() if row in after}
+    assert settled and settled == pytest.approx({row: after[row] for row in settled})
+
+
+def test_the_buzz_outlook_covers_all_of_todays_players(spark, messy_dir, player_days):
+    outlook = estimates.buzz_outlook(spark, messy_dir)
+    seen = [key for key in player_days if key[1] == TODAY and key[2] is not None]
+    assert_rows(outlook.drop("probability"), seen)
+    assert_same_scores(outlook, estimates.buzz_forecast(spark, messy_dir, TODAY), "probability")
+
+
+def test_the_day_end_outlook_needs_no_row_after_noon(spark, messy_dir, player_days):
+    outlook = estimates.day_end_outlook(spark, messy_dir)
+    expected = []
+    for key, rows in player_days.items():
+        morning = [adds for hour, adds in rows if hour < 12 and adds is not None and adds >= 0]
+        if morning and key[1] == TODAY and key[2] is not None:
+            expected.append((*key, max(morning)))
+    assert_rows(outlook.drop("predicted_adds"), expected)
+    backtest = estimates.day_end_adds_forecast(spark, messy_dir, TODAY)
+    assert_same_scores(outlook, backtest, "predicted_adds")
+
+
+def test_urgency_ranks_the_candidates_of_each_leagues_latest_poll(spark, messy_dir):
+    as_of = estimates.NOON
+    polls = {(row["time_fetched"], row["feed"]) for row in records(messy_dir, inputs.LISTINGS)}
+    latest = {feed: time for time, feed in sorted(polls) if time <= as_of and time.date() == TODAY}
+    candidates = run_sql(messy_dir, HIGHLY_ROSTERED_SQL).fetchall()
+    ranked = estimates.pickup_urgency(spark, messy_dir, as_of)
+    expected = [(*row[:4], row[5]) for row in candidates if latest.get(row[0]) == row[1]]
+    assert_rows(ranked.drop("probability", "urgency_rank"), expected)
+    rows = tuples(ranked, "feed", "probability", "urgency_rank")
+    for feed, probability, rank in rows:
+        assert rank == 1 + sum(other == feed and risk > probability for other, risk, _ in rows)
+    assert_same_scores(ranked, estimates.pickup_forecast(spark, messy_dir, TODAY), "probability")
