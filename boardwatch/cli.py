@@ -19,8 +19,8 @@ from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import build_session
 from boardwatch.sources import captures, inputs
 from boardwatch.sources.database import DatabaseTable
-from boardwatch.sources.ledger_csv import ledger_from_files
-from boardwatch.sources.tables import superseded_folders
+from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, ledger_from_files
+from boardwatch.sources.tables import ReplacedTable, superseded_folders
 from boardwatch.streaming.runner import Stream, read_stream
 from boardwatch.streaming.wiring import STREAMS, Wiring
 
@@ -49,13 +49,20 @@ def _trend_poll(spark: SparkSession, arguments: Arguments) -> None:
 
 def _free_agent_poll(spark: SparkSession, arguments: Arguments) -> None:
     """Alert each league's highly rostered free agents, with a cooldown."""
-    earlier = arguments.earlier_ledgers
+    earlier = None
+    if arguments.earlier_ledgers:
+        earlier = ledger_from_files(captures.read_ledger_files(spark, arguments.earlier_ledgers))
+    elif arguments.backfilled_ledger:
+        backfilled = ReplacedTable(spark, arguments.backfilled_ledger, LEDGER_SCHEMA)
+        if not backfilled.batches():
+            raise SystemExit(f"there is no ledger table at {backfilled.path}")
+        earlier = backfilled.read()
     job = FreeAgentPollJob(
         spark,
         arguments.tables,
         inputs.FEEDS.read_path(spark, arguments.feeds),
         _free_agent_rule(arguments),
-        earlier_ledger=earlier and ledger_from_files(captures.read_ledger_files(spark, earlier)),
+        earlier_ledger=earlier,
     )
     _poll(spark, job, arguments)
 
@@ -211,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--earlier-ledger", help="Parquet table of the alerts sent so far")
 
     command = add("free-agent-poll", _free_agent_poll, "pages", "job", "free_agent")
-    command.add_argument("--earlier-ledgers", help="folder of <feed>.csv files to carry on from")
+    earlier = command.add_mutually_exclusive_group()
+    earlier.add_argument("--earlier-ledgers", help="folder of <feed>.csv files to carry on from")
+    earlier.add_argument("--backfilled-ledger", help="ledger table left by report cooldown_alerts")
 
     command = add("stream", _stream, "job", "buzz", "free_agent")
     command.add_argument("names", nargs="+", choices=STREAMS, metavar="name", help="%(choices)s")

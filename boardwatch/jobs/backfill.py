@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import calendar_day, moment
 from boardwatch.operators import buzz, free_agents
 from boardwatch.operators.leaderboards import PLAYER_DAY
-from boardwatch.operators.rates import counter_rates
-from boardwatch.operators.snapshots import SNAPSHOT, repeated_snapshots
+from boardwatch.operators.rates import SNAPSHOT, counter_rates
+from boardwatch.operators.snapshots import repeated_snapshots
 from boardwatch.operators.skew import lookup
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import materialize
 from boardwatch.sources import schemas
-from boardwatch.sources.ledger_csv import CsvLedgers
+from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
 from boardwatch.sources.tables import AppendTable, ReplacedTable
 
 
@@ -59,12 +59,16 @@ def record_check(
 
 
 def record_cooldown_alerts(
-    listings: DataFrame, ledgers: CsvLedgers, rule: FreeAgentRule = FreeAgentRule()
+    listings: DataFrame, path: str, rule: FreeAgentRule = FreeAgentRule()
 ) -> DataFrame:
-    """The free-agent alerts that the listings call for. Each league's last becomes its ledger."""
+    """The free-agent alerts that the listings call for.
+
+    Each league's last is left in the ledger table at ``path``, from which the poll job can go on.
+    """
     polls = free_agents.candidates_per_poll(listings, rule)
     alerts = materialize(free_agents.cooldown_alerts(polls, rule=rule))
-    ledgers.write(free_agents.last_alert_ledger(alerts))
+    ledger = ReplacedTable(listings.sparkSession, path, LEDGER_SCHEMA)
+    ledger.write(free_agents.last_alert_ledger(alerts))
     return alerts
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import nearest_second
 from boardwatch.operators import intake, trend_pages
-from boardwatch.operators.rates import OBSERVATION
+from boardwatch.operators.rates import OBSERVATION, SNAPSHOT
 from boardwatch.operators.sequences import with_earlier_total
 from boardwatch.operators.skew import lookup
-from boardwatch.operators.snapshots import SNAPSHOT, repeated_snapshots, with_storage_columns
+from boardwatch.operators.snapshots import repeated_snapshots, with_storage_columns
 from boardwatch.session import materialize
 from boardwatch.sources import schemas
 from boardwatch.sources.html_tables import with_tables

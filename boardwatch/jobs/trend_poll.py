@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import calendar_day, moment
 from boardwatch.jobs.page_job import PageJob
 from boardwatch.operators import buzz, intake, trend_pages
+from boardwatch.operators.fingerprints import fingerprint, snapshot_fingerprints
 from boardwatch.operators.messages import buzz_messages
 from boardwatch.operators.page_audit import TREND
 from boardwatch.operators.rates import OBSERVATION
 from boardwatch.operators.sequences import newest_poll
-from boardwatch.operators.snapshots import adds_per_snapshot, with_storage_columns
+from boardwatch.operators.snapshots import with_storage_columns
 from boardwatch.rules import BuzzRule
-from boardwatch.session import concurrently
+from boardwatch.session import concurrently, materialize
 from boardwatch.sources import schemas
 from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable
 
@@ -27,8 +28,8 @@ class HistoryJob(PageJob):
     """
 
     kind = TREND
-    page_log_schema = f"{schemas.PAGE_LOG}, adds array<bigint>"
-    last_polls_schema = f"{schemas.LAST_POLLS}, adds array<bigint>"
+    page_log_schema = f"{schemas.PAGE_LOG}, content array<string>"
+    last_polls_schema = f"{schemas.LAST_POLLS}, content array<string>"
 
     def __init__(
         self, spark: SparkSession, folder: str, earlier_history: DataFrame | None = None
@@ -39,12 +40,14 @@ class HistoryJob(PageJob):
 
     def _take_over(self) -> None:
         if self.earlier_history is not None and not self.last_polls.batches():
-            newest = adds_per_snapshot(newest_poll(self.earlier_history))
+            rows = newest_poll(self.earlier_history)
+            newest = snapshot_fingerprints(materialize(rows), {"content": F.col("adds")})
             self.last_polls.write(newest.withColumnRenamed("time_fetched", "poll_time"), SEED_BATCH)
 
     def _screen(self, checked: DataFrame, last_polls: DataFrame) -> DataFrame:
         with_adds = checked.withColumn("adds", trend_pages.counts("adds"))
-        return intake.mark_unchanged(super()._screen(with_adds, last_polls))
+        with_content = with_adds.withColumn("content", fingerprint(F.col("adds")))
+        return intake.mark_unchanged(super()._screen(with_content, last_polls))
 
     def _process(self, polls: DataFrame, batch: int) -> None:
         rows = trend_pages.snapshot_rows(polls.filter(F.col("outcome") == intake.ACCEPTED))

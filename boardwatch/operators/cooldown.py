@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import micros, period_number
 from boardwatch.operators.graphs import follow_chains
-from boardwatch.operators.skew import has_hot_key
+from boardwatch.operators.skew import by_key_size
 from boardwatch.session import materialize
 
 # Ship the functions below inside each task, so that executors need no copy of the package.
@@ -45,13 +45,15 @@ def alerting_polls(
     ``polls`` has one row per non-null ``keys`` and ``time_fetched``, with an array of ``names``.
     Its ``reason`` says why the poll alerts if no earlier one has, and is null if it would not.
     """
-    polls = materialize(polls)
-    is_long = has_hot_key(polls, keys, max_polls_per_task)
-    if is_long is None:
-        return _scan(polls, keys, cooldown)
-    short = _scan(polls.filter(~is_long), keys, cooldown)
-    periods = _cut_into_periods(polls.filter(is_long), keys, cooldown)
-    return short.unionByName(_scan(periods, [*keys, "period"], cooldown).drop("period"))
+
+    def whole(series: DataFrame) -> DataFrame:
+        return _scan(series, keys, cooldown)
+
+    def in_periods(series: DataFrame) -> DataFrame:
+        periods = _cut_into_periods(series, keys, cooldown)
+        return _scan(periods, [*keys, "period"], cooldown).drop("period")
+
+    return by_key_size(materialize(polls), keys, whole, in_periods, max_polls_per_task)
 
 
 def _times(polls: pa.RecordBatch | pa.Table) -> list[int]:

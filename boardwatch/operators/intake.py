@@ -43,17 +43,17 @@ def screen_pages(checked: DataFrame, last_polls: DataFrame) -> DataFrame:
 
 
 def mark_unchanged(screened: DataFrame) -> DataFrame:
-    """Mark the accepted boards whose ``adds`` equal those of the feed's previous poll.
+    """Mark the accepted boards whose ``content`` equals that of the feed's previous poll.
 
     The previous poll can stand in for the last stored one: if it was not stored, they are equal.
     """
-    previous = F.coalesce("prev_adds", "last_poll.adds")
-    unchanged = (F.col("outcome") == ACCEPTED) & (F.col("adds") == previous)
+    previous = F.coalesce("prev_content", "last_poll.content")
+    unchanged = (F.col("outcome") == ACCEPTED) & (F.col("content") == previous)
     order = ["poll_time", "page_id"]
     return (
-        with_neighbours(screened, ["feed", "outcome"], order, {"prev_adds": "adds"})
+        with_neighbours(screened, ["feed", "outcome"], order, {"prev_content": "content"})
         .withColumn("outcome", F.when(unchanged, UNCHANGED).otherwise(F.col("outcome")))
-        .drop("prev_adds")
+        .drop("prev_content")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, day_start
-from boardwatch.operators.rates import SERIES
+from boardwatch.operators.rates import SERIES, SNAPSHOT
 from boardwatch.operators.sequences import poll_sequence, with_earlier_total
-from boardwatch.operators.snapshots import SNAPSHOT, packed_rows
+from boardwatch.operators.skew import by_key_size
 
 _MINUTES_PER_DAY = 24 * 60
 
@@ -23,19 +23,39 @@ def history_quality(history: DataFrame, late_after: timedelta = timedelta(hours=
         "bad_totals": total < adds.cast("decimal(19,0)") + drops,
         "late_rows": F.col("time_stored") > F.col("time_fetched") + late_after,
     }
-    snapshots = history.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("stored"),
-        packed_rows("player", *(fault.alias(name) for name, fault in faults.items())).alias("rows"),
+    size = F.sum("distinct_rows")
+    snapshot_faults = {
+        "gapped_snapshots": (F.min("first_place") != 1) | (F.max("last_place") != size),
+        "namesake_snapshots": F.bool_or(F.col("player").isNotNull() & (F.col("distinct_rows") > 1)),
+    }
+    sums = [F.sum(name).alias(name) for name in ("distinct_rows", "repeated_rows", *faults)]
+
+    def per_snapshot(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(rows.columns)
+            .count()
+            .groupBy(*SNAPSHOT, "player")
+            .agg(
+                F.count("*").alias("distinct_rows"),
+                F.sum(F.col("count") - 1).alias("repeated_rows"),
+                F.min("buzz_index").alias("first_place"),
+                F.max("buzz_index").alias("last_place"),
+                *(F.count_if(name).alias(name) for name in faults),
+            )
+            .groupBy(*SNAPSHOT)
+            .agg(*sums, *(fault.alias(name) for name, fault in snapshot_faults.items()))
+        )
+
+    snapshots = by_key_size(
+        history.withColumns(faults).select(*SNAPSHOT, "buzz_index", "player", *faults),
+        SNAPSHOT,
+        ordinary=lambda rows: per_snapshot(rows.repartition(*SNAPSHOT)),
+        hot=per_snapshot,
     )
-    size, places, named = F.size("rows"), F.col("rows.buzz_index"), F.array_compact("rows.player")
-    gapped = (F.array_min(places) != 1) | (F.array_max(places) != size)
     return snapshots.groupBy("feed", calendar_day().alias("date")).agg(
-        F.sum(size).alias("distinct_rows"),
-        F.sum(F.col("stored") - size).alias("repeated_rows"),
-        *(F.sum(F.size(F.filter(f"rows.{name}", lambda hit: hit))).alias(name) for name in faults),
+        *sums,
         F.count("*").alias("snapshots"),
-        F.count_if(gapped).alias("gapped_snapshots"),
-        F.count_if(F.size(F.array_distinct(named)) < F.size(named)).alias("namesake_snapshots"),
+        *(F.count_if(name).alias(name) for name in snapshot_faults),
     )
 
 

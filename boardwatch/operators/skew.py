@@ -4,7 +4,7 @@ Sizes are measured, not guessed. They only choose between exact methods, never c
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,20 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], max_rows: int | None = Non
     return key.isin(*sizes) if sizes else None
 
 
+def by_key_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Apply ``hot`` to hot keys and ``ordinary``, which may gather a key's rows, to the rest."""
+    is_hot = has_hot_key(rows, keys, max_rows)
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.filter(~is_hot)).unionByName(hot(rows.filter(is_hot)))
+
+
 def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many salts a row's key must be spread: 1, or a power of two if it is hot."""
     key, by_slices = F.xxhash64(*keys), defaultdict(list)

@@ -1,7 +1,7 @@
 """Operations on whole snapshots: the rows that share a feed and a ``time_fetched``.
 
-A snapshot is one page, so it fits in one row. Packing it there removes copies before the shuffle
-and leaves one row per poll for the work that follows a feed through time.
+An ordinary snapshot is packed into one row, which merges its copies before the shuffle. A count
+first finds any that are too large for that. Following a feed through time takes one row per poll.
 """
 
 from collections.abc import Sequence
@@ -11,26 +11,12 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.arithmetic import array_total, pct_share
 from boardwatch.functions.times import calendar_day
-from boardwatch.operators.rates import ROW_KEY
+from boardwatch.operators.fingerprints import packed_rows, snapshot_fingerprints
+from boardwatch.operators.rates import ROW_KEY, SNAPSHOT
 from boardwatch.operators.sequences import merge_runs, newest_poll, poll_sequence, with_neighbours
+from boardwatch.operators.skew import by_key_size, lookup
 
-SNAPSHOT = ("time_fetched", "feed")
-BOARD_VALUES = ("player", "team_position", "drops", "adds", "total")
-BOARD_COLUMNS = (*ROW_KEY, *BOARD_VALUES)
-
-
-def packed_rows(*columns: Column | str) -> Column:
-    """Aggregate a snapshot's distinct rows into an array in page order."""
-    return F.sort_array(F.collect_set(F.struct("buzz_index", *columns)))
-
-
-def _listed(columns: Sequence[str]) -> Column:
-    return F.struct(*(F.col("rows")[column].alias(column) for column in columns))
-
-
-def adds_per_snapshot(history: DataFrame) -> DataFrame:
-    """Each snapshot's ``adds`` as an array in page order."""
-    return history.groupBy(*SNAPSHOT).agg(packed_rows("adds")["adds"].alias("adds"))
+BOARD_COLUMNS = (*ROW_KEY, "player", "team_position", "drops", "adds", "total")
 
 
 def with_storage_columns(rows: DataFrame) -> DataFrame:
@@ -49,14 +35,23 @@ def share_of_total(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``carry`` names further columns to keep.
     """
     columns = dict.fromkeys(["player", "adds", "total", *carry])
-    return (
-        history.groupBy(*SNAPSHOT)
-        .agg(packed_rows(*columns).alias("rows"))
-        .withColumn("transactions", array_total(F.col("rows.total")).cast("double"))
-        .select(*SNAPSHOT, "transactions", F.inline("rows"))
-        .withColumn("pct_of_total_adds", pct_share(F.col("adds"), F.col("transactions")))
-        .select(*ROW_KEY, "player", "adds", "pct_of_total_adds", *carry)
-    )
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*SNAPSHOT)
+            .agg(packed_rows(*columns).alias("rows"))
+            .withColumn("transactions", array_total(F.col("rows.total")).cast("double"))
+            .select(*SNAPSHOT, "transactions", F.inline("rows"))
+        )
+
+    def joined(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*ROW_KEY, *columns).distinct()
+        total = F.sum(F.col("total").cast("decimal(28,0)")).cast("double")
+        return lookup(rows, rows.groupBy(*SNAPSHOT).agg(total.alias("transactions")), SNAPSHOT)
+
+    share = pct_share(F.col("adds"), F.col("transactions")).alias("pct_of_total_adds")
+    totalled = by_key_size(history, SNAPSHOT, ordinary=packed, hot=joined)
+    return totalled.select(*ROW_KEY, "player", "adds", share, *carry)
 
 
 def compare_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
@@ -65,11 +60,7 @@ def compare_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) ->
     Only the ``compare`` columns count, position by position. By default, new names with the same
     adds are no change.
     """
-    contents = (
-        history.groupBy(*SNAPSHOT)
-        .agg(packed_rows(*compare).alias("rows"))
-        .select(*SNAPSHOT, _listed(compare).alias("content"))
-    )
+    contents = snapshot_fingerprints(history, {"content": F.struct(*compare)})
     previous = {"prev_content": "content", "prev_time_fetched": "time_fetched"}
     unchanged = F.col("content").eqNullSafe(F.col("prev_content"))
     return with_neighbours(contents, ["feed"], ["time_fetched"], previous).select(
@@ -84,9 +75,8 @@ def repeated_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -
 
 def changed_snapshots(history: DataFrame, compare: Sequence[str] = ("adds",)) -> DataFrame:
     """The history as change detection would have stored it: no repeats and no copied rows."""
-    boards = history.groupBy(*SNAPSHOT).agg(packed_rows(*BOARD_VALUES).alias("rows"))
-    kept = boards.join(repeated_snapshots(history, compare), list(SNAPSHOT), "left_anti")
-    return kept.select("feed", "time_fetched", F.inline("rows"))
+    kept = lookup(history, repeated_snapshots(history, compare), SNAPSHOT, "left_anti")
+    return kept.select(*BOARD_COLUMNS).distinct()
 
 
 def stale_feed_spells(history: DataFrame) -> DataFrame:
@@ -95,12 +85,8 @@ def stale_feed_spells(history: DataFrame) -> DataFrame:
     ``hidden_changes`` counts the polls in a period at which something else did change, and which
     change detection therefore discards.
     """
-    others = ["player", "team_position", "drops", "total"]
-    contents = (
-        history.groupBy(*SNAPSHOT)
-        .agg(packed_rows("adds", *others).alias("rows"))
-        .select(*SNAPSHOT, "rows.adds", _listed(others).alias("others"))
-    )
+    others = F.struct("player", "team_position", "drops", "total")
+    contents = snapshot_fingerprints(history, {"adds": F.col("adds"), "others": others})
     previous = {"first_time": "time_fetched", "prev_adds": "adds", "prev_others": "others"}
     repeats = (
         with_neighbours(contents, ["feed"], ["time_fetched"], previous)
@@ -140,11 +126,7 @@ def snapshot_diff(history: DataFrame) -> DataFrame:
     now, before = F.col("buzz_index"), F.col("prev_buzz_index")
     change = F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("moved")
     return (
-        history.filter(F.col("player").isNotNull())
-        .groupBy(*SNAPSHOT)
-        .agg(packed_rows("player").alias("rows"))
-        .join(poll_sequence(history), list(SNAPSHOT))
-        .select(*SNAPSHOT, "prev_poll", "next_poll", F.inline("rows"))
+        lookup(history.filter(F.col("player").isNotNull()), poll_sequence(history), SNAPSHOT)
         .select("feed", "player", "buzz_index", F.inline(places))
         .filter(F.col("time_fetched").isNotNull())
         .groupBy("feed", "time_fetched", "player")

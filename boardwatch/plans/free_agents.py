@@ -223,8 +223,8 @@ def cooldown_alerts(
     tables: str | None = None,
 ) -> DataFrame:
     """Backfill the free-agent alerts of all listings, leaving each league's last as its ledger."""
-    ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "backfill-ledgers", tables))
-    alerts = backfill.record_cooldown_alerts(LISTINGS.read(spark, data_dir), ledgers, rule)
+    ledger = work_folder(spark, "cooldown-ledger", tables)
+    alerts = backfill.record_cooldown_alerts(LISTINGS.read(spark, data_dir), ledger, rule)
     return alerts.select("feed", "time_fetched", "reason", "names")
 
 

@@ -57,15 +57,23 @@ def test_old_state_is_listed_but_left_in_place(spark, tmp_path, capsys):
     assert job.table.batches() == [0, 1, 2]
 
 
-def test_the_free_agent_job_carries_on_from_loose_files(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("earlier", ["earlier-ledgers", "backfilled-ledger"])
+def test_the_free_agent_job_carries_on_from_a_ledger(spark, sample_dir, tmp_path, earlier):
     folder = Path(tmp_path, "pages", "league")
     folder.mkdir(parents=True)
     html = "<table><th>Player<tr><td>Ann Lee</table><table><th>%ROST<tr><td>25</table>"
     for day in (2, 3):
         (folder / f"{day}_2024-01-0{day}T070000.html").write_text(html)
-    (folder / "league.csv").write_text("name,%rost,time_fetched\nAnn L.,25,2024-01-01 07:00:00\n")
+    ledger = tmp_path / "cooldown-ledger"
+    if earlier == "earlier-ledgers":
+        ledger.mkdir()
+        (ledger / "league.csv").write_text("name,%rost,time_fetched\nAnn L.,25,2024-01-01 07:00:00")
+    else:
+        listed = [("league", at("01-01 07:00"), 0, "Ann Lee", "FA", 50.0)]
+        frame(spark, inputs.LISTINGS.schema, listed).write.parquet(f"{tmp_path}/listings.parquet")
+        main(f"report cooldown_alerts --data {tmp_path} --tables {tmp_path}".split())
     main(
-        f"free-agent-poll --page-files {folder.parent} --earlier-ledgers {folder} --min-share 25"
+        f"free-agent-poll --page-files {folder.parent} --{earlier} {ledger} --min-share 25"
         f" --cooldown-days 2 --feeds {sample_dir}/feeds.parquet --tables {tmp_path}/job".split()
     )
     alerts = spark.read.parquet(f"{tmp_path}/job/alerts")

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from boardwatch.operators import skew
+from boardwatch.operators import fingerprints, skew, snapshots
 from boardwatch.session import overriding
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.support import assert_rows, at, frame, observations, run_sql, tuples
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 
 
@@ -14,6 +14,7 @@ def tight_limits(spark, monkeypatch):
     """Limits under which a few rows are a hot key, and Spark broadcasts nothing by itself."""
     monkeypatch.setattr(skew, "MAX_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 150)
+    monkeypatch.setattr(fingerprints, "PART_ROWS", 2)
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         yield
 
@@ -23,7 +24,7 @@ def tight_limits(spark, monkeypatch):
 @pytest.mark.parametrize("entries, copies", [(1, 9), (9, 1), (9, 9)], ids=["fits", "even", "hot"])
 def test_a_lookup_equals_a_join(spark, how, entries, copies):
     keys = [0, 50, None] * copies + [1, 2, 60]
-    rows = frame(spark, "key int, position int", [(key, at) for at, key in enumerate(keys)])
+    rows = frame(spark, "key int, position int", [(key, n) for n, key in enumerate(keys)])
     values = [(None, "nobody"), *((key, f"value {key}") for key in range(entries))]
     table = frame(spark, "key int, value string", values)
     assert_rows(skew.lookup(rows, table, ["key"], how), tuples(rows.join(table, "key", how)))
@@ -45,11 +46,34 @@ def test_a_key_gets_as_many_salts_as_its_size_needs(spark):
     assert dict(tuples(salts)) == {"small": 1, "warm": 2, None: 4, "hot": 64}
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
+    boards = [
+        ({1: 5, 2: None, 3: 7}, 1),
+        ({-4: 5, 8: None, 2**62: 7}, 9),
+        ({2: 5, 3: None, 4: 7}, 2),
+        ({2: 5, 3: 7, 4: None}, 2),
+        ({2: 5, 3: 7}, 2),
+    ]
+    rows = [
+        ("main", at(f"01-01 10:0{minute}"), place, "Ann", adds)
+        for minute, (board, copies) in enumerate(boards)
+        for place, adds in list(board.items()) * copies
+    ]
+    compared = tuples(snapshots.compare_snapshots(observations(spark, rows)))
+    assert [row[-1] for row in compared] == [False, True, True, False, False]
+
+
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize(
     "name",
     [
         "latest_snapshot",
+        "share_of_total",
+        "changed_snapshots",
+        "stale_feed_spells",
+        "snapshot_diff",
+        "history_quality",
         "buzz_today_collated",
         "top_daily_rate",
         "alert_follow_through",
