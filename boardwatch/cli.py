@@ -127,7 +127,7 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run Spark SQL over the views history, counter_rates and buzz_today."""
+    """Run Spark SQL over the views history, ledger, counter_rates and buzz_today."""
     catalogue.register_views(spark, arguments.data, arguments.as_of, _buzz_rule(arguments))
     _emit(spark.sql(arguments.statement), arguments)
 

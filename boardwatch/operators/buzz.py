@@ -28,7 +28,7 @@ def is_buzzing(rule: BuzzRule) -> Column:
 def buzz_candidates(history: DataFrame, as_of: datetime, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """The buzzing observations of ``as_of``'s day, up to ``as_of``."""
     known = history.filter(F.col("time_fetched") <= moment(as_of))
-    rates = rates_since(known, as_of.date())
+    rates = rates_since(known, as_of.date(), rule.max_rank)
     return rates.filter(is_buzzing(rule)).select(*OBSERVATION, "adds_per_minute")
 
 

@@ -5,7 +5,7 @@ midnight and absences, so a nightly reset shows as a negative rate.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from boardwatch.functions import arithmetic
 from boardwatch.functions.times import calendar_day, moment, whole_seconds
 from boardwatch.operators.sequences import last_per_key, with_neighbours
-from boardwatch.operators.skew import has_hot_key
+from boardwatch.operators.skew import has_hot_key, lookup
+from boardwatch.session import materialize
 
 # Sorts compare the start of their first key fastest, and feed names tend to start alike.
 SERIES = ("player", "feed")
@@ -77,11 +78,39 @@ def counter_rates(
     )
 
 
-def rates_since(history: DataFrame, first_day: date) -> DataFrame:
-    """The rates from ``first_day`` on. Older days shrink to one row a player before any shuffle."""
-    recent = F.col("time_fetched") >= moment(first_day)
-    earlier = last_observations(history.filter(~recent).select(*OBSERVATION))
-    return counter_rates(history.filter(recent), earlier)
+def rates_since(history: DataFrame, first_day: date, places: int) -> DataFrame:
+    """The rates in a board's first ``places`` from ``first_day`` on.
+
+    Most series find their predecessor on the eve of that day. Older days are searched only for the
+    few that do not, so the bulk of the history is filtered as it is read instead of being sorted.
+    """
+    eve, time = first_day - timedelta(days=1), F.col("time_fetched")
+    recent, leading = time >= moment(first_day), F.col("buzz_index") <= places
+    # The newest days lie in a few files, so they are spread out first.
+    since_eve = materialize(from_day(history, eve).select(*OBSERVATION).hint("rebalance", *SERIES))
+    # Joining on a hash matches null players too. A collision only lets spare rows through.
+    series = F.xxhash64(*SERIES).alias("series")
+    absent_on_eve = (
+        since_eve.groupBy(*SERIES)
+        .agg((F.bool_and(recent) & F.bool_or(leading)).alias("absent"))
+        .filter("absent")
+        .select(series)
+    )
+    older = history.filter(time < moment(eve)).select(*OBSERVATION, series)
+    needed = lookup(older, absent_on_eve, ["series"], "left_semi").drop("series")
+    earlier = last_observations(since_eve.filter(~recent).unionByName(needed))
+    return counter_rates(since_eve.filter(recent), earlier).filter(leading)
+
+
+def from_day(history: DataFrame, day: date) -> DataFrame:
+    """The rows fetched on ``day`` or later.
+
+    Spark skips no Parquet data for a filter on local times, although its plan lists the filter as
+    pushed. So where rows come from ``fetch_date`` partitions, those are filtered as well.
+    """
+    if "fetch_date" in history.columns:
+        history = history.filter(F.col("fetch_date").isNull() | (F.col("fetch_date") >= day))
+    return history.filter(F.col("time_fetched") >= moment(day))
 
 
 def last_observations(history: DataFrame) -> DataFrame:

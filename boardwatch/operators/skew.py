@@ -1,6 +1,7 @@
 """Keep the rows of one feed, player or group of copies from gathering in one task.
 
-Sizes are measured, not guessed. They only choose between exact methods, never change a result.
+Sizes only choose between exact methods. Whichever is chosen gets all of its rows, so no size, and
+no error in one, can change a result.
 """
 
 from collections import defaultdict
@@ -15,18 +16,25 @@ from boardwatch.session import materialize
 # any other key holds under 0.01 percent of the rows.
 MAX_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
+_HITS_AT_THE_LIMIT = 400
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_AROUND_A_ROW = 48
 
 
 def _hot_key_sizes(rows: DataFrame, key: Column, max_rows: int) -> dict[int, int]:
-    sizes = rows.groupBy(key).count().filter(F.col("count") > max_rows)
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    """Estimate, to about five percent, the size of each key that has more than ``max_rows``.
+
+    An exact count would shuffle a row per key and file, which can be nearly the whole table.
+    """
+    fraction = min(1.0, _HITS_AT_THE_LIMIT / max_rows)
+    size = (F.count("*") / fraction).cast("long").alias("size")
+    sizes = rows.sample(fraction, seed=0).groupBy(key).agg(size).filter(F.col("size") > max_rows)
+    return dict(sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
-    """A condition for the rows of hot keys, or None if there are none. Runs one count."""
+    """A condition for the rows of hot keys, or None if there are none. Scans the keys once."""
     key = F.xxhash64(*keys)
     sizes = _hot_key_sizes(rows, key, max_rows or MAX_KEY_ROWS)
     return key.isin(*sizes) if sizes else None

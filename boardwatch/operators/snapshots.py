@@ -1,7 +1,7 @@
 """Operations on whole snapshots: the rows that share a feed and a ``time_fetched``.
 
-An ordinary snapshot is packed into one row, which merges its copies before the shuffle. A count
-first finds any that are too large for that. Following a feed through time takes one row per poll.
+An ordinary snapshot is packed into one row, which merges its copies before the shuffle. Any that
+are too large for that are found first. Following a feed through time takes one row per poll.
 """
 
 from collections.abc import Sequence

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boardwatch import plans
 from boardwatch.plans import buzz, rates
 from boardwatch.rules import BuzzRule
+from boardwatch.sources.inputs import BUZZ_LEDGER
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -29,7 +30,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def register_views(
     spark: SparkSession, data_dir: str, as_of: datetime, rule: BuzzRule = BuzzRule()
 ) -> None:
-    """Create the temporary views ``history``, ``counter_rates`` and ``buzz_today``."""
+    """Create the views ``history``, ``ledger``, ``counter_rates`` and ``buzz_today``."""
     rates.history_scan(spark, data_dir)
+    BUZZ_LEDGER.read(spark, data_dir).createOrReplaceTempView("ledger")
     rates.counter_rates(spark, data_dir)
     buzz.buzz_today(spark, data_dir, as_of, rule)

@@ -25,12 +25,14 @@ class InputTable:
         """Read the table from a data folder."""
         paths = [f"{data_dir}/{part}" for part in (f"{self.name}.parquet", *self.continued_in)]
         present = [path for path in paths if files.matching(spark, path)] or paths[:1]
-        return reduce(DataFrame.union, (self.read_path(spark, path) for path in present))
+        parts = (self.read_path(spark, path) for path in present)
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from any file, folder or glob."""
+        """Read the table from any file, folder or glob, with ``fetch_date`` if so partitioned."""
         paths = [] if self.optional and not files.matching(spark, path) else [path]
-        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+        rows = spark.read.schema(self.schema).parquet(*paths)
+        return rows.selectExpr(*self.columns, *({"fetch_date"} & {*rows.columns}))
 
     @property
     def columns(self) -> list[str]:

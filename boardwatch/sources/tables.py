@@ -39,6 +39,7 @@ class Table(ABC):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._ddl = self.schema.toDDL()
         self.partition_by = partition_by
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -65,8 +66,8 @@ class Table(ABC):
         elif batch in self.batches():
             return
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-        self._save(rows.select(*typed), staged)
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
+        self._save(rows.selectExpr(*typed), staged)
         files.publish(self.spark, staged, self._folder(batch))
 
     def superseded(self) -> list[str]:
@@ -96,13 +97,13 @@ class Table(ABC):
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
+            return self.spark.read.schema(self._ddl).parquet().limit(0)
         # Spark would otherwise start one task for each folder, only to list its few files.
         with overriding(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return self._load(folders).select(*self.schema.names)
+            return self._load(folders).selectExpr(*self.schema.names)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(self._ddl).option("basePath", self.path).parquet(*folders)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,17 @@ from boardwatch.streaming.runner import Stream, read_stream
 LOADS = 3
 
 
-def load_number(rows: DataFrame, time: str, loads: int = LOADS) -> Column:
-    """Cut ``rows`` by ``time`` into loads of similar size, from 0. Equal times stay together."""
+def _load_conditions(rows: DataFrame, time: str, loads: int) -> list[Column]:
+    """Cut ``rows`` into ranges of ``time`` that have similar sizes. Equal times stay together."""
     fractions = [number / loads for number in range(loads)]
     starts = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
-    return sum(((F.col(time) >= moment(start)).cast("int") for start in starts[1:]), F.lit(0))
+    begun = [F.lit(True), *(F.col(time) >= moment(start) for start in starts[1:]), F.lit(False)]
+    return [this & ~following for this, following in pairwise(begun)]
 
 
 def in_loads(rows: DataFrame, time: str, loads: int = LOADS) -> list[DataFrame]:
     """``rows`` as consecutive loads by ``time``."""
-    number = load_number(rows, time, loads)
-    return [rows.filter(number == load) for load in range(loads)]
+    return [rows.filter(condition) for condition in _load_conditions(rows, time, loads)]
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,9 @@ class Replay:
     def source(self, rows: DataFrame, time: str = "time_fetched") -> DataFrame:
         """``rows``, unchanged, as a stream in order of ``time``, for the next call of ``add``."""
         inbox = f"{self.folder}/inboxes/{len(self._stages)}-{len(self._inboxes)}"
-        numbered = rows.withColumn("load", load_number(rows, time, self.loads))
-        numbered.write.partitionBy("load").parquet(f"{inbox}/_waiting")
+        conditions = enumerate(_load_conditions(rows, time, self.loads))
+        load = F.coalesce(*(F.when(condition, number) for number, condition in conditions))
+        rows.withColumn("load", load).write.partitionBy("load").parquet(f"{inbox}/_waiting")
         self._inboxes.append(inbox)
         return read_stream(rows.sparkSession, inbox, rows.schema)
 

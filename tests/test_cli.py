@@ -25,6 +25,7 @@ def test_sql_sees_the_views(sample_dir, capsys):
     statement = (
         "SELECT count(*) > 0 AS found FROM buzz_today JOIN counter_rates USING (feed, player)"
         " JOIN history USING (feed, time_fetched, buzz_index)"
+        " WHERE EXISTS (SELECT * FROM ledger)"
     )
     main(["sql", statement, "--data", sample_dir, "--as-of", "2024-01-15T23:59:59"])
     assert "true" in capsys.readouterr().out

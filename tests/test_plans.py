@@ -1,12 +1,18 @@
 """The shapes of the main plans: few shuffles, narrow scans, and no step on a single task."""
 
 import re
+from datetime import date
 
 import pytest
 
 from boardwatch.operators import rates
 from boardwatch.operators.skew import MAX_KEY_ROWS
+from boardwatch.operators.snapshots import with_storage_columns
 from boardwatch.plans.catalogue import all_queries
+from boardwatch.session import materialize
+from boardwatch.sources import inputs
+from boardwatch.sources.tables import AppendTable
+from tests.support import at, observations, tuples
 
 QUERIES = all_queries()
 FORBIDDEN = ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -60,9 +66,31 @@ def test_the_leaderboard_reads_four_columns_and_limits_before_ranking(spark, sam
     assert re.search(r"rank\(.*, 10, Partial", plan)
 
 
-def test_todays_report_pushes_its_times_into_the_scans(spark, sample_dir, capsys):
-    plan = plan_of(QUERIES["buzz_today"](spark, sample_dir), capsys)
-    assert "GreaterThanOrEqual(time_fetched,2024-01-15T00:00)" in plan
+def test_todays_report_scans_twice_and_pushes_its_times_into_both_scans(
+    spark, sample_dir, capsys, monkeypatch
+):
+    def explain_first(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(rates, "materialize", explain_first)
+    plans = plan_of(QUERIES["buzz_today"](spark, sample_dir), capsys)
+    since_eve, older = re.findall(r"PushedFilters: .*", plans)
+    assert "GreaterThanOrEqual(time_fetched,2024-01-14T00:00)" in since_eve
+    assert "LessThan(time_fetched,2024-01-14T00:00)" in older
+
+
+def test_recent_days_are_read_without_opening_older_partitions(spark, tmp_path):
+    rows = [("main", at(f"01-0{day} 10:00"), 1, "Ann", day) for day in (1, 2, 3, 4)]
+    observations(spark, rows[::2]).write.parquet(f"{tmp_path}/trend_snapshots.parquet")
+    schema = f"{inputs.HISTORY.schema}, fetch_date date"
+    stored = AppendTable(spark, f"{tmp_path}/trends/history", schema, "fetch_date")
+    stored.write(with_storage_columns(observations(spark, rows[1::2])))
+    # The damage is made up for the test: any scan that opened this file would fail.
+    [older] = tmp_path.glob("trends/history/batch=0/fetch_date=2024-01-02")
+    (older / "damaged.parquet").write_text("not a Parquet file")
+    history = inputs.HISTORY.read(spark, str(tmp_path))
+    assert tuples(rates.from_day(history, date(2024, 1, 3)), "adds") == [(3,), (4,)]
 
 
 def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, capsys):

@@ -69,6 +69,18 @@ def test_buzz_today_takes_independent_maxima_over_buzzing_rows(history, as_of, r
     assert tuples(buzz.buzz_today(history, at(as_of), rule), *buzz.PEAKS) == expected
 
 
+def test_a_returning_player_is_rated_against_a_row_of_long_ago(spark):
+    history = boards(
+        spark,
+        ("01-01 10:00:00", [("Ann", 99_000), (None, 99_000), ("Bo", 0)]),
+        ("01-02 10:00:00", [("Ann", 0), (None, 7_200)]),
+        ("01-06 10:00:00", [("Bo", 100_800)]),
+        ("01-07 10:00:00", [("Ann", 144_000), (None, 144_000), ("Bo", 144_000), ("Cy", 144_000)]),
+    )
+    today = buzz.buzz_today(history, at("01-07 12:00:00"))
+    assert tuples(today, "player", "max_daily_apm") == [(None, 19), ("Ann", 20), ("Bo", 30)]
+
+
 def test_each_day_alerts_at_its_first_buzzing_poll(history):
     alerts = buzz.buzz_alerts(rates.counter_rates(history))
     assert tuples(alerts, "time_fetched") == [(at("01-01 10:10:02"),), (at("01-02 05:05:02"),)]
