@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions import arithmetic
-from boardwatch.functions.times import calendar_day, moment, whole_seconds
+from boardwatch.functions.times import calendar_day, hour_start, moment, whole_seconds
 from boardwatch.operators.sequences import last_per_key, with_neighbours
 from boardwatch.operators.skew import has_hot_key, lookup
 from boardwatch.session import materialize
@@ -36,7 +36,7 @@ def previous_observations(
     predecessors. ``carry`` names further columns to keep.
 
     An ordinary series takes one shuffle, whose sort also brings its copies together. A series too
-    long for one task, be it of copies or of polls, is made distinct first and then cut into days.
+    long for one task, be it of copies or of polls, is made distinct and then cut into hours.
     """
     rows = history.select(*OBSERVATION, *carry, F.lit(True).alias("wanted"))
     is_long = has_hot_key(rows, SERIES, max_series_rows)
@@ -55,7 +55,8 @@ def previous_observations(
     )
     if is_long is not None:
         long_rows = rows.filter(is_long).distinct()
-        paired = paired.unionByName(with_neighbours(long_rows, SERIES, SERIES_ORDER, previous))
+        hourly = with_neighbours(long_rows, SERIES, SERIES_ORDER, previous, slice_of=hour_start)
+        paired = paired.unionByName(hourly)
     return paired.filter("wanted").select(*OBSERVATION, *previous, *carry)
 
 

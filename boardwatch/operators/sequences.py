@@ -24,38 +24,39 @@ def with_neighbours(
     order: Sequence[str],
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    slice_of: Callable[[str], Column] = calendar_day,
 ) -> DataFrame:
     """Add values of the previous and the following row of each series, like ``lag`` and ``lead``.
 
     Both mappings go from a new column to its source. ``order`` starts with a timestamp and is
-    unique within a series.
+    unique within a series. ``slice_of`` can cut a very dense series into less than days.
     """
     shifts = [(name, source, 1, "_opens") for name, source in (previous or {}).items()]
     shifts += [(name, source, -1, "_closes") for name, source in (following or {}).items()]
-    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    within_days = {name: F.lag(source, step).over(in_day) for name, source, step, _ in shifts}
-    across_days = {
+    within_slices = {name: F.lag(source, step).over(in_slice) for name, source, step, _ in shifts}
+    across_slices = {
         name: F.when(F.col(edge), F.lag(source, step).over(in_lane)).otherwise(F.col(name))
         for name, source, step, edge in shifts
     }
-    sliced = rows.withColumn("_day", calendar_day(order[0])).withColumns(within_days)
+    sliced = rows.withColumn("_slice", slice_of(order[0])).withColumns(within_slices)
     return (
         _with_lanes(sliced, keys, order)
-        .withColumns(across_days)
-        .drop("_day", "_opens", "_closes", "_lane")
+        .withColumns(across_slices)
+        .drop("_slice", "_opens", "_closes", "_lane")
     )
 
 
 def _with_lanes(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give the first and last rows of all days one shared ``_lane``; the rest keep their day."""
-    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    """Give the first and last rows of all slices one shared ``_lane``; the rest keep their own."""
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     edges = {
-        "_opens": F.lag(order[0]).over(in_day).isNull(),
-        "_closes": F.lead(order[0]).over(in_day).isNull(),
+        "_opens": F.lag(order[0]).over(in_slice).isNull(),
+        "_closes": F.lead(order[0]).over(in_slice).isNull(),
     }
     inner = ~F.col("_opens") & ~F.col("_closes")
-    return rows.withColumns(edges).withColumn("_lane", F.when(inner, F.col("_day")))
+    return rows.withColumns(edges).withColumn("_lane", F.when(inner, F.col("_slice")))
 
 
 def with_earlier_total(
@@ -116,9 +117,9 @@ def merge_runs(
         )
 
     def continues_overnight(before: Callable[[str], Column]) -> Column:
-        return (before("_day") != F.col("_day")) & continues(before)
+        return (before("_slice") != F.col("_slice")) & continues(before)
 
-    daily = merge(pieces.withColumn("_day", calendar_day("first_time")), "_day", continues)
+    daily = merge(pieces.withColumn("_slice", calendar_day("first_time")), "_slice", continues)
     whole = merge(_with_lanes(daily, keys, ["first_time"]), "_lane", continues_overnight)
     return whole.drop("_lane", "_run")
 

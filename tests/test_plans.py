@@ -102,5 +102,5 @@ def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, capsys):
         "5L AS adds",
     )
     result = rates.counter_rates(history.checkpoint())
-    assert any("_day" in keys for keys in shuffle_keys(plan_of(result, capsys)))
+    assert any("_slice" in keys for keys in shuffle_keys(plan_of(result, capsys)))
     assert result.count() == 1
