@@ -72,8 +72,8 @@ def listings_after_alerts(
     many of the listings. So they are spread over ``salts`` keys, and each league's board and each
     of the few alerts is sent to all of them.
     """
-    # The input partition tells even copies of one row apart, and is the same in a retried task.
-    salt = F.pmod(F.hash("feed", "time_fetched", F.spark_partition_id()), salts)
+    # A row's place in its Parquet file tells even copies apart, and is the same in every retry.
+    salt = F.pmod(F.hash("feed", "time_fetched", "_metadata.row_index"), salts)
     every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
     listed = listings.withColumns({"listed": as_instant("time_fetched"), "salt": salt})
     instant = as_instant("alert_time").alias("alerted")
