@@ -20,6 +20,7 @@ from boardwatch.llm.documents import per_text
 _WINDOW = 7
 _MIN_BLOCK_SIZE = 3
 _TARGET_LETTERS = 64
+_MIN_LETTERS = 20
 _MAX_LETTERS = 256
 _MAX_RUN = 3
 _COMMON_LETTERS = 5
@@ -32,8 +33,8 @@ def with_fingerprints(docs: DataFrame, text: str = "text", column: str = "finger
     """Add ``column``, the fingerprint of the whole of ``text``.
 
     Equal texts have equal fingerprints, and a null text has that of the empty one. The block size
-    is the smallest 3 * 2**k that promises at most 64 letters. Where periodic text gives over 256,
-    the size is raised; a signature is never cut off.
+    is the smallest 3 * 2**k that promises at most 64 letters. It is halved while there are under 20,
+    and doubled while there are over 256; a signature is never cut off.
     """
     return docs.withColumn(column, per_text(_fingerprints, "string", text))
 
@@ -54,20 +55,36 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     rolling, offsets = _rolling_hashes(texts)
-    blocks = np.full(len(texts), _MIN_BLOCK_SIZE)
-    while (too_small := blocks * _TARGET_LETTERS < np.diff(offsets)).any():
-        blocks[too_small] *= 2
-    while True:
-        signatures = [_signatures(rolling, offsets, size) for size in (blocks, 2 * blocks)]
-        too_long = np.maximum(*(pc.binary_length(s).to_numpy() for s in signatures)) > _MAX_LETTERS
-        if not too_long.any():
-            break
-        blocks[too_long] *= 2
+    blocks = _block_sizes(rolling, offsets)
+    signatures = (_signatures(rolling, offsets, sizes) for sizes in (blocks, 2 * blocks))
     checksums = np.add.reduceat(rolling, offsets[:-1], dtype=np.uint32)
     fields = [pa.array(blocks), *signatures, pa.array(checksums)]
     return pc.binary_join_element_wise(*(field.cast(pa.string()) for field in fields), ":")
 
 
+def _block_sizes(rolling: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    blocks = np.full(len(offsets) - 1, _MIN_BLOCK_SIZE)
+    while (too_small := blocks * _TARGET_LETTERS < np.diff(offsets)).any():
+        blocks[too_small] *= 2
+    letters = pc.binary_length(_signatures(rolling, offsets, blocks)).to_numpy()
+    for row in np.flatnonzero((letters < _MIN_LETTERS) | (letters > _MAX_LETTERS)):
+        blocks[row] = _adjusted(rolling[offsets[row] : offsets[row + 1]], blocks[row])
+    return blocks
+
+
+def _adjusted(rolling: np.ndarray, block: int) -> int:
+    """A text with few distinct windows has far fewer or more chunks than its length promises."""
+
+    def letters() -> int:
+        return len(_signatures(rolling, np.array([0, len(rolling)]), np.array([block]))[0].as_py())
+
+    while block > _MIN_BLOCK_SIZE and letters() < _MIN_LETTERS:
+        block //= 2
+    while letters() > _MAX_LETTERS:
+        block *= 2
+    return block
+
+
 def _rolling_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the window that ends at each byte. Zeros after each text keep the texts apart."""
     data, offsets = unpack(pc.binary_join_element_wise(texts, "", "\0" * (_WINDOW - 1)))
