@@ -26,13 +26,13 @@ ENGLISH = Lexicon(
     dict.fromkeys(_STRONG.split(), 40.0) | dict.fromkeys(_MILD.split(), 25.0), _HARMLESS
 )
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (3, 5, 7)
 _MIN_TOXIC_TEXTS = 3
-_MIN_RATE_RATIO = 8
+_MIN_RATE_RATIO = 4
 _COUNTING_BYTES = 4 << 20
 _SWEEPS = 25
-_PULL_TO_PRIOR = 2e-4
-_PRICE_OF_WEIGHT = 0.01
+_PULL_TO_PRIOR = 2e-5
+_PRICE_OF_WEIGHT = 0.003
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
