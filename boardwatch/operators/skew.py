@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from boardwatch.session import materialize
 
-# A key with more rows than this is hot. Only the hottest are named, which bounds what is collected;
-# any other key holds under 0.01 percent of the rows.
+# A key with more rows than this is hot. Only the hottest are named, which bounds what is collected.
+# If there are more, every key is treated as hot.
 MAX_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 _HITS_AT_THE_LIMIT = 400
 
+# A user who knows that no feed, series or snapshot has more rows than this spares the scans for one.
+LARGEST_KEY_SETTING = "spark.boardwatch.largestKeyRows"
+
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_AROUND_A_ROW = 48
 
@@ -27,6 +30,8 @@ def _hot_key_sizes(rows: DataFrame, key: Column, max_rows: int) -> dict[int, int
 
     An exact count would shuffle a row per key and file, which can be nearly the whole table.
     """
+    if float(rows.sparkSession.conf.get(LARGEST_KEY_SETTING, "inf")) <= max_rows:
+        return {}
     fraction = min(1.0, _HITS_AT_THE_LIMIT / max_rows)
     size = (F.count("*") / fraction).cast("long").alias("size")
     sizes = rows.sample(fraction, seed=0).groupBy(key).agg(size).filter(F.col("size") > max_rows)
@@ -37,6 +42,8 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], max_rows: int | None = Non
     """A condition for the rows of hot keys, or None if there are none. Scans the keys once."""
     key = F.xxhash64(*keys)
     sizes = _hot_key_sizes(rows, key, max_rows or MAX_KEY_ROWS)
+    if len(sizes) == MAX_HOT_KEYS:
+        return F.lit(True)
     return key.isin(*sizes) if sizes else None
 
 
@@ -57,10 +64,11 @@ def by_key_size(
 def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many salts a row's key must be spread: 1, or a power of two if it is hot."""
     key, by_slices = F.xxhash64(*keys), defaultdict(list)
-    for hot_key, size in _hot_key_sizes(rows, key, MAX_KEY_ROWS).items():
+    sizes = _hot_key_sizes(rows, key, MAX_KEY_ROWS)
+    for hot_key, size in sizes.items():
         by_slices[2 ** (size // MAX_KEY_ROWS).bit_length()].append(hot_key)
     cases = (F.when(key.isin(hot_keys), slices) for slices, hot_keys in by_slices.items())
-    return F.coalesce(*cases, F.lit(1))
+    return F.coalesce(*cases, F.lit(min(by_slices) if len(sizes) == MAX_HOT_KEYS else 1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,14 +76,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark cannot size an aggregate before it runs, and by then it has shuffled ``rows`` as well. So
     the table is computed and measured first, and broadcast if it fits. Otherwise only its rows for
-    the hot keys are, and the other keys are shuffled.
+    the hottest keys are. Any other key holds under 0.01 percent of the rows, and is shuffled.
     """
     table, keys = materialize(table), list(keys)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = has_hot_key(rows, keys)
-    if is_hot is None:
+    hottest = _hot_key_sizes(rows, F.xxhash64(*keys), MAX_KEY_ROWS)
+    if not hottest:
         return rows.join(table, keys, how)
+    is_hot = F.xxhash64(*keys).isin(*hottest)
     hot_part = table.filter(is_hot)
     if _fits_broadcast(hot_part):
         hot_part = F.broadcast(hot_part)
@@ -83,6 +92,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return ordinary.unionByName(rows.filter(is_hot).join(hot_part, keys, how))
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, where null equals null."""
+    key = F.struct(*keys).alias("_key")
+    return lookup(rows.select("*", key), others.select(key).distinct(), ["_key"], "semi").drop("_key")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_AROUND_A_ROW
     [(size,)] = table.agg(F.sum(row_bytes)).collect()

@@ -1,15 +1,20 @@
-"""The thresholds that decide what is worth an alert."""
+"""The thresholds that decide what is worth an alert, and the rules for repairing pages."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 
 @dataclass(frozen=True)
 class BuzzRule:
-    """A player buzzes in the first ``max_rank`` places at ``min_rate`` adds a minute or more."""
+    """A player buzzes in the first ``max_rank`` places at ``min_rate`` adds a minute or more.
+
+    With ``collated``, spellings that differ only in case or accents are one player.
+    """
 
     max_rank: int = 10
     min_rate: float = 10
+    collated: bool = False
 
 
 @dataclass(frozen=True)
@@ -25,3 +30,19 @@ class FreeAgentRule:
     def __post_init__(self) -> None:
         if self.cooldown <= timedelta(0):
             raise ValueError(f"cooldown must be positive, got {self.cooldown}")
+
+
+@dataclass(frozen=True)
+class Repairs:
+    """How to read pages whose layout has changed.
+
+    ``renamed`` maps a usual header, in lower case, to one that serves where it is missing. With
+    ``any_table``, a trend page that lacks the usual class uses its first table with all columns.
+    """
+
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    any_table: bool = False
+
+    def headers_for(self, usual: str) -> list[str]:
+        """The headers to try for a column, in order."""
+        return [usual, self.renamed[usual]] if usual in self.renamed else [usual]

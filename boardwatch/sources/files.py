@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def literal(path: str) -> str:
+    """A glob that matches only ``path`` itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

@@ -25,6 +25,7 @@ RATES = (
     " minutes_since_last_fetch decimal(20,2)"
 )
 RATE_CHANGES = f"{RATES}, action string, old_adds_per_minute decimal(20,2)"
+RATE_LOG = f"{RATE_CHANGES}, spelling string, load bigint"
 DAILY_SUMMARIES = (
     f"{PLAYER_DAY}, max_adds bigint, max_drops bigint, best_buzz_index bigint,"
     " first_seen timestamp_ntz, last_seen timestamp_ntz"
@@ -34,7 +35,11 @@ DAILY_RATE_LEADERS = f"{PLAYER_DAY}, daily_max_adds_per_minute decimal(20,2), da
 
 PAGE_LOG = f"page_id bigint, {POLL}, poll_time timestamp_ntz, outcome string"
 LAST_POLLS = "feed string, poll_time timestamp_ntz"
-BATCH_ENDS = "batch_no bigint, newest timestamp_ntz"
+BOARD_ROWS = (
+    f"page_id bigint, buzz_index bigint, {POLL}, player string, team_position string, drops bigint,"
+    " adds bigint, pct_of_total_adds double, total bigint"
+)
+CANDIDATES = f"page_id bigint, row_pos bigint, {POLL}, name string, pct_rost double"
 PAGE_QUARANTINE = f"kind string, page_id bigint, {POLL}, reason string, html string"
 ROW_QUARANTINE = f"{POLL}, row_pos bigint, player string, pct_rost double, reason string"
 
@@ -62,6 +67,7 @@ EPISODES = (
 )
 LATE_ROWS = f"{inputs.HISTORY.schema}, newest_seen timestamp_ntz"
 NEWEST_SEEN = "feed string, player string, time_fetched timestamp_ntz"
+HEARD = f"{POLL}, first_poll timestamp_ntz"
 SILENCES = "feed string, last_poll timestamp_ntz, resumed_at timestamp_ntz"
 STILL_AVAILABLE = (
     f"{POLL}, row_pos bigint, alert_time timestamp_ntz, player string, pct_rost double,"

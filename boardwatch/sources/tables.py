@@ -10,20 +10,26 @@ Like Spark's own streaming checkpoints, this needs atomic renames and one writer
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boardwatch.functions.times import calendar_day, moment
+from boardwatch.operators.skew import with_keys_of
 from boardwatch.session import cached, concurrently, overriding
 from boardwatch.sources import files
 
 # The batch that holds what a table inherits from before its first run.
 SEED_BATCH = -1
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A keyed table is written whole once in so many batches.
+COMPACT_EVERY = 16
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _batch_number(folder: str) -> int:
@@ -61,14 +67,7 @@ class Table(ABC):
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Write ``rows`` as the given batch, unless it exists, or else as the next one."""
-        if batch is None:
-            batch = self.next_batch()
-        elif batch in self.batches():
-            return
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
-        self._save(rows.selectExpr(*typed), staged)
-        files.publish(self.spark, staged, self._folder(batch))
+        self._publish(batch, lambda folder: self._save(self._typed(rows), folder))
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the newest batch needs any more.
@@ -87,6 +86,19 @@ class Table(ABC):
     def _current_folders(self, batches: list[int]) -> list[str]:
         """The folders that hold the table's rows once exactly ``batches`` are written."""
 
+    def _publish(self, batch: int | None, fill: Callable[[str], None]) -> None:
+        if batch is None:
+            batch = self.next_batch()
+        elif batch in self.batches():
+            return
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        fill(staged)
+        files.publish(self.spark, staged, self._folder(batch))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*typed)
+
     def _partitions(self, batch_folders: str) -> list[str]:
         """The partition folders inside one batch folder, or inside a glob of them."""
         paths = files.matching(self.spark, f"{batch_folders}/{self.partition_by}=*")
@@ -99,7 +111,7 @@ class Table(ABC):
         if not folders:
             return self.spark.read.schema(self._ddl).parquet().limit(0)
         # Spark would otherwise start one task for each folder, only to list its few files.
-        with overriding(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        with overriding(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             return self._load(folders).selectExpr(*self.schema.names)
 
     def _load(self, folders: list[str]) -> DataFrame:
@@ -127,10 +139,6 @@ def superseded_folders(job: object) -> list[str]:
 class AppendTable(Table):
     """Every batch adds rows."""
 
-    def read_batches(self, wanted: Collection[int]) -> DataFrame:
-        """The rows of those ``wanted`` batches that exist."""
-        return self._read_folders(self._current_folders(sorted({*wanted} & {*self.batches()})))
-
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose non-null ``key`` the table does not hold yet."""
         self.write(rows.join(self.read(), list(key), "left_anti"))
@@ -139,6 +147,96 @@ class AppendTable(Table):
         return [self._folder(batch) for batch in batches]
 
 
+class TimedTable(AppendTable):
+    """Each batch is marked with its newest day, so that readers can leave old batches unopened."""
+
+    def read_since(self, day: date, before: int | None = None) -> DataFrame:
+        """The rows whose ``time_fetched`` is on ``day`` or later."""
+        marks = files.matching(self.spark, f"{self.path}/batch=*/_newest.*")
+        ends = (mark.rsplit("/_newest.", 1) for mark in marks)
+        over = {_batch_number(folder) for folder, newest in ends if newest < day.isoformat()}
+        recent = [self._folder(batch) for batch in self.batches(before) if batch not in over]
+        return self._read_folders(recent).filter(F.col("time_fetched") >= moment(day))
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+        """Append the rows whose non-null ``key``, which must settle their day, is not held yet."""
+        with cached(rows):
+            if (day := first_day(rows)) is not None:
+                rows = rows.join(self.read_since(day, batch), list(key), "left_anti")
+            self.write(rows, batch)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows, folder)
+        written = self.spark.read.schema(self._ddl).parquet(folder)
+        newest = written.agg(F.max(calendar_day())).first()[0] or date.min
+        files.make_folder(self.spark, f"{folder}/_newest.{newest}")
+
+
+def first_day(rows: DataFrame) -> date | None:
+    """The day of the oldest ``time_fetched``, or None without rows."""
+    return rows.agg(F.min(calendar_day())).first()[0]
+
+
+class KeyedTable(Table):
+    """Every batch replaces all rows of the keys that it names, and writes nothing of the others.
+
+    Readers merge the batches. To keep those few, the first batch of every ``COMPACT_EVERY`` numbers
+    holds the whole table. Nulls are keys like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read_for(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows of the keys in ``rows``. Other keys are dropped as they are scanned."""
+        folders = self._current_folders(self.batches(before))
+        if not folders:
+            return self._read_folders([])
+        return self._newest(with_keys_of(self._versions(folders), rows, self.key), folders)
+
+    def write(
+        self, rows: DataFrame, batch: int | None = None, cleared: DataFrame | None = None
+    ) -> None:
+        """Replace the keys of ``rows``. Those keys of ``cleared`` that get no row are removed."""
+        number = self.next_batch() if batch is None else batch
+        self._publish(number, lambda folder: self._save(self._batch(rows, number, cleared), folder))
+
+    def _batch(self, rows: DataFrame, batch: int, cleared: DataFrame | None) -> DataFrame:
+        changes = self._typed(rows).withColumn("is_row", F.lit(True))
+        if cleared is not None:
+            changes = changes.unionByName(cleared.select(self.key), allowMissingColumns=True)
+        earlier = self.batches(before=batch)
+        if not earlier or _period(earlier[-1]) == _period(batch):
+            return changes
+        changed = changes.select(F.struct(self.key).alias("changed"))
+        kept = self.read(before=batch).join(changed, F.struct(self.key) == changed.changed, "anti")
+        return changes.unionByName(kept.withColumn("is_row", F.lit(True)))
+
+    def _current_folders(self, batches: list[int]) -> list[str]:
+        return [self._folder(n) for n in batches if _period(n) == _period(batches[-1])]
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self._newest(self._versions(folders), folders)
+
+    def _versions(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._ddl}, is_row boolean, batch bigint")
+        return reader.option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, versions: DataFrame, folders: list[str]) -> DataFrame:
+        if len(folders) > 1:
+            key = F.struct(self.key)
+            last = self._versions(folders[1:]).groupBy(key.alias("changed"))
+            last = last.agg(F.max("batch").alias("last_batch"))
+            outdated = (key == F.col("changed")) & (F.col("batch") < F.col("last_batch"))
+            versions = versions.join(last, outdated, "left_anti")
+        return versions.filter("is_row").select(self.schema.names)
+
+
+def _period(batch: int) -> int:
+    return (batch - SEED_BATCH) // COMPACT_EVERY
+
+
 class ReplacedTable(Table):
     """Every batch replaces the whole table."""
 
@@ -172,14 +270,30 @@ class DailyTable(PartitionedTable):
         if batch in self.batches():
             return
         with cached(rows):
-            days = [row.date for row in rows.select("date").distinct().collect()]
-            stored = self.read(before=batch).filter(F.col("date").isin(days))
-            self.write(combine(stored, rows), batch)
+            self._rewrite_days(rows, batch, lambda stored: combine(stored, rows))
 
-    def upsert(self, rows: DataFrame, batch: int, key: Sequence[str]) -> None:
-        """Insert ``rows``, replacing the stored rows that have the same non-null ``key``."""
+    def upsert(
+        self, rows: DataFrame, batch: int, key: Sequence[str], cleared: DataFrame | None = None
+    ) -> None:
+        """Insert ``rows``, replacing the stored ones whose non-null ``key`` they or ``cleared`` have."""
+        if batch in self.batches():
+            return
+        with cached(rows.select(*self.schema.names)) as new:
+            gone = new if cleared is None else new.unionByName(cleared, allowMissingColumns=True)
+            self._rewrite_days(
+                gone, batch, lambda stored: stored.join(gone, list(key), "anti").unionByName(new)
+            )
+
+    def _rewrite_days(
+        self, dated: DataFrame, batch: int, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        days = [row.date for row in dated.select("date").distinct().collect()]
+        changed = change(self.read(before=batch).filter(F.col("date").isin(days)))
 
-        def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, list(key), "left_anti").unionByName(changed)
+        def fill(folder: str) -> None:
+            self._save(self._typed(changed), folder)
+            # A day that has lost all its rows needs a folder too, to replace the old one.
+            for day in days:
+                files.make_folder(self.spark, f"{folder}/date={day}")
 
-        self.merge(rows.select(*self.schema.names), batch, replace)
+        self._publish(batch, fill)

@@ -24,9 +24,21 @@ def at(text):
 
 def frame(spark, schema, rows):
     """A DataFrame of tuples or dicts. Columns that a row leaves out are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def _arrow_table(schema, rows):
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def write_inputs(folder, rows_by_table):
+    """Make ``folder`` a data folder. The tables that are not given are empty."""
+    for table in INPUT_TABLES:
+        rows = _arrow_table(table.schema, rows_by_table.get(table, []))
+        pq.write_table(rows, folder / f"{table.name}.parquet")
+    return str(folder)
 
 
 def observations(spark, rows):

@@ -46,6 +46,23 @@ def test_a_key_gets_as_many_salts_as_its_size_needs(spark):
     assert dict(tuples(salts)) == {"small": 1, "warm": 2, None: 4, "hot": 64}
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_no_hot_key_takes_the_ordinary_way_when_there_are_too_many_to_name(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = frame(spark, "key int", [(key,) for key in range(5) for _ in range(7)])
+    assert skew.by_key_size(rows, ["key"], lambda few: few.limit(0), lambda hot: hot).count() == 35
+    assert set(tuples(rows, skew.slice_count(rows, ["key"]))) == {(2,)}
+
+
+def test_known_key_sizes_spare_the_scan(spark):
+    unreadable = spark.range(10**6).select(F.raise_error("scanned").cast("int").alias("key"))
+    spark.conf.set(skew.LARGEST_KEY_SETTING, 1000)
+    try:
+        assert skew.has_hot_key(unreadable, ["key"]) is None
+    finally:
+        spark.conf.unset(skew.LARGEST_KEY_SETTING)
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
     boards = [
