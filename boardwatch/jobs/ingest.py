@@ -3,35 +3,84 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.operators import free_agents, listing_pages, trend_pages
+from boardwatch.operators import free_agents, intake, listing_pages, trend_pages
 from boardwatch.operators.page_audit import LISTING, TREND, PageKind, rejected_pages
-from boardwatch.rules import FreeAgentRule
+from boardwatch.rules import FreeAgentRule, Repairs
 from boardwatch.session import materialize
 from boardwatch.sources import schemas
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.tables import AppendTable
 
+_PAGE = ["kind", "page_id"]
+
 
 class Quarantine:
-    """The rejected ``pages`` and listing ``rows``, each with its reason and each kept once."""
+    """The rejected ``pages`` and listing ``rows``, each with its reason and each kept once.
+
+    A replay puts what it recovers into ``board_rows`` and ``candidates``, and those pages into
+    ``released``. The folder of a poll job can serve as a quarantine.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.pages = AppendTable(spark, f"{folder}/page_quarantine", schemas.PAGE_QUARANTINE)
         self.rows = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
+        self.released = AppendTable(spark, f"{folder}/released_pages", "kind string, page_id bigint")
+        self.board_rows = AppendTable(spark, f"{folder}/recovered_boards", schemas.BOARD_ROWS)
+        self.candidates = AppendTable(spark, f"{folder}/recovered_candidates", schemas.CANDIDATES)
+
+    def held_pages(self) -> DataFrame:
+        """The pages that are still in quarantine, with their html and reason."""
+        return self.pages.read().join(self.released.read(), _PAGE, "left_anti")
 
     def keep_pages(self, rejected: DataFrame) -> None:
         """Add the rows of ``rejected_pages``."""
-        self.pages.append_new(rejected, ["kind", "page_id"])
+        self.pages.append_new(rejected, _PAGE)
 
     def keep_malformed(self, listings: DataFrame) -> None:
         """Add those listing rows whose player has no short name."""
         malformed = free_agents.malformed_rows(listings)
         self.rows.append_new(malformed, ["feed", "time_fetched", "row_pos"])
 
+    def replay(self, repairs: Repairs, rule: FreeAgentRule = FreeAgentRule()) -> None:
+        """Read the held pages again under ``repairs``, and release those that are now accepted.
+
+        Pages are released last and no page's rows are added twice, so a rerun finishes a stopped
+        replay. Pages that were refused for their time, not their layout, stay.
+        """
+        held = self.held_pages().filter(~F.col("reason").isin(intake.LATE, intake.SAME_TIME))
+
+        def accepted(kind: PageKind) -> DataFrame:
+            pages = held.filter(F.col("kind") == kind.name).drop("reason")
+            return materialize(kind.check(with_tables(pages), repairs)).filter(F.isnull("reason"))
+
+        boards, listings = accepted(TREND), accepted(LISTING)
+        rows = listing_pages.listing_rows(listings)
+        self.board_rows.append_new(trend_pages.snapshot_rows(boards), ["page_id"])
+        self.candidates.append_new(_candidates(rows, rule), ["page_id"])
+        self.keep_malformed(rows)
+        self.released.write(boards.select(_PAGE).union(listings.select(_PAGE)))
+
+    def replay_report(self) -> DataFrame:
+        """Every page ever kept and whether it is ``recovered``, once for each row that it gave."""
+        boards = self.board_rows.read().select(TREND.label, "*")
+        boards = boards.withColumnsRenamed({"buzz_index": "position", "player": "name"})
+        listed = self.candidates.read().select(LISTING.label, "*")
+        rows = boards.unionByName(listed.withColumnRenamed("row_pos", "position"), True)
+        values = rows.drop(*_PAGE, "feed", "time_fetched").columns
+        return (
+            self.pages.read()
+            .join(self.released.read().withColumn("released", F.lit(True)), _PAGE, "left")
+            .join(rows.drop("feed").withColumnRenamed("time_fetched", "polled"), _PAGE, "left")
+            .withColumn("time_fetched", F.coalesce("polled", "time_fetched"))
+            .withColumn("recovered", F.isnotnull("released"))
+            .select(*_PAGE, "feed", "time_fetched", "recovered", *values)
+        )
+
 
 def _checked(pages: DataFrame, kind: PageKind, quarantine: Quarantine) -> DataFrame:
     if_rejected = F.when(F.col("reason").isNotNull(), F.col("html"))
-    checked = materialize(kind.check(with_tables(pages)).withColumn("html", if_rejected))
+    checked = kind.check(with_tables(pages, keep_html=True))
+    checked = materialize(checked.withColumn("html", if_rejected))
     quarantine.keep_pages(rejected_pages(checked, kind))
     return checked
 
@@ -47,5 +96,9 @@ def ingest_listing_pages(
     """The alert candidates on all good listing pages. Each page is parsed once."""
     rows = listing_pages.listing_rows(_checked(pages, LISTING, quarantine))
     quarantine.keep_malformed(rows)
+    return _candidates(rows, rule)
+
+
+def _candidates(rows: DataFrame, rule: FreeAgentRule) -> DataFrame:
     candidates = free_agents.with_short_names(rows).filter(free_agents.is_candidate(rule))
     return candidates.select("page_id", "row_pos", "feed", "time_fetched", "name", "pct_rost")

@@ -31,7 +31,7 @@ def recover_late_pages(pages: DataFrame, history: DataFrame, path: str) -> DataF
     gaps = materialize(_gaps(timed, known))
 
     late = lookup(timed, gaps, ["feed", "poll_time"], "left_semi").select(*pages.columns)
-    boards = trend_pages.boards(with_tables(late)).drop("html")
+    boards = trend_pages.boards(with_tables(late))
     first = boards.withColumn("first", intake.first_of_its_time()).filter("first")
     rows = materialize(trend_pages.snapshot_rows(first))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions import cells
+from boardwatch.rules import Repairs
 
 # Listing headers in lower case: the two that alerts need, one that is stored if present, and those
 # that nobody keeps.
@@ -79,37 +80,41 @@ def typed_listings(
     return zip_tables(pages, unwanted=()).select("*", *typed).drop("headers", "cells")
 
 
-def listings(pages: DataFrame) -> DataFrame:
+def listings(pages: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
     """Each page with its rejoined ``body``, the positions of the needed columns, and a verdict.
 
     ``reason`` says why a page is rejected, and is null for a good one, even one without rows.
     """
     headers = {"player": PLAYER_HEADER, "share": SHARE_HEADER, "type": TYPE_HEADER}
-    positions = {
-        f"{column}_{half}_at": cells.column_position(F.col(f"{half}_headers"), header)
-        for column, header in headers.items()
-        for half in HALVES
-    }
 
-    def lacks(column: str) -> Column:
-        return F.coalesce(*(f"{column}_{half}_at" for half in HALVES)).isNull()
+    def place(half: str, header: str) -> Column:
+        position = cells.column_position(F.col(f"{half}_headers"), header).alias("position")
+        return F.when(position.isNotNull(), F.struct(F.lit(half).alias("half"), position))
 
+    positions = {
+        f"{column}_at": F.coalesce(
+            *(place(half, header) for header in repairs.headers_for(usual) for half in HALVES)
+        )
+        for column, usual in headers.items()
+    }
     reason = (
-        F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
-        .when(F.col("body").isNull(), "no_table")
-        .when(lacks("player") | lacks("share"), "missing_column")
+        F.when(~F.col("has_html"), "no_html")
+        .when(~F.col("has_halves"), "no_table")
+        .when(F.col("body").isNull(), "oversized_span")
+        .when(F.isnull("player_at") | F.isnull("share_at"), "missing_column")
     )
     return (
-        _with_halves(pages)
+        _with_halves(pages.withColumn("has_halves", F.size("tables") >= len(HALVES)))
         .withColumns(positions)
         .withColumns({"reason": reason, "poll_time": F.col("time_fetched")})
-        .drop(*(f"{half}_headers" for half in HALVES))
+        .drop("has_halves", *(f"{half}_headers" for half in HALVES))
     )
 
 
 def _cell(column: str) -> Column:
-    left, right = (F.get(f"row.{half}", F.col(f"{column}_{half}_at")) for half in HALVES)
-    return F.when(F.col(f"{column}_left_at").isNotNull(), left).otherwise(right)
+    at = F.col(f"{column}_at")
+    half = F.when(at["half"] == "left", F.col("row.left")).otherwise(F.col("row.right"))
+    return F.get(half, at["position"])
 
 
 def listing_rows(page_listings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class PageKind:
     tables_needed: int
     unwanted_headers: tuple[str, ...]
     selected_positions: Callable[[Column], Column]
-    check: Callable[[DataFrame], DataFrame]
+    check: Callable[..., DataFrame]
 
     @property
     def label(self) -> Column:

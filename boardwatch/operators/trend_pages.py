@@ -10,6 +10,7 @@ from boardwatch.functions import cells
 from boardwatch.functions.arithmetic import array_total, pct_share
 from boardwatch.functions.names import clean_player_name, extract_team_position
 from boardwatch.functions.times import nearest_second
+from boardwatch.rules import Repairs
 
 # The class that marks the board among a page's tables; then its headers in normal form: those that
 # are read, and those that nobody keeps.
@@ -25,26 +26,38 @@ def selected_positions(tables: Column) -> Column:
     return F.array_compact(F.array(cells.first_true(is_board)))
 
 
-def boards(pages: DataFrame) -> DataFrame:
+def boards(pages: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
     """Each page with its board's ``body``, the position of each column, and a verdict.
 
     ``reason`` says why a page is rejected, and is null for a good one. ``poll_time`` is the whole
     second under which the snapshot is stored.
     """
     tables, board = F.col("tables"), F.col("board")
+
+    def position(headers: Column, name: str) -> Column:
+        return F.coalesce(*(cells.column_position(headers, h) for h in repairs.headers_for(name)))
+
+    def has_columns(table: Column) -> Column:
+        headers = cells.without_icons(cells.last_header_row(table))
+        return F.forall(F.array(*(position(headers, name) for name in REQUIRED_COLUMNS)), F.isnotnull)
+
+    board_at = F.get(selected_positions(tables), 0)
+    if repairs.any_table:
+        board_at = F.coalesce(board_at, cells.first_true(F.transform(tables, has_columns)))
     positions = {
-        f"{name}_at": cells.column_position(F.col("headers"), name)
+        f"{name}_at": position(F.col("headers"), name)
         for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
     }
     required = F.array(*(f"{name}_at" for name in REQUIRED_COLUMNS))
     reason = (
-        F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
-        .when(F.col("body").isNull(), "no_table")
+        F.when(~F.col("has_html"), "no_html")
+        .when(board.isNull(), "no_table")
+        .when(F.col("body").isNull(), "oversized_span")
         .when(F.exists(required, F.isnull), "missing_column")
         .when(F.size("body") == 0, "no_rows")
     )
     return (
-        pages.withColumn("board", F.get(tables, F.get(selected_positions(tables), 0)))
+        pages.withColumn("board", F.get(tables, board_at))
         .withColumn("headers", cells.without_icons(cells.last_header_row(board)))
         .withColumns({"body": board["body_rows"], **positions})
         .withColumns({"reason": reason, "poll_time": nearest_second("time_fetched")})

@@ -8,6 +8,7 @@ elements do not count.
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from html import unescape
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -40,11 +42,32 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?([^\s/>]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _HIDDEN_STYLE = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]*)")
 
-# The HTML standard's elements without content, and its largest column span.
+# The HTML standard's elements without content, and those inside which "/>" closes a tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
+_FOREIGN_ROOTS = ("svg", "math")
+
+# Its elements whose end tag is optional, each with the start tags that imply it.
+_BLOCKS = (
+    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer"
+    " form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul"
+)
+_ENDED_BY = {
+    "p": frozenset(_BLOCKS.split()),
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "rp": {"rp", "rt"},
+    "rt": {"rp", "rt"},
+    "option": {"option", "optgroup", "hr"},
+    "optgroup": {"optgroup", "hr"},
+    "head": {"body"},
+}
+
+# A page's tables travel as one row, which spans must not blow up beyond this.
+MAX_SPANNED_BYTES = 128 * 1024**2
+_BYTES_AROUND_A_CELL = 16
 
 _TABLE, _SECTION, _ROW, _CELL, _CONTENT = range(5)
 _LEVELS = {
@@ -62,9 +85,10 @@ class _Tag(NamedTuple):
     name: str
     level: int
     opens: bool
+    self_closing: bool
     hidden: bool
     css_class: str | None
-    spans: tuple[int, int] | None
+    spans: tuple[float, float] | None
 
 
 _Token = tuple[_Tag, str]
@@ -76,25 +100,50 @@ class _Row(NamedTuple):
     cells: list[list[str]]
 
 
-def with_tables(pages: DataFrame) -> DataFrame:
+class _Allowance:
+    """The bytes that a page's spans may still add."""
+
+    def __init__(self) -> None:
+        self.left = MAX_SPANNED_BYTES
+
+    def take(self, text: str | None, cells: float) -> None:
+        size = cells * (len((text or "").encode()) + _BYTES_AROUND_A_CELL)
+        if size > self.left:
+            raise OverflowError
+        self.left -= size
+
+
+def with_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """Each distinct page with ``tables``: an array of (table_class, header_rows, body_rows).
 
+    Spans are expanded in full. A table that would then not fit into a row is malformed, and has
+    null for its rows. ``has_html`` takes the place of the html unless that is kept.
+
     Copies are dropped first. That shuffle is cheap beside parsing, and spreads the parsing evenly
     whatever the sizes of files and feeds.
     """
+    dropped = [] if keep_html else ["html"]
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read_tag = lru_cache(maxsize=4096)(_tag)
         for batch in batches:
-            texts = (html.as_py() or "" for html in batch["html"])
-            tables = [_read_tables(_visible(_tokens(html, read_tag))) for html in texts]
-            yield batch.append_column("tables", pa.array(tables, _TABLES))
-
-    schema = StructType([*pages.schema, StructField("tables", from_arrow_type(_TABLES))])
-    return pages.dropDuplicates(["page_id"]).select(*pages.columns).mapInArrow(parse, schema)
-
-
-def _read_tables(tokens: Iterator[_Token]) -> list[dict]:
+            tables, spanned = [], 0
+            for done, html in enumerate(batch["html"], 1):
+                room = _Allowance()
+                tables.append(_read_tables(_visible(_tokens(html.as_py() or "", read_tag)), room))
+                spanned += MAX_SPANNED_BYTES - room.left
+                if done == len(batch) or spanned > MAX_SPANNED_BYTES:
+                    rows = batch[done - len(tables) : done].drop_columns(dropped)
+                    yield rows.append_column("tables", pa.array(tables, _TABLES))
+                    tables, spanned = [], 0
+
+    has_html = F.coalesce(F.col("html") != "", F.lit(False)).alias("has_html")
+    pages = pages.dropDuplicates(["page_id"]).select(*pages.columns, has_html)
+    tables_field = StructField("tables", from_arrow_type(_TABLES))
+    return pages.mapInArrow(parse, StructType([*pages.drop(*dropped).schema, tables_field]))
+
+
+def _read_tables(tokens: Iterator[_Token], room: _Allowance) -> list[dict]:
     """The page's closed, outermost tables. A table inside a cell is just that cell's text."""
     tables, rows = [], []
     depth, in_head = 0, False
@@ -110,7 +159,7 @@ def _read_tables(tokens: Iterator[_Token]) -> list[dict]:
         elif level == _TABLE and depth:
             depth -= 1
             if depth == 0:
-                tables.append(_table(css_class, rows))
+                tables.append(_table(css_class, rows, room))
                 cell = None
         elif depth == 1:
             cell = None
@@ -138,7 +187,7 @@ def _tokens(html: str, read_tag: Callable[[str | None], _Tag]) -> Iterator[_Toke
 
 def _tag(source: str | None) -> _Tag:
     if source is None or not source.endswith(">"):
-        return _Tag("", _CONTENT, False, False, None, None)
+        return _Tag("", _CONTENT, False, False, False, None, None)
     head = _TAG_NAME.match(source)
     name, opens = head[1].lower(), source[0] != "/"
     found = _ATTRIBUTE.findall(source, head.end()) if opens else []
@@ -148,15 +197,17 @@ def _tag(source: str | None) -> _Tag:
         name=name,
         level=_LEVELS.get(name, _CONTENT),
         opens=opens,
+        self_closing=source.endswith("/>"),
         hidden=name not in _VOID_TAGS and bool(_HIDDEN_STYLE.search(values.get("style", ""))),
         css_class=values.get("class"),
-        spans=(min(colspan, _MAX_COLSPAN), rowspan) if colspan > 1 or rowspan > 1 else None,
+        spans=(colspan, rowspan) if colspan > 1 or rowspan > 1 else None,
     )
 
 
-def _span(value: str) -> int:
+def _span(value: str) -> float:
+    """A float, since that takes any number of digits."""
     number = _SPAN.match(value)
-    return int(number[1]) if number else 1
+    return float(number[1]) if number else 1
 
 
 def _decode(text: str) -> str:
@@ -169,33 +220,67 @@ def _decode(text: str) -> str:
 
 def _visible(tokens: Iterator[_Token]) -> Iterator[_Token]:
     """The tokens outside hidden elements."""
+    around = Counter()
     for token in tokens:
         while token and token[0].hidden:
-            token = _skip_element(token[0], tokens)
+            token = _skip_element(token, tokens, around)
         if token:
+            if (tag := token[0]).level == _CONTENT and not tag.self_closing:
+                around[tag.name] += tag.opens or -(around[tag.name] > 0)
             yield token
 
 
-def _skip_element(element: _Tag, tokens: Iterator[_Token]) -> _Token | None:
-    """Consume ``element`` and return the first token after it, or None at the end of the page.
+def _skip_element(start: _Token, tokens: Iterator[_Token], around: Counter) -> _Token | None:
+    """Consume an element and return the first token after it, or None at the end of the page.
 
-    An element ends at its end tag, or where the cell, row or table around it ends.
+    An element ends at its end tag, at a start tag that implies it, or where an element ``around``
+    it ends. Nothing inside an inner table can end it.
     """
-    unclosed, inner_tables = 1, 0
+    element, text = start
+    inner, inner_counts, inner_tables = [], Counter(), 0
+
+    def is_empty(tag: _Tag) -> bool:
+        roots = (root for root in _FOREIGN_ROOTS if tag.self_closing)
+        foreign = any(r in (tag.name, element.name) or around[r] or inner_counts[r] for r in roots)
+        return foreign or tag.name in _VOID_TAGS
+
+    def close_innermost() -> str:
+        inner_counts[inner[-1]] -= 1
+        return inner.pop()
+
+    if is_empty(element):
+        return _tag(None), text
     for tag, text in tokens:
-        step = 1 if tag.opens else -1
-        if tag.name == element.name and element.level in (_TABLE, _CONTENT) and not inner_tables:
-            unclosed += step
-            if not unclosed:
-                return _tag(None), text
-        elif tag.level == _TABLE and (tag.opens or inner_tables):
-            inner_tables += step
-        elif not inner_tables and tag.level <= min(element.level, _CELL):
+        if inner_tables:
+            inner_tables += (tag.level == _TABLE) * (1 if tag.opens else -1)
+            continue
+        if element.level == _CONTENT and tag.opens:
+            while inner and tag.name in _ENDED_BY.get(inner[-1], ()):
+                close_innermost()
+            if not inner and tag.name in _ENDED_BY.get(element.name, ()):
+                return tag, text
+        if tag.level == _TABLE and tag.opens:
+            inner_tables = 1
+        elif tag.level == _TABLE == element.level:
+            return _tag(None), text
+        elif tag.level <= min(element.level, _CELL):
+            return tag, text
+        elif element.level != _CONTENT or is_empty(tag):
+            continue
+        elif tag.opens:
+            inner.append(tag.name)
+            inner_counts[tag.name] += 1
+        elif inner_counts[tag.name]:
+            while close_innermost() != tag.name:
+                continue
+        elif tag.name == element.name:
+            return _tag(None), text
+        elif around[tag.name]:
             return tag, text
     return None
 
 
-def _table(css_class: str | None, rows: list[_Row]) -> dict:
+def _table(css_class: str | None, rows: list[_Row], room: _Allowance) -> dict:
     """Header rows are those in ``thead`` or, failing that, the leading rows of only ``th``."""
     is_header = [row.in_head for row in rows]
     if not any(is_header):
@@ -203,16 +288,20 @@ def _table(css_class: str | None, rows: list[_Row]) -> dict:
             if any(tag.name != "th" for tag in row.tags):
                 break
             is_header[at] = True
+    try:
+        grid = list(_expand_spans(rows, room))
+    except OverflowError:
+        return {"table_class": css_class}
     table = {"table_class": css_class, "header_rows": [], "body_rows": []}
-    for texts, header in zip(_expand_spans(rows), is_header):
+    for texts, header in zip(grid, is_header):
         table["header_rows" if header else "body_rows"].append(texts)
     return table
 
 
-def _expand_spans(rows: list[_Row]) -> Iterator[list[str | None]]:
+def _expand_spans(rows: list[_Row], room: _Allowance) -> Iterator[list[str | None]]:
     """Each row's texts, with a spanning cell repeated in every position that it covers."""
-    hanging: dict[int, tuple[str | None, int]] = {}
-    for row in rows:
+    hanging: dict[int, tuple[str | None, float]] = {}
+    for number, row in enumerate(rows):
         own = [" ".join("".join(pieces).split()) or None for pieces in row.cells]
         if not hanging and not any([tag.spans for tag in row.tags]):
             yield own
@@ -222,7 +311,8 @@ def _expand_spans(rows: list[_Row]) -> Iterator[list[str | None]]:
         texts = []
         for tag, text in zip(row.tags, own):
             colspan, rowspan = tag.spans or (1, 1)
-            for _ in range(colspan):
+            room.take(text, colspan * min(rowspan, len(rows) - number) - 1)
+            for _ in range(int(colspan)):
                 while len(texts) in above:
                     texts.append(above[len(texts)])
                 if rowspan > 1:

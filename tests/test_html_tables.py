@@ -42,7 +42,16 @@ TABLES = {
         [["a", "b", "c"], ["d", None, "c"]],
     ),
     "senseless spans": ("<td colspan=x rowspan=-1>a<td colspan=0>b", [], [["a", "b"]]),
-    "huge span": ("<td colspan=99999999999>a", [], [["a"] * 1000]),
+    "wide span": ("<td colspan=0000000001001>a<td>5<td>9", [], [["a"] * 1001 + ["5", "9"]]),
+    "rows spanned past the end": (f"<td rowspan={'9' * 5000}>a<tr><td>b", [], [["a"], ["a", "b"]]),
+    "a span that no row can hold": ("<td colspan=99999999999>a", None, None),
+    "hidden icon": (f"<td><svg><path {HIDE}/></svg>a<svg {HIDE}/>b", [], [["ab"]]),
+    "icon in a hidden span": (f"<td><a {HIDE}><svg><a/></svg>x</a>a", [], [["a"]]),
+    "a slash closes no span": (f"<td>a<span {HIDE}/>x</span>b", [], [["ab"]]),
+    "hidden paragraph": (f"<td><p {HIDE}>x<b>y</b><p>a<p {HIDE}>z<div>b</div>", [], [["ab"]]),
+    "hidden items": (f"<td><ul><li {HIDE}><p>x<li>a<li {HIDE}><ol><li>y</ol>z</ul>b", [], [["ab"]]),
+    "hidden option": (f"<td><select><option {HIDE}>x<option>a</select>", [], [["a"]]),
+    "stray end tag": (f"<td><i><span {HIDE}>x</b>y</i>a", [], [["a"]]),
 }
 
 # Each case is a whole page, and the classes of the tables found on it.
@@ -52,6 +61,10 @@ PAGES = {
     "cut inside the end tag": ("<table class=a><td>1</table", []),
     "hidden table": (f"<table {HIDE}><td><table></table></table><table></table>", [None]),
     "in a hidden element": (f"<div {HIDE}><table><td></div></table></div><table></table>", [None]),
+    "after a hidden icon": (f"<svg><path {HIDE}/></svg><table></table>", [None]),
+    "after a hidden paragraph": (f"<p {HIDE}>x<table></table>", [None]),
+    "after a hidden last item": (f"<ul><li {HIDE}>x</ul><table></table>", [None]),
+    "in a hidden item": (f"<ul><li {HIDE}><table><td><li></table></ul>", []),
     "in an open comment": ("<!-- <table></table>", []),
     "stray end tag": ("</table><table class='a &amp; b' class=c></table>", ["a & b"]),
     "look-alike attribute": ("<table data-class=a id='class=b'></table>", [None]),
@@ -60,7 +73,7 @@ PAGES = {
 
 def pages(spark, texts):
     rows = [(number, "f", at("01-01 10:00:00.5"), html) for number, html in enumerate(texts)]
-    return with_tables(frame(spark, inputs.PAGE_SCHEMA, rows))
+    return with_tables(frame(spark, inputs.PAGE_SCHEMA, rows), keep_html=True)
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +134,9 @@ def test_a_listing_is_rejoined_by_position_and_the_first_table_wins(spark):
     rows = listing_pages.listing_rows(listing_pages.listings(pages(spark, [html])))
     expected = [(0, "Ann Lee", 29.9), (1, None, 30.0), (2, "Cy Roy", None)]
     assert tuples(rows, "row_pos", "player", "pct_rost") == expected
+
+
+def test_a_page_whose_spans_no_row_can_hold_is_rejected_for_that(spark):
+    html = "<table class='Tst-table Table'><td colspan=99999999999>a</table>" * 2
+    for check in (trend_pages.boards, listing_pages.listings):
+        assert tuples(check(pages(spark, [html])), "reason") == [("oversized_span",)]
