@@ -24,21 +24,22 @@ def pickup_forecast(
 
     A candidate counts if the league has a later poll, so that the outcome can stand beside it.
     """
-    settled = _scores(listings, cutoff, rule).dropna(subset="next_poll")
+    recent = F.col("time_fetched") >= moment(cutoff)
+    settled = _scores(listings, cutoff, recent, rule).dropna(subset="next_poll")
     return settled.select(*LISTING_ROW, "gone", "probability")
 
 
 def pickup_urgency(
     listings: DataFrame, as_of: datetime, rule: FreeAgentRule = FreeAgentRule()
 ) -> DataFrame:
-    """Rank the candidates of each league's latest poll of ``as_of``'s day by their risk to go."""
+    """Rank the candidates of each league's newest poll up to ``as_of``, however old, by risk."""
     known = listings.filter(F.col("time_fetched") <= moment(as_of))
-    newest = _scores(known, as_of.date(), rule).filter(F.col("next_poll").isNull())
+    newest = _scores(known, as_of.date(), F.col("next_poll").isNull(), rule)
     candidates = newest.select(*LISTING_ROW, "pct_rost", "probability")
     return with_rank(candidates, "probability", POLL, "urgency_rank")
 
 
-def _scores(listings: DataFrame, cutoff: date, rule: FreeAgentRule) -> DataFrame:
+def _scores(listings: DataFrame, cutoff: date, wanted: Column, rule: FreeAgentRule) -> DataFrame:
     """The strongest signal is how fast the league took its candidates on earlier days."""
     still_there = listings.select(
         "feed", "player", F.col("time_fetched").alias("next_poll"), F.lit(True).alias("stayed")
@@ -62,7 +63,7 @@ def _scores(listings: DataFrame, cutoff: date, rule: FreeAgentRule) -> DataFrame
         features,
         "gone",
         train=F.col("next_poll") < moment(cutoff),
-        score=F.col("time_fetched") >= moment(cutoff),
+        score=wanted,
     )
 
 

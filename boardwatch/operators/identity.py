@@ -20,8 +20,8 @@ from boardwatch.operators.skew import lookup
 from boardwatch.rules import FreeAgentRule
 from boardwatch.session import materialize
 
-# A spelling of more words than this is a name followed by the text of a note.
-MAX_NAME_WORDS = 6
+# Two words that may be a name, and then text that ends as prose does and no name would.
+_ENDS_IN_PROSE = r"^\S+ \S+ (?:.* )?\p{Ll}\S* \p{Ll}\S*$"
 
 # The playing positions at the end of a cell such as "Ann LeeBosPG, SG", and the lengths of the
 # team code before them.
@@ -29,23 +29,6 @@ GLUED_POSITIONS = r"(?:PG|SG|SF|PF|C)(?:, ?(?:PG|SG|SF|PF|C))*$"
 TEAM_CODE_LENGTHS = (2, 3)
 
 
-def with_one_spelling(rows: DataFrame) -> DataFrame:
-    """Write a feed's players that differ only in case or accents in their smallest spelling.
-
-    Put before any operator, this makes it compare players as a case-insensitive database does.
-    """
-    same_player = Window.partitionBy("folded", "feed")
-    respelled = (
-        rows.select("feed", "player")
-        .distinct()
-        .withColumn("folded", fold_spelling(F.col("player")))
-        .select("feed", "player", F.min("player").over(same_player).alias("smallest"))
-        .filter(F.col("player") != F.col("smallest"))
-    )
-    joined = lookup(rows, respelled, ["feed", "player"], "left")
-    return joined.withColumn("player", F.coalesce("smallest", "player")).select(*rows.columns)
-
-
 def resolve_players(
     history: DataFrame,
     listings: DataFrame,
@@ -112,30 +95,30 @@ def _single_spaced(text: Column) -> Column:
 def _with_name_keys(mentions: DataFrame) -> DataFrame:
     """Add ``name_key``: the longest known spelling that is left after cutting glued text.
 
-    If there is none, a name before a note is taken to have two words, and any other stays whole.
+    A note is cut only from a spelling that ends in prose wherever it is written, and only down to
+    a full name that occurs by itself. Without such evidence a spelling stays whole, however long.
     """
-    spelling = F.col("spelling")
-    has_note = F.regexp_count(spelling, F.lit(" ")) >= MAX_NAME_WORDS
-    before_note = [
-        F.when(has_note, F.substring_index(spelling, " ", count))
-        for count in range(1, MAX_NAME_WORDS + 1)
-    ]
+    spelling, words = F.col("spelling"), F.regexp_count("spelling", F.lit(" ")) + 1
+    is_prose = _single_spaced(F.col("mention")).rlike(_ENDS_IN_PROSE)
+    spellings = mentions.groupBy("spelling").agg(F.bool_and(is_prose).alias("has_note"))
+    longest_name = mentions.filter(~is_prose).agg(F.max(words)).first()[0] or 0
+    name_words = F.sequence(F.lit(2), F.least(words - 2, F.lit(max(longest_name, 2))))
+    heads = F.transform(name_words, lambda n: F.array_join(F.slice(F.split(spelling, " "), 1, n), " "))
+    before_note = F.when(F.col("has_note"), heads).otherwise(F.array())
     positions_at = F.regexp_instr(spelling, F.lit(f"(?i){GLUED_POSITIONS}"))
     before_team = [
         F.when(positions_at > length + 1, F.rtrim(F.left(spelling, positions_at - 1 - length)))
         for length in TEAM_CODE_LENGTHS
     ]
-    cuts = F.array_compact(F.array(*before_note, *before_team))
-    spellings = mentions.select("spelling").distinct()
+    cuts = F.concat(before_note, F.array_compact(F.array(*before_team)))
     shortened = (
         spellings.withColumn("name_key", F.explode(cuts))
-        .join(spellings.toDF("name_key"), "name_key", "left_semi")
+        .join(spellings.select(spelling.alias("name_key")), "name_key", "left_semi")
         .groupBy("spelling")
         .agg(F.max("name_key").alias("name_key"))
     )
     keyed = lookup(mentions, shortened, ["spelling"], "left")
-    fallback = F.when(has_note, F.substring_index(spelling, " ", 2)).otherwise(spelling)
-    return keyed.withColumn("name_key", F.coalesce("name_key", fallback))
+    return keyed.withColumn("name_key", F.coalesce("name_key", spelling))
 
 
 def _players(history: DataFrame, mentions: DataFrame) -> DataFrame:

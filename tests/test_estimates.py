@@ -15,7 +15,7 @@ from boardwatch.plans.buzz import BUZZ_ALERTS_SQL
 from boardwatch.plans.free_agents import HIGHLY_ROSTERED_SQL
 from boardwatch.plans.rates import AS_OF, COUNTER_RATES_SQL
 from boardwatch.sources import inputs
-from tests.support import assert_rows, at, records, run_sql, tuples
+from tests.support import assert_rows, at, frame, records, run_sql, tuples
 
 TODAY = AS_OF.date()
 FORECASTS = [
@@ -227,7 +227,7 @@ def test_the_day_end_outlook_needs_no_row_after_noon(spark, messy_dir, player_da
 def test_urgency_ranks_the_candidates_of_each_leagues_latest_poll(spark, messy_dir):
     as_of = estimates.NOON
     polls = {(row["time_fetched"], row["feed"]) for row in records(messy_dir, inputs.LISTINGS)}
-    latest = {feed: time for time, feed in sorted(polls) if time <= as_of and time.date() == TODAY}
+    latest = {feed: time for time, feed in sorted(polls) if time <= as_of}
     candidates = run_sql(messy_dir, HIGHLY_ROSTERED_SQL).fetchall()
     ranked = estimates.pickup_urgency(spark, messy_dir, as_of)
     expected = [(*row[:4], row[5]) for row in candidates if latest.get(row[0]) == row[1]]
@@ -236,3 +236,10 @@ def test_urgency_ranks_the_candidates_of_each_leagues_latest_poll(spark, messy_d
     for feed, probability, rank in rows:
         assert rank == 1 + sum(other == feed and risk > probability for other, risk, _ in rows)
     assert_same_scores(ranked, estimates.pickup_forecast(spark, messy_dir, TODAY), "probability")
+
+
+def test_urgency_covers_leagues_that_were_last_polled_on_an_earlier_day(spark):
+    rows = [("league", at(f"01-0{day} 07:00"), 0, "Ann Lee", "FA", 50.0) for day in (1, 2, 9)]
+    listings = frame(spark, inputs.LISTINGS.schema, rows)
+    ranked = pickup_forecast.pickup_urgency(listings, at("01-05 06:00"))
+    assert tuples(ranked, "time_fetched", "urgency_rank") == [(at("01-02 07:00"), 1)]

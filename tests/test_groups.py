@@ -65,6 +65,9 @@ def test_a_crowd_that_always_buzzes_together_is_never_paired_up(spark):
     assert tuples(groups) == [("P0", size, size - 1, size)]
 
 
+LONG_NAMES = ["Juan Carlos", "Juan Carlos de la Cruz Santos Jr", "Juan Carlos del Rio y Vega Sr"]
+
+
 @pytest.fixture(scope="module")
 def resolved(spark):
     note = "josé ré " + "a long note about the player " * 20
@@ -74,6 +77,7 @@ def resolved(spark):
         "01-03": [("JOSE  RE ", "Uta - C"), ("Bo Roy", "NY - C"), ("Bo Roy", "Uta - SG")],
         "01-04": [(note, "Uta - C"), ("Bo Roy", "NY - C"), ("Bo Roy", None), (None, "NY - C")],
         "01-05": [("José Ré Jr.", "Bos - C"), ("Cy Fox is only ever seen with a note", "NY - C")],
+        "01-06": [(name, "Den - C") for name in LONG_NAMES],
     }
     history = [
         ("main", at(f"{day} 10:00:00"), place, *row)
@@ -92,7 +96,7 @@ def resolved(spark):
         frame(spark, LEDGER_SCHEMA, entries),
     )
     rows = result.collect()
-    assert len(rows) == 17
+    assert len(rows) == 20
     return {("note" if row.mention == note else row.mention, row.team): row for row in rows}
 
 
@@ -109,8 +113,11 @@ def test_spellings_trades_and_short_names_lead_to_one_player(resolved):
     assert resolved["José Ré Jr.", "Bos"].player_id not in (player_id, None)
 
 
-def test_a_name_that_only_comes_with_a_note_is_cut_from_it(resolved):
-    assert resolved["Cy Fox is only ever seen with a note", "NY"].player_name == "Cy Fox"
+def test_a_spelling_stays_whole_without_evidence_of_a_note(resolved):
+    alone = "Cy Fox is only ever seen with a note"
+    assert resolved[alone, "NY"].player_name == alone
+    assert [resolved[name, "Den"].player_name for name in LONG_NAMES] == LONG_NAMES
+    assert len({resolved[name, "Den"].player_id for name in LONG_NAMES}) == 3
 
 
 def test_namesakes_are_told_apart_by_team_and_followed_through_a_trade(resolved):
