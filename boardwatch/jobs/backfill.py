@@ -43,17 +43,21 @@ def rebuild_history(history: DataFrame, folder: str) -> DataFrame:
 def record_buzz_alerts(history: DataFrame, path: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """Add the trend alerts that a history calls for to the ledger at ``path``, and return it."""
     ledger = AppendTable(history.sparkSession, path, schemas.BUZZ_ALERTS)
-    ledger.append_new(buzz.buzz_alerts(counter_rates(history), rule), PLAYER_DAY)
+    ledger.append_new(buzz.due_alerts(history, rule), PLAYER_DAY)
     return ledger.read()
 
 
 def record_check(
-    today: DataFrame, as_of: datetime, path: str, earlier_ledger: DataFrame
+    today: DataFrame,
+    as_of: datetime,
+    path: str,
+    earlier_ledger: DataFrame,
+    rule: BuzzRule = BuzzRule(),
 ) -> DataFrame:
     """Add the unsent rows of ``buzz_today`` to the ledger at ``path``, and return the ledger."""
     ledger = AppendTable(today.sparkSession, path, schemas.BUZZ_LEDGER)
     sent = ledger.read().unionByName(earlier_ledger, allowMissingColumns=True)
-    unsent = buzz.not_alerted_today(today, sent, as_of)
+    unsent = buzz.not_alerted_today(today, sent, as_of, rule)
     ledger.write(unsent.withColumn("time_fetched", moment(as_of)))
     return ledger.read()
 

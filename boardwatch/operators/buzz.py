@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, day_start, moment
-from boardwatch.operators.rates import OBSERVATION, SERIES, SERIES_ORDER, counter_rates, rates_since
-from boardwatch.operators.sequences import last_per_key
+from boardwatch.operators.rates import (
+    OBSERVATION,
+    SERIES,
+    counter_rates,
+    matched,
+    rates_since,
+    with_predecessors,
+)
 from boardwatch.operators.skew import lookup
 from boardwatch.rules import BuzzRule
 
@@ -27,19 +33,38 @@ def is_buzzing(rule: BuzzRule) -> Column:
 
 def buzz_candidates(history: DataFrame, as_of: datetime, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """The buzzing observations of ``as_of``'s day, up to ``as_of``."""
+    return as_spelled(_buzzing_today(history, as_of, rule)).select(*OBSERVATION, "adds_per_minute")
+
+
+def _buzzing_today(history: DataFrame, as_of: datetime, rule: BuzzRule) -> DataFrame:
     known = history.filter(F.col("time_fetched") <= moment(as_of))
-    rates = rates_since(known, as_of.date(), rule.max_rank)
-    return rates.filter(is_buzzing(rule)).select(*OBSERVATION, "adds_per_minute")
+    return rates_since(known, as_of.date(), rule.max_rank, rule.collated).filter(is_buzzing(rule))
+
+
+def as_spelled(rows: DataFrame) -> DataFrame:
+    """Undo ``rates.matched``."""
+    return rows.withColumn("player", F.col("spelling")).drop("spelling")
 
 
 def buzz_summary(buzzing: DataFrame, keys: Sequence[str] = ("feed", "player")) -> DataFrame:
     """The three independent maxima per player. The largest ``buzz_index`` is the worst place."""
-    return buzzing.groupBy(*keys).agg(*(F.max(of).alias(peak) for peak, of in PEAKS.items()))
+    return buzzing.groupBy(*keys).agg(*_peaks())
+
+
+def _peaks() -> list[Column]:
+    return [F.max(of).alias(peak) for peak, of in PEAKS.items()]
+
+
+def _spelled_summary(buzzing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return buzzing.groupBy(*keys).agg(*_peaks(), F.min("spelling").alias("spelling"))
 
 
 def buzz_today(history: DataFrame, as_of: datetime, rule: BuzzRule = BuzzRule()) -> DataFrame:
-    """One row per feed and player that has buzzed on ``as_of``'s day so far."""
-    return buzz_summary(buzz_candidates(history, as_of, rule))
+    """One row per feed and player that has buzzed on ``as_of``'s day so far.
+
+    A player of several spellings gets the smallest among those buzzing rows.
+    """
+    return as_spelled(_spelled_summary(_buzzing_today(history, as_of, rule), ["feed", "player"]))
 
 
 def report_order() -> list[Column]:
@@ -52,7 +77,7 @@ def _numbered(alerted: DataFrame, message: Sequence[str]) -> DataFrame:
     return alerted.select(*message, row_index.cast("long").alias("row_index"), "player", *PEAKS)
 
 
-def _not_in_ledger(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+def not_in_ledger(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """The candidates that their feed's ledger does not hold for that day, up to their time.
 
     Nulls behave as in SQL's NOT IN, since a nameless row could be anybody: a nameless send blocks
@@ -78,16 +103,26 @@ def _not_in_ledger(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def not_alerted_today(today: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
+def not_alerted_today(
+    today: DataFrame, ledger: DataFrame, as_of: datetime, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
     """The rows of ``buzz_today`` that still need an alert, numbered as in the message."""
     day_ledger = ledger.filter(F.col("time_fetched").between(moment(as_of.date()), moment(as_of)))
-    unsent = _not_in_ledger(today.withColumn("time_fetched", moment(as_of)), day_ledger)
-    return _numbered(unsent, ["feed"])
+    candidates = today.withColumn("time_fetched", moment(as_of))
+    unsent = not_in_ledger(matched(candidates, rule.collated), matched(day_ledger, rule.collated))
+    return _numbered(as_spelled(unsent), ["feed"])
+
 
+def for_whole_days(ledger: DataFrame) -> DataFrame:
+    """A ledger for checks made after the fact, in which a send counts from the start of its day."""
+    return ledger.withColumn("time_fetched", day_start("time_fetched"))
 
-def buzz_alerts(rates: DataFrame, rule: BuzzRule = BuzzRule()) -> DataFrame:
-    """The alerts that a history calls for: each named player's first buzzing row of a day."""
-    first = F.min(F.struct("time_fetched", "buzz_index", "adds", "adds_per_minute"))
+
+def buzz_alerts(
+    rates: DataFrame, rule: BuzzRule = BuzzRule(), carry: Sequence[str] = ()
+) -> DataFrame:
+    """The alerts that rates call for: each named player's first buzzing row of a day."""
+    first = F.min(F.struct("time_fetched", "buzz_index", "adds", "adds_per_minute", *carry))
     return (
         rates.filter(F.col("player").isNotNull() & is_buzzing(rule))
         .groupBy(*SERIES, calendar_day().alias("date"))
@@ -96,6 +131,14 @@ def buzz_alerts(rates: DataFrame, rule: BuzzRule = BuzzRule()) -> DataFrame:
     )
 
 
+def due_alerts(history: DataFrame, rule: BuzzRule = BuzzRule()) -> DataFrame:
+    """The ``buzz_alerts`` of a whole history, with players matched as ``rule`` says."""
+    if not rule.collated:
+        return buzz_alerts(counter_rates(history), rule)
+    rates = counter_rates(matched(history, collated=True), carry=["spelling"])
+    return as_spelled(buzz_alerts(rates, rule, carry=["spelling"]))
+
+
 def as_message_rows(alerts: DataFrame) -> DataFrame:
     """The rows of ``buzz_alerts``, named and numbered as their messages list them."""
     peaks = alerts.withColumnsRenamed({of: peak for peak, of in PEAKS.items()})
@@ -117,16 +160,16 @@ def alerts_at_polls(
         F.min("time_fetched").alias("first_poll")
     )
     buzzing = (
-        counter_rates(history)
+        counter_rates(matched(history, rule.collated), carry=["spelling"])
         .filter(is_buzzing(rule))
         .withColumn("date", calendar_day())
         .join(first_polls, ["feed", "date"])
         .withColumn("time_fetched", F.greatest("time_fetched", "first_poll"))
     )
     first_chances = (
-        buzz_summary(buzzing, [*SERIES, "date", "time_fetched"])
+        _spelled_summary(buzzing, [*SERIES, "date", "time_fetched"])
         .groupBy(*SERIES, "date")
-        .agg(F.min(F.struct("time_fetched", *PEAKS)).alias("first"))
+        .agg(F.min(F.struct("time_fetched", *PEAKS, "spelling")).alias("first"))
         .select(*SERIES, "date", "first.*")
     )
     day, time = Window.partitionBy("feed", "date"), F.col("time_fetched")
@@ -134,11 +177,11 @@ def alerts_at_polls(
     nameless = F.col("player").isNull()
     opened_nameless = F.min(F.when(nameless, time)).over(day).eqNullSafe(opening)
     passed = (
-        _not_in_ledger(first_chances, ledger)
+        not_in_ledger(first_chances, matched(ledger, rule.collated))
         .withColumn("passes", (time == opening) | ~(nameless | opened_nameless))
         .filter("passes")
     )
-    return _numbered(passed, ["feed", "time_fetched"])
+    return _numbered(as_spelled(passed), ["feed", "time_fetched"])
 
 
 def alert_context(history: DataFrame) -> DataFrame:
@@ -149,7 +192,4 @@ def alert_context(history: DataFrame) -> DataFrame:
     """
     observations = history.select(*OBSERVATION)
     newest_days = observations.groupBy("feed").agg(day_start(F.max("time_fetched")).alias("since"))
-    # Each row of the newest day is a group of its own; a player's older rows share one.
-    own_group = F.when(F.col("time_fetched") >= F.col("since"), F.struct(*SERIES_ORDER))
-    rows = lookup(observations, newest_days, ["feed"]).select(*OBSERVATION, own_group.alias("own"))
-    return last_per_key(rows, [*SERIES, "own"], SERIES_ORDER).drop("own")
+    return with_predecessors(lookup(observations, newest_days, ["feed"]), F.col("since"))

@@ -101,8 +101,13 @@ def _links(occasions: DataFrame, min_shared: int, min_overlap: Fraction) -> Data
         .agg(possible.alias("possible"))
         .filter(suffices(F.col("possible")))
     )
+    # A player's occasions are counted in parts, so that one who buzzes everywhere is spread out.
+    parts = F.ceil(F.col("size_a") / _CROWDED)
+    own_part = F.pmod(F.hash(*_OCCASION), parts)
+    occasions_of_a = side(occasions, "a", ["size"]).withColumn("part", own_part)
     return (
-        candidates.join(side(occasions, "a", []), "a")
+        candidates.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .join(occasions_of_a, ["a", "size_a", "part"])
         .join(side(occasions, "b", []), ["b", *_OCCASION], "left_semi")
         .groupBy(*pair)
         .count()

@@ -77,24 +77,39 @@ def top_daily_adds_collated(history: DataFrame, places: int = PLACES) -> DataFra
     return top_with_ties(peaks, "max_adds", places)
 
 
-def peak_times(rates: DataFrame, places: int | None = None) -> DataFrame:
-    """One row per daily peak rate and time, on any day, at which that player had that rate.
+def _at_peak_rates(rates: DataFrame) -> DataFrame:
+    """The rows whose rate is their series' peak on ``peak_days`` days. One a day ``is_peak``.
 
-    With ``places``, only the peaks of each feed's daily leaders count, and they get their rank.
+    Rates come partitioned by series, so both windows only sort.
     """
-    rated = materialize(
-        rates.select(*SERIES, "time_fetched", "adds_per_minute").dropna(subset="adds_per_minute")
+    highest_first = Window.partitionBy(*SERIES, "date").orderBy(F.desc(PEAK_RATE))
+    return (
+        rates.select(*SERIES, "time_fetched", F.col("adds_per_minute").alias(PEAK_RATE))
+        .dropna(subset=PEAK_RATE)
+        .withColumn("date", calendar_day())
+        .withColumn("is_peak", F.row_number().over(highest_first) == 1)
+        .withColumn("peak_days", F.count_if("is_peak").over(Window.partitionBy(*SERIES, PEAK_RATE)))
+        .filter("peak_days > 0")
     )
-    peaks = daily_max_rate(rated)
-    if places is not None:
-        peaks = top_with_ties(peaks, PEAK_RATE, places)
-    times = rated.withColumnRenamed("adds_per_minute", PEAK_RATE)
-    measures = [column for column in peaks.columns if column not in PLAYER_DAY]
-    return lookup(times, peaks, [*SERIES, PEAK_RATE]).select(*PLAYER_DAY, "time_fetched", *measures)
+
+
+def peak_times(rates: DataFrame) -> DataFrame:
+    """Once each, the times at which a named player had a rate that is their peak of some day."""
+    named = _at_peak_rates(rates.dropna(subset="player"))
+    return named.select("feed", "player", "time_fetched", PEAK_RATE, "peak_days")
+
+
+def top_daily_rate(rates: DataFrame, places: int = PLACES) -> DataFrame:
+    """Each feed's daily leaders by peak rate, with each time, on any day, they had that rate."""
+    times = materialize(_at_peak_rates(rates))
+    peaks = times.filter("is_peak").select(*PLAYER_DAY, PEAK_RATE)
+    leaders = top_with_ties(peaks, PEAK_RATE, places)
+    matches = lookup(times.drop("date"), leaders, [*SERIES, PEAK_RATE])
+    return matches.select(*PLAYER_DAY, "time_fetched", PEAK_RATE, "daily_rank")
 
 
 def top_daily_rate_same_day(rates: DataFrame, places: int = PLACES) -> DataFrame:
-    """The leaders' ``peak_times`` that fall on the day of the peak, found in one pass."""
+    """The rows of ``top_daily_rate`` that fall on the day of the peak, found in one pass."""
     rate = F.col("adds_per_minute")
     at_peak = materialize(
         rates.withColumn("date", calendar_day())

@@ -5,15 +5,16 @@ midnight and absences, so a nightly reset shows as a negative rate.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions import arithmetic
+from boardwatch.functions.names import fold_spelling
 from boardwatch.functions.times import calendar_day, hour_start, moment, whole_seconds
 from boardwatch.operators.sequences import last_per_key, with_neighbours
-from boardwatch.operators.skew import has_hot_key, lookup
+from boardwatch.operators.skew import has_hot_key
 from boardwatch.session import materialize
 
 # Sorts compare the start of their first key fastest, and feed names tend to start alike.
@@ -24,6 +25,13 @@ ROW_KEY = ("feed", "time_fetched", "buzz_index")
 OBSERVATION = (*ROW_KEY, "player", "adds")
 
 
+def matched(rows: DataFrame, collated: bool) -> DataFrame:
+    """Move each player's name to ``spelling``, and make ``player`` what it is compared by."""
+    player = F.col("player")
+    compared = fold_spelling(player) if collated else player
+    return rows.withColumns({"spelling": player, "player": compared})
+
+
 def previous_observations(
     history: DataFrame,
     earlier: DataFrame | None = None,
@@ -79,28 +87,24 @@ def counter_rates(
     )
 
 
-def rates_since(history: DataFrame, first_day: date, places: int) -> DataFrame:
-    """The rates in a board's first ``places`` from ``first_day`` on.
+def rates_since(
+    history: DataFrame, first_day: date, places: int, collated: bool = False
+) -> DataFrame:
+    """The ``matched`` rates in a board's first ``places`` from ``first_day`` on.
 
-    Most series find their predecessor on the eve of that day. Older days are searched only for the
-    few that do not, so the bulk of the history is filtered as it is read instead of being sorted.
+    The history is scanned once, and all that is older shrinks to one row per series on the way.
     """
-    eve, time = first_day - timedelta(days=1), F.col("time_fetched")
-    recent, leading = time >= moment(first_day), F.col("buzz_index") <= places
-    # The newest days lie in a few files, so they are spread out first.
-    since_eve = materialize(from_day(history, eve).select(*OBSERVATION).hint("rebalance", *SERIES))
-    # Joining on a hash matches null players too. A collision only lets spare rows through.
-    series = F.xxhash64(*SERIES).alias("series")
-    absent_on_eve = (
-        since_eve.groupBy(*SERIES)
-        .agg((F.bool_and(recent) & F.bool_or(leading)).alias("absent"))
-        .filter("absent")
-        .select(series)
-    )
-    older = history.filter(time < moment(eve)).select(*OBSERVATION, series)
-    needed = lookup(older, absent_on_eve, ["series"], "left_semi").drop("series")
-    earlier = last_observations(since_eve.filter(~recent).unionByName(needed))
-    return counter_rates(since_eve.filter(recent), earlier).filter(leading)
+    needed = materialize(with_predecessors(history, moment(first_day)))
+    rates = counter_rates(matched(needed, collated), carry=["spelling"])
+    return from_day(rates, first_day).filter(F.col("buzz_index") <= places)
+
+
+def with_predecessors(history: DataFrame, since: Column) -> DataFrame:
+    """The distinct observations from ``since`` on, and each series' last one before."""
+    # Each recent row is a group of its own; a player's older rows share one.
+    own_group = F.when(F.col("time_fetched") >= since, F.struct(*SERIES_ORDER))
+    rows = history.select(*OBSERVATION, own_group.alias("own"))
+    return last_per_key(rows, [*SERIES, "own"], SERIES_ORDER).drop("own")
 
 
 def from_day(history: DataFrame, day: date) -> DataFrame:
@@ -120,7 +124,11 @@ def last_observations(history: DataFrame) -> DataFrame:
 
 
 def rate_changes(
-    recent: DataFrame, last_rows: DataFrame, arrivals: DataFrame, first_day: date
+    recent: DataFrame,
+    last_rows: DataFrame,
+    arrivals: DataFrame,
+    first_day: date,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The rows to insert or update in a rate table now that ``arrivals`` have come.
 
@@ -134,7 +142,8 @@ def rate_changes(
     )
     without_successor = last_rows.filter(F.col("time_fetched") < start)
     earlier = without_successor.unionByName(named_by_successor.select(*OBSERVATION))
-    observations = recent.select(*OBSERVATION).unionByName(arrivals.select(*OBSERVATION))
+    columns = [*OBSERVATION, *carry]
+    observations = recent.select(columns).unionByName(arrivals.select(columns))
     predecessor = F.struct("prev_adds", "prev_time_fetched")
     old = recent.select(
         *ROW_KEY,
@@ -143,7 +152,7 @@ def rate_changes(
     )
     action = F.when(F.col("old_predecessor").isNull(), "insert").otherwise("update")
     return (
-        counter_rates(observations, earlier)
+        counter_rates(observations, earlier, carry)
         .join(old, list(ROW_KEY), "left")
         .filter(~predecessor.eqNullSafe(F.col("old_predecessor")))
         .withColumn("action", action)

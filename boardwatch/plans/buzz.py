@@ -1,5 +1,6 @@
 """Queries on fast risers and the alerts about them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.jobs import backfill
-from boardwatch.operators import alert_review, buzz, co_buzz, identity
+from boardwatch.operators import alert_review, buzz, co_buzz
 from boardwatch.operators.leaderboards import PLAYER_DAY
 from boardwatch.plans.leaderboards import DAILY_RANK_SQL
 from boardwatch.plans.rates import AS_OF, COUNTER_RATES_SQL, history_rates
@@ -38,7 +39,7 @@ def _today_sql(as_of: datetime) -> str:
 
 def due_alerts(spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()) -> DataFrame:
     """The trend alerts that the stored history calls for, without recording them."""
-    return buzz.buzz_alerts(history_rates(spark, data_dir), rule)
+    return buzz.due_alerts(HISTORY.read(spark, data_dir), rule)
 
 
 BUZZ_CANDIDATES_SQL = _candidates_sql(AS_OF)
@@ -64,11 +65,12 @@ def buzz_today(
 
 
 BUZZ_TODAY_COLLATED_SQL = f"""
-WITH respelled AS (
-    SELECT * REPLACE (min(player) OVER (PARTITION BY feed, lower(strip_accents(player))) AS player)
-    FROM trend_snapshots
-)
-{BUZZ_TODAY_SQL.replace("trend_snapshots", "respelled")}
+WITH folded AS (SELECT * REPLACE (lower(strip_accents(player)) AS player) FROM trend_snapshots)
+SELECT feed, min(spelling) AS player, {_PEAKS_SQL}
+FROM ({BUZZ_CANDIDATES_SQL.replace("trend_snapshots", "folded")}) buzzing
+JOIN (SELECT feed, time_fetched, buzz_index, player AS spelling FROM trend_snapshots)
+    USING (feed, time_fetched, buzz_index)
+GROUP BY feed, buzzing.player
 """
 
 
@@ -76,8 +78,8 @@ def buzz_today_collated(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: BuzzRule = BuzzRule()
 ) -> DataFrame:
     """The day's fast risers, with players matched regardless of case and accents."""
-    history = identity.with_one_spelling(HISTORY.read(spark, data_dir))
-    return buzz.buzz_today(history, as_of, rule).orderBy("feed", *buzz.report_order())
+    today = buzz.buzz_today(HISTORY.read(spark, data_dir), as_of, replace(rule, collated=True))
+    return today.orderBy("feed", *buzz.report_order())
 
 
 BUZZ_SUMMARY_SQL = f"""
@@ -117,7 +119,7 @@ def not_alerted_today(
 ) -> DataFrame:
     """Today's fast risers that the ledger does not hold yet. A missing ledger counts as empty."""
     today = buzz.buzz_today(HISTORY.read(spark, data_dir), as_of, rule)
-    return buzz.not_alerted_today(today, BUZZ_LEDGER.read(spark, data_dir), as_of)
+    return buzz.not_alerted_today(today, BUZZ_LEDGER.read(spark, data_dir), as_of, rule)
 
 
 LEDGER_APPEND_SQL = f"""
@@ -136,7 +138,7 @@ def ledger_append(
     """Record the players of ``not_alerted_today`` as sent at ``as_of``; the rows as read back."""
     today = buzz.buzz_today(HISTORY.read(spark, data_dir), as_of, rule)
     path = work_folder(spark, "buzz-ledger", tables)
-    return backfill.record_check(today, as_of, path, BUZZ_LEDGER.read(spark, data_dir))
+    return backfill.record_check(today, as_of, path, BUZZ_LEDGER.read(spark, data_dir), rule)
 
 
 BUZZ_ALERTS_SQL = f"""

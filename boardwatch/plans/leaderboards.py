@@ -80,28 +80,29 @@ def daily_rate_leaders(spark: SparkSession, data_dir: str, places: int = PLACES)
     return leaderboards.top_with_ties(daily_max_rate(spark, data_dir), PEAK_RATE, places)
 
 
-def _with_times_sql(peaks: str) -> str:
-    return f"""
-    SELECT p.feed, p.date, p.player, r.time_fetched, p.* EXCLUDE (feed, date, player)
-    FROM ({peaks}) p JOIN ({COUNTER_RATES_SQL}) r
-      ON r.feed = p.feed AND r.player = p.player AND r.adds_per_minute = p.{PEAK_RATE}
-    """
-
-
-PEAK_TIMES_SQL = _with_times_sql(DAILY_MAX_RATE_SQL)
+PEAK_TIMES_SQL = f"""
+SELECT feed, player, time_fetched, {PEAK_RATE}, peak_days
+FROM (SELECT feed, player, time_fetched, adds_per_minute AS {PEAK_RATE} FROM ({COUNTER_RATES_SQL}))
+JOIN (SELECT feed, player, {PEAK_RATE}, count(*) AS peak_days FROM ({DAILY_MAX_RATE_SQL}) GROUP BY ALL)
+    USING (feed, player, {PEAK_RATE})
+"""
 
 
 def peak_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's daily peak rate, with each time at which the player had that rate."""
+    """Each time at which a player had a daily peak rate, and on how many days it was the peak."""
     return leaderboards.peak_times(history_rates(spark, data_dir))
 
 
-TOP_DAILY_RATE_SQL = _with_times_sql(DAILY_RATE_LEADERS_SQL)
+TOP_DAILY_RATE_SQL = f"""
+SELECT p.feed, p.date, p.player, r.time_fetched, p.{PEAK_RATE}, p.daily_rank
+FROM ({DAILY_RATE_LEADERS_SQL}) p JOIN ({COUNTER_RATES_SQL}) r
+  ON r.feed = p.feed AND r.player = p.player AND r.adds_per_minute = p.{PEAK_RATE}
+"""
 
 
 def top_daily_rate(spark: SparkSession, data_dir: str, places: int = PLACES) -> DataFrame:
     """Each feed's daily leaders by peak rate, with every time, on any day, they had that rate."""
-    leaders = leaderboards.peak_times(history_rates(spark, data_dir), places)
+    leaders = leaderboards.top_daily_rate(history_rates(spark, data_dir), places)
     return leaders.orderBy("feed", F.desc(PEAK_RATE), "player", "date", "time_fetched")
 
 

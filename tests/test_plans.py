@@ -23,6 +23,7 @@ SHUFFLES = {
     "counter_rates": 1,
     "daily_max_rate": 1,
     "due_alerts": 1,
+    "peak_times": 1,
     "share_of_total": 1,
     "zip_tables": 1,
     "history_quality": 2,
@@ -66,18 +67,15 @@ def test_the_leaderboard_reads_four_columns_and_limits_before_ranking(spark, sam
     assert re.search(r"rank\(.*, 10, Partial", plan)
 
 
-def test_todays_report_scans_twice_and_pushes_its_times_into_both_scans(
-    spark, sample_dir, capsys, monkeypatch
-):
+def test_todays_report_scans_the_history_once(spark, sample_dir, capsys, monkeypatch):
     def explain_first(rows):
         rows.explain("formatted")
         return materialize(rows)
 
     monkeypatch.setattr(rates, "materialize", explain_first)
     plans = plan_of(QUERIES["buzz_today"](spark, sample_dir), capsys)
-    since_eve, older = re.findall(r"PushedFilters: .*", plans)
-    assert "GreaterThanOrEqual(time_fetched,2024-01-14T00:00)" in since_eve
-    assert "LessThan(time_fetched,2024-01-14T00:00)" in older
+    [scan] = re.findall(r"PushedFilters: .*", plans)
+    assert "LessThanOrEqual(time_fetched,2024-01-15T23:59:59)" in scan
 
 
 def test_recent_days_are_read_without_opening_older_partitions(spark, tmp_path):

@@ -90,12 +90,37 @@ def test_a_peak_matches_the_same_rate_on_other_days_unless_told_not_to(history):
     all_rates = rates.counter_rates(history)
     same_day = {(FIRST_DAY, at("01-01 10:10:02")), (SECOND_DAY, at("01-02 05:05:02"))}
     for leaders, expected in (
-        (leaderboards.peak_times, {*same_day, (SECOND_DAY, at("01-01 10:15:02"))}),
+        (leaderboards.top_daily_rate, {*same_day, (SECOND_DAY, at("01-01 10:15:02"))}),
         (leaderboards.top_daily_rate_same_day, same_day),
     ):
         assert set(tuples(leaders(all_rates), "date", "time_fetched")) == expected
 
 
+def test_an_idle_player_has_each_peak_time_once(spark):
+    times = [f"01-0{day} {hour}:00" for day in (1, 2, 3) for hour in (10, 11)]
+    idle = rates.counter_rates(boards(spark, *((time, [("Ann", 5)]) for time in times)))
+    peaks = tuples(leaderboards.peak_times(idle), "time_fetched", "peak_days")
+    assert peaks == [(at(time), 3) for time in times[1:]]
+
+
+def test_collated_risers_ignore_later_spellings_and_are_blocked_by_any_spelling(spark):
+    history = boards(
+        spark,
+        ("01-01 23:55", [("Jose", 0), ("zoe", 0)]),
+        ("01-02 00:00", [("josé", 100), ("ZOE", 100)]),
+        ("01-02 00:05", [("jose", 300), ("Zoë", 100)]),
+        ("01-02 13:00", [("JOSE", 90_000)]),
+    )
+    noon, rule = at("01-02 12:00"), BuzzRule(collated=True)
+    today = buzz.buzz_today(history, noon, rule)
+    assert tuples(today, "player", "max_daily_apm") == [("ZOE", 20), ("jose", 40)]
+    assert buzz.buzz_today(history, noon).isEmpty()
+    assert tuples(buzz.due_alerts(history, rule), "player") == [("ZOE",), ("josé",)]
+    ledger = frame(spark, inputs.BUZZ_LEDGER.schema, [("f", "José", at("01-02 00:00:05"))])
+    assert tuples(buzz.not_alerted_today(today, ledger, noon, rule), "player") == [("ZOE",)]
+    assert buzz.not_alerted_today(today, ledger, noon).count() == 2
+
+
 def test_ties_share_the_last_place(spark):
     peaks = [*range(20, 11, -1), 11, 11, 10, None]
     history = boards(spark, ("01-01 10:00:00", [(f"P{n}", adds) for n, adds in enumerate(peaks)]))
