@@ -9,9 +9,10 @@ from boardwatch.operators.free_agents import POLL
 from boardwatch.operators.messages import free_agent_messages
 from boardwatch.operators.page_audit import LISTING
 from boardwatch.rules import FreeAgentRule
+from boardwatch.session import concurrently
 from boardwatch.sources import inputs, schemas
-from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable, write_all
+from boardwatch.sources.ledger_csv import CsvLedgers
+from boardwatch.sources.tables import AppendTable
 
 
 class ListingsJob(PageJob):
@@ -30,8 +31,8 @@ class ListingsJob(PageJob):
 class FreeAgentPollJob(ListingsJob):
     """Record each alert in ``alerts`` and ``outbox``, and replace the league's file in ``ledgers``.
 
-    ``last_alerts`` holds all leagues' ledgers as one table, so that a run need not open a file per
-    league. It starts from ``earlier_ledger``, the ledgers from before this job took over.
+    The files are the job's live state: each run reads those of the polled leagues anew, so an edit
+    or a reset takes effect at once. They start from ``earlier_ledger``, if one is given.
     """
 
     def __init__(
@@ -47,31 +48,28 @@ class FreeAgentPollJob(ListingsJob):
         self.alerts = AppendTable(spark, f"{folder}/alerts", schemas.PAGE_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
         self.ledgers = CsvLedgers(spark, f"{folder}/ledgers")
-        self.last_alerts = ReplacedTable(spark, f"{folder}/last_page_alerts", LEDGER_SCHEMA)
+        self.manifest = self.ledgers.manifest
         self.row_quarantine = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
 
     def _take_over(self) -> None:
-        if self.earlier_ledger is not None and not self.last_alerts.batches():
-            self.last_alerts.write(self.earlier_ledger, SEED_BATCH)
+        if self.earlier_ledger is not None and not self.page_log.batches():
+            self.ledgers.write(self.earlier_ledger, origin="earlier")
 
     def _process(self, polls: DataFrame, batch: int) -> None:
         super()._process(polls, batch)
-        rows, ledger = self.listings.read_batch(batch), self.last_alerts.read(before=batch)
+        rows = self.listings.read_batch(batch)
         # A page without rows is a poll too.
-        candidates = (
-            self.page_log.read_batch(batch)
-            .filter(intake.is_poll())
-            .select("page_id", *POLL)
-            .join(free_agents.candidates_per_poll(rows, self.rule), list(POLL), "left")
-            .withColumn("candidates", F.coalesce("candidates", F.array()))
-        )
+        polled = self.page_log.read_batch(batch).filter(intake.is_poll()).select("page_id", *POLL)
+        candidates = polled.join(
+            free_agents.candidates_per_poll(rows, self.rule), list(POLL), "left"
+        ).withColumn("candidates", F.coalesce("candidates", F.array()))
+        ledger = self.ledgers.read(polled)
         self.alerts.write(free_agents.cooldown_alerts(candidates, ledger, self.rule), batch)
 
         sent = self.alerts.read_batch(batch)
-        outputs = {
-            self.ledgers: free_agents.last_alert_ledger(sent),
-            self.outbox: free_agent_messages(sent, self.feeds),
-            self.last_alerts: free_agents.ledger_after(ledger, sent),
-            self.row_quarantine: free_agents.malformed_rows(rows),
-        }
-        write_all(batch, outputs)
+        concurrently(
+            self.spark,
+            lambda: self.ledgers.write(free_agents.last_alert_ledger(sent), f"batch-{batch}"),
+            lambda: self.outbox.write(free_agent_messages(sent, self.feeds), batch),
+            lambda: self.row_quarantine.write(free_agents.malformed_rows(rows), batch),
+        )

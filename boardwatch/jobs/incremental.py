@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import leaderboards, rates
+from boardwatch.operators.skew import with_keys_of
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, DailyTable, ReplacedTable, write_all
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, DailyTable, KeyedTable, write_all
 
 
 class LastObservations:
     """Each player's newest row. A late row never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = ReplacedTable(spark, f"{folder}/last_observations", schemas.LAST_OBSERVATIONS)
+        path = f"{folder}/last_observations"
+        self.table = KeyedTable(spark, path, schemas.LAST_OBSERVATIONS, rates.SERIES)
 
     def apply(self, load: DataFrame, batch: int) -> None:
         """Insert the load's new players and update the known ones."""
-        known = self.table.read(before=batch)
+        known = self.table.read_for(load, before=batch)
         candidates = known.unionByName(load.select(*known.columns))
         self.table.write(rates.last_observations(candidates), batch)
 
@@ -64,7 +66,8 @@ class RepairedRates:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = DailyTable(spark, f"{folder}/repaired_rates", f"{schemas.RATES}, date date")
         self.changes = AppendTable(spark, f"{folder}/rate_changes", schemas.RATE_CHANGES)
-        self.last_rows = ReplacedTable(spark, f"{folder}/last_rated_rows", schemas.OBSERVATIONS)
+        path = f"{folder}/last_rated_rows"
+        self.last_rows = KeyedTable(spark, path, schemas.OBSERVATIONS, rates.SERIES)
 
     def create(self, history: DataFrame) -> None:
         """Fill the table from the rows known so far, before the first load."""
@@ -80,7 +83,8 @@ class RepairedRates:
         if first_day is None:
             return
         recent = self.table.read(before=batch).filter(F.col("date") >= first_day)
-        last = self.last_rows.read(before=batch)
+        recent = with_keys_of(recent, load, rates.SERIES)
+        last = self.last_rows.read_for(load, before=batch)
         outputs = {
             self.changes: rates.rate_changes(recent, last, load, first_day),
             self.last_rows: rates.last_observations(last.unionByName(load.select(*last.columns))),

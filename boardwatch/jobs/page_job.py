@@ -1,19 +1,17 @@
 """What the two poll jobs share: taking in each page exactly once, across stops and reruns."""
 
 from abc import ABC, abstractmethod
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import moment
 from boardwatch.operators import intake
 from boardwatch.operators.page_audit import PageKind, rejected_pages
 from boardwatch.operators.skew import lookup
-from boardwatch.session import cached, concurrently
+from boardwatch.session import cached, concurrently, materialize
 from boardwatch.sources import files, schemas
 from boardwatch.sources.html_tables import with_tables
-from boardwatch.sources.tables import AppendTable, ReplacedTable
+from boardwatch.sources.tables import AppendTable, ReplacedTable, TimedTable, first_day
 
 
 class PageJob(ABC):
@@ -21,7 +19,7 @@ class PageJob(ABC):
 
     ``page_log`` records every page's outcome, and ``quarantine`` holds the pages that are no polls.
     A batch writes ``page_log`` first and ``last_polls`` last, so a batch that is only in the former
-    was interrupted. ``batch_ends`` lets a run skip old batches without opening them.
+    was interrupted.
     """
 
     kind: PageKind
@@ -30,10 +28,9 @@ class PageJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.page_log = AppendTable(spark, f"{folder}/page_log", self.page_log_schema)
+        self.page_log = TimedTable(spark, f"{folder}/page_log", self.page_log_schema)
         self.quarantine = AppendTable(spark, f"{folder}/page_quarantine", schemas.PAGE_QUARANTINE)
         self.last_polls = ReplacedTable(spark, f"{folder}/last_polls", self.last_polls_schema)
-        self.batch_ends = ReplacedTable(spark, f"{folder}/batch_ends", schemas.BATCH_ENDS)
 
     def run(self, pages: DataFrame) -> None:
         """Finish an interrupted batch, then take in those of ``pages`` not seen before."""
@@ -45,8 +42,7 @@ class PageJob(ABC):
                 raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")
             self._run_batch(pages.join(started, "page_id", "left_semi"), batch)
             batch += 1
-        unseen = self._unseen(pages)
-        if not unseen.isEmpty():
+        if (unseen := self._unseen(pages)) is not None:
             self._run_batch(unseen, batch)
 
     def apply(self, pages: DataFrame, _batch: int) -> None:
@@ -61,24 +57,26 @@ class PageJob(ABC):
                 raise ValueError(f"{self.folder} holds the tables of another kind of job")
             files.make_folder(self.spark, marker)
 
-    def _batches_since(self, time: date | datetime, before: int | None = None) -> list[int]:
-        """The numbers of the batches that have a page from ``time`` or later."""
-        ends = self.batch_ends.read(before).filter(F.col("newest") >= moment(time))
-        return [end.batch_no for end in ends.collect()]
+    def _unseen(self, pages: DataFrame) -> DataFrame | None:
+        """The pages that ``page_log`` lacks, if any. They are found once, without reading html.
 
-    def _unseen(self, pages: DataFrame) -> DataFrame:
-        """The pages that ``page_log`` lacks."""
+        Ids rise as pages arrive, so their range lets later scans skip the files of older pages.
+        """
+        if (oldest := first_day(pages)) is None:
+            return None
         if not self.page_log.batches():
             return pages
-        oldest = pages.agg(F.min("time_fetched")).first()[0]
-        if oldest is None:
-            return pages
-        recent = self.page_log.read_batches(self._batches_since(oldest))
-        return pages.join(recent, "page_id", "left_anti")
+        logged = self.page_log.read_since(oldest)
+        new = materialize(pages.select("page_id").distinct().join(logged, "page_id", "left_anti"))
+        lowest, highest = new.agg(F.min("page_id"), F.max("page_id")).first()
+        if lowest is None:
+            return None
+        recent = pages.filter(F.col("page_id").between(lowest, highest))
+        return lookup(recent, new, ["page_id"], "left_semi")
 
     def _run_batch(self, pages: DataFrame, batch: int) -> None:
         """Process one batch of pages. Repeating a batch completes it and changes nothing else."""
-        with cached(self.kind.check(with_tables(pages)).drop("html")) as checked:
+        with cached(self.kind.check(with_tables(pages))) as checked:
             concurrently(self.spark, checked.count, self._take_over)
             last_polls = self.last_polls.read(before=batch)
             self.page_log.write(self._screen(checked, last_polls), batch)
@@ -89,14 +87,9 @@ class PageJob(ABC):
                 self.spark,
                 lambda: self._process(polls.filter(intake.is_poll()), batch),
                 lambda: self._set_aside(pages, log.filter(~intake.is_poll()), batch),
-                lambda: self._note_end(log, batch),
             )
         self.last_polls.write(intake.advance_last_polls(last_polls, log), batch)
 
-    def _note_end(self, log: DataFrame, batch: int) -> None:
-        end = log.agg(F.lit(batch), F.max(F.greatest("time_fetched", "poll_time")))
-        self.batch_ends.write(self.batch_ends.read(before=batch).union(end).coalesce(1), batch)
-
     def _set_aside(self, pages: DataFrame, refused: DataFrame, batch: int) -> None:
         """Quarantine the few refused pages. Reading their html again beats caching everyone's."""
         reasons = refused.select("page_id", F.col("outcome").alias("reason"))

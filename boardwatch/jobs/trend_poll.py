@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import calendar_day, moment
+from boardwatch.functions.times import moment
 from boardwatch.jobs.page_job import PageJob
 from boardwatch.operators import buzz, intake, trend_pages
 from boardwatch.operators.fingerprints import fingerprint, snapshot_fingerprints
 from boardwatch.operators.messages import buzz_messages
 from boardwatch.operators.page_audit import TREND
-from boardwatch.operators.rates import OBSERVATION
+from boardwatch.operators.rates import OBSERVATION, SNAPSHOT
 from boardwatch.operators.sequences import newest_poll
-from boardwatch.operators.snapshots import with_storage_columns
+from boardwatch.operators.skew import lookup
+from boardwatch.operators.snapshots import compare_snapshots, share_of_total, with_storage_columns
 from boardwatch.rules import BuzzRule
-from boardwatch.session import concurrently, materialize
+from boardwatch.session import cached, concurrently, materialize
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import SEED_BATCH, AppendTable, ReplacedTable
+from boardwatch.sources.tables import SEED_BATCH, AppendTable, KeyedTable, TimedTable, first_day
 
 
 class HistoryJob(PageJob):
@@ -39,9 +40,13 @@ class HistoryJob(PageJob):
         self.history = AppendTable(spark, f"{folder}/history", schemas.HISTORY, "fetch_date")
 
     def _take_over(self) -> None:
-        if self.earlier_history is not None and not self.last_polls.batches():
-            rows = newest_poll(self.earlier_history)
-            newest = snapshot_fingerprints(materialize(rows), {"content": F.col("adds")})
+        if self.earlier_history is not None:
+            self._take_over_last_polls(self.earlier_history)
+
+    def _take_over_last_polls(self, history: DataFrame) -> None:
+        if not self.last_polls.batches():
+            rows = materialize(newest_poll(history.select(*OBSERVATION)))
+            newest = snapshot_fingerprints(rows, {"content": F.col("adds")})
             self.last_polls.write(newest.withColumnRenamed("time_fetched", "poll_time"), SEED_BATCH)
 
     def _screen(self, checked: DataFrame, last_polls: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ class HistoryJob(PageJob):
 class TrendPollJob(HistoryJob):
     """After every poll, changed or not, alert the day's risers that ``ledger`` does not hold yet.
 
-    A run reads the new pages and a small ``context`` table, not the history. ``earlier_ledger``
-    holds the alerts sent before this job took over.
+    A run reads the new pages and the polled feeds' part of a small ``context`` table, not the
+    history. ``earlier_ledger`` holds the alerts sent before this job took over.
     """
 
     def __init__(
@@ -72,40 +77,54 @@ class TrendPollJob(HistoryJob):
     ) -> None:
         super().__init__(spark, folder, earlier_history)
         self.feeds, self.rule, self.earlier_ledger = feeds, rule, earlier_ledger
-        self.context = ReplacedTable(spark, f"{folder}/context", schemas.OBSERVATIONS)
-        self.ledger = AppendTable(spark, f"{folder}/ledger", schemas.BUZZ_LEDGER)
+        self.context = KeyedTable(spark, f"{folder}/context", schemas.OBSERVATIONS, ["feed"])
+        self.ledger = TimedTable(spark, f"{folder}/ledger", schemas.BUZZ_LEDGER)
         self.outbox = AppendTable(spark, f"{folder}/outbox", schemas.OUTBOX)
 
-    def _take_over(self) -> None:
-        concurrently(self.spark, super()._take_over, self._take_over_context)
+    def replay_stored(self, snapshots: DataFrame) -> None:
+        """Take stored snapshots as the job's first polls: keep the changed ones, and alert.
+
+        This does nothing once the job has had any poll.
+        """
+        self._claim_folder()
+        if self.last_polls.batches():
+            return
+        polls = materialize(compare_snapshots(snapshots))
+        changed = lookup(snapshots, polls.filter("unchanged").select(*SNAPSHOT), SNAPSHOT, "anti")
+        rows = share_of_total(changed, carry=["team_position", "drops", "total"])
+        self.history.write(with_storage_columns(rows), SEED_BATCH)
+        self._check(polls.select(*SNAPSHOT), SEED_BATCH)
+        self._take_over_last_polls(snapshots)
 
-    def _take_over_context(self) -> None:
-        if self.earlier_history is not None and not self.context.batches():
+    def _take_over(self) -> None:
+        """The context holds each feed's newest poll, so the history is not read again for that."""
+        if self.earlier_history is not None and not self.last_polls.batches():
             self.context.write(buzz.alert_context(self.earlier_history), SEED_BATCH)
+            self._take_over_last_polls(self.context.read())
 
     def _process(self, polls: DataFrame, batch: int) -> None:
         super()._process(polls, batch)
-        stored = self.history.read_batch(batch).select(*OBSERVATION)
-        known = self.context.read(before=batch).unionByName(stored)
-        concurrently(
-            self.spark,
-            lambda: self._alert(known, batch),
-            lambda: self.context.write(buzz.alert_context(known), batch),
-        )
-
-    def _alert(self, known: DataFrame, batch: int) -> None:
         log = self.page_log.read_batch(batch).filter(intake.is_poll())
-        times = log.select("feed", F.col("poll_time").alias("time_fetched"))
-        first_day = times.agg(F.min(calendar_day())).first()[0]
-        if first_day is None:
+        self._check(log.select("feed", F.col("poll_time").alias("time_fetched")), batch)
+
+    def _check(self, polls: DataFrame, batch: int) -> None:
+        if (day := first_day(polls)) is None:
             return
-        sent = self._sent_since(first_day, batch)
-        self.ledger.write(buzz.alerts_at_polls(times, known, sent, self.rule), batch)
+        stored = self.history.read_batch(batch).select(*OBSERVATION)
+        with cached(self.context.read_for(polls, before=batch).unionByName(stored)) as known:
+            concurrently(
+                self.spark,
+                lambda: self._alert(polls, known, self._sent_since(day, batch), batch),
+                lambda: self.context.write(buzz.alert_context(known), batch),
+            )
+
+    def _alert(self, polls: DataFrame, known: DataFrame, sent: DataFrame, batch: int) -> None:
+        self.ledger.write(buzz.alerts_at_polls(polls, known, sent, self.rule), batch)
         self.outbox.write(buzz_messages(self.ledger.read_batch(batch), self.feeds), batch)
 
-    def _sent_since(self, first_day: date, batch: int) -> DataFrame:
-        own = self.ledger.read_batches(self._batches_since(first_day, before=batch))
-        sent = own.select("feed", "player", "time_fetched")
-        if self.earlier_ledger is not None:
-            sent = sent.unionByName(self.earlier_ledger.select(*sent.columns))
-        return sent.filter(F.col("time_fetched") >= moment(first_day))
+    def _sent_since(self, day: date, batch: int) -> DataFrame:
+        sent = self.ledger.read_since(day, before=batch).select("feed", "player", "time_fetched")
+        if self.earlier_ledger is None:
+            return sent
+        earlier = self.earlier_ledger.filter(F.col("time_fetched") >= moment(day))
+        return sent.unionByName(earlier.select(*sent.columns))

@@ -16,7 +16,6 @@ from boardwatch.rules import FreeAgentRule
 from boardwatch.session import work_folder
 from boardwatch.sources import ledger_csv
 from boardwatch.sources.inputs import COOLDOWN_FILES, LISTINGS
-from boardwatch.sources.tables import SEED_BATCH
 
 _CANDIDATE = ("feed", "row_pos", "time_fetched", "name")
 
@@ -189,7 +188,7 @@ def ledger_csv_overwrite(
 ) -> DataFrame:
     """Replace the CSV files of the leagues that are due an alert; all entries as read back."""
     ledgers = ledger_csv.CsvLedgers(spark, work_folder(spark, "ledger-files", tables))
-    ledgers.write(stored_ledger(spark, data_dir), SEED_BATCH)
+    ledgers.write(stored_ledger(spark, data_dir), origin="earlier")
     backfill.replace_due_ledgers(LISTINGS.read(spark, data_dir), ledgers, rule)
     return ledger_csv.ledger_entries(ledgers.read())
 

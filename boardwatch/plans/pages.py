@@ -1,6 +1,7 @@
 """Queries on captured pages, from raw tables to the two whole poll jobs."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from boardwatch.jobs import ingest
 from boardwatch.jobs.free_agent_poll import FreeAgentPollJob, ListingsJob
 from boardwatch.jobs.late_pages import recover_late_pages
 from boardwatch.jobs.trend_poll import HistoryJob, TrendPollJob
-from boardwatch.operators import listing_pages, page_audit, trend_pages
+from boardwatch.operators import buzz, listing_pages, page_audit, trend_pages
 from boardwatch.operators.page_audit import LISTING, TREND, PageKind
-from boardwatch.rules import BuzzRule, FreeAgentRule
+from boardwatch.rules import BuzzRule, FreeAgentRule, Repairs
 from boardwatch.session import work_folder
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.inputs import (
@@ -25,12 +26,21 @@ from boardwatch.sources.inputs import (
 )
 from boardwatch.sources.ledger_csv import ledger_from_files
 
+# The default repairs: two columns under the other names that the sites have used, and any class.
+KNOWN_RENAMES = Repairs({"adds": "Added", "%rost": "%OWN"}, any_table=True)
+
 
 def _on_all_pages(
-    spark: SparkSession, data_dir: str, query: Callable[[DataFrame, PageKind], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    query: Callable[[DataFrame, PageKind], DataFrame],
+    keep_html: bool = False,
 ) -> DataFrame:
-    trend = query(with_tables(TREND_PAGES.read(spark, data_dir)), TREND)
-    return trend.unionByName(query(with_tables(LISTING_PAGES.read(spark, data_dir)), LISTING))
+    trend, listing = (
+        query(with_tables(table.read(spark, data_dir), keep_html), kind)
+        for table, kind in ((TREND_PAGES, TREND), (LISTING_PAGES, LISTING))
+    )
+    return trend.unionByName(listing)
 
 
 def _board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +82,31 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_all_pages(spark, data_dir, page_audit.header_drift)
 
 
-def page_rejects(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
-    """Quarantine the pages that ingestion rejects, with their html; list each with its reason."""
-
+def _filled_quarantine(spark: SparkSession, data_dir: str, tables: str | None) -> ingest.Quarantine:
     def rejected(pages: DataFrame, kind: PageKind) -> DataFrame:
         return page_audit.rejected_pages(kind.check(pages), kind)
 
     quarantine = _quarantine(spark, tables)
-    quarantine.keep_pages(_on_all_pages(spark, data_dir, rejected))
-    return quarantine.pages.read().drop("html")
+    quarantine.keep_pages(_on_all_pages(spark, data_dir, rejected, keep_html=True))
+    return quarantine
+
+
+def page_rejects(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Quarantine the pages that ingestion rejects, with their html; list each with its reason."""
+    return _filled_quarantine(spark, data_dir, tables).pages.read().drop("html")
+
+
+def rejected_pages_replay(
+    spark: SparkSession,
+    data_dir: str,
+    repairs: Repairs = KNOWN_RENAMES,
+    rule: FreeAgentRule = FreeAgentRule(),
+    tables: str | None = None,
+) -> DataFrame:
+    """Quarantine the rejected pages and recover those that ``repairs`` mend; what each one gave."""
+    quarantine = _filled_quarantine(spark, data_dir, tables)
+    quarantine.replay(repairs, rule)
+    return quarantine.replay_report()
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +197,25 @@ def trend_poll_run(
     return job.ledger.read()
 
 
+def collated_alert_run(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule(), tables: str | None = None
+) -> DataFrame:
+    """Run the trend job afresh over stored and new polls, ignoring case and accents; its alerts.
+
+    A player whom the stored ledger names at any time of a day is not alerted on that day.
+    """
+    job = TrendPollJob(
+        spark,
+        work_folder(spark, "collated-trends", tables),
+        FEEDS.read(spark, data_dir),
+        replace(rule, collated=True),
+        earlier_ledger=buzz.for_whole_days(BUZZ_LEDGER.read(spark, data_dir)),
+    )
+    job.replay_stored(HISTORY.read(spark, data_dir))
+    job.run(TREND_PAGES.read(spark, data_dir))
+    return job.ledger.read()
+
+
 def free_agent_poll_run(
     spark: SparkSession,
     data_dir: str,

@@ -5,17 +5,31 @@ entry. It only says that the league has a ledger, because an empty ledger and no
 different alerts.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.cells import parse_share
-from boardwatch.sources.tables import PartitionedTable
+from boardwatch.session import cached, overriding
+from boardwatch.sources import files
+from boardwatch.sources.tables import LISTING_TASKS, KeyedTable
 
 LEDGER_SCHEMA = "feed string, name string, pct_rost double, time_fetched timestamp_ntz"
 
 # The columns of a ledger file, in order, with their titles in its header line.
 CSV_HEADER = {"name": "name", "pct_rost": "%rost", "time_fetched": "time_fetched"}
 
+# On a local or mounted disk, Hadoop would keep a checksum beside each file and refuse an edited one.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# An entry is one line, so a line feed inside a name is written as the symbol for it.
+_LINE_FEED_SYMBOL = "\u240a"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
@@ -64,42 +78,112 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("name").isNotNull())
 
 
+def ledger_to_files(ledger: DataFrame) -> DataFrame:
+    """The (feed, csv_text) of a ledger. A league's ledger is one alert, and so fits a row."""
+    name = F.translate("name", "\n", _LINE_FEED_SYMBOL)
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    share = F.col("pct_rost").cast("string")
+    without_exponent = F.regexp_replace(F.format_string("%.340f", "pct_rost"), r"(?<=\d)0+$", "")
+    line = F.format_string(
+        "%s,%s,%s\n",
+        F.when(name.rlike('[",\r]'), quoted).otherwise(name),
+        F.when(share.contains("E"), without_exponent).otherwise(share),
+        F.col("time_fetched").cast("string"),
+    )
+    lines = F.sort_array(F.collect_list(F.when(name.isNotNull(), line)))
+    header = F.lit(",".join(CSV_HEADER.values()) + "\n")
+    return ledger.groupBy("feed").agg(F.concat_ws("", header, lines).alias("csv_text"))
+
+
+class _Manifest(KeyedTable):
+    """Which folder holds each league's current file. A batch's files appear together with it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "feed string, folder string", ["feed"])
+
+    def add_files(self, ledger_files: DataFrame, origin: str | None) -> None:
+        if origin and files.matching(self.spark, f"{self.path}/batch=*/_origin.{origin}"):
+            return
+        batch = self.next_batch()
+        named = ledger_files.withColumn("league", _folder_name(F.col("feed")))
+
+        def fill(staged: str) -> None:
+            # The files are many and tiny, so the number of tasks must not follow their total size.
+            with cached(named.repartition(self.spark.sparkContext.defaultParallelism)) as rows:
+                # The writer ends each text with a line feed.
+                texts = rows.select("league", F.regexp_replace("csv_text", r"\n\z", ""))
+                folder = F.concat(F.lit(f"batch={batch}/_files/league="), "league")
+                self._save(self._batch(rows.withColumn("folder", folder), batch, None), staged)
+                texts.write.options(**_NO_CHECKSUMS).partitionBy("league").text(f"{staged}/_files")
+            if origin:
+                files.make_folder(self.spark, f"{staged}/_origin.{origin}")
+
+        self._publish(batch, fill)
+
+    def superseded(self) -> list[str]:
+        """An old batch stays for as long as it holds some league's current file."""
+        in_use = self.read().select(F.substring_index("folder", "/", 1)).distinct().collect()
+        kept = {f"{self.path}/{batch}" for (batch,) in in_use}
+        return [folder for folder in super().superseded() if folder not in kept]
+
+
 def _folder_name(feed: Column) -> Column:
-    """A feed's name in ASCII, and never the name that Spark gives the folder for empty values."""
-    return F.replace(F.url_encode(feed), F.lit("__"), F.lit("%5F%5F"))
+    """Safe and short for any name: its first plain characters, to be recognised, and a digest."""
+    readable = F.substring(F.regexp_replace(feed, "[^A-Za-z0-9]+", "-"), 1, 40)
+    return F.concat_ws("-", readable, F.substring(F.sha2(feed, 256), 1, 32))
 
 
-class CsvLedgers(PartitionedTable):
-    """One CSV file per league. A write replaces the files of the leagues that it has rows for."""
+class CsvLedgers:
+    """One current CSV file per league, which a person may edit or remove between runs.
+
+    Files are never overwritten. ``manifest`` says where each league's newest one is, so a read opens
+    only those, and a stop during a write loses none.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, LEDGER_SCHEMA, partition_by="feed")
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # The header is written as a row, since Spark makes no file for a partition without rows.
-        titles = [F.lit(title).alias(column) for column, title in CSV_HEADER.items()]
-        headers = rows.select("feed").distinct().select("feed", F.lit(0).alias("order"), *titles)
-        texts = [F.col(column).cast("string") for column in CSV_HEADER]
-        entries = ledger_entries(rows).select("feed", F.lit(1).alias("order"), *texts)
-        # The files are many and tiny, so the number of tasks must not follow their total size.
-        tasks = self.spark.sparkContext.defaultParallelism
-        (
-            headers.unionByName(entries)
-            .withColumn("feed", _folder_name(F.col("feed")))
-            .repartition(tasks, "feed")
-            .sortWithinPartitions("feed", "order", *CSV_HEADER)
-            .drop("order")
-            .write.partitionBy("feed")
-            .csv(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        )
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        texts = ", ".join(f"{column} string" for column in (*CSV_HEADER, "feed"))
-        reader = self.spark.read.schema(texts).option("basePath", self.path)
-        time = F.col("time_fetched").try_cast("timestamp_ntz")
-        return reader.csv(folders, escape='"', multiLine=True, lineSep="\n").select(
-            F.url_decode(F.coalesce("feed", F.lit(""))).alias("feed"),
-            F.when(time.isNotNull(), F.col("name")).alias("name"),
-            F.col("pct_rost").try_cast("double").alias("pct_rost"),
-            time.alias("time_fetched"),
-        )
+        self.spark, self.path = spark, path
+        self.manifest = _Manifest(spark, path)
+
+    def read(self, leagues: DataFrame | None = None) -> DataFrame:
+        """The ledger that the files hold now: of all leagues, or of the ``feed``s in ``leagues``."""
+        listed = self.manifest.read() if leagues is None else self.manifest.read_for(leagues)
+        feeds = {folder: feed for feed, folder in listed.collect()}
+        texts = self._open([f"{self.path}/{folder}" for folder in feeds])
+        # The listing also has the files of no bytes, which the reader skips.
+        present = sorted({"/".join(path.split("/")[-4:-1]) for path in texts.inputFiles()})
+        columns = [pa.array(names, pa.string()) for names in (map(feeds.get, present), present)]
+        found = self.spark.createDataFrame(pa.table(columns, names=["feed", "folder"]))
+        folder = F.regexp_extract("_metadata.file_path", "(batch=[^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+        texts = texts.select(folder.alias("folder"), F.col("value").alias("csv_text"))
+        ledger = ledger_from_files(found.join(texts, "folder", "left"))
+        return ledger.withColumn("name", F.translate("name", _LINE_FEED_SYMBOL, "\n"))
+
+    def write(self, ledger: DataFrame, origin: str | None = None) -> None:
+        """Replace the files of the leagues in ``ledger``, unless that ``origin`` has written before."""
+        self.install(ledger_to_files(ledger), origin)
+
+    def install(self, ledger_files: DataFrame, origin: str | None = None) -> None:
+        """Like ``write``, for whole files given as (feed, csv_text)."""
+        self.manifest.add_files(ledger_files, origin)
+
+    def reset(self, leagues: DataFrame) -> None:
+        """Leave the ``feed``s in ``leagues`` without a current file, so that their next poll alerts."""
+        self.manifest.write(self.manifest.read().limit(0), cleared=leagues)
+
+    def file_of(self, feed: str) -> str | None:
+        """Where a league's current file is, if it has one."""
+        listed = self.manifest.read().filter(F.col("feed") == feed).collect()
+        paths = self._open([f"{self.path}/{row.folder}" for row in listed]).inputFiles()
+        return min(paths, default=None)
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        """The filter leaves out the backup copies that editors make."""
+        reader = self.spark.read.option("pathGlobFilter", "*.{txt,csv}")
+        with overriding(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            try:
+                return reader.text(list(folders), wholetext=True)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                remaining = [folder for folder in folders if files.matching(self.spark, folder)]
+                return reader.text(remaining, wholetext=True)

@@ -1,6 +1,7 @@
 """The page jobs done the slow and obvious way: one page and one poll at a time, without Spark."""
 
 import re
+import unicodedata
 from collections import defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -180,7 +181,7 @@ def two_places(dividend, divisor):
     return (Decimal(dividend) / divisor).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
-def risers(rows, day):
+def risers(rows, day, spellings=None):
     """Per player, the three maxima over one feed's buzzing rows of ``day``."""
     last, peaks = {}, {}
     for row in rows:
@@ -193,6 +194,8 @@ def risers(rows, day):
         if row["buzz_index"] <= 10 and rate >= 10:
             figures = (row["buzz_index"], row["adds"], rate)
             peaks[row["player"]] = tuple(map(max, figures, peaks.get(row["player"], figures)))
+            if spellings is not None:
+                spellings[row["player"]].add(row["as"])
     return peaks
 
 
@@ -227,6 +230,41 @@ def trend_job(pages, history=(), ledger=()):
     return appended, alerts
 
 
+def folded(name):
+    letters = unicodedata.normalize("NFD", name or "")
+    return name and "".join(c for c in letters if unicodedata.category(c)[0] != "M").lower()
+
+
+def collated_trend_job(history, pages, ledger):
+    """The alerts of taking the stored snapshots and then the pages as polls, one by one."""
+    polls = defaultdict(dict)
+    for row in sorted(history, key=lambda row: (row["time_fetched"], row["buzz_index"])):
+        polls[row["feed"]].setdefault(row["time_fetched"], {})[row["buzz_index"]] = row
+    for page in distinct(pages):
+        now, rows, earlier = poll_time(page), board(page), polls[page["feed"]]
+        if not isinstance(rows, str) and all(time < now for time in earlier):
+            earlier[now] = dict(enumerate(rows))
+    sends, alerts = defaultdict(set), []
+    for row in ledger:
+        sends[row["feed"], row["time_fetched"].date()].add(folded(row["player"]))
+    for feed, snapshots in polls.items():
+        stored, last = [], None
+        for now, snapshot in snapshots.items():
+            if (adds := [row["adds"] for row in snapshot.values()]) != last:
+                for row in snapshot.values():
+                    stored.append(row | {"player": folded(row["player"]), "as": row["player"]})
+            last, sent, spellings = adds, sends[feed, now.date()], defaultdict(set)
+            passing = [
+                (min(spellings[player]), *figures)
+                for player, figures in risers(stored, now.date(), spellings).items()
+                if not sent or not (None in sent or player is None or player in sent)
+            ]
+            passing.sort(key=lambda row: (-row[2], -row[3], row[0] is not None, row[0]))
+            alerts += [(feed, now, index, *row) for index, row in enumerate(passing)]
+            sent.update(folded(row[0]) for row in passing)
+    return alerts
+
+
 def late_snapshots(pages, history):
     """The history rows that slotting each late page in among the stored snapshots adds."""
     stored = defaultdict(lambda: defaultdict(dict))

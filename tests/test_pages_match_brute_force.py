@@ -199,3 +199,11 @@ def test_free_agent_poll_run(spark, data_dir, captured):
         ledgers[feed].append((name, time))
     alerts = slow.free_agent_job(captured["listing"], ledgers)
     assert_rows(pages.free_agent_poll_run(spark, data_dir), alerts)
+
+
+def test_collated_alert_run_and_its_rerun(spark, messy_dir, tmp_path):
+    tables = (inputs.HISTORY, inputs.TREND_PAGES, inputs.BUZZ_LEDGER)
+    alerts = slow.collated_trend_job(*(records(messy_dir, table) for table in tables))
+    assert alerts
+    for _ in range(2):
+        assert_rows(pages.collated_alert_run(spark, messy_dir, tables=str(tmp_path)), alerts)

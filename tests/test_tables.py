@@ -1,15 +1,17 @@
 """Output tables, CSV ledgers, loose files and the shared folder."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from boardwatch import session
-from boardwatch.sources import captures, inputs
+from boardwatch.sources import captures, inputs, tables
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers, ledger_entries
-from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable
+from boardwatch.sources.tables import AppendTable, DailyTable, KeyedTable, ReplacedTable
 from tests.support import assert_rows, at, frame, stopping_before, tuples
 
 SCHEMA = "key string, date date, value bigint"
@@ -69,7 +71,7 @@ def test_csv_ledgers_round_trip_awkward_names_and_feeds(spark, tmp_path):
     times = [at("01-01 07:00:00"), at("03-10 02:30:00.000001")]
     rows = [
         (feed, name, share, time)
-        for feed in ("007", "", "é/=% +", "__HIVE_DEFAULT_PARTITION__")
+        for feed in ("007", "", "é/=% +", "__HIVE_DEFAULT_PARTITION__", "Московская лига" * 20)
         for name in names
         for share, time in zip((41.55, 1e20), times)
     ]
@@ -82,11 +84,11 @@ def test_a_csv_ledger_is_replaced_alone_and_survives_a_stop(spark, tmp_path):
     one, other = ((feed, "Ann L.", 41.5, at("01-12 07:00:09.25")) for feed in ("one", "other"))
     ledgers = CsvLedgers(spark, str(tmp_path))
     ledgers.write(frame(spark, LEDGER_SCHEMA, [one, other]))
-    [written] = tmp_path.glob("batch=0/feed=one/*.csv")
+    written = Path(urlparse(ledgers.file_of("one")).path)
     assert written.read_text() == "name,%rost,time_fetched\nAnn L.,41.5,2024-01-12 07:00:09.25\n"
 
     emptied = frame(spark, LEDGER_SCHEMA, [("one",)])
-    with stopping_before(ledgers):
+    with stopping_before(ledgers.manifest):
         ledgers.write(emptied)
     assert tuples(ledger_entries(ledgers.read())) == [one, other]
 
@@ -95,6 +97,48 @@ def test_a_csv_ledger_is_replaced_alone_and_survives_a_stop(spark, tmp_path):
     assert set(tuples(ledgers.read(), "feed")) == {("one",), ("other",)}
 
 
+def test_a_ledger_is_what_its_current_file_says_now(spark, tmp_path):
+    feeds = ["blanked", "edited", "removed", "reset", "untouched"]
+    ledgers, sent = CsvLedgers(spark, str(tmp_path)), at("01-12 07:00")
+    for name in ("Old N.", "Ann L."):
+        ledgers.write(frame(spark, LEDGER_SCHEMA, [(feed, name, 41.5, sent) for feed in feeds]))
+    path = {feed: Path(urlparse(ledgers.file_of(feed)).path) for feed in feeds[:3]}
+    path["blanked"].write_text("")
+    # The broken line is made up for the test.
+    path["edited"].write_text("header\r\nBo R.,50,2024-01-01 07:00:00\r\nbroken,line\r\n")
+    shutil.rmtree(path["removed"].parent)
+    ledgers.reset(frame(spark, "feed string", [("reset",)]))
+    assert tuples(ledgers.read(), "feed", "name") == [
+        ("blanked", None),
+        ("edited", None),
+        ("edited", "Bo R."),
+        ("untouched", None),
+        ("untouched", "Ann L."),
+    ]
+    assert ledgers.file_of("reset") is None
+
+
+def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 4)
+    table, nameless = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), (None, MONDAY, 7)
+    table.write(frame(spark, SCHEMA, [OLD, OLD, KEPT, NEW, (None, MONDAY, 0)]))
+    table.write(frame(spark, SCHEMA, [nameless]))
+    table.write(frame(spark, SCHEMA, [OLD]), cleared=frame(spark, SCHEMA, [OLD, NEW]))
+    assert spark.read.parquet(f"{tmp_path}/batch=1").count() == 1
+    assert tuples(table.read_for(frame(spark, SCHEMA, [nameless, NEW]))) == [nameless]
+    for _ in range(2):
+        assert tuples(table.read()) == [nameless, OLD, KEPT]
+        table.write(frame(spark, SCHEMA, [KEPT]))
+    assert table.superseded() == [f"{tmp_path}/batch={batch}" for batch in range(3)]
+
+
+def test_an_upsert_can_empty_a_day(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), SCHEMA)
+    table.upsert(frame(spark, SCHEMA, [OLD, KEPT]), 0, ["key"])
+    table.upsert(frame(spark, SCHEMA, []), 1, ["key"], cleared=frame(spark, SCHEMA, [OLD]))
+    assert tuples(table.read()) == [KEPT]
+
+
 def test_only_ledgers_may_be_absent(spark, tmp_path):
     for table in (inputs.BUZZ_LEDGER, inputs.COOLDOWN_FILES):
         assert table.read(spark, str(tmp_path)).isEmpty()
