@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import moment
 from boardwatch.jobs import backfill, incremental
+from boardwatch.jobs.retention import Retention
 from boardwatch.operators import quality
 from boardwatch.operators.rates import ROW_KEY
 from boardwatch.plans.rates import COUNTER_RATES_SQL
@@ -18,6 +19,9 @@ from boardwatch.streaming.replay import in_loads
 # The default time at which the rate table to be repaired was built.
 RATES_BUILT_AT = datetime(2024, 1, 15)
 
+# The default time from which all rows stay in the live history.
+KEPT_FROM = datetime(2024, 1, 9)
+
 
 def _rates_over_sql(rows: str) -> str:
     return f"WITH chosen AS ({rows}) {COUNTER_RATES_SQL.replace('trend_snapshots', 'chosen')}"
@@ -90,6 +94,30 @@ def history_rebuild(spark: SparkSession, data_dir: str, tables: str | None = Non
     return backfill.rebuild_history(HISTORY.read(spark, data_dir), folder)
 
 
+HISTORY_RETENTION_SQL = f"""
+SELECT feed, time_fetched, buzz_index, if(reason IS NULL, 'archive', 'live') AS store, reason,
+       player, team_position, drops, adds, total, time_stored
+FROM (
+    SELECT *, CASE
+        WHEN time_fetched >= '{KEPT_FROM}' THEN 'recent'
+        WHEN time_fetched = max(time_fetched) OVER (PARTITION BY feed) THEN 'newest_snapshot'
+        WHEN row_number() OVER (PARTITION BY feed, player, time_fetched < '{KEPT_FROM}'
+                                ORDER BY time_fetched DESC, buzz_index DESC) = 1
+        THEN 'last_observation' END AS reason
+    FROM (SELECT DISTINCT * FROM trend_snapshots)
+)
+"""
+
+
+def history_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = KEPT_FROM, tables: str | None = None
+) -> DataFrame:
+    """Archive the old rows that no later poll needs; the live and archived rows as read back."""
+    retention = Retention(spark, work_folder(spark, "retention", tables))
+    retention.run(HISTORY.read(spark, data_dir), cutoff)
+    return retention.read()
+
+
 LAST_OBSERVATION_UPSERT_SQL = """
 SELECT feed, player, time_fetched, buzz_index, team_position, adds FROM trend_snapshots
 QUALIFY row_number() OVER (PARTITION BY feed, player

@@ -9,9 +9,11 @@ from boardwatch.functions.times import moment
 from boardwatch.jobs import backfill, incremental, ingest
 from boardwatch.jobs.free_agent_poll import FreeAgentPollJob, ListingsJob
 from boardwatch.jobs.late_pages import recover_late_pages
+from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import HistoryJob, TrendPollJob
 from boardwatch.operators import buzz, messages
 from boardwatch.plans import leaderboards, maintenance, rates
+from boardwatch.plans.pages import KNOWN_RENAMES
 from boardwatch.sources import inputs
 from boardwatch.sources.ledger_csv import ledger_entries
 from boardwatch.streaming.replay import in_loads
@@ -93,6 +95,17 @@ def test_a_run_does_not_open_the_batches_of_earlier_days(spark, messy_dir, tmp_p
     assert tuples(job.ledger.read_batch(1), "time_fetched") == [(at("01-02 10:01"),)]
 
 
+def test_a_poll_rewrites_only_its_feed_and_a_rerun_reads_no_html(spark, messy_dir, tmp_path):
+    stored = observations(spark, [(feed, at("01-01 10:00"), 1, "Ann Lee", 0) for feed in "fg"])
+    feeds = inputs.FEEDS.read(spark, messy_dir)
+    job = TrendPollJob(spark, str(tmp_path), feeds, earlier_history=stored)
+    pages = frame(spark, inputs.PAGE_SCHEMA, [(1, "f", at("01-01 10:05"), board_html(99))])
+    job.run(pages)
+    job.run(pages.checkpoint().withColumn("html", F.raise_error("html was read").cast("string")))
+    assert tuples(job.context.read_batch(0), "feed", "adds") == [("f", 0), ("f", 99)]
+    assert job.context.read().count() == 3 and job.page_log.batches() == [0]
+
+
 def test_a_job_refuses_the_folder_of_another_kind(spark, tmp_path):
     no_pages = frame(spark, inputs.PAGE_SCHEMA, [])
     HistoryJob(spark, str(tmp_path)).run(no_pages)
@@ -130,7 +143,7 @@ def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
     job = FreeAgentPollJob(spark, str(tmp_path), inputs.FEEDS.read(spark, messy_dir))
 
     job.run(fetched_before(pages, "01-25 00:00:00"))
-    with stopping_before(job.ledgers):
+    with stopping_before(job.manifest):
         job.run(pages)
     job.run(pages)
     job.run(pages)
@@ -142,8 +155,7 @@ def test_free_agent_job_across_stops_and_reruns(spark, messy_dir, tmp_path):
     assert_rows(job.outbox.read().select("feed", "time_fetched", "players"), sent)
     last = {feed: (time, names) for feed, time, *_, names in alerts}
     entries = [(feed, name, time) for feed, (time, names) in last.items() for name in names]
-    for ledger in (job.ledgers, job.last_alerts):
-        assert_rows(ledger_entries(ledger.read()).drop("pct_rost"), entries)
+    assert_rows(ledger_entries(job.ledgers.read()).drop("pct_rost"), entries)
     assert set(tuples(job.row_quarantine.read(), "reason")) == {("no_player",), ("no_second_word",)}
 
 
@@ -206,3 +218,47 @@ def test_a_recorded_check_is_not_repeated(spark, messy_dir, tmp_path):
     for _ in range(2):
         ledger = backfill.record_check(today, rates.AS_OF, str(tmp_path), no_ledger)
     assert tuples(ledger, *today.columns) == tuples(today) != []
+
+
+def test_retention_in_steps_with_a_stop_equals_one_run(spark, messy_dir, tmp_path):
+    history, retention = inputs.HISTORY.read(spark, messy_dir), Retention(spark, str(tmp_path))
+    retention.run(in_loads(history, "time_stored", loads=2)[1], at("01-05 12:00"))
+    with stopping_before(retention.live):
+        retention.run(history, at("01-07 00:00"))
+    for _ in range(2):
+        retention.run(history, maintenance.KEPT_FROM)
+    assert_rows(retention.read(), run_sql(messy_dir, maintenance.HISTORY_RETENTION_SQL).fetchall())
+    assert retention.archive.read_batch(3).isEmpty()
+
+
+def test_a_replay_recovers_renamed_pages_once_and_keeps_the_rest(spark, tmp_path):
+    def listing(header, share):
+        return f"<table><th>Player<tr><td>Bo Roy</table><table><th>{header}<tr><td>{share}</table>"
+
+    def captured(*texts):
+        pages = [(n, "f", at("01-01 10:00:00.6"), html) for n, html in enumerate(texts)]
+        return frame(spark, inputs.PAGE_SCHEMA, pages)
+
+    renamed = board_html(5).replace("Adds", "ADDED")
+    restyled = "<table><th>Player</table>" + renamed.replace("Tst-table", "new")
+    quarantine = ingest.Quarantine(spark, str(tmp_path))
+    ingest.ingest_trend_pages(captured(renamed, restyled, "<p>error", board_html(1)), quarantine)
+    listings = captured(listing("%OWN", 30), listing("%own", 29.9), listing("%", 50))
+    ingest.ingest_listing_pages(listings, quarantine)
+    with stopping_before(quarantine.released):
+        quarantine.replay(KNOWN_RENAMES)
+    for _ in range(2):
+        quarantine.replay(KNOWN_RENAMES)
+
+    exact, rounded = at("01-01 10:00:00.6"), at("01-01 10:00:01")
+    columns = ("kind", "page_id", "time_fetched", "recovered", "position", "name", "adds", "pct_rost")
+    assert tuples(quarantine.replay_report(), *columns) == [
+        ("listing", 0, exact, True, 0, "Bo R.", None, 30),
+        ("listing", 1, exact, True, None, None, None, None),
+        ("listing", 2, exact, False, None, None, None, None),
+        ("trend", 0, rounded, True, 1, "Ann Lee", 5, None),
+        ("trend", 1, rounded, True, 1, "Ann Lee", 5, None),
+        ("trend", 2, exact, False, None, None, None, None),
+    ]
+    held = [("missing_column", listing("%", 50)), ("no_table", "<p>error")]
+    assert tuples(quarantine.held_pages(), "reason", "html") == held
