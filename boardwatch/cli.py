@@ -8,20 +8,23 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardwatch.jobs.database_sync import sync_database
 from boardwatch.jobs.free_agent_poll import FreeAgentPollJob
+from boardwatch.jobs.ingest import Quarantine
 from boardwatch.jobs.page_job import PageJob
+from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators.leaderboards import PLACES
 from boardwatch.plans import catalogue
-from boardwatch.rules import BuzzRule, FreeAgentRule
+from boardwatch.rules import BuzzRule, FreeAgentRule, Repairs
 from boardwatch.session import build_session
 from boardwatch.sources import captures, inputs
 from boardwatch.sources.database import DatabaseTable
-from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, ledger_from_files
+from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers, ledger_from_files
 from boardwatch.sources.tables import ReplacedTable, superseded_folders
-from boardwatch.streaming.runner import Stream, read_stream
+from boardwatch.streaming.runner import stream_folder
 from boardwatch.streaming.wiring import STREAMS, Wiring
 
 Arguments = argparse.Namespace
@@ -71,8 +74,10 @@ def _poll(spark: SparkSession, job: PageJob, arguments: Arguments) -> None:
     if arguments.list_superseded:
         _list_superseded(job)
     elif arguments.page_stream:
-        pages = read_stream(spark, arguments.page_stream, inputs.PAGE_SCHEMA, arguments.max_files)
-        stream = Stream(pages, job.apply, f"{arguments.tables}/checkpoints/pages")
+        folder, checkpoint = arguments.page_stream, f"{arguments.tables}/checkpoints/pages"
+        stream = stream_folder(
+            spark, folder, inputs.PAGE_SCHEMA, job.apply, checkpoint, arguments.max_files
+        )
         stream.start(arguments.every).awaitTermination()
     elif arguments.page_files:
         job.run(captures.read_page_files(spark, arguments.page_files))
@@ -144,6 +149,34 @@ def _sync_database(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+def _ledger_file(spark: SparkSession, arguments: Arguments) -> None:
+    """Print where a league's current ledger file is. The next poll follows any edit to it."""
+    path = CsvLedgers(spark, f"{arguments.tables}/ledgers").file_of(arguments.league)
+    if path is None:
+        raise SystemExit(f"{arguments.league} has no ledger file")
+    print(path)
+
+
+def _reset_cooldown(spark: SparkSession, arguments: Arguments) -> None:
+    """Make a league's next poll alert as if it were its first."""
+    league = spark.range(1).select(F.lit(arguments.league).alias("feed"))
+    CsvLedgers(spark, f"{arguments.tables}/ledgers").reset(league)
+
+
+def _replay_rejected(spark: SparkSession, arguments: Arguments) -> None:
+    """Read the quarantined pages again under repair rules, and release those that now pass."""
+    renamed = {usual.lower(): new for usual, new in arguments.renamed}
+    quarantine = Quarantine(spark, arguments.tables)
+    quarantine.replay(Repairs(renamed, arguments.any_table), _free_agent_rule(arguments))
+
+
+def _archive_history(spark: SparkSession, arguments: Arguments) -> None:
+    """Archive the old rows that no later poll needs, and print where the live history is."""
+    retention = Retention(spark, arguments.tables)
+    retention.run(inputs.HISTORY.read_path(spark, arguments.history), arguments.cutoff)
+    print(f"{retention.live.path}/batch={retention.live.batches()[-1]}")
+
+
 def _list_superseded(*jobs: object) -> None:
     for job in jobs:
         for folder in superseded_folders(job):
@@ -158,7 +191,7 @@ def _emit(result: DataFrame, arguments: Arguments) -> None:
 
 
 def _buzz_rule(arguments: Arguments) -> BuzzRule:
-    return BuzzRule(arguments.max_rank, arguments.min_rate)
+    return BuzzRule(arguments.max_rank, arguments.min_rate, arguments.collated)
 
 
 def _free_agent_rule(arguments: Arguments) -> FreeAgentRule:
@@ -171,6 +204,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     buzz.add_argument("--max-rank", type=int, default=BuzzRule.max_rank, help="lowest place")
     buzz.add_argument("--min-rate", type=float, default=BuzzRule.min_rate, help="adds per minute")
+    buzz.add_argument("--collated", action="store_true", help="ignore case and accents in names")
 
     rule = FreeAgentRule()
     free_agent.add_argument("--min-share", type=float, default=rule.min_share, help="percent")
@@ -178,7 +212,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     job.add_argument("--tables", required=True, help="folder for the job's tables")
     job.add_argument("--every", help="keep a stream running at an interval such as '5 minutes'")
-    job.add_argument("--max-files", type=int, help="most input files in one batch of a stream")
+    job.add_argument("--max-files", type=int, help="input files a batch; table batches stay whole")
     job.add_argument(
         "--list-superseded",
         action="store_true",
@@ -236,6 +270,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add("sql", _sql, "query", "buzz").add_argument("statement")
 
+    for name, run in (("ledger-file", _ledger_file), ("reset-cooldown", _reset_cooldown)):
+        command = add(name, run)
+        command.add_argument("league")
+        command.add_argument("--tables", required=True, help="folder of the free-agent job")
+
+    command = add("replay-rejected", _replay_rejected, "free_agent")
+    command.add_argument("--tables", required=True, help="folder of a quarantine or a poll job")
+    command.add_argument("--renamed", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
+    command.add_argument("--any-table", action="store_true", help="accept a board of any class")
+
+    command = add("archive-history", _archive_history)
+    command.add_argument("--history", required=True, help="Parquet history rows to take in")
+    command.add_argument("--tables", required=True, help="folder for the live and archived rows")
+    command.add_argument("--cutoff", required=True, type=datetime.fromisoformat)
+
     command = add("sync-database", _sync_database, "buzz")
     command.add_argument("--snapshots", required=True, help="Parquet history rows to offer")
     command.add_argument("--url", required=True, help="JDBC address")

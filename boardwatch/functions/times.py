@@ -57,14 +57,9 @@ def nearest_second(time: Column | str) -> Column:
     return day_start(time) + F.make_dt_interval(secs=seconds)
 
 
-def as_instant(time: Column | str) -> Column:
-    """``time`` read as UTC. Watermarks need an instant and reject local times."""
-    return F.timestamp_seconds(exact_seconds(moment(_EPOCH), time))
-
-
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    return F.unix_micros(as_instant(time))
+    return F.unix_micros(F.timestamp_seconds(exact_seconds(moment(_EPOCH), time)))
 
 
 def micros(span: timedelta) -> int:

@@ -121,12 +121,6 @@ def last_alert_ledger(alerts: DataFrame) -> DataFrame:
     return entries.select("feed", "name", "pct_rost", "time_fetched")
 
 
-def ledger_after(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """All leagues' ledgers once ``alerts`` are sent. A league without an alert keeps its own."""
-    kept = ledger.join(alerts.select("feed").distinct(), "feed", "left_anti")
-    return kept.unionByName(last_alert_ledger(alerts))
-
-
 def player_cooldown_alerts(listings: DataFrame, rule: FreeAgentRule = FreeAgentRule()) -> DataFrame:
     """Alerts under a cooldown per name, so that nobody is announced twice within it."""
     sightings = (

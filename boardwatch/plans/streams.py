@@ -1,12 +1,15 @@
 """The streaming jobs, run over a replay of the stored tables. Each returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardwatch.jobs.incremental import DailyLeaders
 from boardwatch.jobs.trend_poll import HistoryJob
-from boardwatch.operators.rates import OBSERVATION
+from boardwatch.operators.rates import OBSERVATION, ROW_KEY
+from boardwatch.operators.skew import lookup
 from boardwatch.plans.buzz import BUZZ_ALERTS_SQL, BUZZING_ROWS_SQL
 from boardwatch.plans.leaderboards import DAILY_RATE_LEADERS_SQL
+from boardwatch.plans.rates import COUNTER_RATES_SQL
 from boardwatch.plans.snapshots import numbered_polls_sql
 from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.session import work_folder
@@ -30,7 +33,7 @@ def _add_buzz_alerts(
     spark: SparkSession, data_dir: str, replay: Replay, rule: BuzzRule
 ) -> trends.BuzzAlerts:
     job = trends.BuzzAlerts(spark, replay.folder, FEEDS.read(spark, data_dir), rule)
-    replay.add(follow(_add_rates(spark, data_dir, replay).table), job.apply)
+    replay.add(follow(_add_rates(spark, data_dir, replay).log), job.apply)
     return job
 
 
@@ -48,7 +51,34 @@ def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(spark)
     job = _add_rates(spark, data_dir, replay)
     replay.run()
-    return job.table.read()
+    return job.current().drop("action", "old_adds_per_minute", "spelling", "load")
+
+
+REPAIRED_ALERTS_SQL = f"""
+SELECT feed, time_fetched, buzz_index, rates.player, rates.adds, prev_adds, prev_time_fetched,
+       rates.adds_per_minute, date IS NOT NULL AS alert
+FROM ({COUNTER_RATES_SQL}) rates LEFT JOIN ({BUZZ_ALERTS_SQL}) USING (feed, time_fetched, buzz_index)
+"""
+
+
+def stream_alert_repair(
+    spark: SparkSession, data_dir: str, rule: BuzzRule = BuzzRule()
+) -> DataFrame:
+    """Keep rates and due alerts right as rows are stored, however late; each rate and its alert."""
+    replay = _replay(spark)
+    rates = history.Rates(spark, replay.folder, rule.collated)
+    due = trends.DueAlerts(spark, replay.folder, rule)
+    rows = HISTORY.read(spark, data_dir).select(*OBSERVATION, "time_stored")
+    replay.add(replay.source(rows, "time_stored"), rates.apply)
+    replay.add(follow(rates.log), due.apply)
+    replay.run()
+    return lookup(rates.current(), due.table.read().select(*ROW_KEY, "date"), ROW_KEY, "left").select(
+        *OBSERVATION,
+        "prev_adds",
+        "prev_time_fetched",
+        "adds_per_minute",
+        F.isnotnull("date").alias("alert"),
+    )
 
 
 def stream_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +102,7 @@ def stream_daily_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each feed's top ten by peak rate once a day has closed."""
     replay = _replay(spark)
     job = trends.DailyRateLeaders(spark, replay.folder)
-    rates = follow(_add_rates(spark, data_dir, replay).table)
-    replay.add(trends.closed_day_peaks(rates), job.apply, stateful=True)
+    replay.add(follow(_add_rates(spark, data_dir, replay).log), job.apply)
     replay.run()
     return job.table.read()
 
@@ -110,7 +139,7 @@ def stream_buzz_episodes(
     """Group each player's buzzing rows into episodes as they arrive, open episodes included."""
     replay = _replay(spark)
     job = trends.Episodes(spark, replay.folder, rule)
-    replay.add(follow(_add_rates(spark, data_dir, replay).table), job.apply)
+    replay.add(follow(_add_rates(spark, data_dir, replay).log), job.apply)
     replay.run()
     return job.table.read().drop("date")
 
@@ -140,11 +169,10 @@ def stream_still_available(
 ) -> DataFrame:
     """Join live trend alerts with live listings: where a player who just buzzed is still free."""
     replay = _replay(spark)
-    job = leagues.StillAvailable(spark, replay.folder)
+    job = leagues.StillAvailable(spark, replay.folder, FEEDS.read(spark, data_dir))
     alerts = follow(_add_buzz_alerts(spark, data_dir, replay, rule).ledger)
     listings = replay.source(LISTINGS.read(spark, data_dir))
-    matches = leagues.listings_after_alerts(listings, alerts, FEEDS.read(spark, data_dir))
-    replay.add(matches, job.apply, stateful=True)
+    replay.add(leagues.listings_and_alerts(listings, alerts), job.apply)
     replay.run()
     return job.table.read()
 

@@ -24,14 +24,10 @@ STARTUP_SETTINGS = {
 }
 
 # Pages and histories compress very well, so a megabyte on disk is already a task's worth of work.
-# Stream state stays off the heap. The cluster's own settings win over these.
+# The cluster's own settings win over these.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -3,14 +3,11 @@
 Streams are connected through tables, so each has its own checkpoint and can be stopped alone::
 
     trend pages -> history -> rates -+-> buzz alerts -> still available <- listings
-                      |              +-> episodes                            |
+                      |              +-> due alerts, episodes                |
                       |              +-> daily rate leaders          cooldown alerts
                       +-> late rows, silences, daily leaders
 
-State that ends with time (a day's peaks, a join's window) lives in Spark's state store under a
-watermark. State that never expires, such as a player's last row, lives in tables that
-``foreachBatch`` maintains with the batch operators, which keeps it in the JVM and lets a busy feed
-spread over many tasks.
-
-An input file must hold whole polls.
+Snapshots can arrive days late, and a watermark would drop them. So all state lives in tables that
+``foreachBatch`` maintains with the batch operators. No row is too late for those, they stay in the
+JVM, and a busy feed spreads over many tasks.
 """

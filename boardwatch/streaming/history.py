@@ -1,41 +1,71 @@
-"""Jobs for a stream of history rows. Each ``apply`` takes one micro-batch."""
+"""Jobs for a stream of history rows, in any order. Each ``apply`` takes one micro-batch."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import calendar_day
+from boardwatch.functions.times import calendar_day, moment
 from boardwatch.operators import rates
 from boardwatch.operators.quality import with_lateness
+from boardwatch.operators.rates import OBSERVATION, ROW_KEY, SERIES, SERIES_ORDER
 from boardwatch.operators.sequences import newest_times
+from boardwatch.operators.skew import lookup, with_keys_of
 from boardwatch.operators.spells import feed_silences
-from boardwatch.session import cached
+from boardwatch.session import cached, materialize
 from boardwatch.sources import inputs, schemas
-from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable, write_all
+from boardwatch.sources.tables import (
+    AppendTable,
+    DailyTable,
+    KeyedTable,
+    ReplacedTable,
+    TimedTable,
+    first_day,
+    write_all,
+)
 
 
 class Rates:
-    """Append each arriving observation's rate to ``table``.
+    """Append each arriving observation's rate to ``log``, with the batch number as its ``load``.
 
-    A player's last row is remembered for good, since a rate spans an absence of any length. Rows
-    that are not newer than it go to ``out_of_order``, from where ``RepairedRates`` can take them.
+    A player's last row is remembered for good, since a rate spans an absence of any length. A late
+    row is rated too, and the row after it is appended again with the ``action`` "update". A row that
+    comes again changes nothing. With ``collated``, ``player`` is folded and ``spelling`` the name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = AppendTable(spark, f"{folder}/rates", schemas.RATES)
-        self.out_of_order = AppendTable(spark, f"{folder}/out_of_order", schemas.OBSERVATIONS)
-        self.last_rows = ReplacedTable(spark, f"{folder}/last_rows", schemas.OBSERVATIONS)
+    def __init__(self, spark: SparkSession, folder: str, collated: bool = False) -> None:
+        self.collated = collated
+        self.log = TimedTable(spark, f"{folder}/rates", schemas.RATE_LOG)
+        self.last_rows = KeyedTable(spark, f"{folder}/last_rows", schemas.OBSERVATIONS, SERIES)
+
+    def current(self, since: date = date.min, before: int | None = None) -> DataFrame:
+        """The newest version of each row: what ``counter_rates`` gives for all arrivals so far."""
+        rows = self.log.read_since(since, before)
+        updates = rows.filter("action = 'update'").groupBy(*ROW_KEY).agg(F.max("load").alias("last"))
+        versions = lookup(rows, updates, ROW_KEY, "left")
+        return versions.filter(F.isnull("last") | (F.col("load") == F.col("last"))).drop("last")
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Rate the batch against each player's last row."""
-        last = self.last_rows.read(before=batch)
-        rows = arrivals.select(*rates.OBSERVATION)
-        outputs = {self.last_rows: rates.last_observations(last.unionByName(rows))}
-        if _any_feed_goes_back(rows, last):
-            rows, outputs[self.out_of_order] = _split_by_order(rows, last)
-        outputs[self.table] = rates.counter_rates(rows, earlier=last)
-        write_all(batch, outputs)
+        """Rate the batch against its players' last rows. Only late rows cause the log to be read."""
+        rows = rates.matched(arrivals.select(*OBSERVATION), self.collated)
+        with cached(self.last_rows.read_for(rows, before=batch)) as last:
+            newest = rates.last_observations(last.unionByName(rows.select(*OBSERVATION)))
+            changes = self._changes(rows, last, batch).withColumn("load", F.lit(batch))
+            write_all(batch, {self.log: changes, self.last_rows: newest})
+
+    def _changes(self, rows: DataFrame, last: DataFrame, batch: int) -> DataFrame:
+        def inserts(in_order: DataFrame) -> DataFrame:
+            new = {"action": F.lit("insert"), "old_adds_per_minute": F.lit(None)}
+            return rates.counter_rates(in_order, last, carry=["spelling"]).withColumns(new)
+
+        if not _any_feed_goes_back(rows, last):
+            return inserts(rows)
+        in_order, overtaken = _split_by_order(rows, last)
+        if (day := first_day(overtaken)) is None:
+            return inserts(rows)
+        recent = with_keys_of(self.current(day, before=batch), overtaken, SERIES)
+        repairs = rates.rate_changes(materialize(recent), last, overtaken, day, ["spelling"])
+        return inserts(in_order).unionByName(repairs)
 
 
 def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
@@ -46,14 +76,12 @@ def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
 
 
 def _split_by_order(rows: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that are newer than the last of their series, and the rest."""
-    rows, last = rows.alias("row"), last.alias("last")
-    overtaken = (
-        (F.col("row.feed") == F.col("last.feed"))
-        & F.col("row.player").eqNullSafe(F.col("last.player"))
-        & (F.col("row.time_fetched") <= F.col("last.time_fetched"))
-    )
-    return rows.join(last, overtaken, "left_anti"), rows.join(last, overtaken, "left_semi")
+    """The rows that come after the last of their series, and the rest."""
+    series, place = F.struct(*SERIES).alias("series"), F.struct(*SERIES_ORDER)
+    paired = lookup(rows.select("*", series), last.select(series, place.alias("end")), ["series"], "left")
+    marked = materialize(paired.select(*rows.columns, (place <= F.col("end")).alias("overtaken")))
+    in_order, overtaken = (marked.filter(f"overtaken IS {test}") for test in ("NOT TRUE", "TRUE"))
+    return in_order.drop("overtaken"), overtaken.drop("overtaken")
 
 
 class LateRows:
@@ -62,17 +90,17 @@ class LateRows:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.on_time = AppendTable(spark, f"{folder}/on_time_rows", inputs.HISTORY.schema)
         self.late = AppendTable(spark, f"{folder}/late_rows", schemas.LATE_ROWS)
-        self.newest = ReplacedTable(spark, f"{folder}/newest_seen", schemas.NEWEST_SEEN)
+        self.newest = KeyedTable(spark, f"{folder}/newest_seen", schemas.NEWEST_SEEN, SERIES)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Send each distinct row of the batch to exactly one of the two tables."""
-        newest = self.newest.read(before=batch)
+        newest = self.newest.read_for(arrivals, before=batch)
         seen = newest.unionByName(arrivals.select(*newest.columns))
         with cached(with_lateness(arrivals, newest)) as rows:
             outputs = {
                 self.late: rows.filter(F.col("late")),
                 self.on_time: rows.filter(~F.col("late")),
-                self.newest: newest_times(seen, rates.SERIES),
+                self.newest: newest_times(seen, SERIES),
             }
             write_all(batch, outputs)
 
@@ -85,16 +113,39 @@ class Silences:
     ) -> None:
         self.patience = patience
         self.table = DailyTable(spark, f"{folder}/silences", f"{schemas.SILENCES}, date date")
-        self.last_heard = ReplacedTable(spark, f"{folder}/last_heard", schemas.POLL)
+        self.heard = ReplacedTable(spark, f"{folder}/heard", schemas.HEARD)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Open the silences that the stream's clock now reveals, and end those that are over."""
-        heard = self.last_heard.read(before=batch)
-        with cached(heard.unionByName(arrivals.select(*heard.columns)).distinct()) as polls:
-            clock = polls.agg(F.max("time_fetched")).first()[0]
-            if clock is None:
-                return
-            silences = feed_silences(polls, clock, self.patience)
-            dated = silences.withColumn("date", calendar_day("last_poll"))
-            self.table.upsert(dated, batch, ["feed", "last_poll"])
-            self.last_heard.write(newest_times(polls, ["feed"]), batch)
+        """Open the silences that the stream's clock now reveals, and end those that are over.
+
+        A poll between a feed's first and newest can only split a stored silence that contains it.
+        """
+        heard, time = self.heard.read(before=batch), F.col("time_fetched")
+        polls = materialize(arrivals.select("feed", time).distinct())
+        spans = heard.unionByName(polls.withColumn("first_poll", time)).groupBy("feed")
+        spans = spans.agg(F.max(time).alias("time_fetched"), F.min("first_poll").alias("first_poll"))
+        old_clock, clock = (rows.agg(F.max(time)).first()[0] for rows in (heard, spans))
+        if clock is None:
+            return
+
+        # The stretches without a known poll: before a feed's first, after its newest, and between.
+        gaps = (
+            self.table.read(before=batch)
+            .dropna(subset="resumed_at")
+            .unionByName(heard.select("feed", time.alias("last_poll")), True)
+            .unionByName(heard.select("feed", F.col("first_poll").alias("resumed_at")), True)
+            .unionByName(spans.select("feed").join(heard, "feed", "left_anti"), True)
+            .select("feed", F.col("last_poll").alias("start"), F.col("resumed_at").alias("end"))
+        )
+        outside = (time <= F.col("start")) | (time >= F.col("end"))
+        entered = materialize(lookup(polls, gaps, ["feed"]).filter(~outside.eqNullSafe(True)))
+        points = entered.select("feed", F.explode(F.array("start", time, "end")).alias("time_fetched"))
+        unreported = heard.filter(time + self.patience >= moment(old_clock or clock))
+        starts = entered.select("feed", F.explode(F.array("start", time)).alias("last_poll"))
+        silences = feed_silences(points.dropna().union(heard.drop("first_poll")), clock, self.patience)
+        silences = silences.join(starts.union(unreported.drop("first_poll")), starts.columns, "semi")
+
+        day = calendar_day("last_poll").alias("date")
+        split = entered.select("feed", F.col("start").alias("last_poll")).dropna()
+        self.table.upsert(silences.select("*", day), batch, starts.columns, split.select("*", day))
+        self.heard.write(spans, batch)

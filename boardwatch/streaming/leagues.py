@@ -1,20 +1,19 @@
-"""Jobs for a stream of listing rows in time order."""
+"""Jobs for a stream of listing rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import as_instant
+from boardwatch.functions.times import calendar_day
 from boardwatch.operators import free_agents
-from boardwatch.operators.leagues import as_board_alerts
+from boardwatch.operators.leagues import as_board_alerts, with_followed_board
 from boardwatch.operators.messages import free_agent_messages
 from boardwatch.operators.skew import lookup
 from boardwatch.rules import FreeAgentRule
-from boardwatch.sources import schemas
+from boardwatch.sources import inputs, schemas
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA
-from boardwatch.sources.tables import AppendTable, ReplacedTable, write_all
-from boardwatch.streaming.runner import append_stateful
+from boardwatch.sources.tables import AppendTable, KeyedTable, TimedTable, first_day, write_all
 
 
 class CooldownAlerts:
@@ -34,11 +33,11 @@ class CooldownAlerts:
         self.alerts = AppendTable(spark, f"{folder}/cooldown_alerts", schemas.COOLDOWN_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/free_agent_outbox", schemas.OUTBOX)
         self.quarantine = AppendTable(spark, f"{folder}/malformed_rows", schemas.ROW_QUARANTINE)
-        self.ledger = ReplacedTable(spark, f"{folder}/last_alerts", LEDGER_SCHEMA)
+        self.ledger = KeyedTable(spark, f"{folder}/last_alerts", LEDGER_SCHEMA, ["feed"])
 
     def apply(self, listings: DataFrame, batch: int) -> None:
         """Carry each league's cooldown on through the batch's polls."""
-        ledger = self.ledger.read(before=batch)
+        ledger = self.ledger.read_for(listings, before=batch)
         last_sent = ledger.groupBy("feed").agg(F.max("time_fetched").alias("sent_at"))
         arrived = free_agents.candidates_per_poll(listings, self.rule)
         polls = (
@@ -51,48 +50,51 @@ class CooldownAlerts:
         sent = self.alerts.read_batch(batch)
         outputs = {
             self.outbox: free_agent_messages(sent, self.feeds),
-            self.ledger: free_agents.ledger_after(ledger, sent),
+            self.ledger: free_agents.last_alert_ledger(sent),
             self.quarantine: free_agents.malformed_rows(listings),
         }
         write_all(batch, outputs)
 
 
-def listings_after_alerts(
-    listings: DataFrame,
-    alerts: DataFrame,
-    feeds: DataFrame,
-    within: timedelta = timedelta(hours=12),
-    delay: str = "1 hour",
-    salts: int = 8,
-) -> DataFrame:
-    """The listing rows that show a player as free ``within`` a time after an alert on their board.
-
-    Both inputs are streams, each at most ``delay`` out of order. Rows are forgotten at the pace of
-    the slower one, so either may run ahead. One league, or one player of one board, can make up
-    many of the listings. So they are spread over ``salts`` keys, and each league's board and each
-    of the few alerts is sent to all of them.
-    """
-    # A row's place in its Parquet file tells even copies apart, and is the same in every retry.
-    salt = F.pmod(F.hash("feed", "time_fetched", "_metadata.row_index"), salts)
-    every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
-    listed = listings.withColumns({"listed": as_instant("time_fetched"), "salt": salt})
-    instant = as_instant("alert_time").alias("alerted")
-    alerted = as_board_alerts(alerts).select("*", instant, every_salt)
-    return (
-        listed.withWatermark("listed", delay)
-        .join(feeds.select("feed", "trend_feed", every_salt), ["feed", "salt"])
-        .join(alerted.withWatermark("alerted", delay), ["trend_feed", "player", "salt"])
-        .filter(F.col("listed").between(F.col("alerted"), F.col("alerted") + within))
-        .select(*free_agents.LISTING_ROW, "pct_rost", "alert_time", "adds_per_minute")
-    )
+def listings_and_alerts(listings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Both streams as one, for ``StillAvailable``. The alerts are the rows without ``row_pos``."""
+    return listings.unionByName(alerts, allowMissingColumns=True)
 
 
 class StillAvailable:
-    """Append the matches of ``listings_after_alerts`` to ``table``."""
+    """Append to ``table`` the listing rows that show a player as free soon after a board's alert.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = AppendTable(spark, f"{folder}/still_available", schemas.STILL_AVAILABLE)
+    Each side's arrivals are stored and matched with the other's rows of the same days. So either may
+    run ahead or come late, and what is delivered twice matches once.
+    """
 
-    def apply(self, matches: DataFrame, batch: int) -> None:
-        """Keep each match once. Copies of a listing row arrive, and so match, together."""
-        append_stateful(self.table, matches.distinct(), batch)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        feeds: DataFrame,
+        within: timedelta = timedelta(hours=12),
+    ) -> None:
+        self.feeds, self.within = feeds, within
+        self.table = TimedTable(spark, f"{folder}/still_available", schemas.STILL_AVAILABLE)
+        self.listings = TimedTable(spark, f"{folder}/seen_listings", inputs.LISTINGS.schema)
+        self.alerts = TimedTable(spark, f"{folder}/seen_alerts", schemas.BUZZ_ALERTS)
+
+    def apply(self, arrivals: DataFrame, batch: int) -> None:
+        """Match the new listings with all alerts, and the new alerts with the earlier listings."""
+        named, is_alert = arrivals.dropna(subset="player"), F.isnull("row_pos")
+        write_all(batch, {self.listings: named.filter(~is_alert), self.alerts: named.filter(is_alert)})
+        listings, alerts = self.listings.read_batch(batch), self.alerts.read_batch(batch)
+        since = (first_day(listings) or date.max) - timedelta(days=self.within.days + 1)
+        earlier = self.listings.read_since(first_day(alerts) or date.max, before=batch)
+        matches = self._matches(listings, self.alerts.read_since(since, before=batch + 1))
+        matches = matches.union(self._matches(earlier, alerts)).distinct()
+        self.table.append_new(matches, ["feed", "time_fetched", "row_pos", "alert_time"], batch)
+
+    def _matches(self, listings: DataFrame, alerts: DataFrame) -> DataFrame:
+        start, end = F.col("alert_time"), F.col("alert_time") + self.within
+        days = F.explode(F.sequence(calendar_day(start), calendar_day(end)))
+        followed = with_followed_board(listings, self.feeds).withColumn("date", calendar_day())
+        dated = as_board_alerts(alerts).withColumn("date", days)
+        pairs = lookup(followed, dated, ["trend_feed", "player", "date"])
+        return pairs.filter(F.col("time_fetched").between(start, end)).select(self.table.schema.names)

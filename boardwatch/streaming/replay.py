@@ -1,6 +1,5 @@
 """Send stored rows through the streaming jobs again, to rehearse or to rebuild their tables."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.times import moment
 from boardwatch.session import concurrently
 from boardwatch.sources import files
-from boardwatch.streaming.runner import Stream, read_stream
+from boardwatch.streaming.runner import Apply, Stream, read_stream
 
 LOADS = 3
 
@@ -61,15 +60,9 @@ class Replay:
         self._inboxes.append(inbox)
         return read_stream(rows.sparkSession, inbox, rows.schema)
 
-    def add(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], stateful: bool = False
-    ) -> None:
-        """Run ``apply`` on the stream ``rows``, which may follow the tables of earlier streams.
-
-        A ``stateful`` stream gets one state partition per core.
-        """
-        partitions = rows.sparkSession.sparkContext.defaultParallelism if stateful else None
-        stream = Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._stages)}", partitions)
+    def add(self, rows: DataFrame, apply: Apply) -> None:
+        """Run ``apply`` on the stream ``rows``, which may follow the tables of earlier streams."""
+        stream = Stream(rows, apply, f"{self.folder}/checkpoints/{len(self._stages)}")
         self._stages.append(_Stage(stream, self._inboxes))
         self._inboxes = []
 

@@ -1,26 +1,31 @@
 """Read folders as streams, and run a job on every micro-batch."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from boardwatch.session import overriding
 from boardwatch.sources import files
 from boardwatch.sources.tables import AppendTable
 
+Apply = Callable[[DataFrame, int], None]
+
+_TABLE_BATCH = re.compile(r".*/batch=-?\d+(?=/)")
+_FILE_LIST = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, at most ``max_files`` a batch."""
-    files.make_folder(spark, folder)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """The Parquet files that appear anywhere under ``folder``, at most ``max_files`` a batch.
+
+    Such a limit can cut anywhere. A job that minds the order of its rows needs ``stream_folder``.
+    """
+    return _watch(spark, folder, "parquet", schema, max_files)
 
 
 def follow(table: AppendTable) -> DataFrame:
@@ -28,44 +33,66 @@ def follow(table: AppendTable) -> DataFrame:
     return read_stream(table.spark, table.path, table.schema)
 
 
-def append_stateful(table: AppendTable, rows: DataFrame, batch: int) -> None:
-    """Append a batch of a stream that aggregates or joins.
-
-    Spark saves such a stream's state while it computes the batch. So a repeated batch has to be
-    computed again, even though its rows are in the table already.
-    """
-    if batch in table.batches():
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.write(rows, batch)
-
-
 @dataclass(frozen=True)
 class Stream:
     """A streaming DataFrame and the function that takes each of its numbered batches.
 
     Spark repeats the last batch after a stop, so ``apply`` must be safe to repeat.
-
-    A stream that aggregates or joins should name its ``state_partitions``. Each writes files in
-    every batch, and the number is fixed from the first start on.
     """
 
     rows: DataFrame
-    apply: Callable[[DataFrame, int], None]
+    apply: Apply
     checkpoint: str
-    state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes" or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        if self.state_partitions is None:
-            return writer.start()
-        spark = self.rows.sparkSession
-        with overriding(spark, "spark.sql.shuffle.partitions", self.state_partitions):
-            return writer.start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and return when that is done."""
         self.start().awaitTermination()
+
+
+def stream_folder(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    apply: Apply,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> Stream:
+    """Run ``apply`` on the Parquet files that appear in ``folder``, about ``max_files`` at a time.
+
+    The files of one ``batch=<n>`` folder of a table are in no order of time, so they are never
+    parted: the whole folder comes with the first of its files by name.
+    """
+
+    def take(arrived: DataFrame, batch: int) -> None:
+        session = arrived.sparkSession
+
+        @cache
+        def first_file(table_batch: str) -> str:
+            listing = session.read.load(table_batch, "binaryFile", recursiveFileLookup=True)
+            return min(path for (path,) in listing.select("path").collect())
+
+        paths = []
+        for (path,) in arrived.collect():
+            if not (table_batch := _TABLE_BATCH.match(path)):
+                paths.append(files.literal(path))
+            elif path == first_file(files.literal(table_batch[0])):
+                paths.append(files.literal(table_batch[0]))
+        if paths:
+            apply(session.read.schema(schema).parquet(*paths, recursiveFileLookup=True), batch)
+
+    listed = _watch(spark, folder, "binaryFile", _FILE_LIST, max_files)
+    return Stream(listed.select("path"), take, checkpoint)
+
+
+def _watch(
+    spark: SparkSession, folder: str, form: str, schema: StructType | str, max_files: int | None
+) -> DataFrame:
+    files.make_folder(spark, folder)
+    reader = spark.readStream.format(form).schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(folder)

@@ -1,21 +1,43 @@
-"""Jobs for a stream of rates in time order, such as the table that ``history.Rates`` appends to."""
+"""Jobs that follow the log of ``history.Rates``, late rows and corrections included."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import as_instant, calendar_day
+from boardwatch.functions.times import calendar_day, moment
 from boardwatch.operators import buzz, leaderboards, spells
-from boardwatch.operators.leaderboards import PEAK_RATE, PLAYER_DAY
+from boardwatch.operators.leaderboards import FEED_DAY, PEAK_RATE, PLAYER_DAY
 from boardwatch.operators.messages import buzz_messages
-from boardwatch.operators.rates import SERIES
+from boardwatch.operators.rates import ROW_KEY, SERIES, matched
 from boardwatch.operators.sequences import last_per_key
+from boardwatch.operators.skew import with_keys_of
 from boardwatch.rules import BuzzRule
-from boardwatch.session import cached
+from boardwatch.session import cached, materialize
 from boardwatch.sources import schemas
-from boardwatch.sources.tables import AppendTable, DailyTable, ReplacedTable, write_all
-from boardwatch.streaming.runner import append_stateful
+from boardwatch.sources.tables import (
+    AppendTable,
+    DailyTable,
+    KeyedTable,
+    ReplacedTable,
+    TimedTable,
+    first_day,
+)
+from boardwatch.streaming.history import Rates
+
+
+def _concerns_buzz(rule: BuzzRule) -> Column:
+    """Whether a logged row buzzes, or did so before it was corrected."""
+    rate = F.greatest("adds_per_minute", "old_adds_per_minute")
+    return F.isnotnull("player") & (F.col("buzz_index") <= rule.max_rank) & (rate >= rule.min_rate)
+
+
+def _record_first_alerts(changes: DataFrame, ledger: TimedTable, rule: BuzzRule, batch: int) -> None:
+    """Append the batch's earliest buzzing rows, unless the ledger has their player for that day."""
+    with cached(buzz.buzz_alerts(changes, rule, carry=["spelling"])) as due:
+        sent = ledger.read_since(first_day(due) or date.max, before=batch)
+        unsent = due.join(matched(sent, rule.collated), list(PLAYER_DAY), "left_anti")
+        ledger.write(buzz.as_spelled(unsent), batch)
 
 
 class BuzzAlerts:
@@ -25,23 +47,40 @@ class BuzzAlerts:
         self, spark: SparkSession, folder: str, feeds: DataFrame, rule: BuzzRule = BuzzRule()
     ) -> None:
         self.feeds, self.rule = feeds, rule
-        self.ledger = AppendTable(spark, f"{folder}/buzz_alerts", schemas.BUZZ_ALERTS)
+        self.ledger = TimedTable(spark, f"{folder}/buzz_alerts", schemas.BUZZ_ALERTS)
         self.outbox = AppendTable(spark, f"{folder}/buzz_outbox", schemas.OUTBOX)
-        self.last_alerted = ReplacedTable(spark, f"{folder}/last_alerted", schemas.PLAYER_DAY)
 
-    def apply(self, rates: DataFrame, batch: int) -> None:
-        """Alert the batch's earliest buzzing rows, unless their player was alerted that day."""
-        alerted = self.last_alerted.read(before=batch)
-        due = buzz.buzz_alerts(rates, self.rule)
-        self.ledger.write(due.join(alerted, list(PLAYER_DAY), "left_anti"), batch)
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Send the alerts that the batch reveals. A correction never takes one back."""
+        _record_first_alerts(changes, self.ledger, self.rule, batch)
+        sent = buzz.as_message_rows(self.ledger.read_batch(batch))
+        self.outbox.write(buzz_messages(sent, self.feeds), batch)
+
+
+class DueAlerts:
+    """Keep ``table`` equal to ``buzz_alerts`` over all rows so far.
+
+    A late row can create, move or withdraw an alert. ``ledger`` gets each feed, day and player once,
+    when first due.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: BuzzRule = BuzzRule()) -> None:
+        self.rule = rule
+        self.table = DailyTable(spark, f"{folder}/due_alerts", schemas.BUZZ_ALERTS)
+        self.ledger = TimedTable(spark, f"{folder}/due_alerts_ledger", schemas.BUZZ_ALERTS)
+        self.grounds = TimedTable(spark, f"{folder}/due_alerts_rows", schemas.RATE_LOG)
 
-        sent = self.ledger.read_batch(batch)
-        days = alerted.unionByName(sent.select(*PLAYER_DAY))
-        outputs = {
-            self.outbox: buzz_messages(buzz.as_message_rows(sent), self.feeds),
-            self.last_alerted: days.groupBy(*SERIES).agg(F.max("date").alias("date")),
-        }
-        write_all(batch, outputs)
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Decide anew those days of those players whose buzzing rows the batch changes."""
+        self.grounds.write(changes.filter(_concerns_buzz(self.rule)), batch)
+        changes = self.grounds.read_batch(batch)
+        if (day := first_day(changes)) is None:
+            return
+        touched = changes.select(*SERIES, calendar_day().alias("date"))
+        versions = self.grounds.read_since(day, before=batch + 1).withColumn("date", calendar_day())
+        current = last_per_key(with_keys_of(versions, touched, PLAYER_DAY), ROW_KEY, ["load"])
+        self.table.upsert(buzz.buzz_alerts(current, self.rule), batch, PLAYER_DAY, cleared=touched)
+        _record_first_alerts(changes, self.ledger, self.rule, batch)
 
 
 class Episodes:
@@ -56,37 +95,62 @@ class Episodes:
     ) -> None:
         self.rule, self.gap = rule, gap
         self.table = DailyTable(spark, f"{folder}/episodes", f"{schemas.EPISODES}, date date")
-        self.latest = ReplacedTable(spark, f"{folder}/latest_episodes", schemas.EPISODES)
-
-    def apply(self, rates: DataFrame, batch: int) -> None:
-        """Continue each player's latest episode, or start new ones."""
-        latest = self.latest.read(before=batch)
-        key = [*SERIES, "first_time"]
-        with cached(spells.buzz_episodes(rates, latest, self.rule, self.gap)) as episodes:
-            changed = episodes.join(latest, [*key, "last_time"], "left_anti")
-            self.table.upsert(changed.withColumn("date", calendar_day("first_time")), batch, key)
-            self.latest.write(last_per_key(episodes, SERIES, ["first_time"]), batch)
-
-
-def closed_day_peaks(rates: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Each player's peak rate of a day, emitted once any feed is ``delay`` past the day's end."""
-    return (
-        rates.withColumns({"instant": as_instant("time_fetched"), "date": calendar_day()})
-        .withWatermark("instant", delay)
-        .groupBy(F.window("instant", "1 day"), *PLAYER_DAY)
-        .agg(F.max("adds_per_minute").alias(PEAK_RATE))
-        .drop("window")
-    )
+        self.latest = KeyedTable(spark, f"{folder}/latest_episodes", schemas.EPISODES, SERIES)
+        self.grounds = AppendTable(spark, f"{folder}/episode_rows", schemas.RATE_LOG)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Continue each player's latest episode. A late or corrected row redoes all of theirs."""
+        self.grounds.write(changes.filter(_concerns_buzz(self.rule)), batch)
+        rows, series = self.grounds.read_batch(batch), list(SERIES)
+        latest = materialize(self.latest.read_for(rows, before=batch))
+        goes_back = (F.col("action") == "update") | (F.col("time_fetched") < F.col("first_time"))
+        redone = materialize(rows.join(latest, series, "left").filter(goes_back).select(series))
+        withdrawn = None
+        if not redone.isEmpty():
+            versions = with_keys_of(self.grounds.read(before=batch + 1), redone, SERIES)
+            rows = rows.join(redone, series, "anti")
+            rows = rows.unionByName(last_per_key(versions, ROW_KEY, ["load"]))
+            latest = latest.join(redone, series, "anti")
+            withdrawn = with_keys_of(self.table.read(before=batch), redone, SERIES)
+        with cached(spells.buzz_episodes(rows, latest, self.rule, self.gap)) as episodes:
+            dated = episodes.withColumn("date", calendar_day("first_time"))
+            self.table.upsert(dated, batch, [*SERIES, "first_time"], cleared=withdrawn)
+            self.latest.write(last_per_key(episodes, SERIES, ["first_time"]), batch, cleared=redone)
 
 
 class DailyRateLeaders:
-    """Append each closed day's leaders by peak rate to ``table``, given ``closed_day_peaks``."""
+    """Add each day's leaders by peak rate to ``table`` once any feed is ``delay`` past its end.
 
-    def __init__(self, spark: SparkSession, folder: str, places: int = leaderboards.PLACES) -> None:
-        self.places = places
-        self.table = AppendTable(spark, f"{folder}/daily_rate_leaders", schemas.DAILY_RATE_LEADERS)
+    A day is written once. Only a row that comes later still has its feed's board of that day redone.
+    """
 
-    def apply(self, peaks: DataFrame, batch: int) -> None:
-        """Rank the batch. A day's peaks all come in the batch that closes it."""
-        leaders = leaderboards.top_with_ties(peaks.dropna(subset=PEAK_RATE), PEAK_RATE, self.places)
-        append_stateful(self.table, leaders, batch)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        places: int = leaderboards.PLACES,
+        delay: timedelta = timedelta(hours=1),
+    ) -> None:
+        self.places, self.delay, self.rates = places, delay, Rates(spark, folder)
+        self.table = DailyTable(spark, f"{folder}/daily_rate_leaders", schemas.DAILY_RATE_LEADERS)
+        self.first_open_day = ReplacedTable(spark, f"{folder}/first_open_day", "date date")
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Rank the days that the batch closes, and the closed ones that it changes."""
+        day = calendar_day().alias("date")
+        oldest, newest, load = changes.agg(F.min(day), F.max("time_fetched"), F.max("load")).first()
+        if oldest is None:
+            return
+        [was_open] = self.first_open_day.read(before=batch).first() or [date.min]
+        is_open = max(was_open, (newest - self.delay).date())
+        if min(oldest, was_open) < is_open:
+            rates = self.rates.current(min(oldest, was_open), before=load + 1).select("*", day)
+            was_closed, is_closed = (F.col("time_fetched") < moment(d) for d in (was_open, is_open))
+            reopened = changes.filter(was_closed).select("feed", day).distinct()
+            rows = rates.filter(is_closed & ~was_closed)
+            if oldest < was_open:
+                rows = rows.unionByName(with_keys_of(rates, reopened, FEED_DAY))
+            peaks = leaderboards.daily_max_rate(rows).dropna(subset=PEAK_RATE)
+            leaders = leaderboards.top_with_ties(peaks, PEAK_RATE, self.places)
+            self.table.upsert(leaders, batch, FEED_DAY, cleared=reopened)
+            self.first_open_day.write(changes.limit(1).select(F.lit(is_open).alias("date")), batch)

@@ -12,7 +12,7 @@ from boardwatch.rules import BuzzRule, FreeAgentRule
 from boardwatch.sources import inputs
 from boardwatch.streaming import leagues, trends
 from boardwatch.streaming.history import LateRows, Rates, Silences
-from boardwatch.streaming.runner import Stream, follow, read_stream
+from boardwatch.streaming.runner import Apply, Stream, follow, read_stream, stream_folder
 
 
 class Job(Protocol):
@@ -42,8 +42,8 @@ class Wiring:
 
     def stream(self, name: str) -> Stream:
         """The stream of that name in ``STREAMS``, ready to start."""
-        source, job = STREAMS[name]
-        return Stream(source(self), job(self).apply, f"{self.folder}/checkpoints/{name}")
+        connect, job = STREAMS[name]
+        return connect(self, job(self).apply, f"{self.folder}/checkpoints/{name}")
 
     def job(self, name: str) -> Job:
         """The job of that stream, through which its tables can be read."""
@@ -62,32 +62,39 @@ def _feeds(wiring: Wiring) -> DataFrame:
     return inputs.FEEDS.read_path(wiring.spark, _location(wiring, "feeds"))
 
 
-def _pages(wiring: Wiring) -> DataFrame:
-    folder = _location(wiring, "pages")
-    return read_stream(wiring.spark, folder, inputs.PAGE_SCHEMA, wiring.max_files)
+def _arriving(name: str, schema: str) -> Callable[[Wiring, Apply, str], Stream]:
+    def connect(wiring: Wiring, apply: Apply, checkpoint: str) -> Stream:
+        folder = _location(wiring, name)
+        return stream_folder(wiring.spark, folder, schema, apply, checkpoint, wiring.max_files)
 
+    return connect
 
-def _history(wiring: Wiring) -> DataFrame:
-    folder = _location(wiring, "history")
-    return read_stream(wiring.spark, folder, inputs.HISTORY.schema, wiring.max_files)
 
+_pages = _arriving("pages", inputs.PAGE_SCHEMA)
+_history = _arriving("history", inputs.HISTORY.schema)
+_listings = _arriving("listings", inputs.LISTINGS.schema)
 
-def _listings(wiring: Wiring) -> DataFrame:
-    folder = _location(wiring, "listings")
-    return read_stream(wiring.spark, folder, inputs.LISTINGS.schema, wiring.max_files)
 
+def _rate_log(wiring: Wiring, apply: Apply, checkpoint: str) -> Stream:
+    return Stream(follow(_rates(wiring).log), apply, checkpoint)
 
-def _rates(wiring: Wiring) -> DataFrame:
-    return follow(Rates(wiring.spark, wiring.folder).table)
 
+def _listings_and_alerts(wiring: Wiring, apply: Apply, checkpoint: str) -> Stream:
+    folder, alerts = _location(wiring, "listings"), follow(_buzz_alerts(wiring).ledger)
+    listings = read_stream(wiring.spark, folder, inputs.LISTINGS.schema, wiring.max_files)
+    return Stream(leagues.listings_and_alerts(listings, alerts), apply, checkpoint)
 
-def _closed_days(wiring: Wiring) -> DataFrame:
-    return trends.closed_day_peaks(_rates(wiring))
 
+def _rates(wiring: Wiring) -> Rates:
+    return Rates(wiring.spark, wiring.folder, wiring.buzz_rule.collated)
 
-def _listings_after_alerts(wiring: Wiring) -> DataFrame:
-    alerts = follow(_buzz_alerts(wiring).ledger)
-    return leagues.listings_after_alerts(_listings(wiring), alerts, _feeds(wiring))
+
+def _due_alerts(wiring: Wiring) -> Job:
+    return trends.DueAlerts(wiring.spark, wiring.folder, wiring.buzz_rule)
+
+
+def _still_available(wiring: Wiring) -> Job:
+    return leagues.StillAvailable(wiring.spark, wiring.folder, _feeds(wiring))
 
 
 def _buzz_alerts(wiring: Wiring) -> trends.BuzzAlerts:
@@ -111,16 +118,17 @@ def _plain(job: Callable[[SparkSession, str], Job]) -> Callable[[Wiring], Job]:
 # needs "buzz-alerts" too. "changed-snapshots" fills <folder>/history, which can be their history.
 STREAMS = {
     "changed-snapshots": (_pages, _plain(HistoryJob)),
-    "rates": (_history, _plain(Rates)),
+    "rates": (_history, _rates),
     "late-rows": (_history, _plain(LateRows)),
     "silences": (_history, _plain(Silences)),
     "daily-leaders": (_history, _plain(incremental.DailyLeaders)),
     "daily-summaries": (_history, _plain(incremental.DailySummaries)),
     "last-observations": (_history, _plain(incremental.LastObservations)),
     "repaired-rates": (_history, _plain(incremental.RepairedRates)),
-    "buzz-alerts": (_rates, _buzz_alerts),
-    "episodes": (_rates, _episodes),
-    "daily-rate-leaders": (_closed_days, _plain(trends.DailyRateLeaders)),
+    "buzz-alerts": (_rate_log, _buzz_alerts),
+    "due-alerts": (_rate_log, _due_alerts),
+    "episodes": (_rate_log, _episodes),
+    "daily-rate-leaders": (_rate_log, _plain(trends.DailyRateLeaders)),
     "cooldown-alerts": (_listings, _cooldown_alerts),
-    "still-available": (_listings_after_alerts, _plain(leagues.StillAvailable)),
+    "still-available": (_listings_and_alerts, _still_available),
 }

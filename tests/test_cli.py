@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +10,7 @@ from boardwatch import BuzzRule
 from boardwatch.cli import main
 from boardwatch.jobs.incremental import LastObservations
 from boardwatch.plans import buzz
-from boardwatch.sources import inputs
+from boardwatch.sources import inputs, tables
 from tests.support import at, board_html, frame, observations, tuples
 
 
@@ -49,7 +50,8 @@ def test_pages_flow_from_a_stream_and_a_run_into_alerts_and_reports(spark, sampl
     assert tuples(audit, "player", "status") == [("Ann Lee", "ok")]
 
 
-def test_old_state_is_listed_but_left_in_place(spark, tmp_path, capsys):
+def test_old_state_is_listed_but_left_in_place(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 1)
     job = LastObservations(spark, str(tmp_path))
     for batch in range(3):
         job.apply(observations(spark, [("main", at("01-01 10:00"), 1, "Ann Lee", 5)]), batch)
@@ -108,3 +110,26 @@ def test_streams_chain_from_pages_to_rates(spark, tmp_path):
     main(f"stream changed-snapshots rates {folders}".split())
     rates = spark.read.parquet(f"{tmp_path}/live/rates")
     assert tuples(rates, "adds_per_minute") == [(None,), (20,)]
+
+
+def test_editing_or_resetting_one_leagues_ledger_changes_its_cooldown(
+    spark, sample_dir, tmp_path, capsys
+):
+    html = "<table><th>Player<tr><td>Ann Lee</table><table><th>%ROST<tr><td>50</table>"
+    leagues, job = ["edited", "reset", "untouched"], f"--tables {tmp_path}/job"
+
+    def poll(day):
+        pages = [(3 * day + n, feed, at(f"01-0{day} 07:00"), html) for n, feed in enumerate(leagues)]
+        frame(spark, inputs.PAGE_SCHEMA, pages).write.parquet(f"{tmp_path}/pages", mode="append")
+        sources = f"--pages {tmp_path}/pages --feeds {sample_dir}/feeds.parquet"
+        main(f"free-agent-poll {sources} {job}".split())
+
+    poll(1)
+    main(f"ledger-file edited {job}".split())
+    file = Path(urlparse(capsys.readouterr().out.strip()).path)
+    file.write_text(file.read_text().replace("2024-01-01", "2023-12-26"))
+    main(f"reset-cooldown reset {job}".split())
+    poll(2)
+    alerts = spark.read.parquet(f"{tmp_path}/job/alerts").filter("batch = 1")
+    assert tuples(alerts, "feed", "reason") == [("edited", "expired"), ("reset", "first")]
+    assert spark.read.parquet(f"{tmp_path}/job/outbox").count() == 5

@@ -24,6 +24,7 @@ STATEMENTS = {
     "stream_buzz_episodes": streams.BUZZ_EPISODES_SQL,
     "stream_cooldown_alerts": free_agents.COOLDOWN_ALERTS_SQL,
     "stream_still_available": streams.STILL_AVAILABLE_SQL,
+    "stream_alert_repair": streams.REPAIRED_ALERTS_SQL,
     "stream_late_rows": streams.LATE_ROWS_SQL,
     "stream_feed_silences": streams.FEED_SILENCES_SQL,
 }

@@ -1,14 +1,28 @@
 """What the streams do between batches: stops, repeats, late rows and inputs out of step."""
 
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from boardwatch import BuzzRule
+from boardwatch.plans import streams
+from boardwatch.plans.buzz import BUZZ_ALERTS_SQL
+from boardwatch.plans.rates import COUNTER_RATES_SQL
 from boardwatch.sources import inputs
 from boardwatch.streaming import history, leagues, trends
 from boardwatch.streaming.wiring import Wiring
-from tests.support import Stopped, at, frame, observations, stopping_before, tuples
+from tests.support import (
+    Stopped,
+    assert_rows,
+    at,
+    frame,
+    observations,
+    run_sql,
+    stopping_before,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -40,7 +54,7 @@ def wait_for_batch(query, number):
         query.processAllAvailable()
 
 
-def test_a_continuous_stream_rates_rows_and_sets_old_ones_aside(spark, wiring):
+def test_a_continuous_stream_rates_late_rows_too(spark, wiring):
     query = wiring.stream("rates").start(every="100 milliseconds")
     try:
         arrive(wiring, ("01-01 10:00:00", 100))
@@ -50,8 +64,76 @@ def test_a_continuous_stream_rates_rows_and_sets_old_ones_aside(spark, wiring):
     finally:
         query.stop()
     job = history.Rates(spark, wiring.folder)
-    assert tuples(job.table.read(), "adds", "prev_adds") == [(100, None), (964, 100)]
-    assert tuples(job.out_of_order.read(), "adds") == [(7,), (100,)]
+    assert tuples(job.current(), "adds", "prev_adds") == [(7, None), (100, 7), (964, 100)]
+    changes = [(7, "insert"), (100, "update"), (964, "insert")]
+    assert tuples(job.log.read_batch(1), "adds", "action") == changes
+
+
+def test_any_order_of_arrival_gives_the_tables_of_the_whole_history(spark, messy_dir, wiring):
+    rows, rates = inputs.HISTORY.read(spark, messy_dir), wiring.job("rates")
+    statements = {
+        "due-alerts": BUZZ_ALERTS_SQL,
+        "episodes": streams.BUZZ_EPISODES_SQL,
+        "daily-rate-leaders": streams.CLOSED_DAY_RATE_LEADERS_SQL,
+        "silences": streams.FEED_SILENCES_SQL,
+    }
+    # The loads cut through snapshots and days, and the last brings some rows again.
+    lot = F.pmod(F.hash("time_fetched", F.col("buzz_index") > 2), 5)
+    for batch, lots in enumerate([(0, 1), (2,), (1, 3, 4)]):
+        load = rows.filter(lot.isin(*lots))
+        rates.apply(load, batch)
+        for name in statements:
+            wiring.job(name).apply(load if name == "silences" else rates.log.read_batch(batch), batch)
+    results = {sql: wiring.job(name).table.read() for name, sql in statements.items()}
+    for sql, result in (results | {COUNTER_RATES_SQL: rates.current()}).items():
+        expected = run_sql(messy_dir, sql)
+        assert_rows(result.select(expected.columns), expected.fetchall())
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_a_limit_on_files_changes_neither_rates_nor_alerts(wiring, max_files):
+    for batch, minutes in enumerate([(10, 5, 0), (20, 15)]):
+        table_batch = replace(wiring, history=f"{wiring.history}/batch={batch}")
+        for minute in minutes:
+            arrive(table_batch, (f"01-01 10:{minute:02}", 10 * minute**2))
+    catch_up(replace(wiring, max_files=max_files), "rates", "buzz-alerts")
+    rated = tuples(wiring.job("rates").log.read(), F.minute("time_fetched"), "adds_per_minute")
+    assert rated == [(0, None), (5, 50), (10, 150), (15, 250), (20, 350)]
+    assert tuples(wiring.job("buzz-alerts").outbox.read(), "time_fetched") == [(at("01-01 10:05"),)]
+
+
+def test_a_correction_withdraws_an_alert_but_never_repeats_it(spark, wiring):
+    rates, due = wiring.job("rates"), wiring.job("due-alerts")
+    loads = [{"10:00": (1, 0), "10:10": (1, 100)}, {"10:05": (11, 99)}, {"10:15": (1, 200)}]
+    for batch, (load, expected) in enumerate(zip(loads, [[(10,)], [], [(15,)]])):
+        rows = [("main", at(f"01-01 {time}"), p, "Ann", adds) for time, (p, adds) in load.items()]
+        rates.apply(observations(spark, rows), batch)
+        due.apply(rates.log.read_batch(batch), batch)
+        assert tuples(due.table.read(), F.minute("time_fetched")) == expected
+    assert tuples(due.ledger.read(), F.minute("time_fetched")) == [(10,)]
+
+
+def test_a_respelled_player_keeps_their_series_and_is_alerted_once(spark, wiring):
+    wiring = replace(wiring, buzz_rule=BuzzRule(collated=True))
+    rates, alerts = wiring.job("rates"), wiring.job("buzz-alerts")
+    for batch, name in enumerate(["jose", "José", "JOSE"]):
+        row = ("main", at(f"01-01 10:0{batch}"), 1, name, 50 * batch)
+        rates.apply(observations(spark, [row]), batch)
+        alerts.apply(rates.log.read_batch(batch), batch)
+    assert tuples(alerts.ledger.read(), "player", "adds_per_minute") == [("José", 50)]
+
+
+def test_each_arrival_is_either_late_or_on_time(spark, wiring):
+    def stored(*rows):
+        times = ([at(f"01-01 {time}") for time in row] for row in rows)
+        records = [("main", fetched, 1, None, None, 0, 0, 0, when) for fetched, when in times]
+        return frame(spark, inputs.HISTORY.schema, records)
+
+    job = wiring.job("late-rows")
+    job.apply(stored(("10:00", "11:00"), ("10:30", "11:00")), 0)
+    job.apply(stored(("10:15", "12:00"), ("10:15", "12:00"), ("10:45", "12:00")), 1)
+    assert tuples(job.on_time.read(), F.minute("time_fetched")) == [(0,), (30,), (45,)]
+    assert tuples(job.late.read(), F.minute("time_fetched"), F.minute("newest_seen")) == [(15, 30)]
 
 
 def test_a_stop_between_ledger_and_outbox_repeats_no_message(spark, wiring):
@@ -103,18 +185,36 @@ def test_a_silence_is_recorded_before_the_feed_returns(spark, wiring):
     assert tuples(silences.read(), "feed", "resumed_at") == [("main", at("01-01 13:00:00"))]
 
 
-def test_listings_may_run_far_ahead_of_the_alerts(spark, wiring):
+def test_listings_may_run_far_ahead_come_late_and_come_twice(spark, wiring):
     list_player(wiring, "01-01 10:04:59", "01-01 10:05:00", "01-01 22:05:00", "01-01 22:05:01")
     catch_up(wiring, "still-available")
     list_player(wiring, "02-01 00:00:00")
     catch_up(wiring, "still-available")
     arrive(wiring, ("01-01 10:00:00", 0), ("01-01 10:05:00", 500))
     catch_up(wiring, "rates", "buzz-alerts", "still-available")
-    matches = leagues.StillAvailable(spark, wiring.folder).table.read()
-    assert tuples(matches, "time_fetched") == [(at("01-01 10:05:00"),), (at("01-01 22:05:00"),)]
+    list_player(wiring, "01-01 10:05:00", "01-01 12:00:00")
+    catch_up(wiring, "still-available")
+    matches = tuples(wiring.job("still-available").table.read(), "time_fetched")
+    assert matches == [(at(f"01-01 {time}"),) for time in ("10:05", "12:00", "22:05")]
+
+
+def test_a_late_snapshot_invents_no_silence(spark, wiring):
+    job = wiring.job("silences")
+    hourly = [datetime(2024, 1, day, hour) for day in (1, 2) for hour in range(24)]
+    for batch, times in enumerate([hourly, [at("01-01 02:30")]]):
+        job.apply(observations(spark, [("main", time, 1, "Ann", 1) for time in times]), batch)
+    assert job.table.read().isEmpty()
+
+
+def test_a_day_before_1970_has_leaders(spark, wiring):
+    times = [datetime(1969, 7, 20, 10), datetime(1969, 7, 20, 11), datetime(1969, 7, 21, 1)]
+    rates, leaders = wiring.job("rates"), wiring.job("daily-rate-leaders")
+    rates.apply(observations(spark, [("main", time, 1, "Ann", 60 * time.hour) for time in times]), 0)
+    leaders.apply(rates.log.read_batch(0), 0)
+    assert tuples(leaders.table.read()) == [("main", date(1969, 7, 20), "Ann", 1, 1)]
 
 
-def test_a_stateful_stream_may_repeat_a_batch_whose_output_was_written(spark, wiring):
+def test_a_stream_may_repeat_a_batch_whose_output_was_written(spark, wiring):
     stream = wiring.stream("daily-rate-leaders")
 
     def write_then_stop(peaks, batch):
@@ -131,6 +231,6 @@ def test_a_stateful_stream_may_repeat_a_batch_whose_output_was_written(spark, wi
     assert tuples(leaders.read(), F.day("date"), "daily_max_adds_per_minute") == [(1, 1)]
 
 
-def test_a_stream_names_the_input_that_it_lacks(spark, tmp_path):
+def test_a_stream_names_the_input_that_it_lacks(wiring):
     with pytest.raises(ValueError, match="listings"):
-        Wiring(spark, str(tmp_path)).stream("cooldown-alerts")
+        replace(wiring, listings=None).stream("cooldown-alerts")
