@@ -65,8 +65,8 @@ def exchange_word(
         rise(transitions, after).sum(axis=1)
         + rise(transitions.T, before).sum(axis=1)
         + (rise(own, after + before + doubled) - rise(own, after) - rise(own, before))
-        - rise(transitions.sum(axis=1), after.sum() + doubled)
-        - rise(transitions.sum(axis=0), before.sum() + doubled)
+        - rise(transitions.sum(axis=1) + before, after.sum() + doubled)
+        - rise(transitions.sum(axis=0) + after, before.sum() + doubled)
     )
     assignment[word] = 1 + gains[1:].argmax()
     add(assignment[word], 1)
@@ -104,7 +104,8 @@ def _transitions(blocks: DataFrame, assignment: np.ndarray, classes: int) -> np.
             counts = np.bincount(cells, contexts["count"] * contexts["follows"], classes**2)
             yield pa.record_batch({"counts": [counts.tobytes()]})
 
-    parts = (np.frombuffer(row.counts) for row in blocks.mapInArrow(count, "counts binary").collect())
+    one_per_block = blocks.mapInArrow(count, "counts binary").collect()
+    parts = (np.frombuffer(row.counts) for row in one_per_block)
     return sum(parts, np.zeros(classes**2)).reshape(classes, classes)
 
 
