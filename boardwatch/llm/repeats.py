@@ -105,7 +105,7 @@ def _repeated_spans(
     width = min(_MAX_PIECE_WINDOWS, 1 << (min_bytes // 3).bit_length())
     places = work.store(_locate_pieces(texts, min_bytes, width))
     spans = places.filter(F.isnull("core")).select(*_DOCUMENT, "start", "end")
-    pieces = _with_bytes(_deal(places.dropna(subset="core"), group_pieces, work), texts)
+    pieces = _with_bytes(_deal(places.dropna(subset="core"), group_pieces, work), texts, work)
     seed = 0
     while True:
         narrower = max(1, width // _NARROWING)
@@ -191,14 +191,17 @@ def _deal(pieces: DataFrame, group_pieces: int, work: Workspace) -> DataFrame:
     return dealt.drop("core", "count")
 
 
-def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each piece's bytes. A row that the table holds many times gives its pieces twice."""
+def _with_bytes(places: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """Fetch each piece's bytes. A row that the table holds many times gives its pieces twice.
+
+    Each step is stored, so that the disks never hold two of the three large shuffles at once.
+    """
     place = F.struct("start", "end", "lead", "group", "is_split")
-    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places"))
+    wanted = work.store(places.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places")))
     copies = F.least(F.count("*"), F.lit(2)).cast("int")
     texts = texts.groupBy(*_DOCUMENT).agg(F.first("bytes").alias("bytes"), copies.alias("copies"))
     each = F.inline(F.flatten(F.array_repeat("places", F.col("copies"))))
-    pieces = texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, "bytes", each)
+    pieces = work.store(texts.join(wanted, _DOCUMENT)).select(*_DOCUMENT, "bytes", each)
     start, end = F.col("start").cast("int"), F.col("end").cast("int")
     return pieces.withColumn("bytes", F.substring("bytes", start + 1, end - start))
 
