@@ -42,7 +42,11 @@ def _repeats_phrases(text: Column) -> Column:
 
 
 def _repeats_lines(text: Column) -> Column:
-    return once(measures.lines(text), lambda lines: measures.repetitions(lines) > F.size(lines) * 0.3)
+    def too_often(lines: Column) -> Column:
+        # A short text may well have the same line above and below it.
+        return measures.repetitions(lines) > F.greatest(F.size(lines) * 0.3, F.lit(2))
+
+    return once(measures.lines(text), too_often)
 
 
 def _is_full_of_symbols(text: Column) -> Column:
@@ -58,9 +62,8 @@ def _lacks_letters(text: Column) -> Column:
 
 
 def _has_odd_word_lengths(text: Column) -> Column:
-    return once(
-        measures.words(text), lambda w: ~F.try_divide(measures.word_chars(w), F.size(w)).between(2, 12)
-    )
+    mean = once(measures.words(text), lambda w: F.try_divide(measures.word_chars(w), F.size(w)))
+    return ~mean.between(2, 12)
 
 
 def _share_of(text: Column, pattern: str) -> Column:
@@ -85,7 +88,7 @@ def plan_cascade(
     """The rules in the order to run them, from about ``sample_rows`` random documents.
 
     Each step takes the rule that rejects most of the remaining documents per nanosecond, so a rule
-    that only repeats an earlier one goes last. Ties go to the cheaper rule, then to the given order.
+    that only repeats an earlier one goes last. Ties go to the cheaper rule, then to the first.
     """
     sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
     texts = sample.select(whole_text().alias("text"))
@@ -117,7 +120,7 @@ def plan_cascade(
 def with_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Add ``kept``, and ``rejected_by``: the first rule of the cascade that the text fails, or null.
+    """Add ``kept``, and ``rejected_by``: the first rule in turn that the text fails, or null.
 
     Each row is judged by its own text alone. Null and empty texts are too short. Since timings
     vary, a text that fails several rules may name another of them in another run.
