@@ -21,7 +21,7 @@ _WINDOW = 7
 _MIN_BLOCK_SIZE = 3
 _TARGET_LETTERS = 64
 _MIN_LETTERS = 20
-_MAX_LETTERS = 256
+_MAX_LETTERS = 1024
 _MAX_RUN = 3
 _COMMON_LETTERS = 5
 _LETTERS = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), np.uint8)
@@ -29,12 +29,14 @@ _LETTERS = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(),
 _MULTIPLIER = 0x9E3779B9
 
 
-def with_fingerprints(docs: DataFrame, text: str = "text", column: str = "fingerprint") -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, text: str = "text", column: str = "fingerprint"
+) -> DataFrame:
     """Add ``column``, the fingerprint of the whole of ``text``.
 
     Equal texts have equal fingerprints, and a null text has that of the empty one. The block size
-    is the smallest 3 * 2**k that promises at most 64 letters. It is halved while there are under 20,
-    and doubled while there are over 256; a signature is never cut off.
+    is the smallest 3 * 2**k that promises at most 64 letters. It is halved while they are under 20,
+    and doubled while they are over 1024; a signature is never cut off.
     """
     return docs.withColumn(column, per_text(_fingerprints, "string", text))
 
