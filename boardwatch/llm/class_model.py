@@ -96,7 +96,7 @@ class ClassModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: doc_id, n_tokens, n_known, unigram_score, score and perplexity.
 
-        ``score`` is the text's log10 probability. ``unigram_score`` is that under word counts alone,
+        ``score`` is the text's log10 probability. ``unigram_score`` is that by word counts alone,
         smoothed alike, for comparison. Both keep one share for all unseen words. A null or empty
         text is just END. Null and repeated ids keep their own rows. Other columns are not carried.
         """

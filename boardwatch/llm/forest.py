@@ -45,7 +45,8 @@ def train_forest(examples: DataFrame, work: Workspace, trees: int, depth: int) -
     nodes = examples.sparkSession.read.parquet(f"{folder}/data").select(
         F.col("treeID").alias("tree"),
         node["id"].alias("number"),
-        *(F.when(is_leaf, node["id"]).otherwise(node[side]) for side in ("leftChild", "rightChild")),
+        F.when(is_leaf, node["id"]).otherwise(node["leftChild"]),
+        F.when(is_leaf, node["id"]).otherwise(node["rightChild"]),
         F.greatest(node["split"]["featureIndex"], F.lit(0)),
         F.coalesce(F.get(node["split"]["leftCategoriesOrThreshold"], 0), F.lit(0.0)),
         F.coalesce(F.try_divide(counts[1], counts[0] + counts[1]), F.lit(0.5)),

@@ -18,6 +18,7 @@ _MAX_SUBSTITUTE_RUN = 2
 _INVISIBLE_CATEGORIES = ("Mn", "Cf")
 
 STEM_MARK = "*"
+_EXCEPTION = -1
 # Added to every text's number of words, so that one hit does not decide on a very short text.
 _PRIOR_WORDS = 50
 
@@ -46,7 +47,8 @@ def _spell_out(run: re.Match) -> str:
     letters = signs if after_letter and before_letter else signs.strip("!")
     if len(letters) > _MAX_SUBSTITUTE_RUN + (after_letter and before_letter):
         return signs
-    touches = after_letter and signs.startswith(letters) or before_letter and signs.endswith(letters)
+    continues_word = after_letter and signs.startswith(letters)
+    touches = continues_word or (before_letter and signs.endswith(letters))
     return signs.replace(letters, letters.translate(_SUBSTITUTES)) if touches else signs
 
 
@@ -85,7 +87,7 @@ class Lexicon:
         matches = self._automaton.iter("".join(folded)) if len(self._automaton) else ()
         found = [(end - size, end, term) for end, (size, term) in matches]
         starts, ends, terms = np.array(sorted(found), np.int64).reshape(-1, 3).T
-        is_exception = terms < 0
+        is_exception = terms == _EXCEPTION
         excused_until = np.append(-1, np.maximum.accumulate(ends[is_exception]))
         counts = ends > excused_until[starts[is_exception].searchsorted(starts, "right")]
         rows = np.cumsum([len(text) for text in folded]).searchsorted(ends[counts], "right")
@@ -103,7 +105,8 @@ class Lexicon:
         # The digit 1 is folded to i, but is written for l as well.
         variants = {pattern.replace("l", "i"): number for pattern, number in patterns.items()}
         for pattern, number in (variants | patterns).items():
-            automaton.add_word(pattern, (len(pattern), number if number < len(self.weights) else -1))
+            term = number if number < len(self.weights) else _EXCEPTION
+            automaton.add_word(pattern, (len(pattern), term))
         automaton.make_automaton()
         return automaton
 

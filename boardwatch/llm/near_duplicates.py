@@ -165,7 +165,8 @@ def _profiles(texts: DataFrame, rule: NearRule) -> DataFrame:
                     {"node": nodes, "shingle": found.ids.view(np.int64), "weight": found.weights}
                 )
 
-    every = texts.select("node", "text").mapInArrow(explode, "node long, shingle long, weight double")
+    schema = "node long, shingle long, weight double"
+    every = texts.select("node", "text").mapInArrow(explode, schema)
     holders = every.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"), F.min("weight").alias("weight")
     )

@@ -104,7 +104,8 @@ class MergeHistories:
 
         def offer(start: int | None) -> None:
             middle = after.get(start)
-            if (end := after.get(middle)) and (number := self._ids.get(word[start:end])) is not None:
+            end = after.get(middle)
+            if end and (number := self._ids.get(word[start:end])) is not None:
                 heapq.heappush(queue, (-self._scores[number], start, middle, end))
 
         for edge in edges:

@@ -170,7 +170,8 @@ class _Formats:
         if letter not in self._alphabets:
             first, category = ord(letter) // 128 * 128, unicodedata.category(letter)
             block = map(chr, range(first, first + 128))
-            self._alphabets[letter] = "".join(c for c in block if unicodedata.category(c) == category)
+            alike = (other for other in block if unicodedata.category(other) == category)
+            self._alphabets[letter] = "".join(alike)
         return self._alphabets[letter]
 
     def _choices(self, values, alphabets, tweak: str) -> list:

@@ -170,7 +170,8 @@ def training_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity under ``training_lexicon``."""
-    docs = toxicity.with_toxicity(read_documents(spark, data_dir), training_lexicon(spark, data_dir))
+    lexicon = training_lexicon(spark, data_dir)
+    docs = toxicity.with_toxicity(read_documents(spark, data_dir), lexicon)
     return docs.select("doc_id", _held_out(_LABEL_FOLDS).alias("held_out"), "score", "predicted")
 
 
@@ -204,7 +205,9 @@ def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = sequence_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return packing.pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)

@@ -292,5 +292,6 @@ def _merge_spans(spans: pa.Array) -> pa.Array:
     reached = np.maximum.accumulate(owners(offsets) << 32 | packed & 0xFFFFFFFF) & 0xFFFFFFFF
     opens = np.append(True, starts[1:] > reached[:-1])
     opens[offsets[:-1]] = True
-    runs = pa.StructArray.from_arrays([starts[opens], reached[np.roll(opens, -1)]], ["start", "end"])
+    closes = np.roll(opens, -1)
+    runs = pa.StructArray.from_arrays([starts[opens], reached[closes]], ["start", "end"])
     return pa.ListArray.from_arrays(offsets_of(opens)[offsets], runs)

@@ -126,7 +126,8 @@ class _Author(random.Random):
         return self._string(alphabet, self.choice([16, 20, 24, 32, 40, 48, 64]))
 
     def _password(self) -> str:
-        return self._string(_ALPHANUMERIC + "!#$%*", self.randint(8, 18)) + self.choice(string.digits)
+        body = self._string(_ALPHANUMERIC + "!#$%*", self.randint(8, 18))
+        return body + self.choice(string.digits)
 
     def _identifier(self) -> str:
         words = self.choices(self.choice([self._words, CODE_WORDS]), k=self.randint(1, 4))

@@ -63,7 +63,7 @@ class Scanner:
 
 
 def corpus_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
-    """The most frequent plain words of all texts, whatever their language, and common code words."""
+    """The most frequent plain words of all texts, in whatever language, and common code words."""
 
     def plain_words(texts: pa.Array) -> pa.Array:
         every = pc.ascii_split_whitespace(pc.ascii_lower(texts)).values
@@ -86,7 +86,8 @@ def train_scanner(
     and null strings count as empty. Raises ValueError unless both labels occur.
     """
     fields = list(Candidate._fields)
-    labelled = findings.select(*fields, F.col("is_secret").cast("boolean")).dropna(subset="is_secret")
+    labelled = findings.dropna(subset="is_secret")
+    labelled = labelled.select(*fields, F.col("is_secret").cast("boolean"))
     chosen = labelled.fillna("").orderBy(F.xxhash64(*fields), "is_secret").take(max_examples)
     examples = [(Candidate(*row[:-1]), row.is_secret) for row in chosen]
     if len({is_secret for _, is_secret in examples}) < 2:

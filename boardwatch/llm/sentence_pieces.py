@@ -21,7 +21,7 @@ _DECODED_ROWS = 256
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model with byte fallback. ``surfaces`` has the bytes that each id stands for."""
+    """A unigram or BPE model with byte fallback. ``surfaces`` has the bytes of each id."""
 
     segmenter: Segmenter
     surfaces: list[bytes]
@@ -85,7 +85,8 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
         parts = surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = pc.subtract(lists.offsets, lists.offsets[0])
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unspaced = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
 
     def decode_lists(lists: pa.Array) -> pa.Array:
         lists = lists.fill_null([]) if lists.null_count else lists

@@ -66,7 +66,7 @@ class SuffixArray:
         return np.cumsum(self.common < length)[self._ranks[suffixes]]
 
     def _merge_sort(self, places: np.ndarray, extension: _Extension) -> np.ndarray:
-        """Merge all pairs of runs at once: each member of a right run finds its rank in the left."""
+        """Merge all pairs of runs at once: a right run's members find their ranks in the left."""
         order, width = np.arange(len(places)), 1
         while len(right := np.flatnonzero(places & width)):
             within = places[right] % width

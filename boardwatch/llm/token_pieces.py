@@ -42,18 +42,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                 yield _cut(batch["doc_id"][rows], ids, max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    schema = "doc_id long, piece int, start long, length long, token_ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def _require_plain_byte_level(definition: dict) -> None:
     """Encoding word by word is exact only if no token reaches from a word over the next space."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(definition[step] for step in ("normalizer", "truncation", "padding"))
-        or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
+        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     ):
         raise ValueError("expected a byte-level BPE tokenizer that leaves its input as it is")
 
@@ -94,7 +95,8 @@ class _Encoder:
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode([line], add_special_tokens=False)[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
+        first_tokens = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return pa.ListArray.from_arrays(first_tokens, ids)
 
 
 def _cut(doc_ids: pa.Array, ids: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:

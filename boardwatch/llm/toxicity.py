@@ -59,7 +59,7 @@ def learn_lexicon(
     """Extend ``prior`` by up to ``max_terms`` words and stems, and fit all weights.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_examples`` of them are used, chosen by a
-    hash of the id. Null ids and labels are ignored. Copies of a text are one example, which is toxic
+    hash of the id. Null ids and labels are ignored. Copies of a text are one example, and toxic
     if any of its labels says so. Without examples of both kinds, ``prior`` is returned.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -113,7 +113,7 @@ def _texts_per_term(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _features(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
-    """Per example, its label and its value for each term that it holds. Both numbers are bounded."""
+    """Per example, its label and its value for each term in it. Both numbers are bounded."""
     size = len(lexicon.weights)
 
     def sum_hits(texts: pa.Array) -> pa.Array:
@@ -121,7 +121,8 @@ def _features(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
         cells, places = np.unique(rows * size + terms, return_inverse=True)
         sums = np.bincount(places, values).astype(float)
         entries = pa.StructArray.from_arrays([cells % size, sums], ["term", "value"])
-        return pa.ListArray.from_arrays(cells.searchsorted(np.arange(len(texts) + 1) * size), entries)
+        offsets = cells.searchsorted(np.arange(len(texts) + 1) * size)
+        return pa.ListArray.from_arrays(offsets, entries)
 
     hits = per_text(sum_hits, "array<struct<term:long,value:double>>").alias("hits")
     return examples.select(F.xxhash64("text").alias("key"), "toxic", hits).toArrow().sort_by("key")

@@ -28,7 +28,7 @@ def word_counts(docs: DataFrame, words_of: Callable[[pa.Array], pa.Array]) -> Da
 
 
 def most_frequent(counts: DataFrame, words: int) -> pa.RecordBatch:
-    """At most ``words`` rows, the most frequent first. Only short words qualify, to bound its size."""
+    """At most ``words`` rows, the most frequent first. To bound its size, words must be short."""
     short = counts.filter(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
     # A histogram of the counts gives the cut-off, so that no task sorts more than the answer.
     by_count = short.groupBy(F.least("count", F.lit(words)).alias("level")).count()

@@ -73,7 +73,8 @@ def test_classes_equal_those_of_all_pairs_when_buckets_are_crowded_and_tiled(spa
     monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 4)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE_BYTES", 12_000)
     rng, base, exact = random.Random(2), prose("base", 150), prose("threshold", 104)
-    family = [edited(base, *rng.sample(range(150), rng.randint(1, 7)), word=f"w{n}") for n in range(90)]
+    edits = [rng.sample(range(150), rng.randint(1, 7)) for _ in range(90)]
+    family = [edited(base, *places, word=f"w{n}") for n, places in enumerate(edits)]
     offspring = [edited(text, rng.randrange(150)) for text in family[:30]]
     chain = [edited(prose("chain", 200), *range(0, 20 * steps, 10)) for steps in range(8)]
     on_threshold = [exact, " ".join(exact.split()[:84]), " ".join(exact.split()[21:])]

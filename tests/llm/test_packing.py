@@ -59,7 +59,8 @@ def test_reduction_fixes_singles_pairs_and_triples_at_any_count():
     fixed, rest = reduce_by_dominance({100: many, 70: many, 30: 2 * many, 45: many, 25: many}, 100)
     assert fixed[:2] == [(many, {100: 1}), (many, {70: 1, 30: 1})]
     assert rest == {25: many, 30: many, 45: many}
-    assert reduce_by_dominance({50: 1, 30: 1, 20: 1, 19: 1}, 100)[0][0] == (1, {50: 1, 30: 1, 20: 1})
+    fixed, _ = reduce_by_dominance({50: 1, 30: 1, 20: 1, 19: 1}, 100)
+    assert fixed[0] == (1, {50: 1, 30: 1, 20: 1})
 
 
 @given(st.lists(st.integers(1, 30), max_size=80))
@@ -70,7 +71,8 @@ def test_best_fit_on_counts_equals_best_fit_on_pieces(lengths):
         if fullest:
             loads.remove(fullest)
         loads.append(fullest + length)
-    assert sorted(map(sum, sequences_of(best_fit_decreasing(Counter(lengths), 30)))) == sorted(loads)
+    planned = sequences_of(best_fit_decreasing(Counter(lengths), 30))
+    assert sorted(map(sum, planned)) == sorted(loads)
 
 
 def test_pieces_hold_the_tokenizers_ids(spark, tokenizer_dir, sample_texts):

@@ -27,8 +27,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(
         (2, rude),
         (3, story),
         (4, edited(story, 100)),
-        (5, f"Before:{passage}!"),
-        (6, f"Ahead {passage}?"),
+        (5, f"{prose(5, 40)}:{passage}!"),
+        (6, f"{prose(6, 40)} {passage}?"),
         (7, 'Use token = "9c4e1a7b30f8d25e6a1c47b9e0d3f852" here'),
     ]
     docs, inputs = write_corpus(spark, tmp_path, rows + ODD_ROWS), []
@@ -45,8 +45,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(
     assert [(key, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1])) for key, ids in pieces] == [
         (2, rude),
         (3, story),
-        (5, "Before:!"),
-        (6, "Ahead ?"),
+        (5, f"{prose(5, 40)}:!"),
+        (6, f"{prose(6, 40)} ?"),
         (7, 'Use token = "<secret>" here'),
         (9001, ""),
         (9003, dict(ODD_ROWS)[9003]),

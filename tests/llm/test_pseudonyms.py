@@ -28,7 +28,7 @@ VALUES = {
     "29.02.2024": "date",
     "02/29/2024": "date",
 }
-LOOK_ALIKES = "2023-02-29 300.1.2.3 1.2.3.4.5 000-12-3456 DE00370400440532013000 version 2.0 a@b 12345"
+LOOK_ALIKES = "2023-02-29 300.1.2.3 1.2.3.4.5 000-12-3456 DE00370400440532013000 v 2.0 a@b 12345"
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,7 @@ def test_spellings_of_one_value_stay_linked(changed):
 
 
 def test_odd_rows_and_look_alikes_stay_as_they_are(spark):
-    rows = [*ODD_ROWS, (1, LOOK_ALIKES), (2, "1" * 200_000), (3, "a.1" * 100_000), (4, "a@" * 50_000)]
+    rows = ODD_ROWS + numbered([LOOK_ALIKES, "1" * 200_000, "a.1" * 100_000, "a@" * 50_000])
     result = pseudonyms.pseudonymize(documents(spark, rows, "findings"), KEY)
     assert tuples(result) == in_order((*row, []) for row in rows)
     assert pseudonyms.pseudonymize(documents(spark, []), KEY).collect() == []

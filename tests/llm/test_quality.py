@@ -85,7 +85,8 @@ def test_rules_go_by_rejections_per_cost_among_the_documents_left(spark):
 
 def test_a_rejected_text_never_reaches_later_rules(spark, monkeypatch):
     rules = [Rule("word", lambda text: text == "x"), Rule("number", lambda t: t.cast("int") > 5)]
-    monkeypatch.setattr(quality, "plan_cascade", lambda *_: [quality.Estimate(r, 1, 1) for r in rules])
+    in_given_order = [quality.Estimate(rule, 1, 1) for rule in rules]
+    monkeypatch.setattr(quality, "plan_cascade", lambda *_: in_given_order)
     judged = quality.with_quality(documents(spark, numbered("x71")), rules)
     assert tuples(judged, "doc_id", "rejected_by") == [(0, "word"), (1, "number"), (2, None)]
 

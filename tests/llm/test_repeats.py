@@ -85,7 +85,7 @@ def test_frequent_cores_are_split_without_losing_a_repeat(spark):
 
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     passage = prose("passage", 60)
-    rows = [(1, f"one {passage}é!"), (2, f"two:{passage}è?"), (3, f"{passage}\n"), (4, None), (5, "")]
+    rows = list(enumerate([f"one {passage}é!", f"two:{passage}è?", f"{passage}\n", None, ""], 1))
     result = repeats.remove_repeats(documents(spark, rows, "repeats"))
     assert result.columns == ["doc_id", "text", "repeats"]
     assert tuples(result, "doc_id", "text") == [(1, "one !"), (2, "two:?"), (4, None), (5, "")]

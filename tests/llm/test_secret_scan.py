@@ -79,8 +79,9 @@ def test_odd_rows_stay_as_they_are(spark, scanner):
 def test_reviewed_findings_can_teach_that_a_path_is_harmless(spark):
     rng = random.Random(10)
     paths = {True: "deploy/live.env", False: "tests/data.env"}
-    rows = [(rng.randbytes(16).hex(), "key=", None, paths[n % 2 == 0], n % 2 == 0) for n in range(200)]
-    findings = frame(spark, FINDINGS, [*rows, (None, None, None, None, False), ("x", "", "", "", None)])
+    rows = [(rng.randbytes(16).hex(), "key=", None, paths[real], real) for real in [*paths] * 100]
+    rows += [(None, None, None, None, False), ("x", "", "", "", None)]
+    findings = frame(spark, FINDINGS, rows)
     scanner = secret_scan.train_scanner(findings, [], trees=10, depth=3)
     for is_secret, path in paths.items():
         assert bool(scanner.scan(f"key={rng.randbytes(16).hex()}", path)[1]) == is_secret
@@ -93,7 +94,12 @@ def test_the_exported_forest_predicts_as_spark_does(spark, monkeypatch):
     rows = [(point.tolist(), float(point.sum() > 1.5)) for point in points]
     examples, fitted = frame(spark, "features array<double>, label double", rows), []
     fit = RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: fitted.append(fit(*a)) or fitted[0])
+
+    def watched_fit(classifier, dataset):
+        fitted.append(fit(classifier, dataset))
+        return fitted[0]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
     with Workspace(spark, "forest") as work:
         forest = train_forest(examples, work, trees=5, depth=4)
     scored = fitted[0].transform(examples.withColumn("features", array_to_vector("features")))

@@ -65,7 +65,8 @@ def test_unknown_insults_are_learned_from_messy_labels(spark):
     lexicon = toxicity.learn_lexicon(docs, frame(spark, "doc_id long, toxic int", labels))
     unseen = toxicity.with_toxicity(documents(spark, rows[300:]), lexicon)
     assert tuples(unseen, "doc_id", "predicted") == [(n, int(n % 5 == 0)) for n in range(300, 500)]
-    assert toxicity.learn_lexicon(docs, frame(spark, "doc_id long, toxic int", [])) is toxicity.ENGLISH
+    no_labels = frame(spark, "doc_id long, toxic int", [])
+    assert toxicity.learn_lexicon(docs, no_labels) is toxicity.ENGLISH
 
 
 def test_held_out_precision_and_recall(spark, data_root):
