@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply all stages to ``documents``. Each reads its input back from the shared folder."""
     docs = queries.read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with Workspace(spark, "corpus-stages") as work:
