@@ -32,7 +32,9 @@ def add_curves(history: DataFrame) -> DataFrame:
 def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Add each curve's k-means ``cluster``, numbered from the earliest shape to the latest."""
     curves = materialize(curves)
-    if curves.isEmpty():
+    # Spark's k-means fails if there are fewer distinct points than clusters.
+    clusters = curves.select(*SHARES).distinct().limit(clusters).count()
+    if clusters < 2:
         return curves.withColumn("cluster", F.lit(0).cast("long"))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(curves)
     model = KMeans(k=clusters, seed=seed, tol=0.005).fit(vectors)
