@@ -29,7 +29,7 @@ class Rates:
     """Append each arriving observation's rate to ``log``, with the batch number as its ``load``.
 
     A player's last row is remembered for good, since a rate spans an absence of any length. A late
-    row is rated too, and the row after it is appended again with the ``action`` "update". A row that
+    row is rated too, and the next one is appended again with the ``action`` "update". A row that
     comes again changes nothing. With ``collated``, ``player`` is folded and ``spelling`` the name.
     """
 
@@ -41,12 +41,13 @@ class Rates:
     def current(self, since: date = date.min, before: int | None = None) -> DataFrame:
         """The newest version of each row: what ``counter_rates`` gives for all arrivals so far."""
         rows = self.log.read_since(since, before)
-        updates = rows.filter("action = 'update'").groupBy(*ROW_KEY).agg(F.max("load").alias("last"))
+        updates = rows.filter(F.col("action") == "update")
+        updates = updates.groupBy(*ROW_KEY).agg(F.max("load").alias("last"))
         versions = lookup(rows, updates, ROW_KEY, "left")
         return versions.filter(F.isnull("last") | (F.col("load") == F.col("last"))).drop("last")
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Rate the batch against its players' last rows. Only late rows cause the log to be read."""
+        """Rate the batch against its players' last rows. The log is read only for late rows."""
         rows = rates.matched(arrivals.select(*OBSERVATION), self.collated)
         with cached(self.last_rows.read_for(rows, before=batch)) as last:
             newest = rates.last_observations(last.unionByName(rows.select(*OBSERVATION)))
@@ -78,7 +79,8 @@ def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
 def _split_by_order(rows: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that come after the last of their series, and the rest."""
     series, place = F.struct(*SERIES).alias("series"), F.struct(*SERIES_ORDER)
-    paired = lookup(rows.select("*", series), last.select(series, place.alias("end")), ["series"], "left")
+    ends = last.select(series, place.alias("end"))
+    paired = lookup(rows.select("*", series), ends, ["series"], "left")
     marked = materialize(paired.select(*rows.columns, (place <= F.col("end")).alias("overtaken")))
     in_order, overtaken = (marked.filter(f"overtaken IS {test}") for test in ("NOT TRUE", "TRUE"))
     return in_order.drop("overtaken"), overtaken.drop("overtaken")
@@ -122,30 +124,41 @@ class Silences:
         """
         heard, time = self.heard.read(before=batch), F.col("time_fetched")
         polls = materialize(arrivals.select("feed", time).distinct())
-        spans = heard.unionByName(polls.withColumn("first_poll", time)).groupBy("feed")
-        spans = spans.agg(F.max(time).alias("time_fetched"), F.min("first_poll").alias("first_poll"))
-        old_clock, clock = (rows.agg(F.max(time)).first()[0] for rows in (heard, spans))
+        now_heard = (
+            heard.unionByName(polls.withColumn("first_poll", time))
+            .groupBy("feed")
+            .agg(F.max(time).alias("time_fetched"), F.min("first_poll").alias("first_poll"))
+        )
+        old_clock, clock = (rows.agg(F.max(time)).first()[0] for rows in (heard, now_heard))
         if clock is None:
             return
 
-        # The stretches without a known poll: before a feed's first, after its newest, and between.
-        gaps = (
+        outside = (time <= F.col("start")) | (time >= F.col("end"))
+        gaps = self._gaps(heard, now_heard, batch)
+        entered = materialize(lookup(polls, gaps, ["feed"]).filter(~outside.eqNullSafe(True)))
+        newest = heard.select("feed", time)
+        points = newest.union(entered.select("feed", F.explode(F.array("start", time, "end"))))
+        # Only these polls can open a silence that is not stored yet, or not as it now is.
+        unreported = newest.filter(time + self.patience >= moment(old_clock or clock))
+        starts = unreported.union(entered.select("feed", F.explode(F.array("start", time))))
+
+        key, day = ["feed", "last_poll"], calendar_day("last_poll").alias("date")
+        silences = feed_silences(points.dropna(), clock, self.patience)
+        changed = silences.join(starts.toDF(*key), key, "left_semi").select("*", day)
+        split = entered.select("feed", "start").toDF(*key).dropna().select("*", day)
+        self.table.upsert(changed, batch, key, cleared=split)
+        self.heard.write(now_heard, batch)
+
+    def _gaps(self, heard: DataFrame, now_heard: DataFrame, batch: int) -> DataFrame:
+        """Where a poll is news: in a stored silence, or beyond either end of its feed's known time.
+
+        A null ``start`` or ``end`` is open.
+        """
+        return (
             self.table.read(before=batch)
             .dropna(subset="resumed_at")
-            .unionByName(heard.select("feed", time.alias("last_poll")), True)
-            .unionByName(heard.select("feed", F.col("first_poll").alias("resumed_at")), True)
-            .unionByName(spans.select("feed").join(heard, "feed", "left_anti"), True)
             .select("feed", F.col("last_poll").alias("start"), F.col("resumed_at").alias("end"))
+            .unionByName(heard.select("feed", F.col("time_fetched").alias("start")), True)
+            .unionByName(heard.select("feed", F.col("first_poll").alias("end")), True)
+            .unionByName(now_heard.select("feed").join(heard, "feed", "left_anti"), True)
         )
-        outside = (time <= F.col("start")) | (time >= F.col("end"))
-        entered = materialize(lookup(polls, gaps, ["feed"]).filter(~outside.eqNullSafe(True)))
-        points = entered.select("feed", F.explode(F.array("start", time, "end")).alias("time_fetched"))
-        unreported = heard.filter(time + self.patience >= moment(old_clock or clock))
-        starts = entered.select("feed", F.explode(F.array("start", time)).alias("last_poll"))
-        silences = feed_silences(points.dropna().union(heard.drop("first_poll")), clock, self.patience)
-        silences = silences.join(starts.union(unreported.drop("first_poll")), starts.columns, "semi")
-
-        day = calendar_day("last_poll").alias("date")
-        split = entered.select("feed", F.col("start").alias("last_poll")).dropna()
-        self.table.upsert(silences.select("*", day), batch, starts.columns, split.select("*", day))
-        self.heard.write(spans, batch)

@@ -64,7 +64,7 @@ def listings_and_alerts(listings: DataFrame, alerts: DataFrame) -> DataFrame:
 class StillAvailable:
     """Append to ``table`` the listing rows that show a player as free soon after a board's alert.
 
-    Each side's arrivals are stored and matched with the other's rows of the same days. So either may
+    Each side's arrivals are stored and matched with the other's of the same days. So either may
     run ahead or come late, and what is delivered twice matches once.
     """
 
@@ -83,7 +83,8 @@ class StillAvailable:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Match the new listings with all alerts, and the new alerts with the earlier listings."""
         named, is_alert = arrivals.dropna(subset="player"), F.isnull("row_pos")
-        write_all(batch, {self.listings: named.filter(~is_alert), self.alerts: named.filter(is_alert)})
+        sides = {self.listings: named.filter(~is_alert), self.alerts: named.filter(is_alert)}
+        write_all(batch, sides)
         listings, alerts = self.listings.read_batch(batch), self.alerts.read_batch(batch)
         since = (first_day(listings) or date.max) - timedelta(days=self.within.days + 1)
         earlier = self.listings.read_since(first_day(alerts) or date.max, before=batch)
@@ -97,4 +98,5 @@ class StillAvailable:
         followed = with_followed_board(listings, self.feeds).withColumn("date", calendar_day())
         dated = as_board_alerts(alerts).withColumn("date", days)
         pairs = lookup(followed, dated, ["trend_feed", "player", "date"])
-        return pairs.filter(F.col("time_fetched").between(start, end)).select(self.table.schema.names)
+        in_time = pairs.filter(F.col("time_fetched").between(start, end))
+        return in_time.select(self.table.schema.names)

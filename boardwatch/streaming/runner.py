@@ -14,7 +14,6 @@ from boardwatch.sources.tables import AppendTable
 
 Apply = Callable[[DataFrame, int], None]
 
-_TABLE_BATCH = re.compile(r".*/batch=-?\d+(?=/)")
 _FILE_LIST = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -68,6 +67,9 @@ def stream_folder(
     The files of one ``batch=<n>`` folder of a table are in no order of time, so they are never
     parted: the whole folder comes with the first of its files by name.
     """
+    listed = _watch(spark, folder, "binaryFile", _FILE_LIST, max_files)
+    [root] = files.matching(spark, files.literal(folder))
+    in_table_batch = re.compile(rf"{re.escape(root)}(?:/.*)?/batch=-?\d+(?=/)")
 
     def take(arrived: DataFrame, batch: int) -> None:
         session = arrived.sparkSession
@@ -79,14 +81,13 @@ def stream_folder(
 
         paths = []
         for (path,) in arrived.collect():
-            if not (table_batch := _TABLE_BATCH.match(path)):
+            if not (table_batch := in_table_batch.match(path)):
                 paths.append(files.literal(path))
             elif path == first_file(files.literal(table_batch[0])):
                 paths.append(files.literal(table_batch[0]))
         if paths:
             apply(session.read.schema(schema).parquet(*paths, recursiveFileLookup=True), batch)
 
-    listed = _watch(spark, folder, "binaryFile", _FILE_LIST, max_files)
     return Stream(listed.select("path"), take, checkpoint)
 
 

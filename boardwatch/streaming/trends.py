@@ -32,7 +32,9 @@ def _concerns_buzz(rule: BuzzRule) -> Column:
     return F.isnotnull("player") & (F.col("buzz_index") <= rule.max_rank) & (rate >= rule.min_rate)
 
 
-def _record_first_alerts(changes: DataFrame, ledger: TimedTable, rule: BuzzRule, batch: int) -> None:
+def _record_first_alerts(
+    changes: DataFrame, ledger: TimedTable, rule: BuzzRule, batch: int
+) -> None:
     """Append the batch's earliest buzzing rows, unless the ledger has their player for that day."""
     with cached(buzz.buzz_alerts(changes, rule, carry=["spelling"])) as due:
         sent = ledger.read_since(first_day(due) or date.max, before=batch)
@@ -60,7 +62,7 @@ class BuzzAlerts:
 class DueAlerts:
     """Keep ``table`` equal to ``buzz_alerts`` over all rows so far.
 
-    A late row can create, move or withdraw an alert. ``ledger`` gets each feed, day and player once,
+    A late row can create, move or withdraw an alert. ``ledger`` gets a feed's player once a day,
     when first due.
     """
 
@@ -103,7 +105,7 @@ class Episodes:
         self.grounds.write(changes.filter(_concerns_buzz(self.rule)), batch)
         rows, series = self.grounds.read_batch(batch), list(SERIES)
         latest = materialize(self.latest.read_for(rows, before=batch))
-        goes_back = (F.col("action") == "update") | (F.col("time_fetched") < F.col("first_time"))
+        goes_back = (F.col("action") == "update") | (F.col("time_fetched") < F.col("last_time"))
         redone = materialize(rows.join(latest, series, "left").filter(goes_back).select(series))
         withdrawn = None
         if not redone.isEmpty():
@@ -121,7 +123,7 @@ class Episodes:
 class DailyRateLeaders:
     """Add each day's leaders by peak rate to ``table`` once any feed is ``delay`` past its end.
 
-    A day is written once. Only a row that comes later still has its feed's board of that day redone.
+    A day is written once. Only a row that comes later still has its feed's board for it redone.
     """
 
     def __init__(
