@@ -24,7 +24,7 @@ class Quarantine:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.pages = AppendTable(spark, f"{folder}/page_quarantine", schemas.PAGE_QUARANTINE)
         self.rows = AppendTable(spark, f"{folder}/row_quarantine", schemas.ROW_QUARANTINE)
-        self.released = AppendTable(spark, f"{folder}/released_pages", "kind string, page_id bigint")
+        self.released = AppendTable(spark, f"{folder}/released_pages", "kind string, page_id long")
         self.board_rows = AppendTable(spark, f"{folder}/recovered_boards", schemas.BOARD_ROWS)
         self.candidates = AppendTable(spark, f"{folder}/recovered_candidates", schemas.CANDIDATES)
 

@@ -22,7 +22,8 @@ class Retention:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.live = ReplacedTable(spark, f"{folder}/live", f"reason string, {_STORED}", "fetch_date")
+        live_schema = f"reason string, {_STORED}"
+        self.live = ReplacedTable(spark, f"{folder}/live", live_schema, "fetch_date")
         self.archive = AppendTable(spark, f"{folder}/archive", _STORED, "fetch_date")
 
     def run(self, arrivals: DataFrame, cutoff: datetime) -> None:

@@ -103,7 +103,8 @@ def _with_name_keys(mentions: DataFrame) -> DataFrame:
     spellings = mentions.groupBy("spelling").agg(F.bool_and(is_prose).alias("has_note"))
     longest_name = mentions.filter(~is_prose).agg(F.max(words)).first()[0] or 0
     name_words = F.sequence(F.lit(2), F.least(words - 2, F.lit(max(longest_name, 2))))
-    heads = F.transform(name_words, lambda n: F.array_join(F.slice(F.split(spelling, " "), 1, n), " "))
+    parts = F.split(spelling, " ", max(longest_name, 2) + 1)
+    heads = F.transform(name_words, lambda count: F.array_join(F.slice(parts, 1, count), " "))
     before_note = F.when(F.col("has_note"), heads).otherwise(F.array())
     positions_at = F.regexp_instr(spelling, F.lit(f"(?i){GLUED_POSITIONS}"))
     before_team = [

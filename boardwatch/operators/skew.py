@@ -18,7 +18,7 @@ MAX_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 _HITS_AT_THE_LIMIT = 400
 
-# A user who knows that no feed, series or snapshot has more rows than this spares the scans for one.
+# Whoever knows that no feed, series or snapshot has more rows than this spares the scans for one.
 LARGEST_KEY_SETTING = "spark.boardwatch.largestKeyRows"
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -95,7 +95,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``others``, where null equals null."""
     key = F.struct(*keys).alias("_key")
-    return lookup(rows.select("*", key), others.select(key).distinct(), ["_key"], "semi").drop("_key")
+    wanted = others.select(key).distinct()
+    return lookup(rows.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

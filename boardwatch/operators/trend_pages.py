@@ -39,7 +39,8 @@ def boards(pages: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
 
     def has_columns(table: Column) -> Column:
         headers = cells.without_icons(cells.last_header_row(table))
-        return F.forall(F.array(*(position(headers, name) for name in REQUIRED_COLUMNS)), F.isnotnull)
+        found = F.array(*(position(headers, name) for name in REQUIRED_COLUMNS))
+        return F.forall(found, F.isnotnull)
 
     board_at = F.get(selected_positions(tables), 0)
     if repairs.any_table:

@@ -83,7 +83,8 @@ def daily_rate_leaders(spark: SparkSession, data_dir: str, places: int = PLACES)
 PEAK_TIMES_SQL = f"""
 SELECT feed, player, time_fetched, {PEAK_RATE}, peak_days
 FROM (SELECT feed, player, time_fetched, adds_per_minute AS {PEAK_RATE} FROM ({COUNTER_RATES_SQL}))
-JOIN (SELECT feed, player, {PEAK_RATE}, count(*) AS peak_days FROM ({DAILY_MAX_RATE_SQL}) GROUP BY ALL)
+JOIN (SELECT feed, player, {PEAK_RATE}, count(*) AS peak_days
+      FROM ({DAILY_MAX_RATE_SQL}) GROUP BY ALL)
     USING (feed, player, {PEAK_RATE})
 """
 

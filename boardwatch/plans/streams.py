@@ -57,7 +57,8 @@ def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIRED_ALERTS_SQL = f"""
 SELECT feed, time_fetched, buzz_index, rates.player, rates.adds, prev_adds, prev_time_fetched,
        rates.adds_per_minute, date IS NOT NULL AS alert
-FROM ({COUNTER_RATES_SQL}) rates LEFT JOIN ({BUZZ_ALERTS_SQL}) USING (feed, time_fetched, buzz_index)
+FROM ({COUNTER_RATES_SQL}) rates
+LEFT JOIN ({BUZZ_ALERTS_SQL}) USING (feed, time_fetched, buzz_index)
 """
 
 
@@ -72,7 +73,8 @@ def stream_alert_repair(
     replay.add(replay.source(rows, "time_stored"), rates.apply)
     replay.add(follow(rates.log), due.apply)
     replay.run()
-    return lookup(rates.current(), due.table.read().select(*ROW_KEY, "date"), ROW_KEY, "left").select(
+    alerts = due.table.read().select(*ROW_KEY, "date")
+    return lookup(rates.current(), alerts, ROW_KEY, "left").select(
         *OBSERVATION,
         "prev_adds",
         "prev_time_fetched",

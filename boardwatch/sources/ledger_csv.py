@@ -22,7 +22,7 @@ LEDGER_SCHEMA = "feed string, name string, pct_rost double, time_fetched timesta
 # The columns of a ledger file, in order, with their titles in its header line.
 CSV_HEADER = {"name": "name", "pct_rost": "%rost", "time_fetched": "time_fetched"}
 
-# On a local or mounted disk, Hadoop would keep a checksum beside each file and refuse an edited one.
+# On a local or mounted disk, Hadoop would keep a checksum of each file and refuse an edited one.
 _NO_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -136,7 +136,7 @@ def _folder_name(feed: Column) -> Column:
 class CsvLedgers:
     """One current CSV file per league, which a person may edit or remove between runs.
 
-    Files are never overwritten. ``manifest`` says where each league's newest one is, so a read opens
+    Files are never overwritten. ``manifest`` says where each league's newest is, so a read opens
     only those, and a stop during a write loses none.
     """
 
@@ -145,7 +145,7 @@ class CsvLedgers:
         self.manifest = _Manifest(spark, path)
 
     def read(self, leagues: DataFrame | None = None) -> DataFrame:
-        """The ledger that the files hold now: of all leagues, or of the ``feed``s in ``leagues``."""
+        """The ledger that the files hold now: of all leagues, or of the feeds in ``leagues``."""
         listed = self.manifest.read() if leagues is None else self.manifest.read_for(leagues)
         feeds = {folder: feed for feed, folder in listed.collect()}
         texts = self._open([f"{self.path}/{folder}" for folder in feeds])
@@ -159,7 +159,7 @@ class CsvLedgers:
         return ledger.withColumn("name", F.translate("name", _LINE_FEED_SYMBOL, "\n"))
 
     def write(self, ledger: DataFrame, origin: str | None = None) -> None:
-        """Replace the files of the leagues in ``ledger``, unless that ``origin`` has written before."""
+        """Replace the files of the leagues in ``ledger``, unless ``origin`` has written before."""
         self.install(ledger_to_files(ledger), origin)
 
     def install(self, ledger_files: DataFrame, origin: str | None = None) -> None:
@@ -167,7 +167,7 @@ class CsvLedgers:
         self.manifest.add_files(ledger_files, origin)
 
     def reset(self, leagues: DataFrame) -> None:
-        """Leave the ``feed``s in ``leagues`` without a current file, so that their next poll alerts."""
+        """Leave the feeds in ``leagues`` without a current file, so that their next poll alerts."""
         self.manifest.write(self.manifest.read().limit(0), cleared=leagues)
 
     def file_of(self, feed: str) -> str | None:

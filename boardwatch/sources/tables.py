@@ -275,7 +275,7 @@ class DailyTable(PartitionedTable):
     def upsert(
         self, rows: DataFrame, batch: int, key: Sequence[str], cleared: DataFrame | None = None
     ) -> None:
-        """Insert ``rows``, replacing the stored ones whose non-null ``key`` they or ``cleared`` have."""
+        """Insert ``rows``. Stored rows with a non-null ``key`` of theirs or of ``cleared`` go."""
         if batch in self.batches():
             return
         with cached(rows.select(*self.schema.names)) as new:

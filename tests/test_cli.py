@@ -119,7 +119,8 @@ def test_editing_or_resetting_one_leagues_ledger_changes_its_cooldown(
     leagues, job = ["edited", "reset", "untouched"], f"--tables {tmp_path}/job"
 
     def poll(day):
-        pages = [(3 * day + n, feed, at(f"01-0{day} 07:00"), html) for n, feed in enumerate(leagues)]
+        time = at(f"01-0{day} 07:00")
+        pages = [(page_id, feed, time, html) for page_id, feed in enumerate(leagues, 3 * day)]
         frame(spark, inputs.PAGE_SCHEMA, pages).write.parquet(f"{tmp_path}/pages", mode="append")
         sources = f"--pages {tmp_path}/pages --feeds {sample_dir}/feeds.parquet"
         main(f"free-agent-poll {sources} {job}".split())

@@ -251,7 +251,7 @@ def test_a_replay_recovers_renamed_pages_once_and_keeps_the_rest(spark, tmp_path
         quarantine.replay(KNOWN_RENAMES)
 
     exact, rounded = at("01-01 10:00:00.6"), at("01-01 10:00:01")
-    columns = ("kind", "page_id", "time_fetched", "recovered", "position", "name", "adds", "pct_rost")
+    columns = "kind page_id time_fetched recovered position name adds pct_rost".split()
     assert tuples(quarantine.replay_report(), *columns) == [
         ("listing", 0, exact, True, 0, "Bo R.", None, 30),
         ("listing", 1, exact, True, None, None, None, None),

@@ -83,7 +83,8 @@ def test_any_order_of_arrival_gives_the_tables_of_the_whole_history(spark, messy
         load = rows.filter(lot.isin(*lots))
         rates.apply(load, batch)
         for name in statements:
-            wiring.job(name).apply(load if name == "silences" else rates.log.read_batch(batch), batch)
+            arrivals = load if name == "silences" else rates.log.read_batch(batch)
+            wiring.job(name).apply(arrivals, batch)
     results = {sql: wiring.job(name).table.read() for name, sql in statements.items()}
     for sql, result in (results | {COUNTER_RATES_SQL: rates.current()}).items():
         expected = run_sql(messy_dir, sql)
@@ -209,7 +210,8 @@ def test_a_late_snapshot_invents_no_silence(spark, wiring):
 def test_a_day_before_1970_has_leaders(spark, wiring):
     times = [datetime(1969, 7, 20, 10), datetime(1969, 7, 20, 11), datetime(1969, 7, 21, 1)]
     rates, leaders = wiring.job("rates"), wiring.job("daily-rate-leaders")
-    rates.apply(observations(spark, [("main", time, 1, "Ann", 60 * time.hour) for time in times]), 0)
+    rows = [("main", time, 1, "Ann", 60 * time.hour) for time in times]
+    rates.apply(observations(spark, rows), 0)
     leaders.apply(rates.log.read_batch(0), 0)
     assert tuples(leaders.table.read()) == [("main", date(1969, 7, 20), "Ann", 1, 1)]
 
