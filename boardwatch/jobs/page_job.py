@@ -36,7 +36,7 @@ class PageJob(ABC):
         """Finish an interrupted batch, then take in those of ``pages`` not seen before."""
         self._claim_folder()
         batch = self.last_polls.next_batch()
-        if batch in self.page_log.batches():
+        if self.page_log.has(batch):
             started = self.page_log.read_batch(batch)
             if not started.join(pages, "page_id", "left_anti").isEmpty():
                 raise ValueError(f"batch {batch} was interrupted and needs its pages to finish")

@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished folder appear at ``target`` in one step. ``target`` must not exist yet."""
     file_system, source = _locate(spark, staged)

@@ -8,6 +8,7 @@ several tables can therefore just repeat an interrupted batch.
 Like Spark's own streaming checkpoints, this needs atomic renames and one writer per table.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -53,6 +54,10 @@ class Table(ABC):
         numbers = map(_batch_number, files.matching(self.spark, f"{self.path}/batch=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is written."""
+        return bool(files.matching(self.spark, self._folder(batch)))
+
     def next_batch(self) -> int:
         """The number after the newest batch, starting from 0."""
         return max(self.batches(), default=SEED_BATCH) + 1
@@ -89,7 +94,7 @@ class Table(ABC):
     def _publish(self, batch: int | None, fill: Callable[[str], None]) -> None:
         if batch is None:
             batch = self.next_batch()
-        elif batch in self.batches():
+        elif self.has(batch):
             return
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         fill(staged)
@@ -99,10 +104,9 @@ class Table(ABC):
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
         return rows.selectExpr(*typed)
 
-    def _partitions(self, batch_folders: str) -> list[str]:
-        """The partition folders inside one batch folder, or inside a glob of them."""
-        paths = files.matching(self.spark, f"{batch_folders}/{self.partition_by}=*")
-        return ["/".join([self.path, *path.split("/")[-2:]]) for path in paths]
+    def _partitions(self, folder: str) -> list[str]:
+        paths = files.matching(self.spark, f"{folder}/{self.partition_by}=*")
+        return [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -244,30 +248,25 @@ class ReplacedTable(Table):
         return [self._folder(batch) for batch in batches[-1:]]
 
 
-class PartitionedTable(Table):
-    """Every batch replaces the partitions for which it has rows, and leaves the others alone."""
-
-    def _current_folders(self, batches: list[int]) -> list[str]:
-        written, newest = set(batches), {}
-        for path in self._partitions(f"{self.path}/batch=*"):
-            folder, _, partition = path.rpartition("/")
-            batch = _batch_number(folder)
-            if batch in written:
-                newest[partition] = max(batch, newest.get(partition, batch))
-        return [f"{self._folder(batch)}/{partition}" for partition, batch in newest.items()]
-
+class DailyTable(Table):
+    """Every batch replaces the days for which it has rows, and leaves the others alone.
 
-class DailyTable(PartitionedTable):
-    """A table partitioned by ``date``, where a change rewrites only the days that it touches."""
+    It also lists which batch now holds each day, so a reader never searches the older ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, schema, partition_by="date")
 
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Replace the days of ``rows``."""
+        number = self.next_batch() if batch is None else batch
+        self._write_days(rows, number, self._holders(self.batches(before=number)))
+
     def merge(
         self, rows: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the days of ``rows`` with ``combine(stored rows of those days, rows)``."""
-        if batch in self.batches():
+        if self.has(batch):
             return
         with cached(rows):
             self._rewrite_days(rows, batch, lambda stored: combine(stored, rows))
@@ -276,7 +275,7 @@ class DailyTable(PartitionedTable):
         self, rows: DataFrame, batch: int, key: Sequence[str], cleared: DataFrame | None = None
     ) -> None:
         """Insert ``rows``. Stored rows with a non-null ``key`` of theirs or of ``cleared`` go."""
-        if batch in self.batches():
+        if self.has(batch):
             return
         with cached(rows.select(*self.schema.names)) as new:
             gone = new if cleared is None else new.unionByName(cleared, allowMissingColumns=True)
@@ -287,13 +286,26 @@ class DailyTable(PartitionedTable):
     def _rewrite_days(
         self, dated: DataFrame, batch: int, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        days = [row.date for row in dated.select("date").distinct().collect()]
-        changed = change(self.read(before=batch).filter(F.col("date").isin(days)))
+        holders = self._holders(self.batches(before=batch))
+        days = (str(row.date) for row in dated.select("date").distinct().collect())
+        replaced = {day: holders.pop(day) for day in days if day in holders}
+        self._write_days(change(self._read_folders(self._day_folders(replaced))), batch, holders)
 
+    def _write_days(self, rows: DataFrame, batch: int, holders: dict[str, int]) -> None:
         def fill(folder: str) -> None:
-            self._save(self._typed(changed), folder)
-            # A day that has lost all its rows needs a folder too, to replace the old one.
-            for day in days:
-                files.make_folder(self.spark, f"{folder}/date={day}")
+            self._save(self._typed(rows), folder)
+            written = {path.rpartition("=")[2]: batch for path in self._partitions(folder)}
+            files.write_text(self.spark, f"{folder}/_days.json", json.dumps(holders | written))
 
         self._publish(batch, fill)
+
+    def _holders(self, batches: list[int]) -> dict[str, int]:
+        if not batches:
+            return {}
+        return json.loads(files.read_text(self.spark, f"{self._folder(batches[-1])}/_days.json"))
+
+    def _day_folders(self, holders: Mapping[str, int]) -> list[str]:
+        return [f"{self._folder(batch)}/date={day}" for day, batch in holders.items()]
+
+    def _current_folders(self, batches: list[int]) -> list[str]:
+        return self._day_folders(self._holders(batches))
