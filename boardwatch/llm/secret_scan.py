@@ -70,7 +70,9 @@ def corpus_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[st
         is_long = pc.greater_equal(pc.binary_length(every), MIN_DICTIONARY_LETTERS)
         return every.filter(pc.and_(is_long, pc.ascii_is_alpha(every)))
 
-    return [*most_frequent(word_counts(docs, plain_words), words)["word"].to_pylist(), *CODE_WORDS]
+    with Workspace(docs.sparkSession, "dictionary") as work:
+        frequent = most_frequent(work.store(word_counts(docs, plain_words)), words)
+    return [*frequent["word"].to_pylist(), *CODE_WORDS]
 
 
 def train_scanner(
