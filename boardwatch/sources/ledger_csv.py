@@ -5,11 +5,11 @@ entry. It only says that the league has a ledger, because an empty ledger and no
 different alerts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.cells import parse_share
@@ -78,21 +78,20 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("name").isNotNull())
 
 
-def ledger_to_files(ledger: DataFrame) -> DataFrame:
-    """The (feed, csv_text) of a ledger. A league's ledger is one alert, and so fits a row."""
-    name = F.translate("name", "\n", _LINE_FEED_SYMBOL)
-    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
-    share = F.col("pct_rost").cast("string")
-    without_exponent = F.regexp_replace(F.format_string("%.340f", "pct_rost"), r"(?<=\d)0+$", "")
-    line = F.format_string(
-        "%s,%s,%s\n",
-        F.when(name.rlike('[",\r]'), quoted).otherwise(name),
-        F.when(share.contains("E"), without_exponent).otherwise(share),
-        F.col("time_fetched").cast("string"),
-    )
-    lines = F.sort_array(F.collect_list(F.when(name.isNotNull(), line)))
-    header = F.lit(",".join(CSV_HEADER.values()) + "\n")
-    return ledger.groupBy("feed").agg(F.concat_ws("", header, lines).alias("csv_text"))
+def _lines(ledger: DataFrame) -> DataFrame:
+    """Each league's header and entries as text. Spark makes no file for a league without rows."""
+    titles = (F.lit(title).alias(column) for column, title in CSV_HEADER.items())
+    headers = ledger.select("feed").distinct().select("feed", F.lit(0).alias("order"), *titles)
+    name, time = F.translate("name", "\n", _LINE_FEED_SYMBOL), F.col("time_fetched").cast("string")
+    share = _in_digits(F.col("pct_rost"))
+    return headers.union(ledger_entries(ledger).select("feed", F.lit(1), name, share, time))
+
+
+def _in_digits(number: Column) -> Column:
+    """A double without an exponent, in digits that read back as the same double."""
+    text = number.cast("string")
+    in_full = F.regexp_replace(F.format_string("%.340f", number), r"(?<=\d)0+$", "")
+    return F.when(text == "Infinity", "9" * 309).when(text.contains("E"), in_full).otherwise(text)
 
 
 class _Manifest(KeyedTable):
@@ -101,20 +100,24 @@ class _Manifest(KeyedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "feed string, folder string", ["feed"])
 
-    def add_files(self, ledger_files: DataFrame, origin: str | None) -> None:
+    def add_files(
+        self, lines: DataFrame, save: Callable[[DataFrameWriter, str], None], origin: str | None
+    ) -> None:
+        """Have ``save`` write a file for each ``feed``, of the other columns in their ``order``."""
         if origin and files.matching(self.spark, f"{self.path}/batch=*/_origin.{origin}"):
             return
         batch = self.next_batch()
-        named = ledger_files.withColumn("league", _folder_name(F.col("feed")))
+        named = lines.select(_folder_name(F.col("feed")).alias("league"), "*")
+        folder = F.concat(F.lit(f"batch={batch}/_files/league="), "league").alias("folder")
 
         def fill(staged: str) -> None:
             # The files are many and tiny, so the number of tasks must not follow their total size.
-            with cached(named.repartition(self.spark.sparkContext.defaultParallelism)) as rows:
-                # The writer ends each text with a line feed.
-                texts = rows.select("league", F.regexp_replace("csv_text", r"\n\z", ""))
-                folder = F.concat(F.lit(f"batch={batch}/_files/league="), "league")
-                self._save(self._batch(rows.withColumn("folder", folder), batch, None), staged)
-                texts.write.options(**_NO_CHECKSUMS).partitionBy("league").text(f"{staged}/_files")
+            tasks = self.spark.sparkContext.defaultParallelism
+            with cached(named.repartition(tasks, "feed")) as rows:
+                self._save(self._batch(rows.select("feed", folder).distinct(), batch, None), staged)
+                contents = rows.sortWithinPartitions(rows.columns).drop("feed", "order")
+                writer = contents.write.options(**_NO_CHECKSUMS).partitionBy("league")
+                save(writer, f"{staged}/_files")
             if origin:
                 files.make_folder(self.spark, f"{staged}/_origin.{origin}")
 
@@ -160,14 +163,20 @@ class CsvLedgers:
 
     def write(self, ledger: DataFrame, origin: str | None = None) -> None:
         """Replace the files of the leagues in ``ledger``, unless ``origin`` has written before."""
-        self.install(ledger_to_files(ledger), origin)
-
-    def install(self, ledger_files: DataFrame, origin: str | None = None) -> None:
-        """Like ``write``, for whole files given as (feed, csv_text)."""
-        self.manifest.add_files(ledger_files, origin)
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        self.manifest.add_files(
+            _lines(ledger), lambda writer, path: writer.csv(path, escape='"', **untrimmed), origin
+        )
+
+    def install(self, ledger_files: DataFrame) -> None:
+        """Make each (feed, csv_text) that league's current file, broken lines and all."""
+        # The writer ends each text with a line feed.
+        text = F.regexp_replace("csv_text", r"\n\z", "").alias("text")
+        whole = ledger_files.select("feed", F.lit(0).alias("order"), text)
+        self.manifest.add_files(whole, DataFrameWriter.text, origin=None)
 
     def reset(self, leagues: DataFrame) -> None:
-        """Leave the feeds in ``leagues`` without a current file, so that their next poll alerts."""
+        """Leave the feeds in ``leagues`` without a current file, so their next poll alerts."""
         self.manifest.write(self.manifest.read().limit(0), cleared=leagues)
 
     def file_of(self, feed: str) -> str | None:
