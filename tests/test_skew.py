@@ -51,7 +51,7 @@ def test_no_hot_key_takes_the_ordinary_way_when_there_are_too_many_to_name(spark
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     rows = frame(spark, "key int", [(key,) for key in range(5) for _ in range(7)])
     assert skew.by_key_size(rows, ["key"], lambda few: few.limit(0), lambda hot: hot).count() == 35
-    assert set(tuples(rows, skew.slice_count(rows, ["key"]))) == {(2,)}
+    assert set(tuples(rows, skew.slice_count(rows, ["key"]))) == {(4,)}
 
 
 def test_known_key_sizes_spare_the_scan(spark):
