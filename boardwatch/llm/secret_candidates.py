@@ -77,7 +77,7 @@ def candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
 
 @dataclass(frozen=True)
 class Describer:
-    """``dictionary`` holds ordinary words; ``cue_scores`` says how much a cue suggests a secret."""
+    """``dictionary`` holds ordinary words, and ``cue_scores`` how much a cue suggests a secret."""
 
     dictionary: Sequence[str]
     cue_scores: Mapping[str, float]

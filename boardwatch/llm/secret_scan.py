@@ -103,6 +103,7 @@ def train_scanner(
     )
     spark = findings.sparkSession
     with Workspace(spark, "secret-forest") as work:
+        # Bagging draws by partition, so the same partitions give the same forest on any cluster.
         rows = spark.createDataFrame(table).coalesce(1).repartition(_TRAINING_PARTITIONS)
         return Scanner(describer, train_forest(rows, work, trees, depth))
 

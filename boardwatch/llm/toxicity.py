@@ -59,13 +59,14 @@ def learn_lexicon(
     """Extend ``prior`` by up to ``max_terms`` words and stems, and fit all weights.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_examples`` of them are used, chosen by a
-    hash of the id. Null ids and labels are ignored. Copies of a text are one example, and toxic
-    if any of its labels says so. Without examples of both kinds, ``prior`` is returned.
+    hash of the id, each with one text. Null ids and labels are ignored. Copies of a text are one
+    example, toxic if any label says so. Without examples of both kinds, ``prior`` is returned.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     with Workspace(docs.sparkSession, "lexicon") as work:
         examples = work.store(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
         sizes = dict(examples.groupBy("toxic").count().collect())
