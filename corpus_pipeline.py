@@ -51,11 +51,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads its input back from the shared folder."""
     docs = queries.read_documents(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
+    *earlier, last_cleaning, last = (stage for _, stage in STAGES)
     with Workspace(spark, "corpus-stages") as work:
-        for _, stage in cleaning:
+        for stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir), "packed-corpus")
+        docs = stored(last_cleaning(spark, docs, sf_dir), "clean-corpus")
+    return last(spark, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
