@@ -150,15 +150,12 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = sentence_pieces.PieceModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model)
-    encoded = encoded.select("doc_id", "ids", F.sha2(whole_text(), 256).alias("text_sha256"))
-    decoded_sha256 = F.sha2("decoded", 256)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_pieces"),
-        decoded_sha256.alias("decoded_sha256"),
-        (decoded_sha256 == F.col("text_sha256")).alias("round_trips"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == whole_text()).alias("round_trips"),
     )
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -59,15 +59,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     SentencePiece library, except that a literal U+2581 is spelled in bytes instead of being turned
     into a space.
     """
-    segmenter = model.segmenter
-    cache = word_cache.WordCache(segmenter.encode_words)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        gap = pc.if_else(pc.equal(texts, ""), "", " ")
-        data, offsets = unpack(pc.binary_join_element_wise("", texts, gap))
-        return cache.encode(data, offsets, segmenter.cuts(data))
-
-    ids = per_text(encode_texts, "array<int>", max_bytes=word_cache.PORTION_BYTES)
+    ids = per_text(_Codec(model).encode, "array<int>", max_bytes=word_cache.PORTION_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -77,21 +69,54 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives an empty text. Control ids give nothing. Null and unknown ids, and bytes that
     form no character, give U+FFFD.
     """
-    surfaces = pa.array([*model.surfaces, _REPLACEMENT], pa.binary())
-    unknown = len(model.surfaces)
+    codec = _Codec(model)
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        return codec.decode(lists)
+
+    return rows.withColumn("decoded", _as_text(F.arrow_udf(decode_lists, "binary")("ids")))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass. Chained, Spark would encode each text twice."""
+    codec = _Codec(model)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    fields = "struct<ids:array<int>,decoded:binary>"
+    result = per_text(both, fields, max_bytes=word_cache.PORTION_BYTES)
+    return docs.withColumns({"ids": result.ids, "decoded": _as_text(result.decoded)})
+
+
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
 
-    def spell(lists: pa.Array) -> pa.Array:
+class _Codec:
+    """A model at work in one task, on Arrow arrays."""
+
+    def __init__(self, model: PieceModel):
+        self._segmenter = model.segmenter
+        self._cache = word_cache.WordCache(model.segmenter.encode_words)
+        self._surfaces = pa.array([*model.surfaces, _REPLACEMENT], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        gap = pc.if_else(pc.equal(texts, ""), "", " ")
+        data, offsets = unpack(pc.binary_join_element_wise("", texts, gap))
+        return self._cache.encode(data, offsets, self._segmenter.cuts(data))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        lists = lists.fill_null([]) if lists.null_count else lists
+        starts = range(0, len(lists), _DECODED_ROWS)
+        return pa.concat_arrays([self._spell(lists[at : at + _DECODED_ROWS]) for at in starts])
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._surfaces) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        parts = surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        parts = self._surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = pc.subtract(lists.offsets, lists.offsets[0])
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
         unspaced = pc.binary_replace_slice(texts, 0, 1, "")
         return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
-
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([]) if lists.null_count else lists
-        starts = range(0, len(lists), _DECODED_ROWS)
-        return pa.concat_arrays([spell(lists[start : start + _DECODED_ROWS]) for start in starts])
-
-    decoded = F.arrow_udf(decode_lists, "binary")("ids").cast("string")
-    return rows.withColumn("decoded", F.make_valid_utf8(decoded))
