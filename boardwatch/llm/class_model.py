@@ -7,7 +7,7 @@ class. A word or an ending that is clustered as one is called a *unit*.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log10
 
 import numpy as np
@@ -20,11 +20,12 @@ from boardwatch.llm import exchange
 from boardwatch.llm.arrays import offsets_of, portions, unpack
 from boardwatch.llm.documents import per_text, whole_text
 from boardwatch.llm.hashing import mix
-from boardwatch.llm.vocabulary import PORTION_BYTES, most_frequent, word_counts
+from boardwatch.llm.vocabulary import most_frequent, word_counts
 from boardwatch.llm.workspace import Workspace, stored
 
 END = ""
 _ENDING_BYTES = 3
+_PORTION_BYTES = 3 << 20
 
 
 def tokens(texts: pa.Array) -> pa.Array:
@@ -144,7 +145,7 @@ class ClassModel:
             return pa.record_batch(columns).to_struct_array()
 
         fields = "n_tokens:long,known:long,gain:double,unseen_score:double,rare_words:array<string>"
-        scores = per_text(score, f"struct<{fields}>", max_bytes=PORTION_BYTES)
+        scores = per_text(score, f"struct<{fields}>", max_bytes=_PORTION_BYTES)
         scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
         return scored.withColumn("serial", F.monotonically_increasing_id())
 
@@ -173,12 +174,13 @@ def train_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> Clas
 
 def _unit_bigrams(docs: DataFrame, units: _Units) -> DataFrame:
     """Every text ends with END, which thus also stands before the next text's first word."""
-    size = len(units)
+    size, own = len(units), slice(units.shape.own_words)
+    units = replace(units, words=pa.array(units.words[own].to_pylist()), counts=units.counts[own])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            for rows in portions(batch["text"], PORTION_BYTES):
+            for rows in portions(batch["text"], _PORTION_BYTES):
                 found, _ = units.look_up(tokens(batch["text"][rows]).values)
                 np.add.at(counts, np.roll(found, 1) * size + found, 1)
         pairs = np.flatnonzero(counts)

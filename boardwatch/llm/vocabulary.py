@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwatch.llm.arrays import portions
 from boardwatch.llm.documents import whole_text
 
-PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 8 << 20
 _MAX_FREQUENT_WORD_BYTES = 64
 
 
@@ -19,7 +19,7 @@ def word_counts(docs: DataFrame, words_of: Callable[[pa.Array], pa.Array]) -> Da
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch["text"], PORTION_BYTES):
+            for rows in portions(batch["text"], _PORTION_BYTES):
                 counted = pc.value_counts(words_of(batch["text"][rows]))
                 yield pa.record_batch(counted.flatten(), names=["word", "count"])
 
@@ -28,7 +28,10 @@ def word_counts(docs: DataFrame, words_of: Callable[[pa.Array], pa.Array]) -> Da
 
 
 def most_frequent(counts: DataFrame, words: int) -> pa.RecordBatch:
-    """At most ``words`` rows, the most frequent first. To bound its size, words must be short."""
+    """At most ``words`` rows, the most frequent first. To bound its size, words must be short.
+
+    ``counts`` is read twice, so it should be a stored table.
+    """
     short = counts.filter(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
     # A histogram of the counts gives the cut-off, so that no task sorts more than the answer.
     by_count = short.groupBy(F.least("count", F.lit(words)).alias("level")).count()
