@@ -63,7 +63,7 @@ def _lacks_letters(text: Column) -> Column:
 
 def _has_odd_word_lengths(text: Column) -> Column:
     mean = once(measures.words(text), lambda w: F.try_divide(measures.word_chars(w), F.size(w)))
-    return ~mean.between(2, 12)
+    return once(mean, lambda letters: ~letters.between(2, 12))
 
 
 def _share_of(text: Column, pattern: str) -> Column:

@@ -15,7 +15,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def word_chars(text_words: Column) -> Column:
@@ -41,26 +41,39 @@ def repetitions(items: Column) -> Column:
 def repeated_phrase_words(text_words: Column) -> Column:
     """The number of words inside a three-word phrase that the text holds at least twice.
 
-    Sorting puts equal phrases side by side, so the time is n log n however repetitive the text.
+    Phrases are sorted by hash first, which is cheap. Only those that share a hash are then sorted
+    by their words. So the count is exact, and takes n log n time however repetitive the text.
     """
 
     def count(every: Column) -> Column:
-        def phrase(start: Column) -> Column:
-            parts = (every[start + place] for place in range(_PHRASE_WORDS))
-            return F.struct(F.concat_ws(" ", *parts).alias("words"), start.alias("start"))
+        def words_at(start: Column) -> list[Column]:
+            return [every[start + place] for place in range(_PHRASE_WORDS)]
 
-        starts = F.sequence(F.lit(0), F.size(every) - _PHRASE_WORDS)
-        covered = once(F.sort_array(F.transform(starts, phrase)), _words_in_equal_neighbours)
+        def hash_and_start(start: Column) -> Column:
+            return F.shiftleft(F.hash(*words_at(start)).cast("long"), 32).bitwiseOR(start)
+
+        def phrase(key: Column) -> Column:
+            start = key.bitwiseAND(0xFFFFFFFF).cast("int").alias("start")
+            return F.struct(F.concat_ws(" ", *words_at(start)).alias("words"), start)
+
+        keys = F.transform(F.sequence(F.lit(0), F.size(every) - _PHRASE_WORDS), hash_and_start)
+        suspects = _recurring(keys, lambda key: F.shiftright(key, 32))
+        repeated = _recurring(F.transform(F.array_distinct(suspects), phrase), lambda p: p.words)
+        places = F.transform(repeated, lambda p: F.sequence(p.start, p.start + _PHRASE_WORDS - 1))
+        covered = F.size(F.array_distinct(F.flatten(places)))
         return F.when(F.size(every) > _PHRASE_WORDS, covered).otherwise(0)
 
     return once(text_words, count)
 
 
-def _words_in_equal_neighbours(phrases: Column) -> Column:
-    def places(rank: Column) -> Column:
-        pair = phrases[rank - 1]["start"], phrases[rank]["start"]
-        return F.array(*(start + place for start in pair for place in range(_PHRASE_WORDS)))
+def _recurring(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """Once or twice each, the items whose ``leading_part`` equals that of another."""
+
+    def equal_neighbours(ordered: Column) -> Column:
+        def equals_previous(item: Column, rank: Column) -> Column:
+            return F.when(leading_part(item) == leading_part(F.get(ordered, rank - 1)), rank)
+
+        ranks = F.array_compact(F.transform(ordered, equals_previous))
+        return F.flatten(F.transform(ranks, lambda rank: F.array(ordered[rank - 1], ordered[rank])))
 
-    ranks = F.sequence(F.lit(1), F.size(phrases) - 1)
-    equal = F.filter(ranks, lambda rank: phrases[rank]["words"] == phrases[rank - 1]["words"])
-    return F.size(F.array_distinct(F.flatten(F.transform(equal, places))))
+    return once(F.sort_array(items), equal_neighbours)
