@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators.buzz import is_buzzing
-from boardwatch.operators.leaderboards import PLAYER_DAY, days_later, with_rank
+from boardwatch.operators.leaderboards import PLAYER_DAY, days_later, rank_all
 from boardwatch.operators.rates import SERIES
 from boardwatch.rules import BuzzRule
 
@@ -94,7 +94,7 @@ def follow_through(rates: DataFrame, rule: BuzzRule = BuzzRule()) -> DataFrame:
         )
     )
     return (
-        with_rank(days, "max_adds")
+        rank_all(days, "max_adds")
         .withColumn("next_day_adds", days_later("max_adds", 1, SERIES))
         .filter(F.col("alert_time").isNotNull())
         .drop("max_adds")

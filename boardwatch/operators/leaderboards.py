@@ -13,7 +13,7 @@ from boardwatch.functions.names import fold_spelling, positions_of, team_of
 from boardwatch.functions.times import calendar_day, week_start
 from boardwatch.operators.rates import SERIES
 from boardwatch.operators.sequences import last_per_key
-from boardwatch.operators.skew import lookup
+from boardwatch.operators.skew import by_key_size, lookup
 from boardwatch.session import materialize
 
 PLACES = 10
@@ -21,6 +21,9 @@ FEED_DAY = ("feed", "date")
 PLAYER_DAY = (*FEED_DAY, "player")
 PEAK_RATE = "daily_max_adds_per_minute"
 
+# A band holds the values within 0.4 percent of each other, so all bigints fill about 22,000.
+_BANDS_PER_LOG_UNIT = 256
+
 
 def counted_rows(history: DataFrame) -> DataFrame:
     """The rows that have both a player and an add count."""
@@ -35,6 +38,37 @@ def with_rank(
     return rows.withColumn(name, F.rank().over(ranking).cast("long"))
 
 
+def rank_all(
+    rows: DataFrame, measure: str, within: Sequence[str] = FEED_DAY, name: str = "daily_rank"
+) -> DataFrame:
+    """``with_rank`` for when no limit on the rank follows. A hot group is not sorted as a whole."""
+    return by_key_size(
+        materialize(rows),
+        within,
+        lambda ordinary: with_rank(ordinary, measure, within, name),
+        lambda hot: _rank_by_counts(hot, measure, within, name),
+    )
+
+
+def _rank_by_counts(rows: DataFrame, measure: str, within: Sequence[str], name: str) -> DataFrame:
+    """One more than the rows in higher bands of values and those higher in the row's own band."""
+
+    def rows_above(groups: Sequence[str], order: str) -> Column:
+        ranking = Window.partitionBy(*groups).orderBy(F.desc_nulls_last(order))
+        return F.sum("count").over(ranking) - F.col("count")
+
+    value = F.col(measure).cast("double")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    part = F.struct(F.struct(*within).alias("group"), band.alias("band"))
+    keyed = rows.withColumn("_tie", F.struct(part.alias("part"), F.col(measure).alias("value")))
+    ties = keyed.groupBy("_tie").count().select("*", "_tie.*")
+    parts = ties.groupBy("part").agg(F.sum("count").alias("count"))
+    parts = parts.select("part", rows_above(["part.group"], "part.band").alias("above"))
+    rank = F.col("above") + rows_above(["part"], "value") + 1
+    ranks = ties.join(parts, "part").select("_tie", rank.alias(name))
+    return lookup(keyed, ranks, ["_tie"]).drop("_tie")
+
+
 def top_with_ties(
     rows: DataFrame, measure: str, places: int = PLACES, within: Sequence[str] = FEED_DAY
 ) -> DataFrame:
@@ -154,7 +188,7 @@ def weekly_leaders(history: DataFrame, places: int = PLACES) -> DataFrame:
         .agg(F.sum("max_adds").alias("weekly_adds"), F.count("*").alias("days"))
     )
     return (
-        with_rank(weeks, "weekly_adds", ["feed", "week_start"], "weekly_rank")
+        rank_all(weeks, "weekly_adds", ["feed", "week_start"], "weekly_rank")
         .withColumn("prev_rank", days_later("weekly_rank", -7, SERIES, "week_start"))
         .filter(F.col("weekly_rank") <= places)
     )

@@ -99,6 +99,21 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
 
 
+def drop_rare_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the wide ``rows`` per non-null ``key``. Only those of repeated keys are shuffled.
+
+    All are shuffled if the repeated keys are too many to broadcast, or if the rows lie in fewer
+    files than there are cores, which the shuffle then puts to work.
+    """
+    if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+        repeated = materialize(rows.groupBy(key).count().filter("count > 1").select(key))
+        if _fits_broadcast(repeated):
+            single = rows.join(F.broadcast(repeated), key, "left_anti")
+            copied = rows.join(F.broadcast(repeated), key, "left_semi")
+            return single.union(copied.dropDuplicates([key])).select(*rows.columns)
+    return rows.dropDuplicates([key])
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_AROUND_A_ROW
     [(size,)] = table.agg(F.sum(row_bytes)).collect()

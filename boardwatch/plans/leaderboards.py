@@ -46,7 +46,7 @@ DAILY_RANK_SQL = _ranked_sql(DAILY_MAX_ADDS_SQL, "max_adds")
 
 def daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's rank by adds per feed and day, beyond the leaders too."""
-    return leaderboards.with_rank(daily_max_adds(spark, data_dir), "max_adds")
+    return leaderboards.rank_all(daily_max_adds(spark, data_dir), "max_adds")
 
 
 TOP_DAILY_ADDS_SQL = f"{DAILY_RANK_SQL} QUALIFY daily_rank <= 10"

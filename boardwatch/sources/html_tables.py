@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from boardwatch.operators.skew import drop_rare_copies
+
 # Ship this module inside each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -118,9 +120,6 @@ def with_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
 
     Spans are expanded in full. A table that would then not fit into a row is malformed, and has
     null for its rows. ``has_html`` takes the place of the html unless that is kept.
-
-    Copies are dropped first. That shuffle is cheap beside parsing, and spreads the parsing evenly
-    whatever the sizes of files and feeds.
     """
     dropped = [] if keep_html else ["html"]
 
@@ -138,7 +137,7 @@ def with_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
                     tables, spanned = [], 0
 
     has_html = F.coalesce(F.col("html") != "", F.lit(False)).alias("has_html")
-    pages = pages.dropDuplicates(["page_id"]).select(*pages.columns, has_html)
+    pages = drop_rare_copies(pages, "page_id").select(*pages.columns, has_html)
     tables_field = StructField("tables", from_arrow_type(_TABLES))
     return pages.mapInArrow(parse, StructType([*pages.drop(*dropped).schema, tables_field]))
 

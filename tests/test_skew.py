@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from boardwatch.operators import fingerprints, skew, snapshots
+from boardwatch.operators import fingerprints, leaderboards, skew, snapshots
 from boardwatch.session import overriding
 from tests.support import assert_rows, at, frame, observations, run_sql, tuples
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
@@ -54,6 +54,28 @@ def test_no_hot_key_takes_the_ordinary_way_when_there_are_too_many_to_name(spark
     assert set(tuples(rows, skew.slice_count(rows, ["key"]))) == {(4,)}
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_hot_group_is_ranked_across_bands_ties_signs_and_nulls(spark):
+    ranks = [(2**63 - 1, 1), (2**63 - 2, 2), (10_001, 3), (10_000, 4), (10_000, 4), (1, 6), (0, 7)]
+    ranks += [(-1, 8), (-10_000, 9), (-10_001, 10), (-(2**63), 11), *[(None, 12)] * 5]
+    expected = [(feed, *rank) for feed in ("hot", None) for rank in ranks] + [("small", 0, 1)]
+    rows = frame(spark, "feed string, adds long", [row[:2] for row in expected])
+    assert_rows(leaderboards.rank_all(rows, "adds", ["feed"]), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes, joins", [(10**6, True), (1, False)])
+def test_only_repeated_keys_are_shuffled_if_they_can_be_broadcast(
+    spark, tmp_path, monkeypatch, capsys, broadcast_bytes, joins
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    pages = spark.range(0, 2010, numPartitions=spark.sparkContext.defaultParallelism)
+    pages.selectExpr("string(id % 2000) AS html", "id % 2000 AS id").write.parquet(f"{tmp_path}/in")
+    distinct = skew.drop_rare_copies(spark.read.parquet(f"{tmp_path}/in"), "id")
+    distinct.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == joins
+    assert_rows(distinct, [(str(number), number) for number in range(2000)])
+
+
 def test_known_key_sizes_spare_the_scan(spark):
     unreadable = spark.range(10**6).select(F.raise_error("scanned").cast("int").alias("key"))
     spark.conf.set(skew.LARGEST_KEY_SETTING, 1000)
@@ -93,6 +115,8 @@ def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
         "history_quality",
         "buzz_today_collated",
         "top_daily_rate",
+        "daily_rank",
+        "weekly_leaders",
         "alert_follow_through",
         "history_rebuild",
         "late_rows_repair",
