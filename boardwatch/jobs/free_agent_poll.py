@@ -1,5 +1,7 @@
 """The free-agent job: tell each league about its highly rostered free agents, with a cooldown."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +58,14 @@ class FreeAgentPollJob(ListingsJob):
             self.ledgers.write(self.earlier_ledger, origin="earlier")
 
     def _process(self, polls: DataFrame, batch: int) -> None:
-        super()._process(polls, batch)
-        rows = self.listings.read_batch(batch)
         # A page without rows is a poll too.
         polled = self.page_log.read_batch(batch).filter(intake.is_poll()).select("page_id", *POLL)
+        store = partial(super()._process, polls, batch)
+        _, ledger = concurrently(self.spark, store, lambda: self.ledgers.read(polled))
+        rows = self.listings.read_batch(batch)
         candidates = polled.join(
             free_agents.candidates_per_poll(rows, self.rule), list(POLL), "left"
         ).withColumn("candidates", F.coalesce("candidates", F.array()))
-        ledger = self.ledgers.read(polled)
         self.alerts.write(free_agents.cooldown_alerts(candidates, ledger, self.rule), batch)
 
         sent = self.alerts.read_batch(batch)

@@ -83,12 +83,13 @@ class PageJob(ABC):
 
             log = self.page_log.read_batch(batch)
             polls = checked.join(log.select("page_id", "outcome"), "page_id")
-            concurrently(
+            *_, finish = concurrently(
                 self.spark,
                 lambda: self._process(polls.filter(intake.is_poll()), batch),
                 lambda: self._set_aside(pages, log.filter(~intake.is_poll()), batch),
+                lambda: self.last_polls.prepare(intake.advance_last_polls(last_polls, log), batch),
             )
-        self.last_polls.write(intake.advance_last_polls(last_polls, log), batch)
+        finish()
 
     def _set_aside(self, pages: DataFrame, refused: DataFrame, batch: int) -> None:
         """Quarantine the few refused pages. Reading their html again beats caching everyone's."""

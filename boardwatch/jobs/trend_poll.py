@@ -1,6 +1,8 @@
 """The trend job: store each board that changed, and alert the day's new fast risers."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +94,8 @@ class TrendPollJob(HistoryJob):
         polls = materialize(compare_snapshots(snapshots))
         changed = lookup(snapshots, polls.filter("unchanged").select(*SNAPSHOT), SNAPSHOT, "anti")
         rows = share_of_total(changed, carry=["team_position", "drops", "total"])
-        self.history.write(with_storage_columns(rows), SEED_BATCH)
-        self._check(polls.select(*SNAPSHOT), SEED_BATCH)
+        store = partial(self.history.write, with_storage_columns(rows), SEED_BATCH)
+        self._store_and_check(store, polls.select(*SNAPSHOT), SEED_BATCH)
         self._take_over_last_polls(snapshots)
 
     def _take_over(self) -> None:
@@ -103,15 +105,22 @@ class TrendPollJob(HistoryJob):
             self._take_over_last_polls(self.context.read())
 
     def _process(self, polls: DataFrame, batch: int) -> None:
-        super()._process(polls, batch)
         log = self.page_log.read_batch(batch).filter(intake.is_poll())
-        self._check(log.select("feed", F.col("poll_time").alias("time_fetched")), batch)
-
-    def _check(self, polls: DataFrame, batch: int) -> None:
-        if (day := first_day(polls)) is None:
+        times = log.select("feed", F.col("poll_time").alias("time_fetched"))
+        self._store_and_check(partial(super()._process, polls, batch), times, batch)
+
+    def _store_and_check(self, store: Callable[[], None], polls: DataFrame, batch: int) -> None:
+        """The polled feeds' context is looked up while ``store`` writes the batch's history."""
+        _, day, context = concurrently(
+            self.spark,
+            store,
+            lambda: first_day(polls),
+            lambda: self.context.read_for(polls, before=batch),
+        )
+        if day is None:
             return
         stored = self.history.read_batch(batch).select(*OBSERVATION)
-        with cached(self.context.read_for(polls, before=batch).unionByName(stored)) as known:
+        with cached(context.unionByName(stored)) as known:
             concurrently(
                 self.spark,
                 lambda: self._alert(polls, known, self._sent_since(day, batch), batch),

@@ -78,15 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run steps that do not depend on each other side by side, and wait for all of them.
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other side by side, and return all their results.
 
     One small Spark job rarely fills a cluster, so this takes about as long as the slowest step.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 @contextmanager

@@ -96,9 +96,12 @@ class Table(ABC):
             batch = self.next_batch()
         elif self.has(batch):
             return
+        files.publish(self.spark, self._stage(fill), self._folder(batch))
+
+    def _stage(self, fill: Callable[[str], None]) -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         fill(staged)
-        files.publish(self.spark, staged, self._folder(batch))
+        return staged
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
@@ -244,6 +247,11 @@ def _period(batch: int) -> int:
 class ReplacedTable(Table):
     """Every batch replaces the whole table."""
 
+    def prepare(self, rows: DataFrame, batch: int) -> Callable[[], None]:
+        """Write a new batch out of sight. It appears when the returned function is called."""
+        staged = self._stage(partial(self._save, self._typed(rows)))
+        return lambda: files.publish(self.spark, staged, self._folder(batch))
+
     def _current_folders(self, batches: list[int]) -> list[str]:
         return [self._folder(batch) for batch in batches[-1:]]
 

@@ -12,7 +12,7 @@ from boardwatch.operators.rates import OBSERVATION, ROW_KEY, SERIES, SERIES_ORDE
 from boardwatch.operators.sequences import newest_times
 from boardwatch.operators.skew import lookup, with_keys_of
 from boardwatch.operators.spells import feed_silences
-from boardwatch.session import cached, materialize
+from boardwatch.session import cached, concurrently, materialize
 from boardwatch.sources import inputs, schemas
 from boardwatch.sources.tables import (
     AppendTable,
@@ -51,8 +51,14 @@ class Rates:
         rows = rates.matched(arrivals.select(*OBSERVATION), self.collated)
         with cached(self.last_rows.read_for(rows, before=batch)) as last:
             newest = rates.last_observations(last.unionByName(rows.select(*OBSERVATION)))
-            changes = self._changes(rows, last, batch).withColumn("load", F.lit(batch))
-            write_all(batch, {self.log: changes, self.last_rows: newest})
+            concurrently(
+                self.log.spark,
+                lambda: self._log_changes(rows, last, batch),
+                lambda: self.last_rows.write(newest, batch),
+            )
+
+    def _log_changes(self, rows: DataFrame, last: DataFrame, batch: int) -> None:
+        self.log.write(self._changes(rows, last, batch).withColumn("load", F.lit(batch)), batch)
 
     def _changes(self, rows: DataFrame, last: DataFrame, batch: int) -> DataFrame:
         def inserts(in_order: DataFrame) -> DataFrame:
