@@ -3,10 +3,17 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 
+@pytest.fixture(scope="session", autouse=True)
+def loaded_arrow():
+    """Arrow imports pandas for its first array, which would count against a test's deadline."""
+    pa.array([""])
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir):
     return pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
