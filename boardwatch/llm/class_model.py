@@ -1,24 +1,22 @@
 """A class-based bigram language model (Brown et al., 1992), trained on and scoring whole corpora.
 
-P(word | previous word) = P(class | previous class) * P(word | class). Every word has its own exact
-count and a class. Frequent words are clustered one by one. Rarer words, whose own contexts say
-little, are clustered together with the others of the same ending, which also gives unseen words a
-class. A word or an ending that is clustered as one is called a *unit*.
+P(word | previous word) = P(class | previous class) * P(word | class). Every training word has its
+own exact count, and a class found from its own contexts. An unseen word has no contexts, and takes
+the class that most training words of its ending have.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm import exchange
-from boardwatch.llm.arrays import offsets_of, portions, unpack
-from boardwatch.llm.documents import per_text, whole_text
+from boardwatch.llm.arrays import offsets_of, pack, portions, unpack
+from boardwatch.llm.documents import per_text
 from boardwatch.llm.hashing import mix
 from boardwatch.llm.vocabulary import most_frequent, word_counts
 from boardwatch.llm.workspace import Workspace, stored
@@ -35,55 +33,44 @@ def tokens(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, END, gap))
 
 
+def _endings(words: pa.Array, groups: int) -> np.ndarray:
+    """Each word's group, by a hash of its last bytes."""
+    data, offsets = unpack(words)
+    filled, endings = np.flatnonzero(np.diff(offsets)), np.zeros(len(words), np.uint64)
+    for back in range(1, _ENDING_BYTES + 1):
+        last = data[np.maximum(offsets[filled + 1] - back, offsets[filled])]
+        endings[filled] = endings[filled] << 8 | last
+    return (mix(endings) % groups).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class ModelShape:
-    """The sizes of a model. A task that counts bigrams holds (own_words + endings)² counters.
+    """The sizes of a model. ``endings`` is the number of groups for unseen words.
 
-    ``cached_words`` counts travel with the tasks and the others are joined, so that number changes
+    ``cached_words`` words travel with the tasks and the others are joined, so that number changes
     only the speed. ``smoothing`` is added to every count.
     """
 
     classes: int = 64
-    own_words: int = 2048
     endings: int = 1024
     passes: int = 8
     smoothing: float = 0.1
     cached_words: int = 250_000
 
 
-@dataclass(frozen=True)
-class _Units:
-    """The most frequent words, END first, with their counts."""
-
-    words: pa.Array
-    counts: np.ndarray
-    shape: ModelShape
-
-    def __len__(self) -> int:
-        return self.shape.own_words + self.shape.endings
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its place among the frequent words or -1."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        rare = np.flatnonzero((places < 0) | (places >= self.shape.own_words))
-        data, offsets = unpack(words)
-        endings = np.zeros(len(rare), np.uint64)
-        for back in range(1, _ENDING_BYTES + 1):
-            endings = endings << 8 | data[np.maximum(offsets[rare + 1] - back, offsets[rare])]
-        units = places.copy()
-        units[rare] = self.shape.own_words + mix(endings) % self.shape.endings
-        return units, places
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` is a table of (word, count), which grows with the corpus."""
+    """A trained model. ``vocabulary`` is a table of (word, count, class) for all training words.
+
+    ``frequent`` repeats its rows for END and the most frequent words.
+    """
 
     vocabulary: DataFrame
-    units: _Units
-    unit_classes: np.ndarray
+    frequent: pa.RecordBatch
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_words: np.ndarray
+    shape: ModelShape
 
     @property
     def train_tokens(self) -> int:
@@ -92,7 +79,12 @@ class ClassModel:
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each token, seen or not."""
-        return self.unit_classes[self.units.look_up(pa.array(words, pa.string()))[0]].tolist()
+        asked = pa.array(words, pa.string())
+        table = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": asked}))
+        seen = self.vocabulary.join(table, "word", "left_semi").select("word", "class")
+        known = {END: 0, **dict(seen.collect())}
+        guesses = self.ending_classes[_endings(asked, self.shape.endings)].tolist()
+        return [known.get(word, guess) for word, guess in zip(words, guesses)]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: doc_id, n_tokens, n_known, unigram_score, score and perplexity.
@@ -101,18 +93,20 @@ class ClassModel:
         smoothed alike, for comparison. Both keep one share for all unseen words. A null or empty
         text is just END. Null and repeated ids keep their own rows. Other columns are not carried.
         """
-        smoothing = self.units.shape.smoothing
-        partial = stored(self._score_frequent_words(docs), "scores")
-        rare = partial.select("serial", F.explode("rare_words").alias("word"))
+        smoothing = self.shape.smoothing
+        partial = stored(self._look_up_frequent_words(docs), "scores")
+        rare = partial.select("serial", F.inline("rare_words"))
         rare = rare.join(self.vocabulary, "word").groupBy("serial")
         rare = rare.agg(
             F.count("*").alias("rare_known"),
             F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"),
+            F.collect_list(F.col("place") * self.shape.classes + F.col("class")).alias("joined"),
         )
         words = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
         outcomes = self.train_tokens / smoothing + int(self.class_words.sum()) + 1
-        score = words + F.col("unseen_score")
-        return partial.join(rare, "serial", "left").select(
+        score = words + F.col("class_score")
+        whole = partial.join(rare, "serial", "left").withColumn("class_score", self._class_score())
+        return whole.select(
             "doc_id",
             "n_tokens",
             (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -121,71 +115,87 @@ class ClassModel:
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _score_frequent_words(self, docs: DataFrame) -> DataFrame:
-        """A text's score if all words were unseen, and what the frequent words' counts add."""
-        units, unit_classes, smoothing = self.units, self.unit_classes, self.units.shape.smoothing
-        moves = self.transitions + smoothing
-        moves /= moves.sum(axis=1, keepdims=True)
-        steps = np.log10(moves / (self.transitions.sum(axis=0) / smoothing + self.class_words + 1))
-        gains = np.append(np.log10(1 + units.counts / smoothing), 0)
+    def _look_up_frequent_words(self, docs: DataFrame) -> DataFrame:
+        """What the frequent words' counts add, and a text's classes if all others were unseen."""
+        frequent, ending_classes, shape = self.frequent["word"], self.ending_classes, self.shape
+        kind = np.min_scalar_type(shape.classes)
+        frequent_classes = self.frequent["class"].to_numpy().astype(kind)
+        gains = np.append(np.log10(1 + self.frequent["count"].to_numpy() / shape.smoothing), 0)
 
-        def score(texts: pa.Array) -> pa.Array:
+        def look_up(texts: pa.Array) -> pa.Array:
             found = tokens(texts)
             offsets = found.offsets.to_numpy().astype(np.int64)
-            own_units, places = units.look_up(found.values)
-            classes, starts = unit_classes[own_units], offsets[:-1]
-            rare = found.values.filter(places < 0)
+            places = pc.index_in(found.values, frequent).fill_null(-1).to_numpy()
+            classes, starts = frequent_classes[places], offsets[:-1]
+            missing, rare_offsets = np.flatnonzero(places < 0), offsets_of(places < 0)[offsets]
+            words = found.values.take(missing)
+            classes[missing] = ending_classes[_endings(words, shape.endings)]
+            in_text = missing - np.repeat(starts, np.diff(rare_offsets))
+            rare = pa.record_batch({"word": words, "place": in_text}).to_struct_array()
             columns = {
                 "n_tokens": np.diff(offsets),
                 "known": np.add.reduceat(gains[places] > 0, starts, dtype=np.int64),
                 "gain": np.add.reduceat(gains[places], starts),
-                "unseen_score": np.add.reduceat(steps[np.roll(classes, 1), classes], starts),
-                "rare_words": pa.ListArray.from_arrays(offsets_of(places < 0)[offsets], rare),
+                "classes": pack(classes, offsets * kind.itemsize),
+                "rare_words": pa.ListArray.from_arrays(rare_offsets, rare),
             }
             return pa.record_batch(columns).to_struct_array()
 
-        fields = "n_tokens:long,known:long,gain:double,unseen_score:double,rare_words:array<string>"
-        scores = per_text(score, f"struct<{fields}>", max_bytes=_PORTION_BYTES)
+        fields = "n_tokens:long,known:long,gain:double,classes:binary"
+        fields += ",rare_words:array<struct<word:string,place:long>>"
+        scores = per_text(look_up, f"struct<{fields}>", max_bytes=_PORTION_BYTES)
         scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
         return scored.withColumn("serial", F.monotonically_increasing_id())
 
+    def _class_score(self) -> Column:
+        """A text's score without its words' counts, once the joined words have their classes."""
+        size, smoothing = self.shape.classes, self.shape.smoothing
+        kind, moves = np.min_scalar_type(size), self.transitions + smoothing
+        moves /= moves.sum(axis=1, keepdims=True)
+        steps = np.log10(moves / (self.transitions.sum(axis=0) / smoothing + self.class_words + 1))
 
-def train_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
-    """Count and cluster over all texts. Repeated rows count again; no rows give a uniform model."""
-    vocabulary = stored(word_counts(docs, lambda texts: tokens(texts).values), "vocabulary")
-    is_end = F.col("word") == END
-    top = most_frequent(vocabulary.filter(~is_end), max(shape.cached_words, shape.own_words))
-    ends = sum(row["count"] for row in vocabulary.filter(is_end).collect())
-    units = _Units(
-        pa.concat_arrays([pa.array([END]), top["word"]]), np.append(ends, top["count"]), shape
-    )
-    with Workspace(docs.sparkSession, "clustering") as work:
-        unit_classes, transitions = exchange.cluster(
-            _unit_bigrams(docs, units), len(units), shape.classes, shape.passes, work
-        )
+        def add_up(guessed: pa.Array, joined: pa.Array) -> pa.Array:
+            data, offsets = unpack(guessed)
+            classes, starts = data.view(kind).copy(), offsets[:-1] // kind.itemsize
+            places, found = np.divmod(joined.flatten().to_numpy(), size)
+            lengths = pc.list_value_length(joined).fill_null(0).to_numpy()
+            classes[np.repeat(starts, lengths) + places] = found
+            return pa.array(np.add.reduceat(steps[np.roll(classes, 1), classes], starts))
 
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(unit_classes[units.look_up(words)[0]])
+        def score(guessed: pa.Array, joined: pa.Array) -> pa.Array:
+            return pa.concat_arrays([add_up(guessed[at], joined[at]) for at in portions(guessed)])
 
-    sizes = dict(vocabulary.groupBy(F.arrow_udf(class_of, "long")("word")).count().collect())
-    class_words = np.array([sizes.get(number, 0) for number in range(shape.classes)])
-    return ClassModel(vocabulary, units, unit_classes, transitions, class_words)
+        return F.arrow_udf(score, "double")("classes", "joined")
 
 
-def _unit_bigrams(docs: DataFrame, units: _Units) -> DataFrame:
-    """Every text ends with END, which thus also stands before the next text's first word."""
-    size, own = len(units), slice(units.shape.own_words)
-    units = replace(units, words=pa.array(units.words[own].to_pylist()), counts=units.counts[own])
+def train_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
+    """Count and cluster over all texts. Repeated rows count again; no rows give a uniform model."""
+
+    def words_of(texts: pa.Array) -> pa.Array:
+        return tokens(texts).values
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for rows in portions(batch["text"], _PORTION_BYTES):
-                found, _ = units.look_up(tokens(batch["text"][rows]).values)
-                np.add.at(counts, np.roll(found, 1) * size + found, 1)
-        pairs = np.flatnonzero(counts)
-        yield pa.record_batch({"pair": pairs.astype(np.int32), "count": counts[pairs]})
+    def ending_of(words: pa.Array) -> pa.Array:
+        return pa.array(_endings(words, shape.endings))
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "pair int, count long")
-    totals = partial.groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr(f"int(pair div {size}) AS first", f"pair % {size} AS second", "count")
+    is_end = F.col("word") == END
+    with Workspace(docs.sparkSession, "clustering") as work:
+        counts = work.store(word_counts(docs, words_of))
+        seeds = [END, *most_frequent(counts.filter(~is_end), shape.classes)["word"].to_pylist()]
+        vocabulary, transitions = exchange.cluster(
+            docs, words_of, counts, seeds, shape.classes, shape.passes, work
+        )
+        vocabulary = stored(vocabulary, "vocabulary")
+
+    words = vocabulary.filter(~is_end)
+    top = most_frequent(words, shape.cached_words)
+    end = pa.record_batch([[END], [int(transitions[0].sum())], [0]], schema=top.schema)
+    sizes = np.zeros((shape.endings, shape.classes), np.int64)
+    by_ending = words.groupBy(F.arrow_udf(ending_of, "long")("word"), "class").count()
+    for ending, number, size in by_ending.collect():
+        sizes[ending, number] = size
+    class_words = sizes.sum(axis=0)
+    class_words[0] = transitions.any()
+    # The class of more words wins a tie, also for an ending that no training word has.
+    ending_classes = 1 + (sizes + class_words / (class_words.sum() + 1))[:, 1:].argmax(axis=1)
+    frequent = pa.concat_batches([end, top])
+    return ClassModel(vocabulary, frequent, ending_classes, transitions, class_words, shape)

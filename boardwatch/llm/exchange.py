@@ -1,39 +1,76 @@
-"""Exchange clustering (Kneser and Ney, 1993) for a class bigram model.
+"""Exchange clustering (Kneser and Ney, 1993) of all words of a corpus, for a class bigram model.
 
 Each word moves to the class that most raises the likelihood of the bigram counts. As in Uszkoreit
 and Brants (2008), the words are dealt into blocks that exchange side by side, and only half of
-them may move in one pass, so that the blocks' moves seldom undo each other.
+them may move in one pass, so that the blocks' moves seldom undo each other. A class's share of
+the vocabulary counts as its prior probability. Otherwise a word seen once would go wherever its two
+neighbours happen to fit, and the model would do worse on new texts than word counts alone. The
+starting shares are arbitrary, so in a word's first pass the prior is divided by its count.
+
+Word bigrams are counted once, in *shards* of a bounded amount of text. A table of *members* holds
+the classes of the words that a shard and a block share. In a pass, each shard joins its members
+and counts (word, neighbour's class), and each block adds these counts up and moves its words. So
+no process holds the whole vocabulary, or all neighbours of a common word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.llm.arrays import offsets_of, portions, unpack
+from boardwatch.llm.documents import whole_text
+from boardwatch.llm.hashing import PrefixHashes, mix
 from boardwatch.llm.workspace import Workspace
 
-_BLOCKS = 64
-_CONTEXT = np.dtype([("word", "<u2"), ("neighbour", "<u2"), ("follows", "?"), ("count", "<f8")])
+_SHARD_BYTES = 8 << 20
+_MIN_BLOCKS = 16
+_BLOCK_WORDS = 100_000
+_BLOCK_TOKENS = 2_000_000
+_STEP_WORDS = 1024
+_STEPS = 64
+_MEMBERS = "shard long, block long, places binary, classes binary, sizes array<long>"
+_WHOLE_BLOCK = -1
 
 
 def cluster(
-    bigrams: DataFrame, words: int, classes: int, passes: int, work: Workspace
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class, and the counts of class bigrams, from the best of all passes.
+    docs: DataFrame,
+    words_of: Callable[[pa.Array], pa.Array],
+    vocabulary: DataFrame,
+    seeds: list[str],
+    classes: int,
+    passes: int,
+    work: Workspace,
+) -> tuple[DataFrame, np.ndarray]:
+    """(word, count, class) and the counts of class bigrams, from the best of all passes.
 
-    ``bigrams`` is (first, second, count), with words numbered from 0, the most frequent first.
-    Word 0 is the text boundary, which keeps class 0 to itself.
+    ``vocabulary`` is the ``word_counts`` of ``docs`` and ``words_of``. The ``seeds`` start in a
+    class each, and all other words in the last. The first seed must end every text, and keeps
+    class 0 to itself. The returned table reads from ``work``.
     """
-    blocks = work.store(_contexts_by_block(bigrams))
-    blocks = blocks.coalesce(bigrams.sparkSession.sparkContext.defaultParallelism)
-    assignment = np.minimum(np.arange(words), classes - 1)
-    attempts = [(assignment, _transitions(blocks, assignment, classes))]
-    for number in range(passes):
-        assignment = _exchange_pass(blocks, *attempts[-1], number % 2)
-        attempts.append((assignment, _transitions(blocks, assignment, classes)))
-    return max(attempts, key=lambda attempt: likelihood(attempt[1]))
+    words, tokens = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    blocks = max(_MIN_BLOCKS, words // _BLOCK_WORDS, (tokens or 0) // _BLOCK_TOKENS)
+    counted = work.store(_shards(docs, words_of, blocks))
+    shards = counted.select("shard", "bigrams")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, blocks)
+    start = work.store(_first_members(counted, seeds, classes).coalesce(tasks))
+    members, attempts = start.drop("words"), []
+    for number in range(passes + 1):
+        half = number % 2 if number < passes else None
+        with Workspace(docs.sparkSession, "exchange-pass") as scratch:
+            contexts = scratch.store(_contexts(shards, members, classes, half).coalesce(tasks))
+            transitions = _total(contexts, "transitions", classes**2).reshape(classes, classes)
+            sizes = _total(members, "sizes", classes)
+            attempts.append((likelihood(transitions) + _x_log_x(sizes).sum(), members, transitions))
+            if half is not None:
+                moved = _exchange_pass(contexts, transitions, sizes, number)
+                members = work.store(moved.coalesce(tasks))
+    _, members, transitions = max(attempts, key=lambda attempt: attempt[0])
+    return _word_classes(start, members), transitions
 
 
 def likelihood(transitions: np.ndarray) -> float:
@@ -42,87 +79,258 @@ def likelihood(transitions: np.ndarray) -> float:
     return float(_x_log_x(transitions).sum() - margins.sum())
 
 
-def exchange_word(
-    word: int, contexts: np.ndarray, assignment: np.ndarray, transitions: np.ndarray
-) -> None:
-    """Move one word to its best class, updating ``assignment`` and ``transitions`` in place."""
-    classes, is_self = len(transitions), contexts["neighbour"] == word
-    doubled = contexts["count"][is_self].sum() / 2
-    cells = assignment[contexts["neighbour"]] + classes * contexts["follows"]
-    before, after = np.bincount(cells, contexts["count"] * ~is_self, 2 * classes).reshape(2, -1)
-
-    def add(target: int, sign: int) -> None:
-        transitions[target] += sign * after
-        transitions[:, target] += sign * before
-        transitions[target, target] += sign * doubled
-
-    def rise(counts: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        return _x_log_x(counts + extra) - _x_log_x(counts)
-
-    add(assignment[word], -1)
-    own = transitions.diagonal()
-    gains = (
-        rise(transitions, after).sum(axis=1)
-        + rise(transitions.T, before).sum(axis=1)
-        + (rise(own, after + before + doubled) - rise(own, after) - rise(own, before))
-        - rise(transitions.sum(axis=1) + before, after.sum() + doubled)
-        - rise(transitions.sum(axis=0) + after, before.sum() + doubled)
+def exchange_words(
+    contexts: np.ndarray,
+    current: np.ndarray,
+    transitions: np.ndarray,
+    sizes: np.ndarray | None = None,
+    is_first: bool = False,
+) -> np.ndarray:
+    """Each word's best class if it alone moved. ``transitions`` and ``sizes`` are updated.
+
+    A word's row of ``contexts`` counts the other words before it by class, then those after it,
+    and last how often it follows itself. ``sizes``, the words per class, give the prior, if any.
+    The update assumes that a word's neighbours stay, so each pass ends with an exact recount.
+    """
+    size, gains = len(transitions), _gains(contexts, current, transitions)
+    if sizes is not None:
+        prior = np.tile(_rise(sizes, 1), (len(current), 1))
+        prior[np.arange(len(current)), current] = _rise(sizes[current] - 1, 1)
+        gains += prior / contexts[:, size:].sum(axis=1, keepdims=True) if is_first else prior
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    moved = best != current
+    moves = (np.eye(size)[best[moved]] - np.eye(size)[current[moved]]).T
+    if sizes is not None:
+        sizes += moves.sum(axis=1)
+    change = moves @ contexts[moved]
+    transitions += change[:, :size].T + change[:, size:-1] + np.diag(change[:, -1])
+    return best
+
+
+def _gains(contexts: np.ndarray, current: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """By word and class, how the likelihood rises if the word is taken out and then put there."""
+    size, every, diagonal = len(transitions), np.arange(len(contexts)), transitions.diagonal()
+    before, after, doubled = contexts[:, :size], contexts[:, size:-1], contexts[:, -1]
+    lines, occurs = np.vstack((transitions, transitions.T)), contexts[:, :-1] > 0
+    word, cell = np.divmod(np.flatnonzero(occurs), 2 * size)
+    counts = contexts[word, cell]
+
+    # Most words have the same few small counts, whose logarithms are taken once.
+    kinds, kind = np.unique(counts.astype(np.int64) * 2 * size + cell, return_inverse=True)
+    rises = _rise(lines[kinds % (2 * size)], (kinds // (2 * size))[:, None])
+    lengths = np.bincount(word, minlength=len(every))
+    starts, gains = offsets_of(lengths), np.zeros((len(every), size))
+    for place in range(lengths.max()):
+        rows = np.flatnonzero(lengths > place)
+        gains[rows] += rises[kind[starts[rows] + place]]
+    staying = _rise(lines[cell, current[word]] - counts, counts)
+    gains[every, current] = np.bincount(word, staying, len(every))
+
+    for side, margin in ((after, transitions.sum(axis=1)), (before, transitions.sum(axis=0))):
+        total = side.sum(axis=1) + doubled
+        totals, kind = np.unique(total, return_inverse=True)
+        losses = _rise(margin, totals[:, None])[kind]
+        losses[every, current] = _rise(margin[current] - total, total)
+        gains -= losses
+
+    # Where the rows and columns of the old and the new class cross, several changes meet.
+    meets = occurs[:, :size] | occurs[:, size:] | (doubled > 0)[:, None]
+    word, new = np.divmod(np.flatnonzero(meets), size)
+    old, into, out = current[word], before[word, new], after[word, new]
+    together, *apart = (
+        _rise(diagonal[new] - (new == old) * added, added)
+        for added in (into + out + doubled[word], into, out)
     )
-    assignment[word] = 1 + gains[1:].argmax()
-    add(assignment[word], 1)
+    extra = together - sum(apart)
+    for held, lost, added in (
+        (transitions[new, old], into, after[word, old]),
+        (transitions[old, new], out, before[word, old]),
+    ):
+        at = np.flatnonzero((new != old) & (lost > 0) & (added > 0))
+        extra[at] += _rise(held[at] - lost[at], added[at]) - _rise(held[at], added[at])
+    gains[word, new] += extra
+    return gains
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts_by_block(bigrams: DataFrame) -> DataFrame:
-    """One row per block, with its words' neighbours on both sides. The vocabulary bounds it."""
+def _rise(counts: np.ndarray, extra: np.ndarray | int) -> np.ndarray:
+    return _x_log_x(counts + extra) - _x_log_x(counts)
+
 
-    def gather(rows: pa.Table) -> pa.Table:
-        columns = [rows[name].to_numpy() for name in _CONTEXT.names]
-        contexts = np.rec.fromarrays(columns, dtype=_CONTEXT)
-        contexts = contexts[contexts["word"].argsort(kind="stable")]
-        return pa.table({"contexts": [contexts.tobytes()]})
+def _packed(*columns: np.ndarray) -> bytes:
+    """32-bit numbers, with bytes of equal weight side by side, which compresses far better."""
+    planes = np.concatenate(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    sides = F.stack(F.lit(2), "first", "second", F.lit(True), "second", "first", F.lit(False))
-    both = bigrams.select(sides.alias("word", "neighbour", "follows"), "count")
-    both = both.withColumn("block", F.col("word") % _BLOCKS)
-    return both.groupBy("block").applyInArrow(gather, "contexts binary")
 
+def _numbers(packed: pa.Scalar) -> np.ndarray:
+    data = packed.as_py()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
+    return np.stack(tuple(planes), axis=1).view("<u4").ravel().astype(np.int64)
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for block in batch["contexts"]:
-            yield np.frombuffer(block.as_buffer(), _CONTEXT)
 
+def _packed_words(words: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(use_threads=False)
+    options.compression = "zstd"
+    with pa.ipc.new_stream(sink, words.schema, options=options) as writer:
+        writer.write_table(words)
+    return sink.getvalue().to_pybytes()
+
+
+def _words(packed: pa.Scalar) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_all()
+
+
+def _shards(docs: DataFrame, words_of: Callable[[pa.Array], pa.Array], blocks: int) -> DataFrame:
+    """One row per shard: its (word, count) block by block, and its bigrams in that numbering."""
+
+    def shard(texts: pa.Array) -> pa.RecordBatch:
+        encoded, hashes = pc.dictionary_encode(words_of(texts)), PrefixHashes()
+        data, offsets = unpack(encoded.dictionary)
+        hashes.load(data)
+        block = (mix(hashes.of(offsets[:-1], np.diff(offsets))) % blocks).astype(np.int64)
+        order = block.argsort()
+        stream = order.argsort()[encoded.indices.to_numpy()]
+        # The boundary ends every text, and thus also stands before each text's first word.
+        pairs, counts = np.unique(np.roll(stream, 1) * len(order) + stream, return_counts=True)
+        words = pa.table({"word": encoded.dictionary.take(order), "count": np.bincount(stream)})
+        present, sizes = np.unique(block, return_counts=True)
+        parts = [
+            {"block": number, "words": _packed_words(words.take(np.arange(start, stop)))}
+            for number, (start, stop) in zip(present.tolist(), pairwise(offsets_of(sizes)))
+        ]
+        bigrams = _packed(*np.divmod(pairs, len(order)), counts)
+        return pa.record_batch({"bigrams": [bigrams], "parts": [parts]})
 
-def _transitions(blocks: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contexts in _unpacked(batches):
-            cells = assignment[contexts["word"]] * classes + assignment[contexts["neighbour"]]
-            counts = np.bincount(cells, contexts["count"] * contexts["follows"], classes**2)
-            yield pa.record_batch({"counts": [counts.tobytes()]})
+        for batch in batches:
+            for rows in portions(batch["text"], _SHARD_BYTES):
+                yield shard(batch["text"][rows])
+
+    schema = "bigrams binary, parts array<struct<block:long,words:binary>>"
+    shards = docs.select(whole_text().alias("text")).mapInArrow(count, schema)
+    return shards.withColumn("shard", F.monotonically_increasing_id())
+
+
+def _members(parts: pa.Table, places: list[np.ndarray], assignment: np.ndarray) -> pa.Table:
+    """For each shard, its words' places in a block and their classes; then the whole block's."""
+    places = [*places, np.arange(len(assignment))]
+    return pa.table(
+        {
+            "shard": [*parts["shard"].to_pylist(), _WHOLE_BLOCK],
+            "block": [parts["block"][0].as_py()] * len(places),
+            "places": [_packed(own) for own in places],
+            "classes": [_packed(assignment[own]) for own in places],
+            "sizes": [None] * len(parts) + [np.bincount(assignment)],
+        }
+    )
 
-    one_per_block = blocks.mapInArrow(count, "counts binary").collect()
-    parts = (np.frombuffer(row.counts) for row in one_per_block)
-    return sum(parts, np.zeros(classes**2)).reshape(classes, classes)
+
+def _first_members(shards: DataFrame, seeds: list[str], classes: int) -> DataFrame:
+    """Number each block's words, the most frequent first. The whole block's row lists them."""
+
+    def number(parts: pa.Table) -> pa.Table:
+        lists = [_words(part) for part in parts["words"]]
+        listed = pa.concat_tables(lists)
+        words = listed.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        words = pa.table({"word": words["word"], "count": words["count_sum"]})
+        words = words.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+        places = pc.index_in(listed["word"], words["word"]).to_numpy()
+        places = np.split(places, np.cumsum([len(own) for own in lists[:-1]], dtype=np.int64))
+        assignment = pc.index_in(words["word"], pa.array(seeds[:classes])).fill_null(classes - 1)
+        spelled = pa.array([None] * len(parts) + [_packed_words(words)])
+        return _members(parts, places, assignment.to_numpy()).append_column("words", spelled)
+
+    parts = shards.select("shard", F.inline("parts"))
+    return parts.groupBy("block").applyInArrow(number, f"{_MEMBERS}, words binary")
+
+
+def _contexts(shards: DataFrame, members: DataFrame, classes: int, half: int | None) -> DataFrame:
+    """The members with the contexts of one half. A shard's first row has its class bigrams."""
+    width = 2 * classes + 1
+
+    def count(shard: pa.Table, parts: pa.Table) -> pa.Table:
+        first, second, counts = _numbers(shard["bigrams"][0]).reshape(3, -1)
+        parts = parts.sort_by("block")
+        places = [_numbers(part) for part in parts["places"]]
+        offsets = offsets_of([len(own) for own in places]) * width
+        assignment = np.concatenate([_numbers(part) for part in parts["classes"]])
+        left, right = assignment[first], assignment[second]
+        transitions = np.bincount(left * classes + right, counts, classes**2)
+
+        moves, is_self = np.concatenate(places) % 2 == half, first == second
+        before = (second * width + left) << 32 | counts
+        after = (first * width + classes + np.where(is_self, classes, right)) << 32 | counts
+        entries = np.sort(np.concatenate((before[moves[second] & ~is_self], after[moves[first]])))
+        starts = np.flatnonzero(np.diff(entries >> 32, prepend=-1))
+        cells, sums = entries[starts] >> 32, np.add.reduceat(entries & 0xFFFFFFFF, starts)
+        contexts = [
+            _packed(np.diff(cells[start:stop], prepend=offset), sums[start:stop])
+            for offset, (start, stop) in zip(offsets, pairwise(np.searchsorted(cells, offsets)))
+        ]
+        once = pa.array([transitions] + [None] * (len(parts) - 1))
+        return parts.append_column("contexts", [contexts]).append_column("transitions", once)
+
+    members = members.filter(F.col("shard") != _WHOLE_BLOCK)
+    joined = shards.groupBy("shard").cogroup(members.groupBy("shard"))
+    return joined.applyInArrow(count, f"{_MEMBERS}, contexts binary, transitions array<double>")
+
+
+def _total(rows: DataFrame, column: str, length: int) -> np.ndarray:
+    """The sum of a column of arrays."""
+    totals = np.zeros(length)
+    cells = rows.select(F.posexplode(column)).filter("col > 0")
+    for cell, count in cells.groupBy("pos").sum("col").coalesce(1).collect():
+        totals[cell] = count
+    return totals
 
 
 def _exchange_pass(
-    blocks: DataFrame, assignment: np.ndarray, transitions: np.ndarray, half: int
-) -> np.ndarray:
-    def exchange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contexts in _unpacked(batches):
-            classes, counts = assignment.copy(), transitions.copy()
-            for own in np.split(contexts, np.flatnonzero(np.diff(contexts["word"])) + 1):
-                word = int(own["word"][0])
-                if word and word // _BLOCKS % 2 == half:
-                    exchange_word(word, own, classes, counts)
-            moved = np.flatnonzero(classes != assignment)
-            yield pa.record_batch({"word": moved, "target": classes[moved]})
-
-    changed = assignment.copy()
-    for word, target in blocks.mapInArrow(exchange, "word long, target long").collect():
-        changed[word] = target
-    return changed
+    contexts: DataFrame, transitions: np.ndarray, sizes: np.ndarray, number: int
+) -> DataFrame:
+    width, half, is_first = 2 * len(transitions) + 1, number % 2, number < 2
+
+    def exchange(parts: pa.Table) -> pa.Table:
+        places = [_numbers(part) for part in parts["places"]]
+        assignment = np.zeros(1 + max(own.max() for own in places), np.int64)
+        moving, counts, shares = assignment[half::2], transitions.copy(), sizes.copy()
+        totals = np.zeros((len(moving), width))
+        for own, classes, packed in zip(places, parts["classes"], parts["contexts"]):
+            assignment[own] = _numbers(classes)
+            gaps, sums = _numbers(packed).reshape(2, -1)
+            word, cell = np.divmod(gaps.cumsum(), width)
+            totals[own[word] // 2, cell] += sums
+        free = np.flatnonzero(moving)
+        for step in _steps(totals.sum(axis=1)[free]):
+            words = free[step]
+            moving[words] = exchange_words(totals[words], moving[words], counts, shares, is_first)
+        return _members(parts, places, assignment)
+
+    return contexts.drop("transitions").groupBy("block").applyInArrow(exchange, _MEMBERS)
+
+
+def _steps(weights: np.ndarray) -> Iterator[slice]:
+    """Runs of words that move at once: a heavy word alone, and light ones together."""
+    offsets, start = offsets_of(weights.astype(np.int64)), 0
+    while start < len(weights):
+        fitting = int(np.searchsorted(offsets, offsets[start] + offsets[-1] // _STEPS, "right")) - 1
+        stop = min(max(fitting, start + 1), start + _STEP_WORDS)
+        yield slice(start, stop)
+        start = stop
+
+
+def _word_classes(start: DataFrame, members: DataFrame) -> DataFrame:
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, classes in zip(batch["words"], batch["classes"]):
+                yield from _words(words).append_column("class", [_numbers(classes)]).to_batches()
+
+    is_whole = F.col("shard") == _WHOLE_BLOCK
+    words = start.filter(is_whole).select("block", "words")
+    blocks = words.join(members.filter(is_whole).select("block", "classes"), "block")
+    return blocks.mapInArrow(spell, "word string, count long, class long")

@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from math import log10
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm import exchange, queries
 from boardwatch.llm.class_model import END, ModelShape, train_class_model
-from tests.llm.corpora import ODD_ROWS, documents, numbered, run_corpus_sql
+from boardwatch.session import overriding
+from tests.llm.corpora import ODD_ROWS, documents, numbered, prose, run_corpus_sql
 from tests.support import assert_rows
 
-SMALL = ModelShape(classes=8, own_words=100, endings=20, passes=4, cached_words=150)
+SMALL = ModelShape(classes=8, endings=20, passes=4, cached_words=150)
 PARTS_OF_SPEECH = [[f"{kind}{number}" for number in range(6)] for kind in ("the", "cat", "sat")]
 
 
@@ -66,16 +68,53 @@ def test_an_exchange_picks_the_class_of_highest_likelihood():
 
     transitions = transitions_under(assignment)
     for word in range(1, 12):
-        counts = np.concatenate((bigrams[:, word], bigrams[word]))
-        columns = [np.tile(np.arange(12), 2), np.arange(24) >= 12, counts]
-        contexts = np.rec.fromarrays(columns, names=["neighbour", "follows", "count"])
+        others = np.eye(4)[assignment] * (np.arange(12) != word)[:, None]
+        contexts = np.r_[bigrams[:, word] @ others, bigrams[word] @ others, bigrams[word, word]]
         moved = (np.where(np.arange(12) == word, target, assignment) for target in (1, 2, 3))
         best = max(exchange.likelihood(transitions_under(classes)) for classes in moved)
-        exchange.exchange_word(word, contexts, assignment, transitions)
+        current = assignment[[word]]
+        assignment[[word]] = exchange.exchange_words(contexts[None], current, transitions)
         assert (transitions == transitions_under(assignment)).all()
         assert exchange.likelihood(transitions) == pytest.approx(best)
 
 
+def test_words_that_move_together_each_pick_their_best_class():
+    rng = np.random.default_rng(6)
+    bigrams = rng.poisson(2.0, (40, 40)) * (rng.random((40, 40)) < 0.15)
+    assignment, between = rng.integers(1, 6, 40), bigrams - np.diag(bigrams.diagonal())
+
+    def transitions_under(classes):
+        return np.eye(6)[classes].T @ bigrams @ np.eye(6)[classes]
+
+    members, transitions = np.eye(6)[assignment], transitions_under(assignment)
+    contexts = np.c_[between.T @ members, between @ members, bigrams.diagonal()]
+    chosen = exchange.exchange_words(contexts, assignment, transitions)
+    for word, target in enumerate(chosen):
+        moved = (np.where(np.arange(40) == word, other, assignment) for other in range(6))
+        values = [exchange.likelihood(transitions_under(classes)) for classes in moved]
+        assert values[target] == pytest.approx(max(values[1:]))
+
+
+def test_rare_words_of_one_ending_are_told_apart_by_their_contexts(spark):
+    common = [f"the noun{n} is" for n in range(1100)] + [f"we verb{n} it" for n in range(1100)]
+    texts = common * 4 + ["the ceiling is", "we bring it"] * 3
+    model = train_class_model(documents(spark, numbered(texts)), ModelShape(cached_words=100))
+    noun, verb = model.classes_of(["ceiling", "bring"])
+    assert noun != verb
+    rows = numbered(["the ceiling is we bring it", "the bring is we ceiling it"])
+    scores = dict(model.score(documents(spark, rows)).select("doc_id", "score").collect())
+    assert scores[0] > scores[1] + 1
+
+
+def test_classes_depend_on_neither_partitions_nor_the_cache(spark):
+    docs = documents(spark, numbered(prose(seed, 80, 600) for seed in range(60)))
+    whole = train_class_model(docs.coalesce(1), SMALL)
+    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        split = train_class_model(docs.repartition(5), replace(SMALL, cached_words=1))
+    assert_rows(split.vocabulary, [tuple(row) for row in whole.vocabulary.collect()])
+    assert_rows(split.score(docs), [tuple(row) for row in whole.score(docs).collect()])
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = train_class_model(documents(spark, []), ModelShape(classes=10, passes=1))
     assert_rows(model.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, -3.0, 10.0)])
