@@ -21,6 +21,7 @@ FEATURES = (
     "upper_share",
     "hex_share",
     "sign_share",
+    "space_share",
     "dictionary_coverage",
     "prefix",
     "nearest_word",
@@ -28,6 +29,8 @@ FEATURES = (
     "worst_word_before",
     "words_after",
     "path",
+    "worst_word_inside",
+    "in_address",
 )
 
 # Every text with a candidate matches this much cheaper pattern.
@@ -43,6 +46,16 @@ _CANDIDATE = re.compile(
       ([\w+/-]{16,}(?:\.[\w-]{8,}){0,2}(?:={1,2}(?![\w"'=]))?)(?![\w+/=-])""",
     re.VERBOSE | re.ASCII,
 )
+# Whatever is assigned to a name like these is a candidate too: in quotes, up to the closing one or
+# the line's end, and otherwise up to white space or the separator before the next setting.
+_CREDENTIAL_NAME = re.compile("pass|pwd|pw$|secret|token|key|cred|auth", re.IGNORECASE)
+_ASSIGNMENT = re.compile(r"""(?<![\w.-])([\w.-]+)["'\]]{0,2}[ \t]*(?::=|=>|=+|:)[ \t]*""")
+_VALUE = re.compile(
+    r"""(?:"{3}|")((?:\\.|[^"\r\n])*)
+    | (?:'{3}|')((?:\\.|[^'\r\n])*)
+    | (?!-----BEGIN)((?:(?!["']?[,;&]?(?:\s|$)|[,;&]["']?[\w.-]+["']?[=:])\S)+)""",
+    re.VERBOSE,
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NEIGHBOURS = 3
 _PREFIX_CHARS = 3
@@ -57,24 +70,37 @@ class Candidate(NamedTuple):
     path: str
 
     def cues(self) -> list[list[str]]:
-        """The value's prefix, the words before it (nearest first), after it, and in the path."""
+        """The value's prefix; words before it (nearest first), after, in the path and in it."""
         groups = {
             "prefix": [self.value[:_PREFIX_CHARS]],
             "before": _WORD.findall(self.before)[: -_NEIGHBOURS - 1 : -1],
             "after": _WORD.findall(self.after)[:_NEIGHBOURS],
             "path": _WORD.findall(self.path),
+            "inside": [word for word in _WORD.findall(self.value) if len(word) >= _PREFIX_CHARS],
         }
         return [[f"{place} {word.lower()}" for word in words] for place, words in groups.items()]
 
 
 def candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
-    """Each candidate with its start. They never overlap."""
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
+    """Each candidate with its start, in order. An assigned value may overlap others."""
+    spans = {match.span(match.lastindex) for match in _CANDIDATE.finditer(text)}
+    for start, end in sorted(spans.union(_named_values(text))):
         before = text[max(0, start - CONTEXT_CHARS) : start]
         yield start, Candidate(text[start:end], before, text[end : end + CONTEXT_CHARS], path)
 
 
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    if "=" not in text and ":" not in text:
+        return
+    done = 0
+    while assignment := _ASSIGNMENT.search(text, done):
+        done = assignment.end()
+        if _CREDENTIAL_NAME.search(assignment[1]) and (value := _VALUE.match(text, done)):
+            done = value.end()
+            if value[value.lastindex]:
+                yield value.span(value.lastindex)
+
+
 @dataclass(frozen=True)
 class Describer:
     """``dictionary`` holds ordinary words, and ``cue_scores`` how much a cue suggests a secret."""
@@ -86,7 +112,7 @@ class Describer:
         """The values of FEATURES. A cue that training has not met scores 0."""
         value, size = candidate.value, max(1, len(candidate.value))
         kinds = [_kind(character) for character in value]
-        prefix, before, after, path = (
+        prefix, before, after, path, inside = (
             [self.cue_scores.get(cue, 0.0) for cue in group] or [0.0] for group in candidate.cues()
         )
         return [
@@ -97,6 +123,7 @@ class Describer:
             kinds.count("upper") / size,
             sum(character in "0123456789abcdef" for character in value.lower()) / size,
             kinds.count("sign") / size,
+            value.count(" ") / size,
             self._letters_in_words(value.lower()) / size,
             prefix[0],
             before[0],
@@ -104,6 +131,8 @@ class Describer:
             min(before),
             sum(after),
             sum(path),
+            min(inside),
+            float(candidate.before.endswith(":") and candidate.after.startswith("@")),
         ]
 
     def _letters_in_words(self, value: str) -> int:

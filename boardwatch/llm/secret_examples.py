@@ -20,6 +20,21 @@ _HARMLESS_NAMES = (
     "account build checksum class commit digest etag file hash id image integrity label name order "
     "public_key request_id revision sha title trace type uuid version"
 ).split()
+# Names of passwords that people choose, names that only sound so, and what stands in for a value.
+_PASSWORD_NAMES = "db_pass pass passphrase passwd password password pw pwd secret".split()
+_SIMILAR_NAMES = "author bypass keyboard keywords passenger primary_key sort_key tokenizer".split()
+_STAND_INS = (
+    "None null nil true false required optional string str hidden getpass() os.environ "
+    "self.password args.token $PASSWORD <password> %s ..."
+).split()
+_PROMPTS = (
+    "enter your password",
+    "your secret here",
+    "password is required",
+    "must not be empty",
+    "invalid or expired token",
+    "replace with your key",
+)
 # Words of source code, which a corpus of prose may lack.
 CODE_WORDS = (
     "access change config default dummy enter example factory handler here insert local manager "
@@ -27,7 +42,8 @@ CODE_WORDS = (
     "user value your"
 ).split()
 # Ways to write a name and its value, and lines that hold a credential under no name.
-_ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", '"{}": "{}",', "{}: {}", "{}={}", "{} = {}", "{} {}")
+_QUOTED = ('{} = "{}"', "{} = '{}'", '"{}": "{}",')
+_ASSIGNMENTS = (*_QUOTED, "{}: {}", "{}={}", "{} = {}", "{} {}")
 _SECRET_LINES = ("Authorization: Bearer {}", "postgres://admin:{}@db", "https://user:{}@host")
 _BLOCK = "-----BEGIN {0}-----\n{1}\n-----END {0}-----"
 # Paths that lean towards real credentials, and away from them.
@@ -73,6 +89,10 @@ class _Author(random.Random):
         self._words = words
 
     def secret(self) -> tuple[str, str]:
+        if self.random() < 0.3:
+            value = self._chosen_password()
+            names = self.choice([_PASSWORD_NAMES, _PASSWORD_NAMES, _SECRET_NAMES])
+            return self._assigned(names, value), value
         style = self.random()
         if style < 0.05:
             body = self._string(_BASE64, self.randint(64, 1600))
@@ -87,6 +107,12 @@ class _Author(random.Random):
         return self._assigned(_SECRET_NAMES, value), value
 
     def look_alike(self) -> tuple[str, str]:
+        if self.random() < 0.2:
+            value = self.choice([*_STAND_INS, *_PROMPTS])
+            return self._assigned([*_SECRET_NAMES, *_PASSWORD_NAMES], value), value
+        if self.random() < 0.1:
+            value = self._chosen_password()
+            return self._assigned(_SIMILAR_NAMES, value), value
         style = self.random()
         if style < 0.05:
             body = self._string(_BASE64, self.randint(64, 1600))
@@ -114,7 +140,8 @@ class _Author(random.Random):
         return self.choice(_RISKY_PATHS if is_secret == (self.random() < 0.75) else _CALM_PATHS)
 
     def _assigned(self, names: Sequence[str], value: str) -> str:
-        return self.choice(_ASSIGNMENTS).format(self.choice(names), value)
+        forms = _QUOTED if " " in value else _ASSIGNMENTS
+        return self.choice(forms).format(self.choice(names), value)
 
     def _string(self, alphabet: str, length: int) -> str:
         return "".join(self.choices(alphabet, k=length))
@@ -129,6 +156,19 @@ class _Author(random.Random):
         body = self._string(_ALPHANUMERIC + "!#$%*", self.randint(8, 18))
         return body + self.choice(string.digits)
 
+    def _chosen_password(self) -> str:
+        words = [self._word() for _ in range(self.randint(2, 5))]
+        digits = self._string(string.digits, self.randint(1, 4))
+        short = self._string(self.choice([string.digits, _ALPHANUMERIC]), self.randint(3, 7))
+        value = self.choice([words[0], words[0] + digits, short, "".join(words), " ".join(words)])
+        return self.choice([value, value, value.capitalize(), value + self.choice("!?#")])
+
+    def _word(self) -> str:
+        """A word of the dictionary, or one that it lacks."""
+        letters = ["bcdfghklmnprstvw", "aeiou"] * 4
+        invented = "".join(map(self.choice, letters[: self.randint(3, 8)]))
+        return self.choice([self.choice(self._words), invented])
+
     def _identifier(self) -> str:
         words = self.choices(self.choice([self._words, CODE_WORDS]), k=self.randint(1, 4))
         return self.choice(["_".join(words), "-".join(words), "".join(map(str.title, words))])

@@ -48,17 +48,26 @@ class Scanner:
     forest: Forest
 
     def scan(self, text: str, path: str) -> tuple[int, list[tuple[int, int, float]], str | None]:
-        """The number of candidates, the secrets among them, and the text without those, if any."""
+        """The number of candidates, the secrets among them, and the text without those, if any.
+
+        Secrets that overlap count as one, with the higher score.
+        """
         found = [each for each in candidates(text, path) if each[1].value != REDACTED]
         if not found:
             return 0, [], None
         scores = self.forest.predict(np.array([self.describer.features(c) for _, c in found]))
         secrets, parts, done = [], [], 0
         for (start, candidate), score in zip(found, scores.tolist()):
-            if score >= THRESHOLD:
+            if score < THRESHOLD:
+                continue
+            end = max(done, start + len(candidate.value))
+            if start < done:
+                start, _, other = secrets.pop()
+                score = max(score, other)
+            else:
                 parts += [text[done:start], REDACTED]
-                done = start + len(candidate.value)
-                secrets.append((start, done, score))
+            secrets.append((start, end, score))
+            done = end
         return len(found), secrets, "".join([*parts, text[done:]]) if secrets else None
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 
 from boardwatch.llm import queries, secret_scan
 from boardwatch.llm.forest import train_forest
-from boardwatch.llm.secret_candidates import Candidate
+from boardwatch.llm.secret_candidates import Candidate, candidates
 from boardwatch.llm.secret_examples import EXAMPLES, starter_findings
 from boardwatch.llm.workspace import Workspace
 from tests.llm.corpora import ODD_ROWS, documents
@@ -23,6 +23,11 @@ SECRETS = {
     "mysql://root:{}@10.0.0.1/shop": "u7Gh2Lp9Xq4R",
     "pasted {} by mistake": "ghp_Q3vN8xLw1Rz6Ty0Km5Hb9Jd2Fs7Gc4Pa8UeX",
     "TOKEN = '{}'": "5F1C9A7E03B8D6241E7A90C3B5D8F2A6",
+    "password={}": "hunter2",
+    "password: {}": "correcthorsebattery",
+    'passphrase = "{}"': "purple monkey's old dishwasher",
+    "Server=db;Pwd={};Port=1": "tiger",
+    "'password' => '{}',": "open sesame",
 }
 HARMLESS = [
     "commit 5f1c9a7e03b8d6241e7a90c3b5d8f2a64c7e19b0 fixed it",
@@ -31,6 +36,9 @@ HARMLESS = [
     'api_key = "xxxxxxxxxxxxxxxxxxxx"',
     "new DefaultRequestHandlerFactory()",
     "order 9807915762804490 has shipped",
+    "password = None",
+    '"password": "Enter your password"',
+    "author: Zalvek",
 ]
 
 
@@ -52,6 +60,18 @@ def test_a_false_alarm_is_dropped(scanner, line):
     assert scanner.scan(line, "") == (1, [], None)
 
 
+@pytest.mark.parametrize("value", ["x", "a:b=c", "it's", '"a b"', r'"a \" b"', '"never closed'])
+def test_any_value_of_a_credential_name_is_proposed(value):
+    found = [candidate.value for _, candidate in candidates(f"DB_PASSWORD_2  =      {value}", "")]
+    assert found == [value.strip('"')]
+
+
+def test_a_token_inside_a_secret_phrase_is_redacted_once(scanner):
+    line = 'secret = "open Zq8xV2mLr0Tn5KdW7yBc3HsJ sesame" # main'
+    proposed, secrets, redacted = scanner.scan(line, "")
+    assert (proposed, len(secrets), redacted) == (2, 1, 'secret = "<secret>" # main')
+
+
 def test_held_out_accuracy(spark, scanner):
     findings = starter_findings(spark, scanner.describer.dictionary, EXAMPLES + 2000).tail(1500)
     features = np.array([scanner.describer.features(Candidate(*row[:-1])) for row in findings])
