@@ -15,7 +15,6 @@ from boardwatch.operators.messages import buzz_messages
 from boardwatch.operators.page_audit import TREND
 from boardwatch.operators.rates import OBSERVATION, SNAPSHOT
 from boardwatch.operators.sequences import newest_poll
-from boardwatch.operators.skew import lookup
 from boardwatch.operators.snapshots import compare_snapshots, share_of_total, with_storage_columns
 from boardwatch.rules import BuzzRule
 from boardwatch.session import cached, concurrently, materialize
@@ -92,9 +91,12 @@ class TrendPollJob(HistoryJob):
         if self.last_polls.batches():
             return
         polls = materialize(compare_snapshots(snapshots))
-        changed = lookup(snapshots, polls.filter("unchanged").select(*SNAPSHOT), SNAPSHOT, "anti")
-        rows = share_of_total(changed, carry=["team_position", "drops", "total"])
-        store = partial(self.history.write, with_storage_columns(rows), SEED_BATCH)
+        carry = ["team_position", "drops", "total"]
+        rows = share_of_total(snapshots, carry, without=polls.filter("unchanged"), by_day=True)
+        history = AppendTable(
+            self.spark, self.history.path, schemas.HISTORY, "fetch_date", rebalance=False
+        )
+        store = partial(history.write, with_storage_columns(rows), SEED_BATCH)
         self._store_and_check(store, polls.select(*SNAPSHOT), SEED_BATCH)
         self._take_over_last_polls(snapshots)
 
@@ -119,8 +121,8 @@ class TrendPollJob(HistoryJob):
         )
         if day is None:
             return
-        stored = self.history.read_batch(batch).select(*OBSERVATION)
-        with cached(context.unionByName(stored)) as known:
+        known = context.unionByName(self.history.read_batch(batch).select(*OBSERVATION))
+        with cached(context):
             concurrently(
                 self.spark,
                 lambda: self._alert(polls, known, self._sent_since(day, batch), batch),

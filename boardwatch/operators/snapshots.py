@@ -24,27 +24,51 @@ def with_storage_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"time_stored": F.localtimestamp(), "fetch_date": calendar_day()})
 
 
+def in_day_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``fetch_date``, and deal whole snapshots evenly to tasks that each get few days.
+
+    This one shuffle serves both a grouping within snapshots and a write by day. A feed's polls of
+    a day stay together, so their repeated names compress well.
+    """
+    dated = rows.withColumn("fetch_date", calendar_day())
+    return dated.repartitionByRange("fetch_date", "feed", "time_fetched")
+
+
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Each feed's current board. A player who has left it does not appear."""
     return newest_poll(history).select(*BOARD_COLUMNS).distinct()
 
 
-def share_of_total(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def share_of_total(
+    history: DataFrame,
+    carry: Sequence[str] = (),
+    without: DataFrame | None = None,
+    by_day: bool = False,
+) -> DataFrame:
     """Each distinct row's adds as a percentage of all transactions in its snapshot.
 
-    ``carry`` names further columns to keep.
+    ``carry`` names further columns to keep, and ``without`` lists snapshots to leave out. With
+    ``by_day``, the rows come out ready to be written by day.
     """
     columns = dict.fromkeys(["player", "adds", "total", *carry])
 
     def packed(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*ROW_KEY, *columns, F.lit(True).alias("wanted"))
+        if without is not None:
+            unwanted = without.select(*SNAPSHOT, F.lit(False).alias("wanted")).dropna()
+            rows = rows.unionByName(unwanted, allowMissingColumns=True)
+        rows, day = (in_day_ranges(rows), ["fetch_date"]) if by_day else (rows, [])
         return (
-            rows.groupBy(*SNAPSHOT)
-            .agg(packed_rows(*columns).alias("rows"))
+            rows.groupBy(*SNAPSHOT, *day)
+            .agg(packed_rows(*columns).alias("rows"), F.bool_and("wanted").alias("wanted"))
+            .filter("wanted")
             .withColumn("transactions", array_total(F.col("rows.total")).cast("double"))
             .select(*SNAPSHOT, "transactions", F.inline("rows"))
         )
 
     def joined(rows: DataFrame) -> DataFrame:
+        if without is not None:
+            rows = lookup(rows, without.select(*SNAPSHOT), SNAPSHOT, "left_anti")
         rows = rows.select(*ROW_KEY, *columns).distinct()
         total = F.sum(F.col("total").cast("decimal(28,0)")).cast("double")
         return lookup(rows, rows.groupBy(*SNAPSHOT).agg(total.alias("transactions")), SNAPSHOT)

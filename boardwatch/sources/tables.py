@@ -38,16 +38,26 @@ def _batch_number(folder: str) -> int:
 
 
 class Table(ABC):
-    """What all kinds of table share. They differ in which folders make up the current rows."""
+    """What all kinds of table share. They differ in which folders make up the current rows.
+
+    Without ``rebalance``, rows are not shuffled for the write: each task makes a file for every
+    partition of which it has rows.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._ddl = self.schema.toDDL()
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the written batches, in order."""
@@ -125,7 +135,7 @@ class Table(ABC):
         return self.spark.read.schema(self._ddl).option("basePath", self.path).parquet(*folders)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             # Rebalancing gives few files per partition, yet spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(folder, partitionBy=self.partition_by)
