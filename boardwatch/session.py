@@ -41,10 +41,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for setting, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give the session those of ``defaults`` for which nobody has chosen a value."""
+    for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
-    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:

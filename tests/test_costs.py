@@ -1,12 +1,14 @@
 """What jobs shuffle, sort and hold in memory. All rows and pages are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators import skew
 from boardwatch.sources import inputs
-from tests.support import at, frame, observations, tuples
+from boardwatch.sources.html_tables import with_tables
+from tests.support import at, board_html, frame, observations, tuples
 from tests.test_plans import shuffle_keys
 
 POLLS = [
@@ -45,3 +47,14 @@ def test_replayed_snapshots_reach_the_history_in_one_shuffle(spark, tmp_path, wr
         (at("01-03 10:00"), 9),
     ]
     assert len(shuffle_keys(write_plans["history"])) == 1
+
+
+def test_parsed_tables_leave_python_in_small_portions(spark, monkeypatch):
+    pages = frame(spark, inputs.PAGE_SCHEMA, [])
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda _, parse, schema: parse)
+    batch = pa.record_batch({"html": [board_html(n) + " " * 100_000 for n in range(50)]})
+    portions = list(with_tables(pages)([batch]))
+    tables = pa.Table.from_batches(portions)["tables"].to_pylist()
+    assert [table["body_rows"] for [table] in tables] == [[["Ann Lee", str(n)]] for n in range(50)]
+    assert max(map(len, portions)) == 11
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "8m"
