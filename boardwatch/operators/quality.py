@@ -3,10 +3,10 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import calendar_day, day_start
+from boardwatch.functions.times import calendar_day, day_start, epoch_micros
 from boardwatch.operators.rates import SERIES, SNAPSHOT
 from boardwatch.operators.sequences import poll_sequence, with_earlier_total
 from boardwatch.operators.skew import by_key_size
@@ -90,8 +90,29 @@ def with_lateness(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
 
     ``newest`` holds each series' largest ``time_fetched`` from before these arrivals.
     ``newest_seen`` is the largest that was stored strictly before the row.
+
+    An ordinary series takes one shuffle, which also brings its copies together. One that is too
+    long for a task is made distinct and then cut into days.
     """
-    rows = arrivals.distinct().unionByName(newest, allowMissingColumns=True)
     fetched = F.col("time_fetched")
-    seen = with_earlier_total(rows, SERIES, "time_stored", "newest_seen", F.max, fetched)
+    stored_before = (
+        Window.partitionBy(*SERIES)
+        .orderBy(epoch_micros("time_stored"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return (
+            rows.repartition(*SERIES)
+            .distinct()
+            .withColumn("newest_seen", F.max(fetched).over(stored_before))
+            .dropna(subset="time_stored")
+        )
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        rows = rows.distinct()
+        return with_earlier_total(rows, SERIES, "time_stored", "newest_seen", F.max, fetched)
+
+    known = arrivals.unionByName(newest, allowMissingColumns=True)
+    seen = by_key_size(known, SERIES, ordinary=whole, hot=by_day)
     return seen.withColumn("late", (F.col("newest_seen") > fetched).eqNullSafe(True))

@@ -102,7 +102,7 @@ class LateRows:
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Send each distinct row of the batch to exactly one of the two tables."""
-        newest = self.newest.read_for(arrivals, before=batch)
+        newest = materialize(self.newest.read_for(arrivals, before=batch))
         seen = newest.unionByName(arrivals.select(*newest.columns))
         with cached(with_lateness(arrivals, newest)) as rows:
             outputs = {

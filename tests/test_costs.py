@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from boardwatch.jobs.trend_poll import TrendPollJob
-from boardwatch.operators import skew
-from boardwatch.sources import inputs
+from boardwatch.operators import quality, skew
+from boardwatch.sources import inputs, schemas
 from boardwatch.sources.html_tables import with_tables
 from tests.support import at, board_html, frame, observations, tuples
-from tests.test_plans import shuffle_keys
+from tests.test_plans import plan_of, shuffle_keys
 
 POLLS = [
     ("main", at(f"01-0{day} 10:00"), 1, "Ann", adds) for day, adds in ((1, 5), (2, 5), (3, 9))
@@ -58,3 +58,12 @@ def test_parsed_tables_leave_python_in_small_portions(spark, monkeypatch):
     assert [table["body_rows"] for [table] in tables] == [[["Ann Lee", str(n)]] for n in range(50)]
     assert max(map(len, portions)) == 11
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "8m"
+
+
+def test_late_rows_are_found_in_one_shuffle(spark, capsys):
+    newest = frame(spark, schemas.NEWEST_SEEN, [("main", "Ann", at("01-02 10:00"))])
+    rows = quality.with_lateness(observations(spark, POLLS * 2), newest)
+    assert shuffle_keys(plan_of(rows, capsys)) == ["player, feed"]
+    assert tuples(rows, "time_fetched", "newest_seen", "late") == [
+        (at(f"01-0{day} 10:00"), at("01-02 10:00"), day == 1) for day in (1, 2, 3)
+    ]

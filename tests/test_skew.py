@@ -120,6 +120,7 @@ def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
         "alert_follow_through",
         "history_rebuild",
         "late_rows_repair",
+        "stream_late_rows",
         "abbreviation_collisions",
         "buzzing_free_agents",
         "free_agent_trend_lookup",
