@@ -26,12 +26,33 @@ def history_quality(history: DataFrame, late_after: timedelta = timedelta(hours=
     size = F.sum("distinct_rows")
     snapshot_faults = {
         "gapped_snapshots": (F.min("first_place") != 1) | (F.max("last_place") != size),
-        "namesake_snapshots": F.bool_or(F.col("player").isNotNull() & (F.col("distinct_rows") > 1)),
+        "namesake_snapshots": F.bool_or(F.col("player").isNotNull() & F.col("named_twice")),
     }
     sums = [F.sum(name).alias(name) for name in ("distinct_rows", "repeated_rows", *faults)]
 
-    def per_snapshot(rows: DataFrame) -> DataFrame:
-        return (
+    def per_snapshot(parts: DataFrame) -> DataFrame:
+        verdicts = (fault.alias(name) for name, fault in snapshot_faults.items())
+        return parts.groupBy(*SNAPSHOT).agg(*sums, *verdicts)
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        """One sort brings copies and namesakes together, so no hash table holds every row."""
+        values = ("player", "buzz_index", *faults)
+        ordered = Window.partitionBy(*SNAPSHOT).orderBy(*values)
+        is_copy = F.col("before").eqNullSafe(F.struct(*values))
+        parts = rows.withColumn("before", F.lag(F.struct(*values)).over(ordered)).select(
+            *SNAPSHOT,
+            "player",
+            (~is_copy).cast("long").alias("distinct_rows"),
+            is_copy.cast("long").alias("repeated_rows"),
+            F.col("buzz_index").alias("first_place"),
+            F.col("buzz_index").alias("last_place"),
+            (~is_copy & F.col("before.player").eqNullSafe(F.col("player"))).alias("named_twice"),
+            *((~is_copy & F.col(name)).eqNullSafe(True).cast("long").alias(name) for name in faults),
+        )
+        return per_snapshot(parts)
+
+    def by_counting(rows: DataFrame) -> DataFrame:
+        return per_snapshot(
             rows.groupBy(rows.columns)
             .count()
             .groupBy(*SNAPSHOT, "player")
@@ -40,17 +61,16 @@ def history_quality(history: DataFrame, late_after: timedelta = timedelta(hours=
                 F.sum(F.col("count") - 1).alias("repeated_rows"),
                 F.min("buzz_index").alias("first_place"),
                 F.max("buzz_index").alias("last_place"),
+                (F.count("*") > 1).alias("named_twice"),
                 *(F.count_if(name).alias(name) for name in faults),
             )
-            .groupBy(*SNAPSHOT)
-            .agg(*sums, *(fault.alias(name) for name, fault in snapshot_faults.items()))
         )
 
     snapshots = by_key_size(
         history.withColumns(faults).select(*SNAPSHOT, "buzz_index", "player", *faults),
         SNAPSHOT,
-        ordinary=lambda rows: per_snapshot(rows.repartition(*SNAPSHOT)),
-        hot=per_snapshot,
+        ordinary=by_sorting,
+        hot=by_counting,
     )
     return snapshots.groupBy("feed", calendar_day().alias("date")).agg(
         *sums,

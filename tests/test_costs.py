@@ -1,5 +1,7 @@
 """What jobs shuffle, sort and hold in memory. All rows and pages are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -67,3 +69,10 @@ def test_late_rows_are_found_in_one_shuffle(spark, capsys):
     assert tuples(rows, "time_fetched", "newest_seen", "late") == [
         (at(f"01-0{day} 10:00"), at("01-02 10:00"), day == 1) for day in (1, 2, 3)
     ]
+
+
+def test_the_quality_report_keeps_no_hash_entry_per_row(spark, capsys):
+    namesake = ("main", at("01-01 10:00"), 3, "Ann", None)
+    report = quality.history_quality(observations(spark, [POLLS[0], namesake, POLLS[0]]))
+    assert not re.search(r"Keys \[\d+\]: .*player#", plan_of(report, capsys))
+    assert tuples(report.drop("feed", "date")) == [(2, 1, 0, 2, 0, 0, 1, 1, 1)]
