@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import leaderboards, rates
-from boardwatch.operators.skew import with_keys_of
+from boardwatch.operators.skew import lookup, with_keys_of
 from boardwatch.sources import schemas
 from boardwatch.sources.tables import SEED_BATCH, AppendTable, DailyTable, KeyedTable, write_all
 
@@ -64,7 +64,9 @@ class RepairedRates:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DailyTable(spark, f"{folder}/repaired_rates", f"{schemas.RATES}, date date")
+        # Gathering finished rates by day would shuffle over twice as much as computing them does.
+        schema = f"{schemas.RATES}, date date"
+        self.table = DailyTable(spark, f"{folder}/repaired_rates", schema, rebalance=False)
         self.changes = AppendTable(spark, f"{folder}/rate_changes", schemas.RATE_CHANGES)
         path = f"{folder}/last_rated_rows"
         self.last_rows = KeyedTable(spark, path, schemas.OBSERVATIONS, rates.SERIES)
@@ -91,4 +93,11 @@ class RepairedRates:
         }
         write_all(batch, outputs)
         changed = self.changes.read_batch(batch).withColumn("date", calendar_day())
-        self.table.upsert(changed, batch, rates.ROW_KEY)
+        self.table.merge(changed, batch, _with_changes)
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert ``changes``. Only the few corrections replace a row, so only they are looked up."""
+    corrected = changes.filter(F.col("action") == "update").select(*rates.ROW_KEY)
+    kept = lookup(stored, corrected, rates.ROW_KEY, "left_anti")
+    return kept.unionByName(changes.select(*stored.columns))

@@ -272,8 +272,8 @@ class DailyTable(Table):
     It also lists which batch now holds each day, so a reader never searches the older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema, partition_by="date")
+    def __init__(self, spark: SparkSession, path: str, schema: str, rebalance: bool = True) -> None:
+        super().__init__(spark, path, schema, "date", rebalance)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the days of ``rows``."""

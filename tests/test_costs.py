@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators import quality, skew
 from boardwatch.sources import inputs, schemas
@@ -76,3 +77,14 @@ def test_the_quality_report_keeps_no_hash_entry_per_row(spark, capsys):
     report = quality.history_quality(observations(spark, [POLLS[0], namesake, POLLS[0]]))
     assert not re.search(r"Keys \[\d+\]: .*player#", plan_of(report, capsys))
     assert tuples(report.drop("feed", "date")) == [(2, 1, 0, 2, 0, 0, 1, 1, 1)]
+
+
+def test_finished_rates_are_stored_and_repaired_without_a_shuffle(spark, tmp_path, write_plans):
+    job = RepairedRates(spark, str(tmp_path))
+    job.create(observations(spark, POLLS[::2]))
+    assert shuffle_keys(write_plans["repaired_rates"]) == ["player, feed"]
+    job.apply(observations(spark, POLLS[:2]), batch=0)
+    assert shuffle_keys(write_plans["repaired_rates"]) == []
+    times = [time for _, time, *_ in POLLS]
+    stored = tuples(job.table.read(), "time_fetched", "prev_time_fetched")
+    assert stored == list(zip(times, [None, *times]))
