@@ -31,6 +31,13 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``, or None unless it is on a local or mounted disk."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

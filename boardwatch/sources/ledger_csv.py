@@ -5,15 +5,19 @@ entry. It only says that the league has a ledger, because an empty ledger and no
 different alerts.
 """
 
-from collections.abc import Callable, Sequence
+import os
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.cells import parse_share
-from boardwatch.session import cached, overriding
+from boardwatch.session import cached, materialize, overriding
 from boardwatch.sources import files
 from boardwatch.sources.tables import LISTING_TASKS, KeyedTable
 
@@ -28,6 +32,12 @@ _NO_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # An entry is one line, so a line feed inside a name is written as the symbol for it.
 _LINE_FEED_SYMBOL = "\u240a"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -100,10 +110,8 @@ class _Manifest(KeyedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "feed string, folder string", ["feed"])
 
-    def add_files(
-        self, lines: DataFrame, save: Callable[[DataFrameWriter, str], None], origin: str | None
-    ) -> None:
-        """Have ``save`` write a file for each ``feed``, of the other columns in their ``order``."""
+    def add_files(self, lines: DataFrame, form: str, origin: str | None) -> None:
+        """Write a "csv" or "text" file per ``feed``, of the other columns in their ``order``."""
         if origin and files.matching(self.spark, f"{self.path}/batch=*/_origin.{origin}"):
             return
         batch = self.next_batch()
@@ -116,8 +124,7 @@ class _Manifest(KeyedTable):
             with cached(named.repartition(tasks, "feed")) as rows:
                 self._save(self._batch(rows.select("feed", folder).distinct(), batch, None), staged)
                 contents = rows.sortWithinPartitions(rows.columns).drop("feed", "order")
-                writer = contents.write.options(**_NO_CHECKSUMS).partitionBy("league")
-                save(writer, f"{staged}/_files")
+                _save_files(contents, form, f"{staged}/_files")
             if origin:
                 files.make_folder(self.spark, f"{staged}/_origin.{origin}")
 
@@ -130,6 +137,36 @@ class _Manifest(KeyedTable):
         return [folder for folder in super().superseded() if folder not in kept]
 
 
+def _save_files(contents: DataFrame, form: str, folder: str) -> None:
+    """Write each ``league``'s adjacent rows as one file, under a new and still hidden ``folder``.
+
+    On a local or mounted disk, Hadoop can start a process for every file and folder to set its
+    permissions, and moves the folders one by one at the end. There, tasks write the files in place.
+    """
+    options = _CSV_OPTIONS if form == "csv" else {}
+    mounted = files.local_path(contents.sparkSession, folder)
+    if mounted is None:
+        contents.write.save(folder, form, partitionBy="league", **_NO_CHECKSUMS, **options)
+        return
+    name = "ledger.csv" if form == "csv" else "ledger.txt"
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for league, own in groupby(rows, itemgetter(0)):
+            parent = f"{mounted}/league={league}"
+            os.makedirs(parent, exist_ok=True)
+            # A repeated task replaces its file whole, and readers skip a draft that is left over.
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            with open(draft, "xb") as file:
+                file.writelines((line or b"") + b"\n" for _, line in own)
+            os.replace(draft, f"{parent}/{name}")
+        yield from ()
+
+    line = F.to_csv(F.struct(*CSV_HEADER), options) if form == "csv" else F.col("text")
+    lines = contents.select("league", line.cast("binary").alias("line"))
+    lines.mapInArrow(write, lines.schema).write.save(format="noop", mode="append")
+
+
 def _folder_name(feed: Column) -> Column:
     """Safe and short for any name: its first plain characters, to be recognised, and a digest."""
     readable = F.substring(F.regexp_replace(feed, "[^A-Za-z0-9]+", "-"), 1, 40)
@@ -158,22 +195,21 @@ class CsvLedgers:
         found = self.spark.createDataFrame(pa.table(columns, names=["feed", "folder"]))
         folder = F.regexp_extract("_metadata.file_path", "(batch=[^/]+/[^/]+/[^/]+)/[^/]+$", 1)
         texts = texts.select(folder.alias("folder"), F.col("value").alias("csv_text"))
+        # Spark would start a task for every few files, and open them again for each use.
+        texts = materialize(texts.coalesce(self.spark.sparkContext.defaultParallelism))
         ledger = ledger_from_files(found.join(texts, "folder", "left"))
         return ledger.withColumn("name", F.translate("name", _LINE_FEED_SYMBOL, "\n"))
 
     def write(self, ledger: DataFrame, origin: str | None = None) -> None:
         """Replace the files of the leagues in ``ledger``, unless ``origin`` has written before."""
-        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        self.manifest.add_files(
-            _lines(ledger), lambda writer, path: writer.csv(path, escape='"', **untrimmed), origin
-        )
+        self.manifest.add_files(_lines(ledger), "csv", origin)
 
     def install(self, ledger_files: DataFrame) -> None:
         """Make each (feed, csv_text) that league's current file, broken lines and all."""
         # The writer ends each text with a line feed.
         text = F.regexp_replace("csv_text", r"\n\z", "").alias("text")
         whole = ledger_files.select("feed", F.lit(0).alias("order"), text)
-        self.manifest.add_files(whole, DataFrameWriter.text, origin=None)
+        self.manifest.add_files(whole, "text", origin=None)
 
     def reset(self, leagues: DataFrame) -> None:
         """Leave the feeds in ``leagues`` without a current file, so their next poll alerts."""

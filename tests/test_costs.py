@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators import quality, skew
-from boardwatch.sources import inputs, schemas
+from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
+from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
 from tests.support import at, board_html, frame, observations, tuples
 from tests.test_plans import plan_of, shuffle_keys
 
@@ -88,3 +89,21 @@ def test_finished_rates_are_stored_and_repaired_without_a_shuffle(spark, tmp_pat
     times = [time for _, time, *_ in POLLS]
     stored = tuples(job.table.read(), "time_fetched", "prev_time_fetched")
     assert stored == list(zip(times, [None, *times]))
+
+
+def test_ledgers_written_in_place_equal_those_of_sparks_writer(spark, tmp_path, monkeypatch):
+    names = ['Ed "Q".', "Flo, J.", " L. ", "Zoë 😀.", "a\\b", "a\rb", "#1 X.", "", None]
+    entries = [(feed, name, 41.5, at("01-01 07:00")) for feed in ("a", "é/=") for name in names]
+    texts = [("edited", "header\r\nline\n"), ("blank", ""), ("unknown", None)]
+
+    def contents(folder):
+        ledgers = CsvLedgers(spark, str(folder))
+        ledgers.write(frame(spark, LEDGER_SCHEMA, [*entries, ("a", "No S.")]))
+        ledgers.install(frame(spark, inputs.COOLDOWN_FILES.schema, texts))
+        found = folder.glob("batch=*/_files/league=*/*")
+        return sorted((path.parent.name, path.suffix, path.read_bytes()) for path in found)
+
+    in_place = contents(tmp_path / "a mount")
+    assert len(in_place) == 5 and not list(tmp_path.glob("*/batch=*/_files/_SUCCESS"))
+    monkeypatch.setattr(files, "local_path", lambda spark, path: None)
+    assert contents(tmp_path / "remote") == in_place
