@@ -83,13 +83,22 @@ def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
 
 
 def _split_by_order(rows: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that come after the last of their series, and the rest."""
+    """The rows that come after the last of their series, and the rest.
+
+    Most rows are newer than all of their feed's. Only the others are joined by series and stored.
+    """
+    feed, time = F.struct("feed").alias("board"), F.col("time_fetched")
+    feed_ends = last.groupBy(feed).agg(F.struct(F.max(time).alias("time")).alias("known"))
+    is_new = F.isnull("known") | (time > F.col("known.time")).eqNullSafe(True)
+    dated = lookup(rows.select("*", feed), feed_ends, ["board"], "left")
+    new, doubtful = (dated.filter(test).select(*rows.columns) for test in (is_new, ~is_new))
+
     series, place = F.struct(*SERIES).alias("series"), F.struct(*SERIES_ORDER)
     ends = last.select(series, place.alias("end"))
-    paired = lookup(rows.select("*", series), ends, ["series"], "left")
+    paired = lookup(doubtful.select("*", series), ends, ["series"], "left")
     marked = materialize(paired.select(*rows.columns, (place <= F.col("end")).alias("overtaken")))
     in_order, overtaken = (marked.filter(f"overtaken IS {test}") for test in ("NOT TRUE", "TRUE"))
-    return in_order.drop("overtaken"), overtaken.drop("overtaken")
+    return new.union(in_order.drop("overtaken")), overtaken.drop("overtaken")
 
 
 class LateRows:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators import quality, skew
+from boardwatch.session import materialize
 from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
+from boardwatch.streaming import history
 from tests.support import at, board_html, frame, observations, tuples
 from tests.test_plans import plan_of, shuffle_keys
 
@@ -107,3 +109,21 @@ def test_ledgers_written_in_place_equal_those_of_sparks_writer(spark, tmp_path,
     assert len(in_place) == 5 and not list(tmp_path.glob("*/batch=*/_files/_SUCCESS"))
     monkeypatch.setattr(files, "local_path", lambda spark, path: None)
     assert contents(tmp_path / "remote") == in_place
+
+
+def test_one_late_row_does_not_checkpoint_its_whole_batch(spark, tmp_path, monkeypatch):
+    job, sizes = history.Rates(spark, str(tmp_path)), []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    job.apply(observations(spark, POLLS[1:2]), 0)
+    monkeypatch.setattr(history, "materialize", counting)
+    newer = [("main", at(f"01-03 10:{minute}"), 1, "Ann", minute) for minute in range(10, 60)]
+    job.apply(observations(spark, [POLLS[0], *newer]), 1)
+    assert max(sizes) == 1
+    times = [time for _, time, *_ in POLLS[:2] + newer]
+    rated = tuples(job.current(), "time_fetched", "prev_time_fetched")
+    assert rated == list(zip(times, [None, *times]))
