@@ -14,7 +14,7 @@ from boardwatch.functions.times import calendar_day
 from boardwatch.operators.fingerprints import packed_rows, snapshot_fingerprints
 from boardwatch.operators.rates import ROW_KEY, SNAPSHOT
 from boardwatch.operators.sequences import merge_runs, newest_poll, poll_sequence, with_neighbours
-from boardwatch.operators.skew import by_key_size, lookup
+from boardwatch.operators.skew import by_key_size, has_hot_key, lookup
 
 BOARD_COLUMNS = (*ROW_KEY, "player", "team_position", "drops", "adds", "total")
 
@@ -136,9 +136,44 @@ def stale_feed_spells(history: DataFrame) -> DataFrame:
 def snapshot_diff(history: DataFrame) -> DataFrame:
     """Who entered, left or moved on each board from one poll to the next.
 
-    Each row is sent to its own poll as the new place and to the next poll as the old one, so no
-    step follows a player through time.
+    No step follows a player through time. Boards are compared whole, as one row each, unless some
+    board is too large for that.
     """
+    fits_rows = has_hot_key(history, SNAPSHOT) is None
+    places = _places_by_board(history) if fits_rows else _places_by_row(history)
+    now, before = F.col("buzz_index"), F.col("prev_buzz_index")
+    change = F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("moved")
+    moves = places.filter(~now.eqNullSafe(before))
+    return moves.select("feed", "time_fetched", "player", change.alias("change"), now, before)
+
+
+def _places_by_board(history: DataFrame) -> DataFrame:
+    """Each board is a map from player to best place, and is laid over the feed's board before."""
+
+    def is_best(entry: Column, at: Column) -> Column:
+        return ~entry["player"].eqNullSafe(F.get("entries", at - 1)["player"])
+
+    def both(_player: Column, now: Column, before: Column) -> Column:
+        return F.struct(now.alias("buzz_index"), before.alias("prev_buzz_index"))
+
+    is_placed = F.isnotnull("player") & F.isnotnull("buzz_index")
+    entries = F.sort_array(F.collect_list(F.when(is_placed, F.struct("player", "buzz_index"))))
+    boards = (
+        history.dropna(subset=list(SNAPSHOT))
+        .groupBy(*SNAPSHOT)
+        .agg(entries.alias("entries"))
+        .select(*SNAPSHOT, F.map_from_entries(F.filter("entries", is_best)).alias("board"))
+    )
+    places = F.explode(F.map_zip_with("board", "prev_board", both)).alias("player", "places")
+    return (
+        with_neighbours(boards, ["feed"], ["time_fetched"], {"prev_board": "board"})
+        .select(*SNAPSHOT, places)
+        .select(*SNAPSHOT, "player", "places.*")
+    )
+
+
+def _places_by_row(history: DataFrame) -> DataFrame:
+    """Each row is sent to its own poll as the new place, and to the next poll as the old one."""
 
     def place_at(time: Column, new: bool) -> Column:
         return F.struct(time.alias("time_fetched"), F.lit(new).alias("new"))
@@ -147,8 +182,7 @@ def snapshot_diff(history: DataFrame) -> DataFrame:
         place_at(F.when(F.col("prev_poll").isNotNull(), F.col("time_fetched")), new=True),
         place_at(F.col("next_poll"), new=False),
     )
-    now, before = F.col("buzz_index"), F.col("prev_buzz_index")
-    change = F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("moved")
+    now = F.col("buzz_index")
     return (
         lookup(history.filter(F.col("player").isNotNull()), poll_sequence(history), SNAPSHOT)
         .select("feed", "player", "buzz_index", F.inline(places))
@@ -158,6 +192,4 @@ def snapshot_diff(history: DataFrame) -> DataFrame:
             F.min(F.when(F.col("new"), now)).alias("buzz_index"),
             F.min(F.when(~F.col("new"), now)).alias("prev_buzz_index"),
         )
-        .filter(~now.eqNullSafe(before))
-        .select("feed", "time_fetched", "player", change.alias("change"), now, before)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.trend_poll import TrendPollJob
-from boardwatch.operators import quality, skew
+from boardwatch.operators import quality, skew, snapshots
 from boardwatch.session import materialize
 from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
@@ -127,3 +127,21 @@ def test_one_late_row_does_not_checkpoint_its_whole_batch(spark, tmp_path, monke
     times = [time for _, time, *_ in POLLS[:2] + newer]
     rated = tuples(job.current(), "time_fetched", "prev_time_fetched")
     assert rated == list(zip(times, [None, *times]))
+
+
+def test_the_change_log_joins_no_rows_with_their_polls(spark, capsys):
+    boards = {1: ["Ann", "Bo", "Ann"], 2: ["Bo", "Ann", "Bo"], 3: [None], 4: ["Cy"]}
+    rows = [
+        ("main", at(f"01-0{day} 10:00"), place, player, 5)
+        for day, players in boards.items()
+        for place, player in enumerate(players, 1)
+    ]
+    log = snapshots.snapshot_diff(observations(spark, rows * 2))
+    assert "Join" not in plan_of(log, capsys)
+    assert [(time.day, *rest) for _, time, *rest in tuples(log)] == [
+        (2, "Ann", "moved", 2, 1),
+        (2, "Bo", "moved", 1, 2),
+        (3, "Ann", "left", None, 2),
+        (3, "Bo", "left", None, 1),
+        (4, "Cy", "entered", 1, None),
+    ]
