@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import calendar_day, moment
-from boardwatch.operators.rates import ROW_KEY, last_observations
-from boardwatch.operators.skew import lookup
+from boardwatch.operators.rates import ROW_KEY, SNAPSHOT, last_observations
+from boardwatch.operators.skew import by_key_size, lookup
+from boardwatch.operators.snapshots import in_day_ranges
+from boardwatch.session import materialize
 from boardwatch.sources import inputs
 from boardwatch.sources.tables import AppendTable, ReplacedTable, first_day
 
 _STORED = f"{inputs.HISTORY.schema}, fetch_date date"
+_REASONS = ["recent", "newest_snapshot", "last_observation"]
 
 
 class Retention:
@@ -23,8 +26,9 @@ class Retention:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         live_schema = f"reason string, {_STORED}"
-        self.live = ReplacedTable(spark, f"{folder}/live", live_schema, "fetch_date")
-        self.archive = AppendTable(spark, f"{folder}/archive", _STORED, "fetch_date")
+        by_day = {"partition_by": "fetch_date", "rebalance": False}
+        self.live = ReplacedTable(spark, f"{folder}/live", live_schema, **by_day)
+        self.archive = AppendTable(spark, f"{folder}/archive", _STORED, **by_day)
 
     def run(self, arrivals: DataFrame, cutoff: datetime) -> None:
         """Take in ``arrivals``, which may repeat earlier ones, and archive up to ``cutoff``.
@@ -40,9 +44,9 @@ class Retention:
             archived = self.archive.read().filter(F.col("fetch_date") >= day)
             arrivals = arrivals.join(archived, list(ROW_KEY), "left_anti")
         rows = with_reason_to_stay(rows.select(columns).union(arrivals.select(columns)), cutoff)
-        rows = rows.withColumn("fetch_date", calendar_day())
-        self.archive.write(rows.filter(F.isnull("reason")).distinct(), batch)
-        self.live.write(rows.dropna(subset="reason").distinct(), batch)
+        old = _once_each(rows.filter(~F.col("reason").eqNullSafe("recent")))
+        self.archive.write(old.filter(F.isnull("reason")), batch)
+        self.live.write(_once_each(rows.dropna(subset="reason")), batch)
 
     def read(self) -> DataFrame:
         """The rows of both tables, each with its ``store``."""
@@ -58,16 +62,33 @@ def with_reason_to_stay(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Add ``reason``: why a row is still needed, or null.
 
     Change detection needs each feed's newest snapshot, and the first rate after ``cutoff`` needs
-    the player's last row before it.
+    the player's last row before it. Marking those last rows would take a join that shuffles the
+    whole history, so they are added as copies. A row stays if any of its copies has a reason.
     """
     time = F.col("time_fetched")
     newest = history.groupBy("feed").agg(F.max(time).alias("newest"))
-    last = last_observations(history.filter(time < moment(cutoff)).select(*ROW_KEY, "player"))
-    last = last.select(*ROW_KEY, F.lit(True).alias("is_last"))
+    last = last_observations(history.filter(time < moment(cutoff))).dropna(subset=list(ROW_KEY))
+    last = materialize(last).withColumn("is_last", F.lit(True))
     reason = (
         F.when(time >= moment(cutoff), "recent")
         .when(time == F.col("newest"), "newest_snapshot")
         .when(F.col("is_last"), "last_observation")
     )
-    marked = lookup(lookup(history, newest, ["feed"]), last, ROW_KEY, "left")
+    marked = lookup(history.unionByName(last, allowMissingColumns=True), newest, ["feed"])
     return marked.select(*history.columns, reason.alias("reason"))
+
+
+def _once_each(marked: DataFrame) -> DataFrame:
+    """Each distinct row with the ``reason`` of any of its copies, ready to be written by day."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        values = rows.drop("reason").columns
+        number = F.array_position(F.lit(_REASONS), F.col("reason")).cast("int")
+        return rows.groupBy(values).agg(F.get(F.lit(_REASONS), F.max(number) - 1).alias("reason"))
+
+    return by_key_size(
+        marked,
+        SNAPSHOT,
+        ordinary=lambda rows: merged(in_day_ranges(rows)),
+        hot=lambda rows: merged(rows).withColumn("fetch_date", calendar_day()),
+    )

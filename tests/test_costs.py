@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from boardwatch.jobs.incremental import RepairedRates
+from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import TrendPollJob
 from boardwatch.operators import quality, skew, snapshots
 from boardwatch.session import materialize
@@ -145,3 +146,14 @@ def test_the_change_log_joins_no_rows_with_their_polls(spark, capsys):
         (3, "Bo", "left", None, 1),
         (4, "Cy", "entered", 1, None),
     ]
+
+
+def test_retention_shuffles_each_row_once(spark, tmp_path, write_plans):
+    retention = Retention(spark, str(tmp_path))
+    retention.run(observations(spark, POLLS * 2), at("01-03 00:00"))
+    assert [len(shuffle_keys(write_plans[table])) for table in ("archive", "live")] == [1, 1]
+    assert tuples(retention.read(), "time_fetched", "store", "reason") == [
+        (at("01-01 10:00"), "archive", None),
+        (at("01-02 10:00"), "live", "last_observation"),
+        (at("01-03 10:00"), "live", "recent"),
+    ]

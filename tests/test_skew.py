@@ -119,6 +119,7 @@ def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
         "weekly_leaders",
         "alert_follow_through",
         "history_rebuild",
+        "history_retention",
         "late_rows_repair",
         "stream_late_rows",
         "abbreviation_collisions",
