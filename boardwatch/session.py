@@ -24,9 +24,12 @@ STARTUP_SETTINGS = {
 }
 
 # Pages and histories compress very well, so a megabyte on disk is already a task's worth of work.
-# The cluster's own settings win over these.
+# Spark's usual 128 MB of files or 64 MB of shuffle are millions of rows, and gigabytes once they
+# are sorted or grouped. The cluster's own settings win over these.
 SQL_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "1m",
 }
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch.session import SQL_DEFAULTS, set_defaults
 from boardwatch.sources import files
 
 
@@ -29,7 +30,11 @@ class InputTable:
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from any file, folder or glob, with ``fetch_date`` if so partitioned."""
+        """Read the table from any file, folder or glob, with ``fetch_date`` if so partitioned.
+
+        A session that was started elsewhere gets the task sizes of ``SQL_DEFAULTS`` here.
+        """
+        set_defaults(spark, SQL_DEFAULTS)
         paths = [] if self.optional and not files.matching(spark, path) else [path]
         rows = spark.read.schema(self.schema).parquet(*paths)
         return rows.selectExpr(*self.columns, *({"fetch_date"} & {*rows.columns}))

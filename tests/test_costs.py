@@ -157,3 +157,13 @@ def test_retention_shuffles_each_row_once(spark, tmp_path, write_plans):
         (at("01-02 10:00"), "live", "last_observation"),
         (at("01-03 10:00"), "live", "recent"),
     ]
+
+
+def test_any_session_reads_a_history_in_small_tasks_unless_it_chose_a_size(spark, tmp_path):
+    observations(spark, POLLS).write.parquet(f"{tmp_path}/trend_snapshots.parquet")
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(sizes[0], "1g")
+    for session, expected in ((plain, ["16m", "16m"]), (tuned, ["1g", "16m"])):
+        assert inputs.HISTORY.read(session, str(tmp_path)).count() == len(POLLS)
+        assert [session.conf.get(size) for size in sizes] == expected
