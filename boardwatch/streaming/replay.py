@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import moment
-from boardwatch.session import concurrently
+from boardwatch.session import concurrently, overriding
 from boardwatch.sources import files
 from boardwatch.streaming.runner import Apply, Stream, read_stream
 
 LOADS = 3
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _load_conditions(rows: DataFrame, time: str, loads: int) -> list[Column]:
     """Cut ``rows`` into ranges of ``time`` that have similar sizes. Equal times stay together."""
@@ -56,7 +58,9 @@ class Replay:
         inbox = f"{self.folder}/inboxes/{len(self._stages)}-{len(self._inboxes)}"
         conditions = enumerate(_load_conditions(rows, time, self.loads))
         load = F.coalesce(*(F.when(condition, number) for number, condition in conditions))
-        rows.withColumn("load", load).write.partitionBy("load").parquet(f"{inbox}/_waiting")
+        # With a file open for every load, a task need not sort its rows by load first.
+        with overriding(rows.sparkSession, _OPEN_FILES, self.loads + 1):
+            rows.withColumn("load", load).write.partitionBy("load").parquet(f"{inbox}/_waiting")
         self._inboxes.append(inbox)
         return read_stream(rows.sparkSession, inbox, rows.schema)
 

@@ -15,6 +15,7 @@ from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
 from boardwatch.streaming import history
+from boardwatch.streaming.replay import Replay
 from tests.support import at, board_html, frame, observations, tuples
 from tests.test_plans import plan_of, shuffle_keys
 
@@ -167,3 +168,13 @@ def test_any_session_reads_a_history_in_small_tasks_unless_it_chose_a_size(spark
     for session, expected in ((plain, ["16m", "16m"]), (tuned, ["1g", "16m"])):
         assert inputs.HISTORY.read(session, str(tmp_path)).count() == len(POLLS)
         assert [session.conf.get(size) for size in sizes] == expected
+
+
+def test_a_replay_deals_rows_into_loads_without_sorting_them(spark, tmp_path):
+    Replay(str(tmp_path)).source(observations(spark, POLLS * 2))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "_waiting" in plan and not re.search(r"\bSort\b", plan)
+    waiting = spark.read.parquet(*map(str, tmp_path.glob("inboxes/*/_waiting/load=*")))
+    assert tuples(waiting) == tuples(observations(spark, POLLS * 2))
