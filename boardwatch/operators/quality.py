@@ -47,7 +47,7 @@ def history_quality(history: DataFrame, late_after: timedelta = timedelta(hours=
             F.col("buzz_index").alias("first_place"),
             F.col("buzz_index").alias("last_place"),
             (~is_copy & F.col("before.player").eqNullSafe(F.col("player"))).alias("named_twice"),
-            *((~is_copy & F.col(name)).eqNullSafe(True).cast("long").alias(name) for name in faults),
+            *(F.when(~is_copy & F.col(name), 1).otherwise(0).alias(name) for name in faults),
         )
         return per_snapshot(parts)
 
