@@ -4,6 +4,7 @@ A series is the rows of one feed and player; null players form one player. It ru
 midnight and absences, so a nightly reset shows as a negative rate.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions import arithmetic
 from boardwatch.functions.names import fold_spelling
-from boardwatch.functions.times import calendar_day, hour_start, moment, whole_seconds
+from boardwatch.functions.times import calendar_day, epoch_micros, hour_start, moment, whole_seconds
 from boardwatch.operators.sequences import last_per_key, with_neighbours
 from boardwatch.operators.skew import has_hot_key
 from boardwatch.session import materialize
@@ -24,6 +25,9 @@ SERIES_ORDER = ("time_fetched", "buzz_index")
 ROW_KEY = ("feed", "time_fetched", "buzz_index")
 OBSERVATION = (*ROW_KEY, "player", "adds")
 
+# One long orders the rows of a block of about a hundred days and a million places.
+_TIME_BITS, _PLACE_BITS = 43, 20
+
 
 def matched(rows: DataFrame, collated: bool) -> DataFrame:
     """Move each player's name to ``spelling``, and make ``player`` what it is compared by."""
@@ -37,6 +41,7 @@ def previous_observations(
     earlier: DataFrame | None = None,
     carry: Sequence[str] = (),
     max_series_rows: int | None = None,
+    longest_series: float = math.inf,
 ) -> DataFrame:
     """Each distinct observation with ``prev_adds`` and ``prev_time_fetched`` from its series.
 
@@ -44,10 +49,11 @@ def previous_observations(
     predecessors. ``carry`` names further columns to keep.
 
     An ordinary series takes one shuffle, whose sort also brings its copies together. A series too
-    long for one task, be it of copies or of polls, is made distinct and then cut into hours.
+    long for one task, be it of copies or of polls, is made distinct and then cut into hours. A
+    caller who knows the rows of the ``longest_series`` can spare the scan for such series.
     """
     rows = history.select(*OBSERVATION, *carry, F.lit(True).alias("wanted"))
-    is_long = has_hot_key(rows, SERIES, max_series_rows)
+    is_long = has_hot_key(rows, SERIES, max_series_rows, longest_series)
     if earlier is not None:
         rows = rows.unionByName(earlier.select(*OBSERVATION), allowMissingColumns=True)
 
@@ -69,12 +75,15 @@ def previous_observations(
 
 
 def counter_rates(
-    history: DataFrame, earlier: DataFrame | None = None, carry: Sequence[str] = ()
+    history: DataFrame,
+    earlier: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    longest_series: float = math.inf,
 ) -> DataFrame:
     """Each distinct observation with its change in adds, the time elapsed and adds per minute."""
     delta = arithmetic.counter_delta(F.col("adds"), F.col("prev_adds"))
     seconds = whole_seconds("prev_time_fetched", "time_fetched")
-    return previous_observations(history, earlier, carry).select(
+    return previous_observations(history, earlier, carry, longest_series=longest_series).select(
         *OBSERVATION,
         "prev_adds",
         delta.alias("adds_since_last_fetch"),
@@ -123,6 +132,29 @@ def last_observations(history: DataFrame) -> DataFrame:
     return last_per_key(history, SERIES, SERIES_ORDER)
 
 
+def series_outline(history: DataFrame) -> DataFrame:
+    """A few observations of every series, among them its newest.
+
+    Each is the last of a block of times and places, which has ``rows`` from ``first_time`` on. With
+    a single number as their order, Spark reduces those in a hash table and sorts nothing.
+    """
+    blocks = F.shiftright("_micros", _TIME_BITS), F.shiftright("buzz_index", _PLACE_BITS)
+    time = F.zeroifnull(F.pmod("_micros", 2**_TIME_BITS))
+    place = F.zeroifnull(F.pmod("buzz_index", 2**_PLACE_BITS))
+    return (
+        history.withColumn("_micros", epoch_micros("time_fetched"))
+        .withColumn("_order", F.shiftleft(time, _PLACE_BITS) + place)
+        .groupBy(*SERIES, *blocks)
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("time_fetched").alias("first_time"),
+            F.max("time_fetched").alias("time_fetched"),
+            *(F.max_by(name, "_order").alias(name) for name in ("buzz_index", "adds")),
+        )
+        .select(*OBSERVATION, "rows", "first_time")
+    )
+
+
 def rate_changes(
     recent: DataFrame,
     last_rows: DataFrame,

@@ -4,6 +4,7 @@ Sizes only choose between exact methods. Whichever is chosen gets all of its row
 no error in one, can change a result.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -38,10 +39,15 @@ def _hot_key_sizes(rows: DataFrame, key: Column, max_rows: int) -> dict[int, int
     return dict(sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS))
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
-    """A condition for the rows of hot keys, or None if there are none. Scans the keys once."""
-    key = F.xxhash64(*keys)
-    sizes = _hot_key_sizes(rows, key, max_rows or MAX_KEY_ROWS)
+def has_hot_key(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, largest: float = math.inf
+) -> Column | None:
+    """A condition for the rows of hot keys, or None if there are none.
+
+    Scans the keys once, unless the ``largest`` is known to have too few rows.
+    """
+    key, max_rows = F.xxhash64(*keys), max_rows or MAX_KEY_ROWS
+    sizes = _hot_key_sizes(rows, key, max_rows) if largest > max_rows else {}
     if len(sizes) == MAX_HOT_KEYS:
         return F.lit(True)
     return key.isin(*sizes) if sizes else None

@@ -49,23 +49,33 @@ class Rates:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Rate the batch against its players' last rows. The log is read only for late rows."""
         rows = rates.matched(arrivals.select(*OBSERVATION), self.collated)
-        with cached(self.last_rows.read_for(rows, before=batch)) as last:
-            newest = rates.last_observations(last.unionByName(rows.select(*OBSERVATION)))
+        outline = materialize(rates.series_outline(rows))
+        with cached(self.last_rows.read_for(outline, before=batch)) as last:
+            newest = rates.last_observations(last.unionByName(outline.select(*OBSERVATION)))
             concurrently(
                 self.log.spark,
-                lambda: self._log_changes(rows, last, batch),
+                lambda: self._log_changes(self._changes(rows, outline, last, batch), batch),
                 lambda: self.last_rows.write(newest, batch),
             )
 
-    def _log_changes(self, rows: DataFrame, last: DataFrame, batch: int) -> None:
-        self.log.write(self._changes(rows, last, batch).withColumn("load", F.lit(batch)), batch)
+    def _log_changes(self, changes: DataFrame, batch: int) -> None:
+        self.log.write(changes.withColumn("load", F.lit(batch)), batch)
+
+    def _changes(
+        self, rows: DataFrame, outline: DataFrame, last: DataFrame, batch: int
+    ) -> DataFrame:
+        sizes = outline.groupBy(*SERIES).agg(F.sum("rows").alias("rows"))
+        longest = sizes.agg(F.max("rows")).first()[0] or 0
 
-    def _changes(self, rows: DataFrame, last: DataFrame, batch: int) -> DataFrame:
         def inserts(in_order: DataFrame) -> DataFrame:
             new = {"action": F.lit("insert"), "old_adds_per_minute": F.lit(None)}
-            return rates.counter_rates(in_order, last, carry=["spelling"]).withColumns(new)
+            if self.collated:
+                return rates.counter_rates(in_order, last, ["spelling"], longest).withColumns(new)
+            # The two names are equal, so only one need be shuffled and sorted.
+            new["spelling"] = F.col("player")
+            return rates.counter_rates(in_order, last, longest_series=longest).withColumns(new)
 
-        if not _any_feed_goes_back(rows, last):
+        if not _any_feed_goes_back(outline, last):
             return inserts(rows)
         in_order, overtaken = _split_by_order(rows, last)
         if (day := first_day(overtaken)) is None:
@@ -75,9 +85,9 @@ class Rates:
         return inserts(in_order).unionByName(repairs)
 
 
-def _any_feed_goes_back(rows: DataFrame, last: DataFrame) -> bool:
+def _any_feed_goes_back(outline: DataFrame, last: DataFrame) -> bool:
     """A check on one row per feed, which spares an orderly batch the joins on all of its rows."""
-    starts = rows.groupBy("feed").agg(F.min("time_fetched").alias("start"))
+    starts = outline.groupBy("feed").agg(F.min("first_time").alias("start"))
     both = starts.join(newest_times(last, ["feed"]), "feed")
     return not both.filter(F.col("start") <= F.col("time_fetched")).isEmpty()
 

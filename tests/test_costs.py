@@ -1,6 +1,8 @@
 """What jobs shuffle, sort and hold in memory. All rows and pages are made up for the tests."""
 
 import re
+from datetime import datetime
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import TrendPollJob
-from boardwatch.operators import quality, skew, snapshots
+from boardwatch.operators import quality, rates, skew, snapshots
 from boardwatch.session import materialize
 from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
@@ -178,3 +180,32 @@ def test_a_replay_deals_rows_into_loads_without_sorting_them(spark, tmp_path):
     assert "_waiting" in plan and not re.search(r"\bSort\b", plan)
     waiting = spark.read.parquet(*map(str, tmp_path.glob("inboxes/*/_waiting/load=*")))
     assert tuples(waiting) == tuples(observations(spark, POLLS * 2))
+
+
+def test_an_orderly_batch_is_read_twice_and_shuffles_one_name(spark, tmp_path, write_plans):
+    job, reads = history.Rates(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    job.apply(observations(spark, POLLS[:1]), 0)
+    assert not re.search(r"Window .*spelling#", write_plans["rates"], re.DOTALL)
+    job.apply(observations(spark, POLLS[1:]).mapInArrow(counting, inputs.HISTORY.schema), 1)
+    assert reads.value == 2 * len(POLLS[1:])
+    rated = tuples(job.current(), "spelling", "prev_adds", "adds")
+    assert rated == [("Ann", None, 5), ("Ann", 5, 5), ("Ann", 5, 9)]
+    assert tuples(job.last_rows.read()) == POLLS[2:]
+
+
+def test_an_outline_holds_the_newest_of_any_two_rows_without_sorting(spark, capsys):
+    times = [None, datetime(1969, 7, 20), at("01-01 10:00"), at("01-01 10:00:00.000001")]
+    places = [None, -(2**63), -1, 0, 2**20 - 1, 2**20, 2**63 - 1]
+    pairs = list(combinations(product([*times, at("12-31 10:00")], places), 2))
+    older = [("main", *first, str(n), 1) for n, (first, _) in enumerate(pairs)]
+    newer = [("main", *second, str(n), None) for n, (_, second) in enumerate(pairs)]
+    outline = rates.series_outline(observations(spark, older + newer + older))
+    assert "Sort" not in plan_of(outline, capsys)
+    assert set(tuples(rates.last_observations(outline), *rates.OBSERVATION)) == set(newer)
+    assert set(tuples(outline.groupBy("player").sum("rows"), "sum(rows)")) == {(3,)}
