@@ -25,6 +25,9 @@ LARGEST_KEY_SETTING = "spark.boardwatch.largestKeyRows"
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_AROUND_A_ROW = 48
 
+# Four megabytes of bits. With three million keys set, about a tenth of all other keys pass too.
+FILTER_BITS = 2**25
+
 
 def _hot_key_sizes(rows: DataFrame, key: Column, max_rows: int) -> dict[int, int]:
     """Estimate, to about five percent, the size of each key that has more than ``max_rows``.
@@ -105,6 +108,20 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``others``, and a few more, found without shuffling them.
+
+    This thins out the large side ahead of an exact join. Each key of ``others`` sets one bit in a
+    broadcast filter of fixed size. The keys must have the same types on both sides.
+    """
+    slot = F.pmod(F.hash(*keys), FILTER_BITS)
+    word, bit = F.shiftright(slot, 6).alias("_word"), slot % 64
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = others.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.filter(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def drop_rare_copies(rows: DataFrame, key: str) -> DataFrame:
     """One of the wide ``rows`` per non-null ``key``. Only those of repeated keys are shuffled.
 

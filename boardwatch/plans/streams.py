@@ -173,7 +173,7 @@ def stream_still_available(
     replay = _replay(spark)
     job = leagues.StillAvailable(spark, replay.folder, FEEDS.read(spark, data_dir))
     alerts = follow(_add_buzz_alerts(spark, data_dir, replay, rule).ledger)
-    listings = replay.source(LISTINGS.read(spark, data_dir))
+    listings = replay.source(LISTINGS.read(spark, data_dir).select(job.listings.schema.names))
     replay.add(leagues.listings_and_alerts(listings, alerts), job.apply)
     replay.run()
     return job.table.read()

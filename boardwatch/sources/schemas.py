@@ -69,6 +69,7 @@ LATE_ROWS = f"{inputs.HISTORY.schema}, newest_seen timestamp_ntz"
 NEWEST_SEEN = "feed string, player string, time_fetched timestamp_ntz"
 HEARD = f"{POLL}, first_poll timestamp_ntz"
 SILENCES = "feed string, last_poll timestamp_ntz, resumed_at timestamp_ntz"
+SEEN_LISTINGS = f"{POLL}, row_pos bigint, player string, pct_rost double"
 STILL_AVAILABLE = (
     f"{POLL}, row_pos bigint, alert_time timestamp_ntz, player string, pct_rost double,"
     " adds_per_minute decimal(20,2)"

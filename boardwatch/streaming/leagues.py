@@ -9,9 +9,9 @@ from boardwatch.functions.times import calendar_day
 from boardwatch.operators import free_agents
 from boardwatch.operators.leagues import as_board_alerts, with_followed_board
 from boardwatch.operators.messages import free_agent_messages
-from boardwatch.operators.skew import lookup
+from boardwatch.operators.skew import likely_matches, lookup
 from boardwatch.rules import FreeAgentRule
-from boardwatch.sources import inputs, schemas
+from boardwatch.sources import schemas
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA
 from boardwatch.sources.tables import AppendTable, KeyedTable, TimedTable, first_day, write_all
 
@@ -77,7 +77,7 @@ class StillAvailable:
     ) -> None:
         self.feeds, self.within = feeds, within
         self.table = TimedTable(spark, f"{folder}/still_available", schemas.STILL_AVAILABLE)
-        self.listings = TimedTable(spark, f"{folder}/seen_listings", inputs.LISTINGS.schema)
+        self.listings = TimedTable(spark, f"{folder}/seen_listings", schemas.SEEN_LISTINGS)
         self.alerts = TimedTable(spark, f"{folder}/seen_alerts", schemas.BUZZ_ALERTS)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
@@ -87,16 +87,24 @@ class StillAvailable:
         write_all(batch, sides)
         listings, alerts = self.listings.read_batch(batch), self.alerts.read_batch(batch)
         since = (first_day(listings) or date.max) - timedelta(days=self.within.days + 1)
-        earlier = self.listings.read_since(first_day(alerts) or date.max, before=batch)
-        matches = self._matches(listings, self.alerts.read_since(since, before=batch + 1))
-        matches = matches.union(self._matches(earlier, alerts)).distinct()
+        old_listings = self.listings.read_since(first_day(alerts) or date.max, before=batch)
+        old_alerts = self.alerts.read_since(since, before=batch)
+        matches = self._matches(
+            _marked("new_listing", listings, old_listings),
+            _marked("new_alert", as_board_alerts(alerts), as_board_alerts(old_alerts)),
+        )
         self.table.append_new(matches, ["feed", "time_fetched", "row_pos", "alert_time"], batch)
 
     def _matches(self, listings: DataFrame, alerts: DataFrame) -> DataFrame:
+        """Few listed players have an alert that day, so most listings never reach the join."""
         start, end = F.col("alert_time"), F.col("alert_time") + self.within
         days = F.explode(F.sequence(calendar_day(start), calendar_day(end)))
         followed = with_followed_board(listings, self.feeds).withColumn("date", calendar_day())
-        dated = as_board_alerts(alerts).withColumn("date", days)
-        pairs = lookup(followed, dated, ["trend_feed", "player", "date"])
+        dated, key = alerts.withColumn("date", days), ["trend_feed", "player", "date"]
+        pairs = lookup(likely_matches(followed, dated, key), dated, key)
         in_time = pairs.filter(F.col("time_fetched").between(start, end))
-        return in_time.select(self.table.schema.names)
+        return in_time.filter("new_listing OR new_alert").select(self.table.schema.names).distinct()
+
+
+def _marked(flag: str, new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))

@@ -16,7 +16,7 @@ from boardwatch.session import materialize
 from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
 from boardwatch.sources.ledger_csv import LEDGER_SCHEMA, CsvLedgers
-from boardwatch.streaming import history
+from boardwatch.streaming import history, leagues
 from boardwatch.streaming.replay import Replay
 from tests.support import at, board_html, frame, observations, tuples
 from tests.test_plans import plan_of, shuffle_keys
@@ -209,3 +209,25 @@ def test_an_outline_holds_the_newest_of_any_two_rows_without_sorting(spark, caps
     assert "Sort" not in plan_of(outline, capsys)
     assert set(tuples(rates.last_observations(outline), *rates.OBSERVATION)) == set(newer)
     assert set(tuples(outline.groupBy("player").sum("rows"), "sum(rows)")) == {(3,)}
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("bits, reaching", [(2**25, 1), (1, 50)], ids=["roomy", "full"])
+def test_only_listings_that_may_have_an_alert_reach_the_join(
+    spark, tmp_path, monkeypatch, bits, reaching
+):
+    joined = []
+
+    def counting(rows, table, keys):
+        joined.append(rows.count())
+        return skew.lookup(rows, table, keys)
+
+    monkeypatch.setattr(leagues, "lookup", counting)
+    monkeypatch.setattr(skew, "FILTER_BITS", bits)
+    feeds = frame(spark, inputs.FEEDS.schema, [("league", "league", "main")])
+    listed = [("league", at("01-02 07:00"), n, f"P{n}", "FA", 50.0) for n in range(50)]
+    alerts = frame(spark, schemas.BUZZ_ALERTS, [("main", None, "P7", at("01-01 23:00"))])
+    job = leagues.StillAvailable(spark, str(tmp_path), feeds)
+    job.apply(leagues.listings_and_alerts(frame(spark, inputs.LISTINGS.schema, listed), alerts), 0)
+    assert joined == [reaching]
+    assert tuples(job.table.read(), "row_pos", "alert_time") == [(7, at("01-01 23:00"))]
