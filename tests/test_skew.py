@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardwatch.operators import fingerprints, leaderboards, skew, snapshots
-from boardwatch.session import overriding
 from tests.support import assert_rows, at, frame, observations, run_sql, tuples
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 
@@ -15,8 +14,12 @@ def tight_limits(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 150)
     monkeypatch.setattr(fingerprints, "PART_ROWS", 2)
-    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        yield
+    # ``overriding`` would hold its lock for the whole test, and a stream's thread needs it too.
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.set(setting, usual)
 
 
 @pytest.mark.usefixtures("tight_limits")
