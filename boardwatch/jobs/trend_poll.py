@@ -1,5 +1,6 @@
 """The trend job: store each board that changed, and alert the day's new fast risers."""
 
+import math
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.names import fold_spelling
 from boardwatch.functions.times import moment
 from boardwatch.jobs.page_job import PageJob
 from boardwatch.operators import buzz, intake, trend_pages
@@ -15,6 +17,7 @@ from boardwatch.operators.messages import buzz_messages
 from boardwatch.operators.page_audit import TREND
 from boardwatch.operators.rates import OBSERVATION, SNAPSHOT
 from boardwatch.operators.sequences import newest_poll
+from boardwatch.operators.skew import largest_keys
 from boardwatch.operators.snapshots import compare_snapshots, share_of_total, with_storage_columns
 from boardwatch.rules import BuzzRule
 from boardwatch.session import cached, concurrently, materialize
@@ -44,11 +47,16 @@ class HistoryJob(PageJob):
         if self.earlier_history is not None:
             self._take_over_last_polls(self.earlier_history)
 
-    def _take_over_last_polls(self, history: DataFrame) -> None:
-        if not self.last_polls.batches():
+    def _take_over_last_polls(self, history: DataFrame, fingerprinted: bool = False) -> None:
+        """A ``fingerprinted`` history has one row per poll, and the ``content`` of the newest."""
+        if self.last_polls.batches():
+            return
+        if fingerprinted:
+            newest = newest_poll(history)
+        else:
             rows = materialize(newest_poll(history.select(*OBSERVATION)))
             newest = snapshot_fingerprints(rows, {"content": F.col("adds")})
-            self.last_polls.write(newest.withColumnRenamed("time_fetched", "poll_time"), SEED_BATCH)
+        self.last_polls.write(newest.withColumnRenamed("time_fetched", "poll_time"), SEED_BATCH)
 
     def _screen(self, checked: DataFrame, last_polls: DataFrame) -> DataFrame:
         with_adds = checked.withColumn("adds", trend_pages.counts("adds"))
@@ -90,15 +98,24 @@ class TrendPollJob(HistoryJob):
         self._claim_folder()
         if self.last_polls.batches():
             return
-        polls = materialize(compare_snapshots(snapshots))
-        carry = ["team_position", "drops", "total"]
-        rows = share_of_total(snapshots, carry, without=polls.filter("unchanged"), by_day=True)
+        player = fold_spelling(F.col("player")) if self.rule.collated else "player"
+        largest_snapshot, longest_series = largest_keys(snapshots, SNAPSHOT, [player, "feed"])
+        polls = compare_snapshots(snapshots, newest_content=True, largest_snapshot=largest_snapshot)
+        polls = materialize(polls.drop("prev_time_fetched"))
+        rows = share_of_total(
+            snapshots,
+            carry=["team_position", "drops", "total"],
+            without=polls.filter("unchanged"),
+            by_day=True,
+            largest_snapshot=largest_snapshot,
+        )
         history = AppendTable(
             self.spark, self.history.path, schemas.HISTORY, "fetch_date", rebalance=False
         )
         store = partial(history.write, with_storage_columns(rows), SEED_BATCH)
-        self._store_and_check(store, polls.select(*SNAPSHOT), SEED_BATCH)
-        self._take_over_last_polls(snapshots)
+        changed = polls.filter(~F.col("unchanged"))
+        self._store_and_check(store, polls.select(*SNAPSHOT), SEED_BATCH, changed, longest_series)
+        self._take_over_last_polls(polls, fingerprinted=True)
 
     def _take_over(self) -> None:
         """The context holds each feed's newest poll, so the history is not read again for that."""
@@ -111,8 +128,18 @@ class TrendPollJob(HistoryJob):
         times = log.select("feed", F.col("poll_time").alias("time_fetched"))
         self._store_and_check(partial(super()._process, polls, batch), times, batch)
 
-    def _store_and_check(self, store: Callable[[], None], polls: DataFrame, batch: int) -> None:
-        """The polled feeds' context is looked up while ``store`` writes the batch's history."""
+    def _store_and_check(
+        self,
+        store: Callable[[], None],
+        polls: DataFrame,
+        batch: int,
+        stored_polls: DataFrame | None = None,
+        longest_series: float = math.inf,
+    ) -> None:
+        """The polled feeds' context is looked up while ``store`` writes the batch's history.
+
+        ``stored_polls`` and ``longest_series`` describe those two together, and each spares a scan.
+        """
         _, day, context = concurrently(
             self.spark,
             store,
@@ -125,12 +152,16 @@ class TrendPollJob(HistoryJob):
         with cached(context):
             concurrently(
                 self.spark,
-                lambda: self._alert(polls, known, self._sent_since(day, batch), batch),
-                lambda: self.context.write(buzz.alert_context(known), batch),
+                lambda: self._alert(polls, known, day, batch, longest_series),
+                lambda: self.context.write(buzz.alert_context(known, stored_polls), batch),
             )
 
-    def _alert(self, polls: DataFrame, known: DataFrame, sent: DataFrame, batch: int) -> None:
-        self.ledger.write(buzz.alerts_at_polls(polls, known, sent, self.rule), batch)
+    def _alert(
+        self, polls: DataFrame, known: DataFrame, day: date, batch: int, longest_series: float
+    ) -> None:
+        sent = self._sent_since(day, batch)
+        alerts = buzz.alerts_at_polls(polls, known, sent, self.rule, longest_series)
+        self.ledger.write(alerts, batch)
         self.outbox.write(buzz_messages(self.ledger.read_batch(batch), self.feeds), batch)
 
     def _sent_since(self, day: date, batch: int) -> DataFrame:

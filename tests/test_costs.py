@@ -7,11 +7,15 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import TrendPollJob
-from boardwatch.operators import quality, rates, skew, snapshots
+from boardwatch.operators import buzz, quality, rates, skew, snapshots
+from boardwatch.operators.fingerprints import snapshot_fingerprints
+from boardwatch.operators.sequences import newest_poll
+from boardwatch.rules import BuzzRule
 from boardwatch.session import materialize
 from boardwatch.sources import files, inputs, schemas
 from boardwatch.sources.html_tables import with_tables
@@ -48,6 +52,22 @@ def write_plans(monkeypatch):
     return plans
 
 
+def counted(rows, reads):
+    """``rows``, adding their number to the accumulator ``reads`` whenever they are read."""
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema)
+
+
+def collated_job(spark, folder):
+    feeds = frame(spark, inputs.FEEDS.schema, [])
+    return TrendPollJob(spark, str(folder), feeds, BuzzRule(collated=True))
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_replayed_snapshots_reach_the_history_in_one_shuffle(spark, tmp_path, write_plans):
     job = TrendPollJob(spark, str(tmp_path), frame(spark, inputs.FEEDS.schema, []))
@@ -59,6 +79,51 @@ def test_replayed_snapshots_reach_the_history_in_one_shuffle(spark, tmp_path, wr
     assert len(shuffle_keys(write_plans["history"])) == 1
 
 
+def test_a_replay_reads_snapshots_four_times_and_its_history_twice(spark, tmp_path, monkeypatch):
+    job = collated_job(spark, tmp_path)
+    given, stored = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read_batch = job.history.read_batch
+    monkeypatch.setattr(job.history, "read_batch", lambda batch: counted(read_batch(batch), stored))
+    job.replay_stored(counted(observations(spark, POLLS), given))
+    assert (given.value, stored.value) == (4 * len(POLLS), 2 * job.history.read().count())
+
+
+@pytest.mark.parametrize(
+    "copies, max_rows", [(0, 100), (2, 100), (2, 3)], ids=["empty", "ordinary", "hot"]
+)
+def test_a_replay_leaves_the_state_that_its_rows_call_for(
+    spark, tmp_path, monkeypatch, copies, max_rows
+):
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", max_rows)
+    times = [at("01-01 09:00"), at("01-01 10:00"), at("01-02 10:00")]
+    rows = [
+        *(("stale", time, 1, "Ann", adds) for time, adds in zip(times, (1, 5, 5))),
+        *(("stale", time, 2, None, None) for time in times),
+        *((None, time, 1, "Ann", 5) for time in times),
+        *(("undated first", time, None, "", 5) for time in (None, times[0])),
+        ("undated", None, 1, "Ann", 5),
+        ("one place", times[0], 1, "Ann", 5),
+        ("one place", times[0], 1, "Bo", None),
+    ]
+    job, stored = collated_job(spark, tmp_path), observations(spark, rows * copies)
+    job.replay_stored(stored)
+    newest = snapshot_fingerprints(newest_poll(stored), {"content": F.col("adds")})
+    assert tuples(job.last_polls.read()) == tuples(newest, "feed", "time_fetched", "content")
+    assert tuples(job.context.read()) == tuples(buzz.alert_context(job.history.read()))
+
+
+def test_a_replay_cuts_a_series_that_is_long_only_once_folded(
+    spark, tmp_path, monkeypatch, write_plans
+):
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", 3)
+    names = ["José", "JOSE", "jose", "Jose"]
+    rows = [("main", at(f"01-01 10:0{n}"), 1, name, 20 * n) for n, name in enumerate(names)]
+    job = collated_job(spark, tmp_path)
+    job.replay_stored(observations(spark, rows))
+    assert any("_slice" in keys for keys in shuffle_keys(write_plans["ledger"]))
+    assert tuples(job.ledger.read(), "time_fetched", "player") == [(at("01-01 10:01"), "JOSE")]
+
+
 def test_parsed_tables_leave_python_in_small_portions(spark, monkeypatch):
     pages = frame(spark, inputs.PAGE_SCHEMA, [])
     monkeypatch.setattr(type(pages), "mapInArrow", lambda _, parse, schema: parse)
