smoothed_rates: smooth a series in the task that rated it

Symptom: Smoothing 0.07 GB of history wrote 449 MB of shuffle and read 675 MB.
Evidence: Each period's starting value was aggregated in a branch of its own and joined back. That read the first shuffle twice, computed every rate twice, and shuffled all 6.9 million kept rows again for the join.
Fix: Ordinary series get their starting values from windows over the rows that counter_rates has already gathered, with no join and no broadcast. Series too long for one task are still cut into periods. The arithmetic and its order are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1563 -> 980 s, shuffle 4.26 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 270 -> 168 MB; at 6 GB of input CPU 8271 -> 5307 s, shuffle 36.06 -> 15.43 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 9.15 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 742 -> 638 MB; with hot keys, at 1 GB of input CPU 1448 -> 993 s, shuffle 4.26 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 270 -> 168 MB.

@@ -3,7 +3,7 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import (
@@ -21,6 +21,7 @@ from boardwatch.operators.rates import SERIES
 # below the smallest double, so leaving older periods out changes no result.
 _HALF_LIVES_PER_PERIOD = 48
 _PERIODS_REMEMBERED = 24
+_PERIOD = [*SERIES, "period"]
 
 
 def hourly_adds(history: DataFrame) -> DataFrame:
@@ -80,68 +81,115 @@ def rolling_rate(history: DataFrame, span: timedelta = timedelta(hours=3)) -> Da
 
 
 def smoothed_rates(
-    rates: DataFrame, half_life: timedelta = timedelta(hours=1), floor: float = 1e-6
+    rates: DataFrame,
+    half_life: timedelta = timedelta(hours=1),
+    floor: float = 1e-6,
+    is_long: Column | bool = True,
 ) -> DataFrame:
     """Each player's non-negative rates, smoothed exponentially over irregular polls.
 
     A row's value is ``w * previous + (1 - w) * rate``, where ``w`` halves with every ``half_life``
     since the previous row. Unrolled, that is a sum of one decayed term per earlier row. So within a
-    period it is a running sum, and the periods before it add a single number.
+    period it is a running sum, and the periods before it add a single number, its ``start``.
+
+    ``is_long`` says which series may be too long for one task. Those are shuffled by period. Any
+    other is smoothed whole, which takes no shuffle if it comes straight from ``counter_rates``.
     """
     width = half_life * _HALF_LIVES_PER_PERIOD
-    keys = [*SERIES, "period"]
-
-    def term(rate: Column, age: Column, previous_age: Column) -> Column:
-        """A row's share of later values, scaled to the start of its period."""
-        return rate * -F.expm1((previous_age - age) * math.log(2)) * F.pow(2.0, age)
 
     # ``age`` is the number of half-lives since the period began.
-    rate, age = F.col("adds_per_minute").cast("double"), F.col("age")
-    in_period = Window.partitionBy(*keys).orderBy("time_fetched")
     rows = (
-        rates.filter(F.col("player").isNotNull() & (F.col("adds_per_minute") >= 0))
+        rates.filter(F.isnotnull("feed") & F.isnotnull("player") & (F.col("adds_per_minute") >= 0))
         .select(*SERIES, "time_fetched", "adds_per_minute")
         .withColumn("period", period_number("time_fetched", width))
         .withColumn("age", F.pmod(epoch_micros("time_fetched"), micros(width)) / micros(half_life))
-        .withColumn("term", term(rate, age, F.lag(age).over(in_period)))
     )
 
-    period = F.col("period")
-    in_series = Window.partitionBy(*SERIES).orderBy(period)
-    periods_apart = period - F.lag(period).over(in_series)
-    previous_age = F.lag("last_age").over(in_series) - periods_apart * _HALF_LIVES_PER_PERIOD
+    def smooth(started: DataFrame) -> DataFrame:
+        so_far = _in_period().rowsBetween(Window.unboundedPreceding, 0)
+        smoothed = F.sum(F.coalesce("term", "start")).over(so_far) * F.pow(0.5, "age")
+        return started.select(
+            "feed",
+            "player",
+            "time_fetched",
+            "adds_per_minute",
+            F.when(smoothed < floor, 0.0).otherwise(smoothed).alias("smoothed_apm"),
+        )
+
+    if isinstance(is_long, bool):
+        return smooth(_terms_by_period(rows) if is_long else _terms_by_series(rows))
+    ordinary = smooth(_terms_by_series(rows.filter(~is_long)))
+    return ordinary.unionByName(smooth(_terms_by_period(rows.filter(is_long))))
+
+
+def _in_period() -> WindowSpec:
+    return Window.partitionBy(*_PERIOD).orderBy("time_fetched")
+
+
+def _sum_of_terms() -> Column:
+    return F.sum(F.coalesce("term", F.lit(0.0)))
+
+
+def _term(rate: str, age: str, previous_age: Column) -> Column:
+    """A row's share of later values, scaled to the start of its period."""
+    weight = -F.expm1((previous_age - F.col(age)) * math.log(2))
+    return F.col(rate).cast("double") * weight * F.pow(2.0, age)
+
+
+def _opening(first_rate: str, first_age: str, last_age: str, in_series: WindowSpec) -> Column:
+    """The term of a row whose predecessor may lie in an earlier period, at its ``last_age``."""
+    periods_apart = F.col("period") - F.lag("period").over(in_series)
+    previous_age = F.lag(last_age).over(in_series) - periods_apart * _HALF_LIVES_PER_PERIOD
     # A series' first row follows an endless pause, and so keeps its whole rate.
-    previous_age = F.coalesce(previous_age, F.lit(-math.inf))
-    opening = term(F.col("first_rate"), F.col("first_age"), previous_age)
-    totals = F.collect_list(F.struct(period, (F.col("opening") + F.col("rest")).alias("total")))
+    return _term(first_rate, first_age, F.coalesce(previous_age, F.lit(-math.inf)))
+
+
+def _with_start(rows: DataFrame) -> DataFrame:
+    """Add to each ``opening`` what is left of earlier periods. One row of each has its ``rest``."""
+    period = F.col("period")
+    remembered = Window.partitionBy(*SERIES).orderBy(period).rangeBetween(-_PERIODS_REMEMBERED, -1)
+    total = (F.col("opening") + F.col("rest")).alias("total")
+    totals = F.collect_list(F.when(F.isnotnull("rest"), F.struct(period, total)))
     inherited = F.aggregate(
         "earlier",
         F.col("opening"),
         lambda so_far, past: so_far
         + past["total"] * F.pow(0.5, (period - past["period"]) * _HALF_LIVES_PER_PERIOD),
     )
-    starts = (
-        rows.groupBy(*keys)
-        .agg(
-            F.min(age).alias("first_age"),
-            F.max(age).alias("last_age"),
-            F.min_by(rate, "time_fetched").alias("first_rate"),
-            F.sum(F.coalesce("term", F.lit(0.0))).alias("rest"),
-        )
-        .withColumn("opening", opening)
-        .withColumn("earlier", totals.over(in_series.rangeBetween(-_PERIODS_REMEMBERED, -1)))
-        .select(*keys, inherited.alias("start"))
+    return rows.withColumn("earlier", totals.over(remembered)).withColumn("start", inherited)
+
+
+def _terms_by_series(rows: DataFrame) -> DataFrame:
+    """Give a period's first row its ``start`` and the others their ``term``, all in one sort."""
+    in_series = Window.partitionBy(*SERIES).orderBy("period", "time_fetched")
+    whole_period = _in_period().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_previous = {
+        "opening": _opening("adds_per_minute", "age", "age", in_series),
+        "same_period": F.lag("period").over(in_series) == F.col("period"),
+    }
+    return _with_start(
+        rows.withColumns(from_previous)
+        .withColumn("term", F.when(F.col("same_period"), F.col("opening")))
+        .withColumn("rest", F.when(F.isnull("term"), _sum_of_terms().over(whole_period)))
     )
 
-    so_far = in_period.rowsBetween(Window.unboundedPreceding, 0)
-    smoothed = F.sum(F.coalesce("term", "start")).over(so_far) * F.pow(0.5, age)
-    return rows.join(starts, keys).select(
-        "feed",
-        "player",
-        "time_fetched",
-        "adds_per_minute",
-        F.when(smoothed < floor, 0.0).otherwise(smoothed).alias("smoothed_apm"),
+
+def _terms_by_period(rows: DataFrame) -> DataFrame:
+    """The same for series of any length. Only one row per period is gathered by series."""
+    previous_age = F.lag("age").over(_in_period())
+    rows = rows.withColumn("term", _term("adds_per_minute", "age", previous_age))
+    in_series = Window.partitionBy(*SERIES).orderBy("period")
+    periods = (
+        rows.groupBy(*_PERIOD)
+        .agg(
+            F.min("age").alias("first_age"),
+            F.max("age").alias("last_age"),
+            F.min_by(F.col("adds_per_minute").cast("double"), "time_fetched").alias("first_rate"),
+            _sum_of_terms().alias("rest"),
+        )
+        .withColumn("opening", _opening("first_rate", "first_age", "last_age", in_series))
     )
+    return rows.join(_with_start(periods).select(*_PERIOD, "start"), _PERIOD)
 
 
 def unusual_add_days(

@@ -6,12 +6,13 @@ no error in one, can change a result.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.session import materialize
+from boardwatch.session import materialize, overriding, set_defaults
 
 # A key with more rows than this is hot. Only the hottest are named, which bounds what is collected.
 # If there are more, every key is treated as hot.
@@ -65,6 +66,21 @@ def has_hot_key(
     return key.isin(*sizes) if sizes else None
 
 
+@contextmanager
+def sized_keys(rows: DataFrame, keys: Sequence[str]) -> Iterator[Column | bool]:
+    """Whether a row's key is hot, for a short block that plans work on these ``rows`` and ``keys``.
+
+    If no key is, that is plain False, and the block's operators do not scan for one again.
+    """
+    is_hot = has_hot_key(rows, keys)
+    if is_hot is not None:
+        yield is_hot
+        return
+    set_defaults(rows.sparkSession, {LARGEST_KEY_SETTING: "inf"})
+    with overriding(rows.sparkSession, LARGEST_KEY_SETTING, MAX_KEY_ROWS):
+        yield False
+
+
 def by_key_size(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.functions.times import calendar_day
 from boardwatch.operators import momentum, rates
-from boardwatch.operators.rates import OBSERVATION
+from boardwatch.operators.rates import OBSERVATION, SERIES
+from boardwatch.operators.skew import sized_keys
 from boardwatch.sources.inputs import HISTORY
 
 # The default for "now". Reports never read the clock, so a rerun gives the same rows.
@@ -197,4 +198,6 @@ FROM smoothed
 
 def smoothed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A momentum score for each observation: the add rate smoothed with a one-hour half-life."""
-    return momentum.smoothed_rates(history_rates(spark, data_dir))
+    with sized_keys(HISTORY.read(spark, data_dir), SERIES) as is_long:
+        rated = history_rates(spark, data_dir)
+    return momentum.smoothed_rates(rated, is_long=is_long)

@@ -1,7 +1,7 @@
 """What jobs shuffle, sort and hold in memory. All rows and pages are made up for the tests."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import combinations, product
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boardwatch.jobs.incremental import RepairedRates
 from boardwatch.jobs.retention import Retention
 from boardwatch.jobs.trend_poll import TrendPollJob
-from boardwatch.operators import buzz, quality, rates, skew, snapshots
+from boardwatch.operators import buzz, momentum, quality, rates, skew, snapshots
 from boardwatch.operators.fingerprints import snapshot_fingerprints
 from boardwatch.operators.sequences import newest_poll
 from boardwatch.rules import BuzzRule
@@ -144,6 +144,26 @@ def test_late_rows_are_found_in_one_shuffle(spark, capsys):
     ]
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_series_smoothed_whole_equals_one_smoothed_by_period(spark, copies):
+    # One burst, then a standstill in which it fades through many periods, some of them empty.
+    hours = [0, 1, 1.5, 47.9, 48, 49, 200, 201, 700, 1000, 1300, 5000]
+    rows = [
+        (feed, at("01-01 00:00") + timedelta(hours=hour), 1, player, min(n, 2) * 10**15)
+        for feed, player in product(["main", None], ["Ann", "", None])
+        for n, hour in enumerate(hours)
+    ]
+    rows += [("main", None, 1, "Ann", 7), ("main", at("12-01 00:00"), None, "Ann", None)]
+    rated = rates.counter_rates(observations(spark, rows * copies))
+    by_period, whole, mixed = (
+        tuples(momentum.smoothed_rates(rated, floor=0, is_long=is_long))
+        for is_long in (True, False, F.col("player") == "Ann")
+    )
+    assert by_period == whole == mixed
+    kept = [("main", player) for player in ("", "Ann") for _ in hours[1:] if copies]
+    assert [row[:2] for row in whole] == kept
+
+
 def test_the_quality_report_keeps_no_hash_entry_per_row(spark, capsys):
     namesake = ("main", at("01-01 10:00"), 3, "Ann", None)
     report = quality.history_quality(observations(spark, [POLLS[0], namesake, POLLS[0]]))

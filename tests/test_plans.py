@@ -25,6 +25,7 @@ SHUFFLES = {
     "due_alerts": 1,
     "peak_times": 1,
     "share_of_total": 1,
+    "smoothed_rates": 1,
     "zip_tables": 1,
     "history_quality": 2,
     "hourly_adds": 2,

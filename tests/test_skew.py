@@ -88,6 +88,18 @@ def test_known_key_sizes_spare_the_scan(spark):
         spark.conf.unset(skew.LARGEST_KEY_SETTING)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_sized_keys_spare_the_scan_only_within_their_block(spark):
+    unreadable = spark.range(10).select(F.raise_error("scanned").cast("int").alias("key"))
+    with skew.sized_keys(frame(spark, "key int", [(1,), (None,)]), ["key"]) as is_hot:
+        assert is_hot is False
+        assert skew.has_hot_key(unreadable, ["key"]) is None
+    skewed = frame(spark, "key int", [(1,)] * 4 + [(2,)])
+    with skew.sized_keys(skewed, ["key"]) as is_hot:
+        assert tuples(skewed.filter(~is_hot)) == [(2,)]
+        assert skew.has_hot_key(skewed, ["key"]) is not None
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
     boards = [
@@ -116,6 +128,7 @@ def test_equal_lists_are_unchanged_whatever_their_gaps_and_copies(spark):
         "stale_feed_spells",
         "snapshot_diff",
         "history_quality",
+        "smoothed_rates",
         "buzz_today_collated",
         "top_daily_rate",
         "daily_rank",
