@@ -1,5 +1,6 @@
 """Checks on the stored data: broken rows, late rows and polls that never happened."""
 
+import math
 from datetime import timedelta
 from functools import reduce
 
@@ -105,14 +106,17 @@ def missed_polls(
     )
 
 
-def with_lateness(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
+def with_lateness(
+    arrivals: DataFrame, newest: DataFrame, longest_series: float = math.inf
+) -> DataFrame:
     """Each distinct arrival, with whether it is ``late``: stored after a newer row of its series.
 
     ``newest`` holds each series' largest ``time_fetched`` from before these arrivals.
     ``newest_seen`` is the largest that was stored strictly before the row.
 
     An ordinary series takes one shuffle, which also brings its copies together. One that is too
-    long for a task is made distinct and then cut into days.
+    long for a task is made distinct and then cut into days. A caller who knows the rows of the
+    ``longest_series`` can spare the scan for such series.
     """
     fetched = F.col("time_fetched")
     stored_before = (
@@ -134,5 +138,5 @@ def with_lateness(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
         return with_earlier_total(rows, SERIES, "time_stored", "newest_seen", F.max, fetched)
 
     known = arrivals.unionByName(newest, allowMissingColumns=True)
-    seen = by_key_size(known, SERIES, ordinary=whole, hot=by_day)
+    seen = by_key_size(known, SERIES, ordinary=whole, hot=by_day, largest=longest_series)
     return seen.withColumn("late", (F.col("newest_seen") > fetched).eqNullSafe(True))

@@ -120,12 +120,19 @@ class LateRows:
         self.newest = KeyedTable(spark, f"{folder}/newest_seen", schemas.NEWEST_SEEN, SERIES)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Send each distinct row of the batch to exactly one of the two tables."""
-        newest = materialize(self.newest.read_for(arrivals, before=batch))
-        seen = newest.unionByName(arrivals.select(*newest.columns))
-        with cached(with_lateness(arrivals, newest)) as rows:
+        """Send each distinct row of the batch to exactly one of the two tables.
+
+        The batch is read twice: to sum up each of its series, and to split its rows.
+        """
+        summary = F.max("time_fetched").alias("time_fetched"), F.count("*").alias("rows")
+        series = materialize(arrivals.groupBy(*SERIES).agg(*summary))
+        longest = series.orderBy(F.desc("rows")).first()
+        newest = materialize(self.newest.read_for(series, before=batch))
+        seen = newest.unionByName(series.drop("rows"))
+        with cached(with_lateness(arrivals, newest, longest.rows if longest else 0)) as rows:
+            # This write fills the cache. Beside it, another would compute the same rows again.
+            self.late.write(rows.filter(F.col("late")), batch)
             outputs = {
-                self.late: rows.filter(F.col("late")),
                 self.on_time: rows.filter(~F.col("late")),
                 self.newest: newest_times(seen, SERIES),
             }

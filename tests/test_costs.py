@@ -144,6 +144,40 @@ def test_late_rows_are_found_in_one_shuffle(spark, capsys):
     ]
 
 
+def test_a_batch_is_read_twice_and_judged_late_once(spark, tmp_path, monkeypatch):
+    job = history.LateRows(spark, str(tmp_path))
+    read, judged = (spark.sparkContext.accumulator(0) for _ in range(2))
+    job.apply(observations(spark, POLLS[1:2]), 0)
+    monkeypatch.setattr(
+        history, "with_lateness", lambda *given: counted(quality.with_lateness(*given), judged)
+    )
+    job.apply(counted(observations(spark, POLLS[::2]), read), 1)
+    assert (read.value, judged.value) == (4, 2)
+    assert tuples(job.late.read(), *rates.OBSERVATION) == POLLS[:1]
+    assert tuples(job.on_time.read(), *rates.OBSERVATION) == POLLS[1:]
+
+
+@pytest.mark.parametrize("max_rows", [100, 3], ids=["ordinary", "hot"])
+def test_lateness_is_kept_across_null_keys_copies_and_an_empty_batch(
+    spark, tmp_path, monkeypatch, write_plans, max_rows
+):
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", max_rows)
+    old, middle, new = (time for _, time, *_ in POLLS)
+
+    def rows_at(*times):
+        keys = product([None, "main"], times, [None, "", "Ann"])
+        return [(feed, time, 1, player, None) for feed, time, player in keys]
+
+    job = history.LateRows(spark, str(tmp_path))
+    for batch, rows in enumerate([rows_at(middle), [], rows_at(None, old, new)]):
+        job.apply(observations(spark, rows * 2), batch)
+    assert tuples(job.late.read(), *rates.OBSERVATION) == rows_at(old)
+    assert set(tuples(job.late.read(), "newest_seen")) == {(middle,)}
+    assert tuples(job.on_time.read(), *rates.OBSERVATION) == rows_at(middle, new)
+    assert tuples(job.newest.read()) == [(row[0], row[3], new) for row in rows_at(new)]
+    assert ("_day" in write_plans["late_rows"]) == (max_rows == 3)
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_a_series_smoothed_whole_equals_one_smoothed_by_period(spark, copies):
     # One burst, then a standstill in which it fades through many periods, some of them empty.
